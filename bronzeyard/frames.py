@@ -1,0 +1,46 @@
+"""Small conveniences for building DataFrames and running their actions."""
+
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
+from functools import reduce
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of the frames, with columns matched by name."""
+    return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
+
+
+def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
+    """A handful of Python rows as constants in the plan, which needs no Python worker to run."""
+    if not rows:
+        return literal_rows(spark, [[None] * len(schema)], schema).limit(0)
+
+    def constant(value, field):
+        value = value.isoformat() if isinstance(value, datetime) else value
+        return F.lit(value).cast(field.dataType).alias(field.name)
+
+    structs = [F.struct(*map(constant, row, schema)) for row in rows]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session divides a shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run independent Spark actions at once and return their results in order.
+
+    Small jobs then use executors that a large one leaves idle. All actions have ended by the time
+    this returns or raises.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]

@@ -1,0 +1,60 @@
+"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+
+In each pass every node merges into the first of its neighbourhood in a fresh random order. That
+shrinks any graph by a constant factor on average, so a chain of any length needs a logarithmic
+number of passes, and all passes together cost a small multiple of the first.
+"""
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from bronzeyard.operators import skew
+from bronzeyard.operators.skew import HotKeys, look_up
+from bronzeyard.sources.scratch import materialize
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The ``component`` of each ``node`` on a two-column table of undirected edges.
+
+    A component is named after an arbitrary member. Nodes that only link to themselves are omitted.
+    """
+    edges = _simplify(edges.toDF("node", "neighbour"))
+    merges: list[tuple[DataFrame, HotKeys | None]] = []
+    for attempt in count():
+        size = edges.count()
+        if size == 0:
+            break
+        hot = None if size >= skew.MIN_HOT_ROWS else HotKeys()
+        leaders = materialize(_choose_leaders(edges, attempt))
+        merges.append((leaders, hot))
+        for _ in ("one end", "the other end"):
+            moved = look_up(edges, leaders, ["node"], "inner", hot)
+            edges = moved.select("neighbour", "component").toDF("node", "neighbour")
+        edges = _simplify(edges)
+
+    components = edges.toDF("node", "component")
+    for leaders, hot in reversed(merges):
+        members = leaders.toDF("member", "node")
+        components = look_up(members, components, ["node"], "left", hot).select(
+            F.col("member").alias("node"), F.coalesce("component", "node").alias("component")
+        )
+    return components
+
+
+def _simplify(edges: DataFrame) -> DataFrame:
+    ends = ["node", "neighbour"]
+    proper = edges.where(F.col("node") != F.col("neighbour"))
+    return materialize(proper.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct())
+
+
+def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    def ranked(end: str):
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("component"))
+
+    offers = edges.select(
+        F.explode(F.array("node", "neighbour")).alias("node"),
+        F.least(ranked("node"), ranked("neighbour")).alias("offer"),
+    )
+    return offers.groupBy("node").agg(F.min_by("offer.component", "offer.rank").alias("component"))

@@ -1,0 +1,160 @@
+"""Window functions over ordered groups of any size.
+
+A plain window sorts each group in one task. Here a hot group is first cut into consecutive
+slices; windows run per slice, and one summary row per slice carries the result across the cuts.
+Without hot groups this is exactly a plain window.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from bronzeyard.frames import shuffle_partitions
+from bronzeyard.operators.skew import HotKeys, find_hot_keys
+from bronzeyard.sources.scratch import materialize
+
+_SLICE, _UNCUT = "_slice", -1
+
+
+@dataclass(frozen=True)
+class Scan:
+    """A window function in the four parts that let it span slices."""
+
+    within_slice: Callable[[WindowSpec], Column]
+    summarize_slice: Callable[[Column], Column]
+    across_slices: Callable[[Column, WindowSpec], Column]
+    merge: Callable[[Column, Column], Column]
+
+
+def _through_current(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _before_current(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _neighbour(value: Column | str, shift: Callable, pick: Callable) -> Scan:
+    # The box tells a neighbour whose value is null from there being no neighbour in the slice.
+    boxed = F.named_struct(F.lit("value"), value)
+    return Scan(
+        within_slice=lambda window: shift(boxed).over(window),
+        summarize_slice=lambda position: pick(boxed, position),
+        across_slices=lambda summary, window: shift(summary).over(window),
+        merge=lambda own, carried: F.coalesce(own, carried)["value"],
+    )
+
+
+def previous(value: Column | str) -> Scan:
+    """The value on the row before; null on a group's first row."""
+    return _neighbour(value, F.lag, F.max_by)
+
+
+def following(value: Column | str) -> Scan:
+    """The value on the row after; null on a group's last row."""
+    return _neighbour(value, F.lead, F.min_by)
+
+
+def running_sum(value: Column | str) -> Scan:
+    """The sum of a non-null value up to and including the row."""
+    return Scan(
+        within_slice=lambda window: F.sum(value).over(_through_current(window)),
+        summarize_slice=lambda _: F.sum(value),
+        across_slices=lambda summary, window: F.sum(summary).over(_before_current(window)),
+        merge=lambda own, carried: own + F.coalesce(carried, F.lit(0)),
+    )
+
+
+def running_max(value: Column | str, inclusive: bool = True) -> Scan:
+    """The greatest non-null value on the rows before and, if ``inclusive``, on the row itself."""
+    frame = _through_current if inclusive else _before_current
+    return Scan(
+        within_slice=lambda window: F.max(value).over(frame(window)),
+        summarize_slice=lambda _: F.max(value),
+        across_slices=lambda summary, window: F.max(summary).over(_before_current(window)),
+        merge=F.greatest,
+    )
+
+
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Rows prepared by ``in_order``. Chained scans share one shuffle."""
+
+    _rows: DataFrame
+    _keys: Sequence[str]
+    _order: Sequence[str]
+    _is_cut: bool
+
+    @property
+    def rows(self) -> DataFrame:
+        return self._rows.drop(_SLICE)
+
+    def reordered_by(self, *order: str) -> "OrderedGroups":
+        """Go on with columns that state the same order, for instance with its ties broken."""
+        return replace(self, _order=order)
+
+    def with_column(self, name: str, value: Column) -> "OrderedGroups":
+        return replace(self, _rows=self._rows.withColumn(name, value))
+
+    def where(self, condition: Column) -> "OrderedGroups":
+        return replace(self, _rows=self._rows.where(condition))
+
+    def scan(self, **scans: Scan) -> "OrderedGroups":
+        """Add a column for each scan."""
+        if not self._is_cut:
+            window = Window.partitionBy(*self._keys).orderBy(*self._order)
+            results = {n: s.merge(s.within_slice(window), F.lit(None)) for n, s in scans.items()}
+            return replace(self, _rows=self._rows.withColumns(results))
+
+        window = Window.partitionBy(*self._keys, _SLICE).orderBy(*self._order)
+        own = self._rows.withColumns({name: s.within_slice(window) for name, s in scans.items()})
+        # There is at most one row per slice plus one per hot key, whatever the data's size.
+        carried = F.broadcast(self._carried_into_slices(scans))
+        joined = own.join(carried, F.struct(*self._keys, _SLICE) == F.col("_into"), "left")
+        results = {n: s.merge(F.col(n), F.col("_carried")[n]) for n, s in scans.items()}
+        return replace(self, _rows=joined.withColumns(results).drop("_into", "_carried"))
+
+    def _carried_into_slices(self, scans: dict[str, Scan]) -> DataFrame:
+        position = F.struct(*self._order)
+        summaries = (
+            self._rows.where(F.col(_SLICE) != _UNCUT)
+            .groupBy(*self._keys, _SLICE)
+            .agg(*[scan.summarize_slice(position).alias(name) for name, scan in scans.items()])
+        )
+        slices = Window.partitionBy(*self._keys).orderBy(_SLICE)
+        carried = [s.across_slices(F.col(name), slices).alias(name) for name, s in scans.items()]
+        return summaries.select(
+            F.struct(*self._keys, _SLICE).alias("_into"), F.struct(*carried).alias("_carried")
+        )
+
+
+def in_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None = None
+) -> OrderedGroups:
+    """Group rows by ``keys``, ascending by ``order``. Rows that tie come in any order.
+
+    Without keys the whole table is one group, and is always cut. Pass ``hot`` where the hot keys
+    are cheaper to find on the table that the rows derive from.
+    """
+    if not keys:
+        return OrderedGroups(_cut(rows, order), keys, order, True)
+    hot = find_hot_keys(rows, keys) if hot is None else hot
+    if not hot:
+        return OrderedGroups(rows, keys, order, False)
+    cut = _cut(rows.where(hot.contain(keys)), [*keys, *order])
+    uncut = rows.where(~hot.contain(keys)).withColumn(_SLICE, F.lit(_UNCUT))
+    return OrderedGroups(cut.unionByName(uncut), keys, order, True)
+
+
+def _cut(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Number consecutive ranges of rows, and store them, since range bounds come from a sample.
+
+    A row's partition of origin breaks ties, so a flood of identical rows is cut as well.
+    """
+    slices = shuffle_partitions(rows.sparkSession)
+    ranged = rows.withColumn(_SLICE, F.spark_partition_id()).repartitionByRange(
+        slices, *order, _SLICE
+    )
+    return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))

@@ -1,0 +1,67 @@
+"""Finding keys that hold too many rows for one task, and joining in spite of them."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from bronzeyard.frames import shuffle_partitions
+
+# A smaller group is never worth dividing, whatever its share of the rows.
+MIN_HOT_ROWS = 20_000
+# Beyond the heaviest thousand keys, none can hold more than a thousandth of the rows.
+MAX_HOT_KEYS = 1_000
+PROBE_FRACTION = 0.01
+
+_SALT = "_salt"
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """Hashes of the keys to divide among tasks. They affect speed only, never a result."""
+
+    hashes: tuple[int, ...] = ()
+
+    def __bool__(self) -> bool:
+        return bool(self.hashes)
+
+    def contain(self, keys: Sequence[str]) -> Column:
+        return _key_hash(keys).isin(list(self.hashes))
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *keys)
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Estimate, from a sample of the key columns, which keys exceed a task's fair share."""
+    sample = rows.select(_key_hash(keys).alias("key")).sample(PROBE_FRACTION, seed=0)
+    counts = sample.rollup("key").count().where(F.col("count") >= MIN_HOT_ROWS * PROBE_FRACTION)
+    heaviest = dict(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
+    fair_share = heaviest.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+    return HotKeys(tuple(key for key, count in heaviest.items() if count > fair_share))
+
+
+def look_up(
+    rows: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """Join rows to a dimension that has one row per key but may be too large to broadcast.
+
+    The rows of a hot key are salted by the partition they come from, which also parts identical
+    rows and is the same when a task is retried. Only those keys' dimension rows are copied.
+    Adaptive skew handling can't be left to do this: it skips joins against an aggregate.
+    """
+    if how not in ("inner", "left", "semi", "anti"):
+        raise ValueError(f"a {how} join would repeat the copied dimension rows")
+    hot = find_hot_keys(rows, keys) if hot is None else hot
+    if not hot:
+        return rows.join(dimension, list(keys), how)
+    salts = F.when(hot.contain(keys), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+    copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)

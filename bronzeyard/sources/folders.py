@@ -1,0 +1,61 @@
+"""The few folder operations that jobs need, on any file system that Spark can write to."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A path on a Hadoop-compatible file system."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        unqualified = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._fs = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._fs.makeQualified(unqualified)
+        self.path: str = self._path.toString()
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def create(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def children(self) -> dict[str, float]:
+        """The names in the folder, each with its modification time in seconds."""
+        if not self.exists():
+            return {}
+        entries = self._fs.listStatus(self._path)
+        return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in entries}
+
+    def touch(self, name: str) -> None:
+        """Write an empty marker file into the folder, or renew its modification time."""
+        self._fs.create((self / name)._path, True).close()
+
+    def move_to(self, target: "Folder") -> None:
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+    @contextmanager
+    def temporary_child(self, prefix: str = "", keep_on_error: bool = False) -> Iterator["Folder"]:
+        """A new, uniquely named path in the folder that is removed when the block ends.
+
+        This is the library's only way to remove a path, so it removes nothing it didn't just make.
+        """
+        child = self / f"{prefix}{uuid4().hex}"
+        finished = False
+        try:
+            yield child
+            finished = True
+        finally:
+            if finished or not keep_on_error:
+                self._fs.delete(child._path, True)

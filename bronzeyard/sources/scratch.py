@@ -1,0 +1,35 @@
+"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may go without and gets a new one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="bronzeyard-"))
+    return context.getCheckpointDir()
+
+
+def new_scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused shared path. An application's paths lie together, to be expired once it ends."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/bronzeyard/{application}/{label}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, store them in shared scratch space and read them back.
+
+    The result survives lost executors and later changes to its inputs. Spark also learns its true
+    size, and so broadcasts it in joins exactly when it is small enough.
+    """
+    path = new_scratch_path(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
