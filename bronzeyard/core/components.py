@@ -10,9 +10,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bronzeyard.operators import skew
-from bronzeyard.operators.skew import HotKeys, look_up
-from bronzeyard.sources.scratch import materialize
+from bronzeyard.core import skew
+from bronzeyard.core.scratch import materialize
+from bronzeyard.core.skew import HotKeys, look_up
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -7,9 +7,11 @@ from functools import reduce
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
+
+from bronzeyard.functions.times import time_literal
 
 
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
@@ -20,11 +22,11 @@ def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFr
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
     """A handful of Python rows as constants in the plan, which needs no Python worker to run."""
     if not rows:
-        return literal_rows(spark, [[None] * len(schema)], schema).limit(0)
+        return spark.range(0).select(F.inline(F.array(F.lit(None).cast(schema)))).limit(0)
 
-    def constant(value, field):
-        value = value.isoformat() if isinstance(value, datetime) else value
-        return F.lit(value).cast(field.dataType).alias(field.name)
+    def constant(value: Any, field: StructField) -> Column:
+        literal = time_literal(value) if isinstance(value, datetime) else F.lit(value)
+        return literal.cast(field.dataType).alias(field.name)
 
     structs = [F.struct(*map(constant, row, schema)) for row in rows]
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
@@ -41,6 +43,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     Small jobs then use executors that a large one leaves idle. All actions have ended by the time
     this returns or raises.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -11,9 +11,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from bronzeyard.frames import shuffle_partitions
-from bronzeyard.operators.skew import HotKeys, find_hot_keys
-from bronzeyard.sources.scratch import materialize
+from bronzeyard.core.frames import shuffle_partitions
+from bronzeyard.core.scratch import materialize
+from bronzeyard.core.skew import HotKeys, find_hot_keys
 
 _SLICE, _UNCUT = "_slice", -1
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bronzeyard.frames import shuffle_partitions
+from bronzeyard.core.frames import shuffle_partitions
 
 # A smaller group is never worth dividing, whatever its share of the rows.
 MIN_HOT_ROWS = 20_000

@@ -4,13 +4,14 @@ Fields are read as variants, so a value of an unexpected type spoils neither its
 the row, and a number in quotes stays distinguishable from a number.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_WRITE_OPTIONS = {
+# How times are written: in UTC, and with their microseconds.
+JSON_OPTIONS = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -33,17 +34,23 @@ _JSON_TYPE_OF_VARIANT = {
 _JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?[0-9][0-9.E+-]*|[^"0-9-]+'
 
 
-def canonical_json(payload: Column, schema: T.StructType, keep_nulls: bool = True) -> Column:
-    """A struct as compact JSON with keys ascending at every depth, so equal values read alike."""
-    options = {**_WRITE_OPTIONS, "ignoreNullFields": str(not keep_nulls).lower()}
-    return F.to_json(_sort_keys(payload, schema), options)
+def json_with_nulls(payload: Column) -> Column:
+    """A struct as compact JSON that spells out its null fields."""
+    return F.to_json(payload, {**JSON_OPTIONS, "ignoreNullFields": "false"})
+
+
+def sorted_struct(schema: T.StructType, field: Callable[[str], Column] = F.col) -> Column:
+    """The schema's columns as a struct with keys ascending at every depth.
+
+    Spark writes JSON in field order, so equal values of such a struct always give equal text.
+    """
+    names = sorted(schema.names)
+    return F.struct(*[_sort_keys(field(name), schema[name].dataType).alias(name) for name in names])
 
 
 def _sort_keys(value: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.StructType):
-        names = sorted(kind.names)
-        fields = [_sort_keys(value[name], kind[name].dataType).alias(name) for name in names]
-        return F.when(value.isNotNull(), F.struct(*fields))
+        return F.when(value.isNotNull(), sorted_struct(kind, value.getField))
     if isinstance(kind, T.ArrayType):
         return F.transform(value, lambda item: _sort_keys(item, kind.elementType))
     if isinstance(kind, T.MapType):

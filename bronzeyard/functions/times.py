@@ -17,7 +17,7 @@ def time_literal(moment: datetime) -> Column:
     """A zoneless constant. A moment with a zone is converted to UTC first."""
     if moment.tzinfo is not None:
         moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def interval(length: timedelta) -> Column:

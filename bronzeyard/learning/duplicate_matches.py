@@ -12,11 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bronzeyard.core.scratch import materialize
 from bronzeyard.functions.scalars import null_if_empty, parse_iso_date
 from bronzeyard.functions.wording import jaccard, shingles, words
 from bronzeyard.operators.duplicates import HINT
 from bronzeyard.operators.similarity import similar_listings
-from bronzeyard.sources.scratch import materialize
 from bronzeyard.sources.tables import Workspace
 
 _WORDED = ["title", "description", "buyer_name"]

@@ -13,9 +13,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bronzeyard.core.scratch import materialize
 from bronzeyard.functions.scalars import is_positive_amount, null_if_empty
 from bronzeyard.functions.wording import words
-from bronzeyard.sources.scratch import materialize
 from bronzeyard.sources.tables import Workspace
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"

@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bronzeyard.core.frames import run_together
+from bronzeyard.core.scratch import materialize
 from bronzeyard.entities import Feed
-from bronzeyard.frames import run_together
 from bronzeyard.functions.times import time_literal, utc_now
 from bronzeyard.operators.audit import audit_rows, run_status
 from bronzeyard.operators.envelope import is_accepted, screen, with_lineage
@@ -21,7 +22,6 @@ from bronzeyard.operators.parameters import (
     resolve_requests,
 )
 from bronzeyard.sources.area import BronzeArea
-from bronzeyard.sources.scratch import materialize
 
 INVALID = "Invalid"
 
@@ -109,7 +109,9 @@ def _plan_runs(
         batches = waiting.withColumn("source_environment", F.lit(environment))
     else:
         batches = batches.join(waiting, "ingestion_batch_id", "left").fillna(0, "raw_record_count")
-    return with_gate_state(batches, area.records.partition_values(), area.audit.read()).select(
+    batches = materialize(batches)
+    stored = area.records.read_batches(batches.select("ingestion_batch_id"))
+    return with_gate_state(batches, stored, area.audit.read()).select(
         "ingestion_batch_id",
         "source_environment",
         F.col("has_records").alias("had_records"),

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bronzeyard import schemas
-from bronzeyard.frames import shuffle_partitions
+from bronzeyard.core.frames import shuffle_partitions
+from bronzeyard.core.scratch import materialize
 from bronzeyard.schemas import FEED_KEY
 from bronzeyard.sources.raw_files import FOLDER_KEY
-from bronzeyard.sources.scratch import materialize
 
 TEXT_BYTES_PER_FILE = 512 * 2**20
 

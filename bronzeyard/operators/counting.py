@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bronzeyard.frames import union_all
+from bronzeyard.core.frames import union_all
 
 
 def count_side_by_side(keys: Sequence[str], **tables: DataFrame) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bronzeyard import schemas
+from bronzeyard.core.scratch import materialize
 from bronzeyard.entities import BUYERS, OPPORTUNITIES, Entity
 from bronzeyard.functions.json_values import json_number, json_strings
 from bronzeyard.operators.deliveries import current_rows
 from bronzeyard.operators.payloads import readable
 from bronzeyard.schemas import DELIVERY_ORDER, SOURCE_RECORD_KEY
-from bronzeyard.sources.scratch import materialize
 from bronzeyard.sources.tables import Workspace
 
 DEFAULT_BUCKETS = 8
@@ -32,9 +32,9 @@ class StateTable:
         self, workspace: Workspace, name: str, schema: StructType, buckets: int = DEFAULT_BUCKETS
     ):
         self._bucket = f"bucket_of_{buckets}"
-        self._bucket_number = F.pmod(F.xxhash64(*SOURCE_RECORD_KEY), F.lit(buckets))
-        layout = schemas.combine(schema, schemas.columns(**{self._bucket: schemas.LONG}))
-        self._table = workspace.table(name, layout, [self._bucket])
+        self._bucket_number = F.pmod(F.xxhash64(*SOURCE_RECORD_KEY), F.lit(buckets)).cast("string")
+        layout = schemas.combine(schema, schemas.columns(**{self._bucket: schemas.STRING}))
+        self._table = workspace.table(name, layout, self._bucket)
 
     def read(self) -> DataFrame:
         return self._table.read().drop(self._bucket)

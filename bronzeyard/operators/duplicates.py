@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bronzeyard.core.components import connected_components
+from bronzeyard.core.scratch import materialize
+from bronzeyard.core.skew import look_up
 from bronzeyard.functions.scalars import null_if_empty
-from bronzeyard.operators.components import connected_components
 from bronzeyard.operators.deliveries import RECENCY, current_rows
-from bronzeyard.operators.skew import look_up
 from bronzeyard.schemas import SOURCE_RECORD_KEY
-from bronzeyard.sources.scratch import materialize
 
 HINT = "duplicate_group_hint"
 

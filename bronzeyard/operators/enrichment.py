@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bronzeyard.core.ordering import in_order, running_max
+from bronzeyard.core.scratch import materialize
+from bronzeyard.core.skew import find_hot_keys, look_up
 from bronzeyard.entities import BUYERS, OPPORTUNITIES
 from bronzeyard.functions.json_values import json_strings
 from bronzeyard.operators.deliveries import current_rows, distinct_deliveries
-from bronzeyard.operators.ordering import in_order, running_max
 from bronzeyard.operators.payloads import readable
-from bronzeyard.operators.skew import find_hot_keys, look_up
 from bronzeyard.schemas import DELIVERY_ORDER, SOURCE_RECORD_KEY
-from bronzeyard.sources.scratch import materialize
 
 BUYER_KEY = ["source_system", "buyer_id"]
 

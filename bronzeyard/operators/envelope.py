@@ -1,7 +1,7 @@
 """Wrapping feed rows of any entity type in one common form.
 
-An *arrival* is a feed row with its key, its batch, its payload in both JSON forms and, if it can't
-be stored, the reason. Catalyst drops whichever JSON form a later step doesn't use.
+An *arrival* is a feed row with its key, its batch, its typed payload and, if the manifest enables
+its feed, a schema version. Payloads become JSON only in the step that stores them.
 """
 
 from collections.abc import Sequence
@@ -10,66 +10,65 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bronzeyard import schemas
+from bronzeyard.core.frames import union_all
 from bronzeyard.entities import Feed
-from bronzeyard.frames import union_all
-from bronzeyard.functions.json_values import canonical_json
+from bronzeyard.functions.json_values import json_with_nulls, sorted_struct
 from bronzeyard.operators.manifest import enabled_rows
 from bronzeyard.schemas import FEED_KEY
+from bronzeyard.sources.raw_files import payload_column, payloads_in
+from bronzeyard.sources.schema_guard import check_columns
 
 
-def _keyed(feed: Feed, batch_id: str | None, keep: Sequence[str] = ()) -> DataFrame:
-    entity = feed.entity
-    source = F.col("source_system") if feed.source_system is None else F.lit(feed.source_system)
-    return feed.rows.select(
-        F.lit(entity.name).alias("entity_type"),
-        source.alias("source_system"),
-        F.col(entity.id_column).cast("string").alias("source_record_id"),
-        (F.col("batch_id") if batch_id is None else F.lit(batch_id)).alias("batch_id"),
-        F.struct(*entity.payload_schema.names).alias("payload"),
-        *keep,
-    )
-
+def wrap(feeds: Sequence[Feed], batch_id: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """All feed rows in one form, in the given batch or else each in its own ``batch_id``.
 
-def _serialized(keyed: DataFrame) -> DataFrame:
-    """Records spell out null fields; raw lines leave them out, as the sources do."""
-    payload, schema = F.col("payload"), keyed.schema["payload"].dataType
-    return keyed.withColumns(
-        {
-            "raw_payload_json": canonical_json(payload, schema),
-            "line_text": canonical_json(payload, schema, keep_nulls=False),
-        }
-    ).drop("payload")
+    A feed whose columns differ in type from its entity's is refused. ``keep`` names feed columns
+    to carry along beside the payload.
+    """
 
+    def wrap_one(feed: Feed) -> DataFrame:
+        entity, source = feed.entity, feed.source_system
+        check_columns(feed.rows.select(*entity.payload_schema.names), entity.payload_schema)
+        return feed.rows.select(
+            F.lit(entity.name).alias("entity_type"),
+            (F.col("source_system") if source is None else F.lit(source)).alias("source_system"),
+            F.col(entity.id_column).cast("string").alias("source_record_id"),
+            (F.col("batch_id") if batch_id is None else F.lit(batch_id)).alias("batch_id"),
+            sorted_struct(entity.payload_schema).alias(payload_column(entity)),
+            *keep,
+        )
 
-def wrap(feeds: Sequence[Feed], keep: Sequence[str] = ()) -> DataFrame:
-    """All feed rows in the common form, unchecked, with the feed columns named in ``keep``."""
-    return union_all(_serialized(_keyed(feed, None, keep)) for feed in feeds)
+    return union_all(map(wrap_one, feeds), fill_missing=True)
 
 
 def screen(feeds: Sequence[Feed], manifest: DataFrame, batch_id: str | None = None) -> DataFrame:
-    """All feed rows as arrivals of the given batch or, without one, each of its own ``batch_id``.
-
-    A row is accepted if it has an id and the manifest enables its source and entity type.
-    """
+    """All feed rows as arrivals."""
     versions = enabled_rows(manifest).select(*FEED_KEY, "schema_version")
-    reason = F.when(F.col("source_record_id").isNull(), "no_id").when(
-        F.col("schema_version").isNull(), "source_not_enabled"
-    )
-    return union_all(
-        _serialized(
-            _keyed(feed, batch_id)
-            .join(versions, FEED_KEY, "left")
-            .withColumn("reject_reason", reason)
-        )
-        for feed in feeds
-    )
+    return wrap(feeds, batch_id).join(versions, FEED_KEY, "left")
 
 
 def is_accepted() -> Column:
-    """Whether an arrival becomes a record, in a form that filters already at the scan."""
+    """Whether an arrival becomes a record: it has an id, and its feed is enabled."""
     return F.col("source_record_id").isNotNull() & F.col("schema_version").isNotNull()
 
 
+def accepted_records(stamped: DataFrame) -> DataFrame:
+    """The accepted ones among arrivals with lineage, as rows of the record table."""
+    return _with_json(stamped.where(is_accepted())).select(*schemas.RECORDS.names)
+
+
+def rejected_rows(stamped: DataFrame) -> DataFrame:
+    """The others, as rows of the table of rejects."""
+    reason = F.when(F.col("source_record_id").isNull(), "no_id").otherwise("feed_not_enabled")
+    rejected = stamped.where(~is_accepted()).withColumn("reject_reason", reason)
+    return _with_json(rejected).select(*schemas.REJECTS.names)
+
+
+def _with_json(arrivals: DataFrame) -> DataFrame:
+    texts = map(json_with_nulls, payloads_in(arrivals).values())
+    return arrivals.withColumn("raw_payload_json", F.concat_ws("", *texts))
+
+
 def with_lineage(
     rows: DataFrame, ingested_at: Column, environment: Column | str, is_synthetic: Column | bool
 ) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bronzeyard import schemas
+from bronzeyard.core.frames import run_together
 from bronzeyard.entities import Feed
-from bronzeyard.frames import run_together
 from bronzeyard.functions.scalars import digest, is_positive_amount, null_if_empty, parse_iso_date
 from bronzeyard.operators.deliveries import distinct_deliveries
 from bronzeyard.sources.tables import Workspace

@@ -5,11 +5,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bronzeyard.core.ordering import following, in_order, previous, running_sum
+from bronzeyard.core.skew import find_hot_keys
 from bronzeyard.functions.json_values import comparable_value, parse_all_fields, parse_fields
 from bronzeyard.functions.scalars import digest
 from bronzeyard.functions.times import time_literal
-from bronzeyard.operators.ordering import following, in_order, previous, running_sum
-from bronzeyard.operators.skew import find_hot_keys
 from bronzeyard.schemas import DELIVERY_ORDER, FEED_KEY, RECORD_KEY
 
 

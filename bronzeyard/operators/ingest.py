@@ -13,15 +13,21 @@ from enum import Enum
 from pyspark.sql import DataFrame
 
 from bronzeyard import schemas
+from bronzeyard.core.frames import literal_rows, run_together
+from bronzeyard.core.scratch import materialize
 from bronzeyard.entities import Feed
-from bronzeyard.frames import literal_rows, run_together
 from bronzeyard.functions.times import time_literal, utc_now
-from bronzeyard.operators.envelope import is_accepted, screen, with_lineage
+from bronzeyard.operators.envelope import (
+    accepted_records,
+    is_accepted,
+    rejected_rows,
+    screen,
+    with_lineage,
+)
 from bronzeyard.operators.manifest import build_manifest
 from bronzeyard.operators.parameters import RunContext
 from bronzeyard.sources.area import BronzeArea
 from bronzeyard.sources.raw_files import PARTITIONED_LAYOUT
-from bronzeyard.sources.scratch import materialize
 
 
 class Step(Enum):
@@ -130,16 +136,14 @@ def land(
     """Store stamped arrivals of unloaded batches: raw files and rejects, then the records."""
     write_raw_files_and_rejects(area, arrivals)
     on_step(Step.RAW_FILES)
-    records = arrivals.where(is_accepted()).select(*area.records.schema.names)
-    area.records.replace_partitions(records, regroup=not is_one_batch)
+    area.records.put(accepted_records(arrivals), is_one_batch)
     on_step(Step.RECORDS)
 
 
 def write_raw_files_and_rejects(area: BronzeArea, arrivals: DataFrame) -> None:
     """Write accepted arrivals as raw lines and set the others aside, replacing any leftovers."""
-    rejected = arrivals.where(~is_accepted()).select(*area.rejects.schema.names)
     run_together(
         area.spark,
         lambda: area.raw_files.replace_folders(arrivals.where(is_accepted())),
-        lambda: area.rejects.replace_partitions(rejected),
+        lambda: area.rejects.put(rejected_rows(arrivals)),
     )

@@ -6,23 +6,21 @@ if it is run again after a stop.
 
 from collections.abc import Sequence
 from datetime import timedelta
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bronzeyard import schemas
+from bronzeyard.core.scratch import materialize
+from bronzeyard.core.skew import find_hot_keys, look_up
 from bronzeyard.entities import Feed
-from bronzeyard.frames import run_together
 from bronzeyard.functions.times import interval, time_literal, utc_now
 from bronzeyard.operators.audit import audit_rows
-from bronzeyard.operators.envelope import is_accepted, screen, with_lineage
+from bronzeyard.operators.envelope import accepted_records, is_accepted, screen, with_lineage
 from bronzeyard.operators.ingest import manifest_for_run, write_raw_files_and_rejects
 from bronzeyard.operators.parameters import RunContext
-from bronzeyard.operators.skew import find_hot_keys, look_up
 from bronzeyard.schemas import RECORD_KEY
 from bronzeyard.sources.area import BronzeArea
-from bronzeyard.sources.scratch import materialize
 
 _BATCH = "_ingestion_batch_id"
 _DELIVERY = [*RECORD_KEY, _BATCH, "_ingested_at_utc"]
@@ -43,16 +41,15 @@ def reload_stored_batches(
     with area.exclusive():
         manifest = manifest_for_run(area, feeds, registry, run.started_at)
         arrivals = screen(feeds, manifest)
-        reloaded = materialize(
-            arrivals.where(is_accepted())
-            .groupBy("batch_id")
-            .agg(F.count("*").alias("raw_record_count"))
-            .join(area.records.partition_values().toDF("batch_id"), "batch_id")
-        )
+        accepted = arrivals.where(is_accepted()).groupBy("batch_id")
+        fetched = materialize(accepted.agg(F.count("*").alias("raw_record_count")))
+        stored = area.records.read_batches(fetched.select("batch_id")).select(_BATCH).distinct()
+        reloaded = materialize(fetched.join(stored.toDF("batch_id"), "batch_id"))
+
         due = arrivals.join(reloaded, "batch_id", "semi")
         due = with_lineage(due, started_at, run.environment, run.is_synthetic)
         write_raw_files_and_rejects(area, due)
-        area.records.rewrite(due.where(is_accepted()).select(*schemas.RECORDS.names))
+        area.records.delete(reloaded.select("batch_id").toDF(_BATCH), accepted_records(due))
 
         reloaded = reloaded.withColumnRenamed("batch_id", "ingestion_batch_id")
         entries = audit_rows(
@@ -93,9 +90,9 @@ def roll_back(area: BronzeArea, environment: str) -> DataFrame:
             .withColumn("rolled_back", F.col("named_by_records") | F.col("named_by_audit"))
         )
         doomed = batches.where("rolled_back")
-        area.records.drop_partitions(doomed.where("NOT named_by_records"))
+        area.records.delete(doomed.where("NOT named_by_records").select(_BATCH))
         area.audit.rewrite(area.audit.read().join(doomed, "ingestion_batch_id", "anti"))
-        area.records.drop_partitions(doomed.where("named_by_records"))
+        area.records.delete(doomed.where("named_by_records").select(_BATCH))
     counts = ["records_before", "audit_rows_before"]
     return batches.select("ingestion_batch_id", "rolled_back", *counts)
 
@@ -108,26 +105,15 @@ def archive_superseded(area: BronzeArea, keep_for: timedelta = timedelta(days=30
     """
     with area.exclusive():
         expired = materialize(expired_deliveries(area.records.read(), keep_for))
-        touched = area.records.read_partitions(expired)
-        hot = find_hot_keys(touched, _DELIVERY)
-
+        batches = materialize(expired.select(_BATCH).distinct())
         unarchived = expired
         if area.archive.exists():
-            archived = area.archive.read().select(*_DELIVERY).distinct()
+            area.archive.rediscover()
+            archived = area.archive.read_batches(batches).select(*_DELIVERY).distinct()
             unarchived = materialize(expired.join(archived, _DELIVERY, "anti"))
-        leaving = look_up(touched, unarchived, _DELIVERY, "semi", hot)
-        staying = look_up(touched, expired, _DELIVERY, "anti", hot)
-        emptied = expired.select(_BATCH).distinct()
-        emptied = emptied.join(staying.select(_BATCH).distinct(), _BATCH, "anti")
-
-        purge = leaving.withColumn("purge_id", F.lit(uuid4().hex))
-        emptied, _ = run_together(
-            area.spark,
-            lambda: materialize(emptied),
-            lambda: area.archive.replace_partitions(purge, regroup=False),
-        )
-        area.records.rewrite(staying)
-        area.records.drop_partitions(emptied)
+        touched = area.records.read_batches(batches)
+        area.archive.append(look_up(touched, unarchived, _DELIVERY, "semi"))
+        area.records.delete(expired)
 
 
 def expired_deliveries(records: DataFrame, keep_for: timedelta) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bronzeyard import schemas
+from bronzeyard.core.scratch import materialize
 from bronzeyard.entities import STANDARD_ENTITIES, Entity
 from bronzeyard.functions.scalars import matches_whole
 from bronzeyard.functions.times import time_literal, utc_now
 from bronzeyard.schemas import FEED_KEY
 from bronzeyard.sources.raw_files import FOLDER_KEY, PLAIN_LAYOUT
-from bronzeyard.sources.scratch import materialize
 from bronzeyard.sources.tables import Table
 
 _FROM_REGISTRY = ["source_display_name", "source_type"]

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bronzeyard import schemas
+from bronzeyard.core.ordering import in_order, previous, running_max, running_sum
+from bronzeyard.core.scratch import materialize
+from bronzeyard.core.skew import find_hot_keys
 from bronzeyard.functions.times import interval, seconds_between
 from bronzeyard.operators.manifest import enabled_rows
-from bronzeyard.operators.ordering import in_order, previous, running_max, running_sum
-from bronzeyard.operators.skew import find_hot_keys
 from bronzeyard.schemas import FEED_KEY
-from bronzeyard.sources.scratch import materialize
 
 
 def freshness(

@@ -5,10 +5,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bronzeyard.frames import literal_rows
+from bronzeyard.core.frames import literal_rows
 from bronzeyard.schemas import BOOLEAN, INT, LONG, STRING, columns
+from bronzeyard.sources.batch_tables import BatchTable
 from bronzeyard.sources.schema_guard import SchemaMismatch
-from bronzeyard.sources.tables import Table
 
 _RECEIPT = columns(
     offer_number=INT,
@@ -19,7 +19,7 @@ _RECEIPT = columns(
 )
 
 
-def offer_appends(records: Table, offers: Iterable[DataFrame]) -> DataFrame:
+def offer_appends(records: BatchTable, offers: Iterable[DataFrame]) -> DataFrame:
     """Append each offer that fits the table, and give a receipt for every one.
 
     A refused offer leaves nothing behind and doesn't stop those after it.

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bronzeyard import schemas
+from bronzeyard.core.frames import run_together
 from bronzeyard.entities import OPPORTUNITIES, Entity
-from bronzeyard.frames import run_together
 from bronzeyard.functions.json_values import json_number, json_string, json_strings, parse_fields
 from bronzeyard.functions.scalars import parse_decimal, parse_iso_date
 from bronzeyard.sources.tables import Workspace

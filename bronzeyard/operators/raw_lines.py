@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from bronzeyard import schemas
+from bronzeyard.core.ordering import in_order, running_sum
 from bronzeyard.entities import STANDARD_ENTITIES, Entity
 from bronzeyard.functions.json_values import (
     json_number,
@@ -20,7 +21,6 @@ from bronzeyard.functions.json_values import (
     parse_all_fields,
     parse_fields,
 )
-from bronzeyard.operators.ordering import in_order, running_sum
 from bronzeyard.schemas import FEED_KEY
 from bronzeyard.sources.raw_files import FOLDER_KEY
 

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bronzeyard.core.scratch import materialize
 from bronzeyard.functions.json_values import comparable_object, parse_all_fields
 from bronzeyard.functions.scalars import digest
 from bronzeyard.operators.counting import count_side_by_side, with_audit_totals
 from bronzeyard.operators.manifest import enabled_rows
 from bronzeyard.schemas import FEED_KEY
 from bronzeyard.sources.raw_files import FOLDER_KEY
-from bronzeyard.sources.scratch import materialize
 
 
 def records_against_manifest(records: DataFrame, manifest: DataFrame) -> DataFrame:

@@ -5,16 +5,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bronzeyard.core.frames import union_all
+from bronzeyard.core.ordering import in_order, previous
+from bronzeyard.core.scratch import materialize
+from bronzeyard.core.skew import find_hot_keys, look_up
 from bronzeyard.entities import BUYERS, Entity
-from bronzeyard.frames import union_all
 from bronzeyard.functions.json_values import json_shape, parse_all_fields
 from bronzeyard.functions.scalars import digest
-from bronzeyard.operators.ordering import in_order, previous
 from bronzeyard.operators.payloads import buyer_mentions
-from bronzeyard.operators.skew import find_hot_keys, look_up
 from bronzeyard.schemas import BASE_SCHEMA_VERSION, FEED_KEY, RECORD_KEY
 from bronzeyard.sources.schema_guard import count_nulls
-from bronzeyard.sources.scratch import materialize
 
 
 def null_report(tables: Mapping[str, DataFrame]) -> DataFrame:

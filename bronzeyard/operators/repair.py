@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bronzeyard import schemas
+from bronzeyard.core.scratch import materialize
 from bronzeyard.functions.json_values import parse_all_fields
 from bronzeyard.operators.audit import audit_rows
 from bronzeyard.operators.envelope import as_base_version, with_lineage
 from bronzeyard.operators.raw_lines import OK, read_lines, unusable
 from bronzeyard.operators.reconciliation import count_loads
 from bronzeyard.sources.area import BronzeArea
-from bronzeyard.sources.scratch import materialize
 
 
 def remove_double_appends(area: BronzeArea) -> DataFrame:
@@ -22,31 +22,24 @@ def remove_double_appends(area: BronzeArea) -> DataFrame:
 
     Returns every batch's ``loads_before`` and ``rows_before``.
     """
-    batch = "_ingestion_batch_id"
+    load = ["_ingestion_batch_id", "_ingested_at_utc"]
+    best = F.min_by("_ingested_at_utc", F.struct(-F.col("load_rows"), "_ingested_at_utc"))
     with area.exclusive():
-        records = area.records.read()
-        best = F.min_by("_ingested_at_utc", F.struct(-F.col("load_rows"), "_ingested_at_utc"))
-        batches = materialize(
-            count_loads(records)
-            .groupBy(batch)
-            .agg(
-                F.count("*").alias("loads_before"),
-                F.sum("load_rows").alias("rows_before"),
-                best.alias("_ingested_at_utc"),
-            )
+        loads = materialize(count_loads(area.records.read()))
+        batches = loads.groupBy("_ingestion_batch_id").agg(
+            F.count("*").alias("loads_before"),
+            F.sum("load_rows").alias("rows_before"),
+            best.alias("_ingested_at_utc"),
         )
-        doubled = batches.where(F.col("loads_before") > 1)
-        area.records.rewrite(records.join(doubled, [batch, "_ingested_at_utc"], "semi"))
+        area.records.delete(materialize(loads.join(batches, load, "anti").select(*load)))
     return batches.drop("_ingested_at_utc")
 
 
 def add_missing_audit_rows(area: BronzeArea) -> DataFrame:
     """Give each stored but unaudited batch the row a retry would have written; return those."""
     with area.exclusive():
-        audited = area.audit.read().select(F.col("ingestion_batch_id").alias("_ingestion_batch_id"))
-        unaudited = area.records.partition_values().join(audited, "_ingestion_batch_id", "anti")
         batches = (
-            area.records.read_partitions(unaudited)
+            area.records.read()
             .groupBy(F.col("_ingestion_batch_id").alias("ingestion_batch_id"))
             .agg(
                 F.min("_source_environment").alias("source_environment"),
@@ -55,6 +48,7 @@ def add_missing_audit_rows(area: BronzeArea) -> DataFrame:
                 F.count("*").alias("raw_record_count"),
                 F.bool_and("_is_synthetic").alias("is_synthetic"),
             )
+            .join(area.audit.read(), "ingestion_batch_id", "anti")
         )
         manifest_rows = area.manifest.read().agg(F.count("*")).scalar()
         added = materialize(
@@ -72,7 +66,7 @@ def restore_from_raw_lines(area: BronzeArea, lines: DataFrame, specs: DataFrame)
     """
     with area.exclusive():
         first_run = F.min(F.struct("started_at_utc", "source_environment", "is_synthetic"))
-        stored = area.records.partition_values().toDF("batch_id")
+        stored = area.records.read().select("_ingestion_batch_id").distinct().toDF("batch_id")
         vanished = materialize(
             area.audit.read()
             .groupBy(F.col("ingestion_batch_id").alias("batch_id"))
@@ -80,7 +74,7 @@ def restore_from_raw_lines(area: BronzeArea, lines: DataFrame, specs: DataFrame)
             .join(stored, "batch_id", "anti")
         )
         found = read_lines(lines.join(vanished, "batch_id"))
-        area.quarantined_lines.replace_partitions(unusable(found))
+        area.quarantined_lines.put(unusable(found))
 
         run = F.col("run")
         usable = as_base_version(found.where(F.col("outcome") == OK))
@@ -88,7 +82,7 @@ def restore_from_raw_lines(area: BronzeArea, lines: DataFrame, specs: DataFrame)
         restored = materialize(
             _with_full_payload(stamped, specs).select(*schemas.RECORDS.names, "nulls_added")
         )
-        area.records.replace_partitions(restored.drop("nulls_added"))
+        area.records.append(restored.drop("nulls_added"))
     return restored
 
 

@@ -11,11 +11,11 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bronzeyard.frames import shuffle_partitions
+from bronzeyard.core.frames import shuffle_partitions
+from bronzeyard.core.scratch import materialize
+from bronzeyard.core.skew import look_up
 from bronzeyard.functions.scalars import digest
 from bronzeyard.functions.wording import jaccard, minhash_bands, shingles, words
-from bronzeyard.operators.skew import look_up
-from bronzeyard.sources.scratch import materialize
 
 CROWDED_BUCKET = 64
 TILE_SIDE = 256

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bronzeyard import schemas
+from bronzeyard.core.scratch import materialize
 from bronzeyard.entities import BUYERS, OPPORTUNITIES, STANDARD_ENTITIES, Entity, Feed
 from bronzeyard.operators import synthesis
 from bronzeyard.operators.ingest import RunSummary, ingest
 from bronzeyard.operators.manifest import build_manifest, enabled_rows
 from bronzeyard.operators.parameters import resolve_seed
 from bronzeyard.sources.area import BronzeArea
-from bronzeyard.sources.scratch import materialize
 
 _INVENTORS = {
     BUYERS.name: synthesis.invent_buyers,
@@ -58,7 +58,7 @@ def load_synthetic(
 
 
 def _check_counts(area: BronzeArea, batch_id: str, manifest: DataFrame) -> None:
-    batch = area.records.read().where(F.col("_ingestion_batch_id") == batch_id)
+    batch = area.records.read_batch(batch_id)
     stored = batch.groupBy(*schemas.FEED_KEY).agg(F.count("*").alias("stored"))
     compared = stored.join(manifest, schemas.FEED_KEY, "full").fillna(0)
     wrong = compared.where(F.col("stored") != F.col("records_per_run")).first()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bronzeyard.operators.ordering import in_order, running_sum
+from bronzeyard.core.ordering import in_order, running_sum
 
 
 def count_by(records: DataFrame, column: str, count_name: str = "row_count") -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bronzeyard import schemas
+from bronzeyard.core.frames import literal_rows
 from bronzeyard.entities import Entity, Feed
-from bronzeyard.frames import literal_rows
 from bronzeyard.operators.backlog import gate_status, ingest_backlog, serve_requests
 from bronzeyard.operators.counting import batch_totals
 from bronzeyard.operators.envelope import wrap
@@ -52,8 +52,8 @@ def bronze_catch_up_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     area = BronzeArea.scratch(spark).import_history(inputs.records, inputs.audit)
     runs = ingest_backlog(area, inputs.feeds, inputs.registry).drop("source_environment")
-    batches = runs.select(F.col("ingestion_batch_id").alias("_ingestion_batch_id"))
-    totals = batch_totals(area.records.read_partitions(batches), area.audit.read())
+    stored = area.records.read_batches(runs.select("ingestion_batch_id"))
+    totals = batch_totals(stored, area.audit.read())
     return runs.join(totals.drop("audited_records"), "ingestion_batch_id", "left").fillna(0)
 
 

@@ -118,10 +118,11 @@ def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive superseded deliveries older than 30 days, and count what stays and goes per feed."""
     area = BronzeArea.scratch(spark).import_history(Inputs(spark, data_dir).records)
     lifecycle.archive_superseded(area)
-    is_kept = F.col("purge_id").isNull()
+    is_kept = F.col("is_kept")
     return (
         area.records.read()
-        .unionByName(area.archive.read(), allowMissingColumns=True)
+        .withColumn("is_kept", F.lit(True))
+        .unionByName(area.archive.read().withColumn("is_kept", F.lit(False)))
         .groupBy(*FEED_KEY)
         .agg(
             F.count_if(is_kept).alias("kept_records"),

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bronzeyard.core.scratch import materialize
 from bronzeyard.learning import batch_anomalies, duplicate_matches, imputation
 from bronzeyard.operators.deliveries import current_rows
 from bronzeyard.schemas import SOURCE_RECORD_KEY
 from bronzeyard.sources.inputs import Inputs
-from bronzeyard.sources.scratch import materialize
 from bronzeyard.sources.tables import Workspace
 
 

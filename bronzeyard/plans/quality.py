@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bronzeyard.core.frames import union_all
 from bronzeyard.entities import BUYERS, OPPORTUNITIES
-from bronzeyard.frames import union_all
 from bronzeyard.operators import feed_quality, record_quality
 from bronzeyard.plans import sql_fragments as sql
 from bronzeyard.sources.inputs import Inputs

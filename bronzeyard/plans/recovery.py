@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bronzeyard import schemas
-from bronzeyard.frames import literal_rows, run_together
+from bronzeyard.core.frames import literal_rows, run_together
 from bronzeyard.operators.counting import count_side_by_side
 from bronzeyard.operators.ingest import RunSummary, Step, ingest
 from bronzeyard.plans import sql_fragments as sql
@@ -35,7 +35,7 @@ def run_until(last_step: Step, run: Callable[..., object]) -> None:
 
 def _attempt(inputs: Inputs, area: BronzeArea, batch_id: str, **options) -> RunSummary:
     """A run that opens the area for itself, and so knows nothing but what is stored."""
-    own_view = BronzeArea(inputs.spark, area.root.path)
+    own_view = BronzeArea(inputs.spark, area.root.path, area.database)
     return ingest(own_view, inputs.feeds, inputs.registry, batch_id=batch_id, **options)
 
 

@@ -7,14 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bronzeyard.core.scratch import new_scratch_path
 from bronzeyard.entities import BUYERS, OPPORTUNITIES, Feed
 from bronzeyard.functions.times import epoch_micros
 from bronzeyard.operators.counting import count_side_by_side
 from bronzeyard.operators.current_state import StateTable
 from bronzeyard.plans import sql_fragments as sql
 from bronzeyard.schemas import FEED_KEY, SOURCE_RECORD_KEY
+from bronzeyard.sources.area import BronzeArea
 from bronzeyard.sources.inputs import Inputs
-from bronzeyard.sources.scratch import new_scratch_path
 from bronzeyard.sources.tables import Workspace
 from bronzeyard.streaming import landing, monitors, opportunities
 from bronzeyard.streaming.queries import append_to_folder
@@ -39,7 +40,7 @@ def _replay_into_table(transform: Callable[..., DataFrame], *feeds: DataFrame) -
 
 def stream_bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land both feeds as they arrive; compare each folder's records, lines and audited count."""
-    inputs, area = Inputs(spark, data_dir), landing.StreamedArea.scratch(spark)
+    inputs, area = Inputs(spark, data_dir), BronzeArea.scratch(spark)
 
     def job(buyers: DataFrame, tenders: DataFrame, checkpoint: str) -> StreamingQuery:
         feeds = [Feed(BUYERS, buyers), Feed(OPPORTUNITIES, tenders)]
@@ -68,12 +69,12 @@ FROM feed_rows WHERE accepted GROUP BY batch_id, source_system, entity_type
 
 def stream_raw_file_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw files as they appear; count each folder's files, records and quarantined lines."""
-    area = landing.StreamedArea.scratch(spark)
+    area = BronzeArea.scratch(spark)
     file_by_file = F.hash("file_path")
     replay(partial(landing.pick_up_lines, area), [Inputs(spark, data_dir).file_lines], file_by_file)
     return count_side_by_side(
         ["batch_id", *FEED_KEY],
-        file_count=area.picked_up_files.read().drop(landing.PIECE).distinct(),
+        file_count=area.picked_up_files.read().distinct(),
         loaded_records=area.records.read().withColumnRenamed("_ingestion_batch_id", "batch_id"),
         quarantined_lines=area.quarantined_lines.read(),
     )

@@ -97,6 +97,10 @@ QUARANTINED_LINES = columns(
     batch_id=STRING,
 )
 
+PICKED_UP_FILES = columns(
+    file_path=STRING, source_system=STRING, entity_type=STRING, batch_id=STRING
+)
+
 BUYER_PAYLOAD = columns(
     source_record_id=STRING,
     buyer_id=STRING,

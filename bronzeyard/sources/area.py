@@ -1,6 +1,7 @@
 """A Bronze area: the manifest, raw files, record table and audit ledger of one landing zone."""
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property, partial
 from typing import Self
 
@@ -8,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bronzeyard import schemas
-from bronzeyard.frames import run_together
+from bronzeyard.core.frames import run_together
+from bronzeyard.sources.batch_tables import BatchTable
 from bronzeyard.sources.locks import hold_lock
 from bronzeyard.sources.raw_files import RawFiles
 from bronzeyard.sources.tables import Table, Workspace
@@ -22,44 +24,51 @@ class BronzeArea(Workspace):
         return self.table("bronze_ingestion_manifest", schemas.MANIFEST)
 
     @cached_property
-    def records(self) -> Table:
-        """Partitioned by batch, the unit that is checked, loaded, replaced and rolled back."""
-        return self.table("bronze_raw_records", schemas.RECORDS, ["_ingestion_batch_id"])
+    def raw_files(self) -> RawFiles:
+        return RawFiles(self.root)
+
+    @cached_property
+    def records(self) -> BatchTable:
+        return BatchTable(self, "bronze_raw_records", schemas.RECORDS, "_ingestion_batch_id")
 
     @cached_property
     def audit(self) -> Table:
         return self.table("bronze_ingestion_runs", schemas.AUDIT)
 
     @cached_property
-    def rejects(self) -> Table:
+    def rejects(self) -> BatchTable:
         """Feed rows that could not become records, each with the reason."""
-        return self.table("bronze_rejected_rows", schemas.REJECTS, ["_ingestion_batch_id"])
+        return BatchTable(self, "bronze_rejected_rows", schemas.REJECTS, "_ingestion_batch_id")
 
     @cached_property
-    def quarantined_lines(self) -> Table:
+    def quarantined_lines(self) -> BatchTable:
         """Raw lines that could not become records, with their origin and text."""
-        return self.table("bronze_quarantined_lines", schemas.QUARANTINED_LINES, ["batch_id"])
+        return BatchTable(self, "bronze_quarantined_lines", schemas.QUARANTINED_LINES, "batch_id")
 
     @cached_property
-    def archive(self) -> Table:
-        """Superseded records. Each purge adds one partition, which appears whole or not at all."""
-        schema = schemas.combine(schemas.RECORDS, schemas.columns(purge_id=schemas.STRING))
-        return self.table("bronze_archived_records", schema, ["purge_id"])
+    def picked_up_files(self) -> BatchTable:
+        """The raw files that a stream took lines from, once for each increment that did."""
+        return BatchTable(self, "bronze_picked_up_files", schemas.PICKED_UP_FILES, "batch_id")
 
     @cached_property
-    def raw_files(self) -> RawFiles:
-        return RawFiles(self.root / "Files/raw")
+    def archive(self) -> BatchTable:
+        """Old deliveries that later ones have superseded."""
+        return BatchTable(self, "bronze_archived_records", schemas.RECORDS, "_ingestion_batch_id")
 
-    def exclusive(self, batch_id: str | None = None) -> AbstractContextManager[None]:
+    @contextmanager
+    def exclusive(self, batch_id: str | None = None) -> Iterator[None]:
         """Keep other runs away from one batch or, without an id, from the whole area."""
-        return hold_lock(self.root / "_locks/batches", batch_id)
+        with hold_lock(self.root / "_locks/batches", batch_id):
+            self.records.rediscover()
+            yield
 
     def has_records(self, batch_id: str) -> bool:
-        """Whether any record of the batch is stored. This opens that batch's folder only."""
-        return _holds(self.records, "_ingestion_batch_id", batch_id)
+        """Whether any record of the batch is stored. Reading stops at the first one."""
+        return self.records.exists() and not self.records.read_batch(batch_id).isEmpty()
 
     def has_audit_row(self, batch_id: str) -> bool:
-        return _holds(self.audit, "ingestion_batch_id", batch_id)
+        of_batch = F.col("ingestion_batch_id") == batch_id
+        return self.audit.exists() and not self.audit.read().where(of_batch).isEmpty()
 
     def import_history(
         self,
@@ -73,7 +82,3 @@ class BronzeArea(Workspace):
         with self.exclusive():
             run_together(self.spark, *copies)
         return self
-
-
-def _holds(table: Table, column: str, value: str) -> bool:
-    return table.exists() and not table.read().where(F.col(column) == value).isEmpty()

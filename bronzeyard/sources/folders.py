@@ -1,5 +1,6 @@
 """The few folder operations that jobs need, on any file system that Spark can write to."""
 
+import copy
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -12,44 +13,61 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        unqualified = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._fs = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(unqualified)
-        self.path: str = self._path.toString()
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        given = self._hadoop_path(path)
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path: str = self._fs.makeQualified(given).toString()
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path = f"{self.path}/{name}"
+        return child
+
+    @property
+    def _handle(self):
+        return self._hadoop_path(self.path)
 
     @property
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
     def exists(self) -> bool:
-        return self._fs.exists(self._path)
+        return self._fs.exists(self._handle)
 
     def create(self) -> None:
-        self._fs.mkdirs(self._path)
+        self._fs.mkdirs(self._handle)
 
     def children(self) -> dict[str, float]:
         """The names in the folder, each with its modification time in seconds."""
         if not self.exists():
             return {}
-        entries = self._fs.listStatus(self._path)
+        entries = self._fs.listStatus(self._handle)
         return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in entries}
 
-    def touch(self, name: str) -> None:
-        """Write an empty marker file into the folder, or renew its modification time."""
-        self._fs.create((self / name)._path, True).close()
+    def write_note(self, name: str, text: str = "") -> None:
+        """Put a small text file into the folder."""
+        stream = self._fs.create((self / name)._handle, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_note(self, name: str) -> str:
+        stream = self._fs.open((self / name)._handle)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
 
     def move_to(self, target: "Folder") -> None:
-        if not self._fs.rename(self._path, target._path):
+        if not self._fs.rename(self._handle, target._handle):
             raise OSError(f"could not move {self.path} to {target.path}")
 
     @contextmanager
     def temporary_child(self, prefix: str = "", keep_on_error: bool = False) -> Iterator["Folder"]:
         """A new, uniquely named path in the folder that is removed when the block ends.
 
-        This is the library's only way to remove a path, so it removes nothing it didn't just make.
+        This is the library's only way to remove a path, so it removes none it didn't just make.
         """
         child = self / f"{prefix}{uuid4().hex}"
         finished = False
@@ -58,4 +76,4 @@ class Folder:
             finished = True
         finally:
             if finished or not keep_on_error:
-                self._fs.delete(child._path, True)
+                self._fs.delete(child._handle, True)

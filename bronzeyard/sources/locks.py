@@ -34,7 +34,7 @@ def hold_lock(
     pause = _FIRST_PAUSE
     while True:
         with folder.temporary_child(f"{scope}-") as ticket:
-            folder.touch(ticket.name)
+            folder.write_note(ticket.name)
             if not _has_rival(folder, ticket.name, lease_seconds):
                 with _renewing(folder, ticket.name, lease_seconds / 4):
                     yield
@@ -60,7 +60,7 @@ def _renewing(folder: Folder, ticket: str, every_seconds: float) -> Iterator[Non
 
     def renew() -> None:
         while not released.wait(every_seconds):
-            folder.touch(ticket)
+            folder.write_note(ticket)
 
     heartbeat = threading.Thread(target=renew, daemon=True)
     heartbeat.start()

@@ -1,68 +1,121 @@
 """The raw file area: source-shaped JSON lines, one folder per source, entity type and batch."""
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bronzeyard import schemas
+from bronzeyard.core.frames import run_together, union_all
 from bronzeyard.entities import Entity
+from bronzeyard.functions.json_values import JSON_OPTIONS
 from bronzeyard.sources.folders import Folder
 
 FOLDER_KEY = ["source_system", "entity_type", "batch_id"]
 
 # Folder templates that take a source and an entity type. Collectors use the plain layout. Areas
-# written here name every level, so that Spark prunes and replaces folders in a single job.
+# written here name every level, so that Spark prunes and replaces all sources' folders in one job.
 PLAIN_LAYOUT = "Files/raw/%s/%s/batch_id={batch_id}"
-PARTITIONED_LAYOUT = "Files/raw/source_system=%s/entity_type=%s/batch_id={batch_id}"
+PARTITIONED_LAYOUT = "Files/raw/raw_source=%s/raw_entity=%s/batch_id={batch_id}"
+
+# Spark leaves folder columns out of the lines, so they mustn't share a payload column's name.
+_LEVELS = ["raw_source", "raw_entity", "batch_id"]
+_PIECE = "raw_piece"
+_PAYLOAD_OF = "payload_of_"
+
+
+def payload_column(entity: Entity) -> str:
+    """The struct column in which rows to be written carry the payloads of this entity type."""
+    return _PAYLOAD_OF + entity.name
+
+
+def payloads_in(rows: DataFrame) -> dict[str, Column]:
+    """The rows' payload columns by entity type. A row fills only that of its own type."""
+    names = [name for name in rows.columns if name.startswith(_PAYLOAD_OF)]
+    return {name.removeprefix(_PAYLOAD_OF): F.col(f"`{name}`") for name in names}
 
 
 class RawFiles:
-    """Raw folders in the partitioned layout. Spark escapes whatever a folder name can't hold."""
+    """Raw folders in the partitioned layout. Spark escapes whatever a folder name can't hold.
+
+    Whole batches lie under ``Files/raw``. Those that a stream delivers lie under
+    ``Files/streamed``, where each batch folder has one more level for its pieces.
+    """
 
-    def __init__(self, folder: Folder, subfolders: Sequence[str] = ()):
-        self.folder = folder
-        self._levels = [*FOLDER_KEY, *subfolders]
+    def __init__(self, root: Folder):
+        self._spark = root.spark
+        self._whole = root / "Files/raw"
+        self._in_pieces = root / "Files/streamed"
 
-    def replace_folders(self, lines: DataFrame) -> None:
-        """Write ``line_text`` into each row's folder. Folders that get no row keep their lines.
+    def replace_folders(self, rows: DataFrame, piece: str | None = None) -> None:
+        """Write each row's payload, less its null fields, as a line in the row's folder.
 
-        Rebalancing gives a small folder one file and divides a large one among many tasks.
+        Folders that get a row lose their old lines, or just those of the given ``piece``.
         """
+        by_entity = [
+            rows.where(F.col("entity_type") == entity_type).withColumn("payload", payload)
+            for entity_type, payload in payloads_in(rows).items()
+        ]
+        run_together(self._spark, *[partial(self._write, some, piece) for some in by_entity])
+
+    def _write(self, rows: DataFrame, piece: str | None) -> None:
+        levels = dict(zip(_LEVELS, map(F.col, FOLDER_KEY)))
+        if piece is not None:
+            levels[_PIECE] = F.lit(piece)
+        folder = [value.alias(level) for level, value in levels.items()]
         (
-            lines.select(*self._levels, "line_text")
-            .hint("rebalance", *self._levels)
+            rows.select("payload.*", *folder)
+            # This gives a small folder one file, and divides a large one among many tasks.
+            .hint("rebalance", *levels)
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self._levels)
-            .text(self.folder.path)
+            .options(partitionOverwriteMode="dynamic", ignoreNullFields="true", **JSON_OPTIONS)
+            .partitionBy(*levels)
+            .json((self._whole if piece is None else self._in_pieces).path)
         )
 
     def lines(self) -> DataFrame:
-        """Every stored line, with its folder's exact names and its place in its file."""
-        self.folder.create()
-        # Declaring the levels as text keeps a batch id like 00123 from being read as a number.
-        layout = schemas.columns(**dict.fromkeys(["value", *self._levels], schemas.STRING))
-        stored = self.folder.spark.read.schema(layout).text(self.folder.path)
-        names = [F.coalesce(level, F.lit("")).alias(level) for level in FOLDER_KEY]
-        return stored.select(*names, *_line_and_place())
+        """Every stored line, with its folder's exact names and its file."""
+        return self._read().select(*FOLDER_KEY, "file_path", "line_text")
+
+    def placed_lines(self) -> DataFrame:
+        """Like ``lines``, with a ``place`` that sorts each file's lines into their order."""
+        return self._read().select(*FOLDER_KEY, "file_path", "line_text", _place())
 
     def read(self, entity: Entity) -> DataFrame:
         """One entity type's lines, each with its typed ``payload``. Absent fields are null."""
         lines = self.lines().where(F.col("entity_type") == entity.name)
         return lines.withColumn("payload", F.from_json("line_text", entity.payload_schema))
 
+    def _read(self) -> DataFrame:
+        trees = [
+            self._read_tree(root, levels)
+            for root, levels in [(self._whole, _LEVELS), (self._in_pieces, [*_LEVELS, _PIECE])]
+            if any(name.startswith(_LEVELS[0]) for name in root.children())
+        ]
+        texts = dict.fromkeys([*FOLDER_KEY, "line_text", "file_path"], schemas.STRING)
+        no_lines = schemas.columns(**texts, file_block_start=schemas.LONG)
+        return union_all(trees) if trees else literal_rows(self._spark, [], no_lines)
+
+    def _read_tree(self, root: Folder, levels: list[str]) -> DataFrame:
+        # Declaring the levels as text keeps a batch id like 00123 from being read as a number.
+        layout = schemas.columns(**dict.fromkeys(["value", *levels], schemas.STRING))
+        names = [F.coalesce(level, F.lit("")).alias(n) for level, n in zip(levels, FOLDER_KEY)]
+        return self._spark.read.schema(layout).text(root.path).select(*names, *_line_and_origin())
+
 
 def read_plain_layout(spark: SparkSession, root: str) -> DataFrame:
-    """The lines of all files under ``root/Files/raw``, with paths relative to the root."""
+    """The placed lines of all files under ``root/Files/raw``, with paths relative to the root."""
     base = Folder(spark, root).path
     stored = spark.read.text(f"{base}/Files/raw", recursiveFileLookup=True)
-    relative = F.substr("file_path", F.lit(len(base) + 2))
-    return stored.select(*_line_and_place()).withColumn("file_path", relative)
+    relative = F.substr("file_path", F.lit(len(base) + 2)).alias("file_path")
+    return stored.select(*_line_and_origin()).select(relative, "line_text", _place())
 
 
-def _line_and_place() -> list[Column]:
-    """A line's text, its file, and a value that sorts the file's lines into their order."""
+def _line_and_origin() -> list[Column]:
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-    return [F.col("value").alias("line_text"), path.alias("file_path"), place.alias("place")]
+    split = F.col("_metadata.file_block_start")
+    return [F.col("value").alias("line_text"), path.alias("file_path"), split]
+
+
+def _place() -> Column:
+    return F.struct("file_block_start", F.monotonically_increasing_id().alias("row")).alias("place")

@@ -6,20 +6,20 @@ import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from itertools import batched
+from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
-from bronzeyard.frames import literal_rows
+from bronzeyard.core.frames import literal_rows
+from bronzeyard.core.scratch import new_scratch_path
 from bronzeyard.sources.folders import Folder
 from bronzeyard.sources.locks import hold_lock
 from bronzeyard.sources.schema_guard import check_columns, check_not_null
-from bronzeyard.sources.scratch import new_scratch_path
 
-_READY, _INSTALLED = "_READY", "_INSTALLED"
-_BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_DROPPING, _READY, _INSTALLED = "_DROPPING", "_READY", "_INSTALLED"
 _PARTITIONS_PER_STATEMENT = 500
 
 
@@ -38,78 +38,78 @@ class Workspace:
         fingerprint = hashlib.sha256(self.root.path.encode()).hexdigest()[:16]
         self.database = _identifier(database or f"bronze_{fingerprint}")
         self.table_format = _identifier(table_format)
-        spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :folder",
-            {"folder": f"{self.root.path}/Tables"},
-        )
+        location = f"{self.root.path}/Tables"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION ?", [location])
 
     @classmethod
-    def scratch(cls, spark: SparkSession):
+    def scratch(cls, spark: SparkSession) -> Self:
         """A new, empty one in the cluster's shared scratch folder."""
-        return cls(spark, new_scratch_path(spark, "workspace"))
+        return cls(spark, new_scratch_path(spark, "workspace"), f"scratch_{uuid4().hex}")
 
-    def table(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> "Table":
+    def table(self, name: str, schema: StructType, partition_by: str | None = None) -> "Table":
         """Declare a table. It is created by the first write."""
         return Table(self, name, schema, partition_by)
 
-    def new_path(self, folder: str) -> str:
-        """An unused path in a folder of the workspace, for something that isn't a table."""
-        return f"{self.root.path}/{folder}/{uuid4().hex}"
-
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Overwrite a derived table with the rows, and read it back."""
-        table = self.table(name, rows.schema.toNullable())
+        table = self.table(name, rows.schema)
         table.overwrite(rows)
         return table.read()
 
+    def new_path(self, folder: str) -> str:
+        """An unused path in a folder of the workspace, for something that isn't a table."""
+        return f"{self.root.path}/{folder}/{uuid4().hex}"
+
 
 class Table:
-    """One table of a workspace. A missing table reads as empty."""
+    """One table of a workspace. A missing table reads as empty.
+
+    The partition column, if there is one, holds plain names that need no escaping in a path.
+    """
 
     def __init__(
-        self, workspace: Workspace, name: str, schema: StructType, partition_by: Sequence[str]
+        self, workspace: Workspace, name: str, schema: StructType, partition_by: str | None
     ):
         self.spark = workspace.spark
         self.name = f"{workspace.database}.{_identifier(name)}"
         self.schema = schema
-        self.partition_by = [_identifier(column) for column in partition_by]
+        self._partition_by = partition_by and _identifier(partition_by)
         self._format = workspace.table_format
         self._folder = workspace.root / f"Tables/{name}"
         self._staging = workspace.root / f"_staging/{name}"
-        self._locks = workspace.root / f"_locks/tables/{name}"
+        self._locks = workspace.root / "_locks/tables"
 
     def exists(self) -> bool:
         """Whether the table has been created, in this session or an earlier one."""
         if self._is_unregistered() or self._interrupted_rewrites():
-            with hold_lock(self._locks):
-                self._recover()
-        return self.spark.catalog.tableExists(self.name)
+            with self._writing():
+                return self._is_registered()
+        return self._is_registered()
 
     def read(self) -> DataFrame:
         """The stored rows. Materialize what must outlast a later write to the table."""
         if not self.exists():
             return literal_rows(self.spark, [], self.schema)
         self.spark.catalog.refreshTable(self.name)
-        rows = self.spark.table(self.name)
-        if self.partition_by:
-            return rows.select(*map(self._as_declared, self.schema.names))
-        return rows
+        return self.spark.table(self.name)
 
-    def read_partitions(self, values: DataFrame) -> DataFrame:
-        """The rows whose first partition column has one of the values; opens no other folder."""
-        column = self.partition_by[0]
-        return self.read().where(F.col(column).isin(self._stored_among(values)))
+    def rediscover(self) -> None:
+        """Learn of partitions that other sessions added, if this one's catalog is its own."""
+        is_private = self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+        if is_private and self._is_registered():
+            self.spark.catalog.recoverPartitions(self.name)
 
-    def partition_values(self) -> DataFrame:
-        """The values of the first partition column that have rows, from the catalog alone."""
-        field = self.schema[self.partition_by[0]]
+    def partitions(self) -> DataFrame:
+        """The values of the partition column, from the catalog alone."""
         if not self.exists():
-            return self.read().select(field.name)
-        escaped = F.regexp_extract("partition", "^[^=]*=([^/]*)", 1)
-        value = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-        value = F.nullif(value, F.lit(_BLANK_PARTITION)).cast(field.dataType).alias(field.name)
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").select(value)
-        return listed.select(self._as_declared(field.name)).distinct()
+            return self.read().select(self._partition_by)
+        value = F.substring_index("partition", "=", -1).alias(self._partition_by)
+        return self.spark.sql(f"SHOW PARTITIONS {self.name}").select(value)
+
+    def read_partitions(self, values: DataFrame) -> DataFrame:
+        """The rows of the partitions that occur in ``values``. No other folder is opened."""
+        wanted = [value for (value,) in values.select(self._partition_by).distinct().collect()]
+        return self.read().where(F.col(self._partition_by).isin(wanted))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows by column name. Rows that don't fit the schema are refused as a whole."""
@@ -120,8 +120,8 @@ class Table:
             self._insert(rows, overwrite=False)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace an unpartitioned table, schema and all, by rows that don't derive from it."""
-        if self.partition_by:
+        """Replace the table, schema and all, by rows that don't derive from it."""
+        if self._partition_by:
             raise ValueError(f"{self.name} is partitioned; replace its partitions instead")
         with self._writing():
             rows.write.saveAsTable(self.name, self._format, "overwrite", path=self._folder.path)
@@ -133,119 +133,112 @@ class Table:
         different partitions may work at once. ``regroup=False`` saves the shuffle that gathers
         each partition's rows, which is pointless if there is only one.
         """
-        if not self.partition_by:
+        if not self._partition_by:
             raise ValueError(f"{self.name} has no partitions")
         check_columns(rows, self.schema)
         with self._writing():
             self._prepare_overwrite()
         self._insert(rows, overwrite=True, regroup=regroup)
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Replace the rows' partitions, or all of an unpartitioned table, without risking a loss.
+    def rewrite(self, rows: DataFrame, dropping: Sequence[str] = ()) -> None:
+        """Replace the rows' partitions, or all of an unpartitioned table, and drop the named ones.
 
         The rows may derive from the table. They are staged completely before anything is
         overwritten, and if the run stops after that, the table's next user finishes the job.
         """
         check_columns(rows, self.schema)
         with self._writing():
-            self._stage_and_install(rows)
+            self._stage_and_install(rows, dropping)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put the rows in place of stored ones with equal keys, rewriting their partitions only.
 
-        A row's partition must follow from its keys. The rows are read more than once.
+        A row's partition must follow from its keys. The rows may be read more than once.
         """
         check_columns(rows, self.schema)
         with self._writing():
-            stored = self.read_partitions(rows) if self.partition_by else self.read()
-            self._stage_and_install(stored.join(rows, list(keys), "anti").unionByName(rows))
-
-    def drop_partitions(self, values: DataFrame) -> None:
-        """Delete the rows whose first partition column has one of the values; reads none."""
-        column = self.partition_by[0]
-        doomed = [None if value == "" else value for value in self._stored_among(values)]
-        if not doomed:
-            return
-        with self._writing():
-            if self._describe()["type"] != "MANAGED":
-                self._empty_partitions(doomed)
-            for some in batched(doomed, _PARTITIONS_PER_STATEMENT):
-                specs = ", ".join([f"PARTITION ({column} = ?)"] * len(some))
-                self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}", list(some))
-
-    def _stored_among(self, values: DataFrame) -> list:
-        """The given partition values that exist: never more than the catalog lists anyway."""
-        if not self.exists():
-            return []
-        column = self.partition_by[0]
-        present = values.select(column).distinct().join(self.partition_values(), column)
-        return [value for (value,) in present.collect()]
-
-    def _empty_partitions(self, values: list) -> None:
-        """An external table keeps the rows of dropped partitions, and they would come back."""
-        (column,) = self.partition_by
-        for value in values:
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.name} PARTITION ({column} = ?) "
-                f"SELECT * EXCEPT ({column}) FROM {{nothing}}",
-                [value],
-                nothing=literal_rows(self.spark, [], self.schema),
-            )
-
-    def _as_declared(self, name: str) -> Column:
-        """Spark reads an empty partition value back as null."""
-        if name in self.partition_by and self.schema[name].dataType == StringType():
-            return F.coalesce(name, F.lit("")).alias(name)
-        return F.col(name)
+            if self._is_registered():
+                stored = self.read_partitions(rows) if self._partition_by else self.read()
+                rows = stored.join(rows, list(keys), "anti").unionByName(rows)
+            self._stage_and_install(rows)
 
     @contextmanager
     def _writing(self) -> Iterator[None]:
-        with hold_lock(self._locks):
-            self._recover()
+        """Be the only writer, and first settle what earlier sessions have left behind."""
+        with hold_lock(self._locks, self._folder.name):
+            if self._is_unregistered():
+                self._register_existing_files()
+            for stage in self._interrupted_rewrites():
+                self._create()
+                self._install(stage)
+                stage.write_note(_INSTALLED)
             yield
 
-    def _create(self, over_existing_files: bool = False) -> None:
-        statement = (
+    def _is_registered(self) -> bool:
+        return self.spark.catalog.tableExists(self.name)
+
+    def _is_unregistered(self) -> bool:
+        """True for the files of an earlier session whose catalog didn't outlive it."""
+        return not self._is_registered() and self._folder.exists()
+
+    def _definition(self) -> str:
+        partitioning = f"PARTITIONED BY ({self._partition_by})" if self._partition_by else ""
+        return (
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toNullable().toDDL()}) "
-            f"USING {self._format} OPTIONS (partitionOverwriteMode 'dynamic')"
+            f"USING {self._format} OPTIONS (partitionOverwriteMode 'dynamic') {partitioning}"
         )
-        if self.partition_by:
-            statement += f" PARTITIONED BY ({', '.join(self.partition_by)})"
-        if over_existing_files:
-            self.spark.sql(f"{statement} LOCATION ?", [self._folder.path])
-        else:
-            self.spark.sql(statement)
+
+    def _create(self) -> None:
+        if not self._is_registered():
+            self.spark.sql(self._definition())
+
+    def _register_existing_files(self) -> None:
+        self.spark.sql(f"{self._definition()} LOCATION ?", [self._folder.path])
+        if self._partition_by:
+            self.spark.catalog.recoverPartitions(self.name)
 
     def _describe(self) -> dict:
-        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()[0][0])
+
+    def _prepare_overwrite(self) -> None:
+        """Create the table, or make sure that overwriting some partitions won't erase them all."""
+        if self._partition_by and self._is_registered():
+            found = self._describe()
+            if found.get("partition_columns") != [self._partition_by]:
+                raise ValueError(f"{self.name} is not partitioned by {self._partition_by}")
+            if found.get("storage_properties", {}).get("partitionOverwriteMode") != "dynamic":
+                raise ValueError(f"{self.name} lacks the option partitionOverwriteMode 'dynamic'")
+        self._create()
 
     def _insert(self, rows: DataFrame, overwrite: bool, regroup: bool = True) -> None:
-        if self.partition_by and regroup:
-            rows = rows.hint("rebalance", *self.partition_by)
+        if self._partition_by and regroup:
+            rows = rows.hint("rebalance", self._partition_by)
         rows.select(*self.spark.table(self.name).columns).write.insertInto(self.name, overwrite)
 
-    def _prepare_overwrite(self) -> None:
-        """Create the table, or make sure that overwriting some partitions won't erase them all."""
-        if not self.spark.catalog.tableExists(self.name):
-            self._create()
-            return
-        found = self._describe()
-        mode = found.get("storage_properties", {}).get("partitionOverwriteMode")
-        if found.get("partition_columns", []) != self.partition_by:
-            raise ValueError(f"{self.name} is not partitioned by {self.partition_by}")
-        if self.partition_by and mode != "dynamic":
-            raise ValueError(f"{self.name} lacks the option partitionOverwriteMode 'dynamic'")
-
-    def _stage_and_install(self, rows: DataFrame) -> None:
+    def _drop_partitions(self, values: Sequence[str]) -> None:
+        partition = f"PARTITION ({self._partition_by} = ?)"
+        if values and self._describe()["type"] != "MANAGED":
+            # An external table keeps dropped rows, and registering it anew would bring them back.
+            nothing = literal_rows(self.spark, [], self.schema).drop(self._partition_by)
+            emptying = f"INSERT OVERWRITE {self.name} {partition} SELECT * FROM {{nothing}}"
+            for value in values:
+                self.spark.sql(emptying, [value], nothing=nothing)
+        for some in batched(values, _PARTITIONS_PER_STATEMENT):
+            partitions = ", ".join([partition] * len(some))
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partitions}", list(some))
+
+    def _stage_and_install(self, rows: DataFrame, dropping: Sequence[str] = ()) -> None:
         self._prepare_overwrite()
         with self._staging.temporary_child(keep_on_error=True) as stage:
             rows.write.parquet(stage.path)
+            stage.write_note(_DROPPING, json.dumps(list(dropping)))
             with stage.temporary_child(_READY, keep_on_error=True) as marker:
-                stage.touch(marker.name)
+                stage.write_note(marker.name)
                 self._install(stage)
 
     def _install(self, stage: Folder) -> None:
         self._insert(self.spark.read.schema(self.schema).parquet(stage.path), overwrite=True)
+        self._drop_partitions(json.loads(stage.read_note(_DROPPING)))
 
     def _interrupted_rewrites(self) -> list[Folder]:
         def is_pending(stage: Folder) -> bool:
@@ -254,22 +247,8 @@ class Table:
 
         return list(filter(is_pending, (self._staging / n for n in self._staging.children())))
 
-    def _is_unregistered(self) -> bool:
-        """True for the files of an earlier session whose catalog didn't outlive it."""
-        return not self.spark.catalog.tableExists(self.name) and self._folder.exists()
-
-    def _recover(self) -> None:
-        if self._is_unregistered():
-            self._create(over_existing_files=True)
-            if self.partition_by:
-                self.spark.catalog.recoverPartitions(self.name)
-        for stage in self._interrupted_rewrites():
-            self._create()
-            self._install(stage)
-            stage.touch(_INSTALLED)
-
 
 def _identifier(name: str) -> str:
-    if not re.fullmatch(r"\w+", name, re.ASCII):
-        raise ValueError(f"{name!r} is not a plain SQL name")
+    if not re.fullmatch("[a-z_][a-z0-9_]*", name):
+        raise ValueError(f"{name!r} is not a plain lower-case SQL name")
     return name

@@ -1,58 +1,38 @@
-"""Landing feeds and raw files continuously, where a batch may arrive in many pieces."""
+"""Landing feeds and raw files continuously, where a batch may arrive in many pieces.
+
+Everything an increment writes goes into folders named after it. If it is delivered again after a
+restart it replaces those folders, and so adds nothing.
+"""
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from bronzeyard import schemas
+from bronzeyard.core.frames import run_together
+from bronzeyard.core.scratch import materialize
 from bronzeyard.entities import Feed
-from bronzeyard.frames import run_together
 from bronzeyard.functions.times import time_literal, utc_now
 from bronzeyard.operators.audit import audit_rows
-from bronzeyard.operators.envelope import as_base_version, is_accepted, screen, with_lineage
-from bronzeyard.operators.ingest import land, manifest_for_run
+from bronzeyard.operators.envelope import (
+    accepted_records,
+    as_base_version,
+    is_accepted,
+    rejected_rows,
+    screen,
+    with_lineage,
+)
+from bronzeyard.operators.ingest import manifest_for_run
 from bronzeyard.operators.parameters import RunContext
 from bronzeyard.operators.raw_lines import OK, data_lines, read_lines, unusable
 from bronzeyard.sources.area import BronzeArea
-from bronzeyard.sources.raw_files import FOLDER_KEY, RawFiles
-from bronzeyard.sources.scratch import materialize
-from bronzeyard.sources.tables import Table
 from bronzeyard.streaming.queries import apply_increments
 
-PIECE = "_piece"
-
-
-class StreamedArea(BronzeArea):
-    """A Bronze area that one stream writes to.
-
-    Below each batch's folders lies one for every increment that added to it. An increment that is
-    delivered again replaces its own folders, and so adds nothing.
-    """
-
-    def table(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> Table:
-        if not partition_by:
-            return super().table(name, schema)
-        with_piece = schemas.combine(schema, schemas.columns(**{PIECE: schemas.LONG}))
-        return super().table(name, with_piece, [*partition_by, PIECE])
-
-    @cached_property
-    def raw_files(self) -> RawFiles:
-        return RawFiles(self.root / "Files/raw", subfolders=[PIECE])
-
-    @cached_property
-    def picked_up_files(self) -> Table:
-        """The raw files that each increment took lines from."""
-        names = dict.fromkeys(["file_path", *FOLDER_KEY], schemas.STRING)
-        schema = schemas.columns(**names, **{PIECE: schemas.LONG})
-        return Table(self, "bronze_picked_up_files", schema, [PIECE])
-
 
 def land_feeds(
-    area: StreamedArea,
+    area: BronzeArea,
     feeds: Sequence[Feed],
     registry: DataFrame | None = None,
     *,
@@ -62,75 +42,84 @@ def land_feeds(
     """Store each arriving row under its own batch id, and keep one audit row per batch current."""
     run = RunContext.start(environment=environment)
     manifest = manifest_for_run(area, feeds, registry, run.started_at)
-    manifest_rows = manifest.count()
 
-    def store(arrivals: DataFrame, number: int) -> None:
+    def store(arrivals: DataFrame, increment_id: str) -> None:
         with area.exclusive():
-            batches = _batch_progress(area, arrivals.where(is_accepted()), number)
-            land(area, _stamped(arrivals, batches, run, number))
-            entries = audit_rows(
-                batches,
-                ingestion_batch_id=F.col("batch_id"),
-                source_environment=run.environment,
-                completed_at_utc=time_literal(utc_now()),
-                manifest_row_count=manifest_rows,
-                status=schemas.SUCCEEDED,
-                is_synthetic=run.is_synthetic,
+            accepted = arrivals.where(is_accepted())
+            batches = _batches_with_start(area, accepted)
+            stamped = _stamped(arrivals, batches, run)
+            run_together(
+                area.spark,
+                lambda: area.raw_files.replace_folders(accepted, piece=increment_id),
+                lambda: area.rejects.append(rejected_rows(stamped), increment_id),
+                lambda: area.records.append(accepted_records(stamped), increment_id),
             )
-            area.audit.upsert(entries, ["ingestion_batch_id"])
+            _update_audit(area, batches, manifest, run)
 
     return apply_increments(screen(feeds, manifest), store, checkpoint)
 
 
 def pick_up_lines(
-    area: StreamedArea, file_lines: DataFrame, *, checkpoint: str, environment: str | None = None
+    area: BronzeArea, file_lines: DataFrame, *, checkpoint: str, environment: str | None = None
 ) -> StreamingQuery:
     """Turn each usable line of arriving raw files into a record, and quarantine the others."""
     run = RunContext.start(environment=environment)
 
-    def store(lines: DataFrame, number: int) -> None:
+    def store_records(lines: DataFrame, increment_id: str) -> None:
         usable = as_base_version(lines.where(F.col("outcome") == OK))
-        usable = usable.withColumnRenamed("line_text", "raw_payload_json")
-        files = lines.select("file_path", *FOLDER_KEY).distinct()
-
-        def store_records() -> None:
-            stamped = _stamped(usable, _batch_progress(area, usable, number), run, number)
-            area.records.replace_partitions(stamped.select(*area.records.schema.names))
+        stamped = _stamped(usable, _batches_with_start(area, usable), run)
+        records = stamped.withColumnRenamed("line_text", "raw_payload_json")
+        area.records.append(records.select(*schemas.RECORDS.names), increment_id)
 
+    def store(lines: DataFrame, increment_id: str) -> None:
+        files = lines.select(*schemas.PICKED_UP_FILES.names).distinct()
         with area.exclusive():
             run_together(
                 area.spark,
-                store_records,
-                lambda: area.quarantined_lines.replace_partitions(_piece(unusable(lines), number)),
-                lambda: area.picked_up_files.replace_partitions(_piece(files, number)),
+                lambda: store_records(lines, increment_id),
+                lambda: area.quarantined_lines.append(unusable(lines), increment_id),
+                lambda: area.picked_up_files.append(files, increment_id),
             )
 
     return apply_increments(read_lines(data_lines(file_lines)), store, checkpoint)
 
 
-def _piece(rows: DataFrame, number: int) -> DataFrame:
-    return rows.withColumn(PIECE, F.lit(number).cast("long"))
+def _batches_with_start(area: BronzeArea, rows: DataFrame) -> DataFrame:
+    """The rows' batches, each with the time of its first piece."""
+    batches = rows.select("batch_id").distinct()
+    starts = batches.withColumn("started_at_utc", time_literal(utc_now()))
+    if area.records.exists():
+        stored = area.records.read_batches(materialize(batches))
+        starts = starts.union(stored.select("_ingestion_batch_id", "_ingested_at_utc"))
+    earliest = F.min("started_at_utc").alias("started_at_utc")
+    return materialize(starts.groupBy("batch_id").agg(earliest))
 
 
-def _batch_progress(area: StreamedArea, accepted: DataFrame, number: int) -> DataFrame:
-    """For each batch of an increment, when its first piece came and its size with this piece."""
-    new = accepted.select(
-        F.col("batch_id").alias("_ingestion_batch_id"),
-        time_literal(utc_now()).alias("_ingested_at_utc"),
-    )
-    earlier = area.records.read_partitions(new).where(F.col(PIECE) < number).select(*new.columns)
-    return materialize(
-        new.unionByName(earlier)
-        .groupBy(F.col("_ingestion_batch_id").alias("batch_id"))
+def _stamped(rows: DataFrame, batches: DataFrame, run: RunContext) -> DataFrame:
+    """All pieces of a batch carry the time of its first, or they would look like a double load."""
+    started_at = F.coalesce("started_at_utc", time_literal(utc_now()))
+    timed = rows.join(batches, "batch_id", "left")
+    return with_lineage(timed, started_at, run.environment, run.is_synthetic)
+
+
+def _update_audit(
+    area: BronzeArea, batches: DataFrame, manifest: DataFrame, run: RunContext
+) -> None:
+    """Counts come from the stored records, so they are right however often this runs."""
+    stored = (
+        area.records.read_batches(batches.select("batch_id"))
+        .groupBy(F.col("_ingestion_batch_id").alias("ingestion_batch_id"))
         .agg(
             F.min("_ingested_at_utc").alias("started_at_utc"),
             F.count("*").alias("raw_record_count"),
         )
     )
-
-
-def _stamped(rows: DataFrame, batches: DataFrame, run: RunContext, number: int) -> DataFrame:
-    """All pieces of a batch carry the time of its first, or they would look like a double load."""
-    started_at = F.coalesce("started_at_utc", time_literal(utc_now()))
-    timed = _piece(rows, number).join(batches, "batch_id", "left")
-    return with_lineage(timed, started_at, run.environment, run.is_synthetic)
+    entries = audit_rows(
+        stored,
+        source_environment=run.environment,
+        completed_at_utc=time_literal(utc_now()),
+        manifest_row_count=manifest.count(),
+        status=schemas.SUCCEEDED,
+        is_synthetic=run.is_synthetic,
+    )
+    area.audit.upsert(entries, ["ingestion_batch_id"])

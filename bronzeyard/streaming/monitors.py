@@ -23,7 +23,7 @@ def hourly_arrivals_table(workspace: Workspace) -> Table:
         max_delay_seconds=DOUBLE,
         month=STRING,
     )
-    return workspace.table("hourly_arrivals", schema, ["month"])
+    return workspace.table("hourly_arrivals", schema, "month")
 
 
 def track_hourly_arrivals(

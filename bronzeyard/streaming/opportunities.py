@@ -11,7 +11,7 @@ from bronzeyard import schemas
 from bronzeyard.functions.scalars import digest
 from bronzeyard.functions.times import as_instant, interval
 from bronzeyard.operators.current_state import StateTable
-from bronzeyard.operators.deliveries import RECENCY, current_rows, with_id
+from bronzeyard.operators.deliveries import current_rows, with_id
 from bronzeyard.schemas import SOURCE_RECORD_KEY
 from bronzeyard.streaming.queries import apply_increments
 

@@ -9,6 +9,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from bronzeyard.core.scratch import new_scratch_path
+from bronzeyard.sources.folders import Folder
+
 
 def _start(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -21,21 +24,24 @@ def append_to_folder(stream: DataFrame, path: str, checkpoint: str) -> Streaming
 
 def apply_increments(
     stream: DataFrame,
-    apply: Callable[[DataFrame, int], None],
+    apply: Callable[[DataFrame, str], None],
     checkpoint: str,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Hand each increment and its number to ``apply``, which must bear getting the last one again.
+    """Hand each increment and its unique id to ``apply``, which may get both again after a stop.
 
-    The increment is cached meanwhile, so reading it twice doesn't run stateful operators twice.
+    The increment is stored meanwhile, so reading it twice doesn't run stateful operators twice. It
+    is read back in the caller's session, because the query's own has adaptive execution turned off.
     """
-
-    def apply_cached(increment: DataFrame, number: int) -> None:
-        increment.persist()
-        try:
-            if increment.count():
-                apply(increment, number)
-        finally:
-            increment.unpersist()
-
-    return _start(stream.writeStream.outputMode(output_mode).foreachBatch(apply_cached), checkpoint)
+    spark = stream.sparkSession
+    holding_area = Folder(spark, new_scratch_path(spark, "increments"))
+
+    def store_and_apply(increment: DataFrame, number: int) -> None:
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with holding_area.temporary_child() as folder:
+            increment.write.parquet(folder.path)
+            stored = spark.read.schema(increment.schema).parquet(folder.path)
+            apply(stored, f"{query_id}-{number}")
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(store_and_apply)
+    return _start(writer, checkpoint)
