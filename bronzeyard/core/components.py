@@ -2,59 +2,85 @@
 
 In each pass every node merges into the first of its neighbourhood in a fresh random order. That
 shrinks any graph by a constant factor on average, so a chain of any length needs a logarithmic
-number of passes, and all passes together cost a small multiple of the first.
+number of passes, and all passes together cost a small multiple of the first. The last few edges
+aren't worth further passes and are settled in memory.
 """
 
-from itertools import count
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bronzeyard.core import skew
 from bronzeyard.core.scratch import materialize
-from bronzeyard.core.skew import HotKeys, look_up
+from bronzeyard.core.skew import look_up
+
+# Passes go on until no more than this many edges are left.
+LAST_EDGES = 100_000
+
+_ENDS = ["node", "neighbour"]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of each ``node`` on a two-column table of undirected edges.
 
-    A component is named after an arbitrary member. Nodes that only link to themselves are omitted.
+    Nodes are numbers, texts or bytes. A component is named after an arbitrary member. Nodes that
+    only link to themselves are omitted.
     """
-    edges = _simplify(edges.toDF("node", "neighbour"))
-    merges: list[tuple[DataFrame, HotKeys | None]] = []
-    for attempt in count():
-        size = edges.count()
-        if size == 0:
-            break
-        hot = None if size >= skew.MIN_HOT_ROWS else HotKeys()
-        leaders = materialize(_choose_leaders(edges, attempt))
-        merges.append((leaders, hot))
-        for _ in ("one end", "the other end"):
-            moved = look_up(edges, leaders, ["node"], "inner", hot)
-            edges = moved.select("neighbour", "component").toDF("node", "neighbour")
-        edges = _simplify(edges)
-
-    components = edges.toDF("node", "component")
-    for leaders, hot in reversed(merges):
-        members = leaders.toDF("member", "node")
-        components = look_up(members, components, ["node"], "left", hot).select(
+    edges = _simplify(edges.toDF(*_ENDS))
+    merges: list[DataFrame] = []
+    while not merges or edges.count() > LAST_EDGES:
+        leaders = materialize(_choose_leaders(edges, seed=len(merges)))
+        merges.append(leaders)
+        edges = _simplify(_contract(edges, leaders))
+
+    components = _settle(edges)
+    for leaders in reversed(merges):
+        members = look_up(leaders.toDF("member", "node"), components, ["node"])
+        components = members.select(
             F.col("member").alias("node"), F.coalesce("component", "node").alias("component")
         )
     return components
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
-    ends = ["node", "neighbour"]
     proper = edges.where(F.col("node") != F.col("neighbour"))
-    return materialize(proper.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct())
+    return materialize(proper.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS).distinct())
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str):
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("component"))
-
-    offers = edges.select(
-        F.explode(F.array("node", "neighbour")).alias("node"),
-        F.least(ranked("node"), ranked("neighbour")).alias("offer"),
-    )
-    return offers.groupBy("node").agg(F.min_by("offer.component", "offer.rank").alias("component"))
+    ranked = [
+        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in _ENDS
+    ]
+    offers = edges.select(F.explode(F.array(*_ENDS)).alias("node"), F.least(*ranked).alias("offer"))
+    return offers.groupBy("node").agg(F.min_by("offer.id", "offer.rank").alias("component"))
+
+
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Move both ends of every edge to their leaders."""
+    moved = edges
+    for end in _ENDS:
+        led = look_up(moved, leaders.toDF(end, "leader"), [end], "inner", skewed_like=edges)
+        moved = led.withColumn(end, F.col("leader")).select(*_ENDS)
+    return moved
+
+
+def _settle(edges: DataFrame) -> DataFrame:
+    """The components of at most ``LAST_EDGES`` edges, by hooking roots and halving paths."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = [column for batch in batches for column in batch.columns]
+        if not columns:
+            return
+        ends = pa.concat_arrays(columns[0::2] + columns[1::2]).dictionary_encode()
+        pairs, nodes = ends.indices.to_numpy().reshape(2, -1), ends.dictionary
+        root = np.arange(len(nodes))
+        while (root[pairs[0]] != root[pairs[1]]).any():
+            np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        yield pa.record_batch([nodes, nodes.take(root)], ["node", "component"])
+
+    layout = edges.toDF("node", "component").schema
+    return materialize(edges.coalesce(1).mapInArrow(label, layout))

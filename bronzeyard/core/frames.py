@@ -2,16 +2,16 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
 from functools import reduce
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from bronzeyard.functions.times import time_literal
+# Somewhat below the size up to which Spark broadcasts a table by default.
+SMALL_BYTES = 8 * 2**20
 
 
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
@@ -20,16 +20,19 @@ def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFr
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
-    """A handful of Python rows as constants in the plan, which needs no Python worker to run."""
-    if not rows:
-        return spark.range(0).select(F.inline(F.array(F.lit(None).cast(schema)))).limit(0)
+    """A handful of Python rows. Sent as Arrow, they need no Python worker to be read."""
+    values = {name: [row[at] for row in rows] for at, name in enumerate(schema.names)}
+    return spark.createDataFrame(pa.table(values), schema)
 
-    def constant(value: Any, field: StructField) -> Column:
-        literal = time_literal(value) if isinstance(value, datetime) else F.lit(value)
-        return literal.cast(field.dataType).alias(field.name)
 
-    structs = [F.struct(*map(constant, row, schema)) for row in rows]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+def is_small(rows: DataFrame) -> bool:
+    """Whether all inputs of the rows together are known to take at most ``SMALL_BYTES``.
+
+    This goes by file sizes and reads no data. An input of unknown size counts as large.
+    """
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = [int(str(inputs.apply(at).stats().sizeInBytes())) for at in range(inputs.size())]
+    return sum(sizes) <= SMALL_BYTES
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bronzeyard.core.frames import shuffle_partitions
 from bronzeyard.core.scratch import materialize
-from bronzeyard.core.skew import HotKeys, find_hot_keys
+from bronzeyard.core.skew import find_hot_keys
 
 _SLICE, _UNCUT = "_slice", -1
 
@@ -131,16 +131,19 @@ class OrderedGroups:
 
 
 def in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    skewed_like: DataFrame | None = None,
 ) -> OrderedGroups:
     """Group rows by ``keys``, ascending by ``order``. Rows that tie come in any order.
 
-    Without keys the whole table is one group, and is always cut. Pass ``hot`` where the hot keys
-    are cheaper to find on the table that the rows derive from.
+    Without keys the whole table is one group, and is always cut. ``skewed_like`` is a table on
+    which the hot keys are cheaper to find, such as the one that the rows derive from.
     """
     if not keys:
         return OrderedGroups(_cut(rows, order), keys, order, True)
-    hot = find_hot_keys(rows, keys) if hot is None else hot
+    hot = find_hot_keys(rows if skewed_like is None else skewed_like, keys)
     if not hot:
         return OrderedGroups(rows, keys, order, False)
     cut = _cut(rows.where(hot.contain(keys)), [*keys, *order])

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bronzeyard.core.frames import shuffle_partitions
+from bronzeyard.core.frames import is_small, shuffle_partitions
 
 # A smaller group is never worth dividing, whatever its share of the rows.
 MIN_HOT_ROWS = 20_000
@@ -36,6 +36,8 @@ def _key_hash(keys: Sequence[str]) -> Column:
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate, from a sample of the key columns, which keys exceed a task's fair share."""
+    if rows.isStreaming or is_small(rows):
+        return HotKeys()
     sample = rows.select(_key_hash(keys).alias("key")).sample(PROBE_FRACTION, seed=0)
     counts = sample.rollup("key").count().where(F.col("count") >= MIN_HOT_ROWS * PROBE_FRACTION)
     heaviest = dict(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
@@ -48,17 +50,20 @@ def look_up(
     dimension: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    hot: HotKeys | None = None,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join rows to a dimension that has one row per key but may be too large to broadcast.
+    """Join rows to a dimension that has one row per key, however skewed the rows are.
 
-    The rows of a hot key are salted by the partition they come from, which also parts identical
-    rows and is the same when a task is retried. Only those keys' dimension rows are copied.
-    Adaptive skew handling can't be left to do this: it skips joins against an aggregate.
+    A dimension that is known to be small is broadcast. Otherwise the rows of a hot key are salted
+    by the partition they come from, which also parts identical rows, and only those keys'
+    dimension rows are copied. Adaptive skew handling can't be left to do this: it skips joins
+    against an aggregate. ``skewed_like`` is a table on which the hot keys are cheaper to find.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would repeat the copied dimension rows")
-    hot = find_hot_keys(rows, keys) if hot is None else hot
+    if is_small(dimension):
+        return rows.join(F.broadcast(dimension), list(keys), how)
+    hot = find_hot_keys(rows if skewed_like is None else skewed_like, keys)
     if not hot:
         return rows.join(dimension, list(keys), how)
     salts = F.when(hot.contain(keys), shuffle_partitions(rows.sparkSession)).otherwise(1)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # How times are written: in UTC, and with their microseconds.
-JSON_OPTIONS = {
+_TIME_OPTIONS = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -21,22 +21,18 @@ _STRICT_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
-_JSON_TYPE_OF_VARIANT = {
-    "STRING": "string",
-    "BIGINT": "number",
-    "DECIMAL": "number",
-    "DOUBLE": "number",
-    "BOOLEAN": "boolean",
-    "ARRAY": "array",
-    "OBJECT": "object",
-}
+# The JSON type of each variant type, by the first three letters of the latter's name.
+_JSON_TYPES = """map(
+    'STR', 'string', 'BIG', 'number', 'DEC', 'number', 'DOU', 'number',
+    'BOO', 'boolean', 'ARR', 'array', 'OBJ', 'object'
+)"""
 # Splits JSON text into strings, numbers and whatever lies between them.
 _JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?[0-9][0-9.E+-]*|[^"0-9-]+'
 
 
-def json_with_nulls(payload: Column) -> Column:
-    """A struct as compact JSON that spells out its null fields."""
-    return F.to_json(payload, {**JSON_OPTIONS, "ignoreNullFields": "false"})
+def json_text(payload: Column, keep_nulls: bool) -> Column:
+    """A struct as compact JSON, with its null fields spelt out or left out."""
+    return F.to_json(payload, {**_TIME_OPTIONS, "ignoreNullFields": not keep_nulls})
 
 
 def sorted_struct(schema: T.StructType, field: Callable[[str], Column] = F.col) -> Column:
@@ -102,9 +98,7 @@ def _last_of_each_key(fields: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """'string', 'number', 'boolean', 'array' or 'object'; null for a null or absent value."""
-    name = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
-    types = F.create_map(*[F.lit(text) for pair in _JSON_TYPE_OF_VARIANT.items() for text in pair])
-    return F.try_element_at(types, name)
+    return F.try_element_at(F.expr(_JSON_TYPES), F.substring(F.schema_of_variant(value), 1, 3))
 
 
 def json_string(value: Column) -> Column:

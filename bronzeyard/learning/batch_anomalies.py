@@ -4,10 +4,11 @@ A baseline is a median and a spread taken from the quartiles. Both ignore outlie
 batches in the history don't teach the model that faults are normal.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bronzeyard import schemas
+from bronzeyard.core.skew import look_up
 from bronzeyard.functions.json_values import parse_all_fields
 from bronzeyard.functions.times import seconds_between
 from bronzeyard.schemas import FEED_KEY
@@ -55,7 +56,7 @@ def measure_deliveries(records: DataFrame, audit: DataFrame) -> DataFrame:
     )
 
 
-def _on_its_scale(value: str):
+def _on_its_scale(value: str) -> Column:
     return F.when(F.col("measure").isin(*LEAST_SPREAD_OF_LOG), F.log1p(value)).otherwise(
         F.col(value)
     )
@@ -88,7 +89,7 @@ def score_batches(measurements: DataFrame, baselines: DataFrame) -> DataFrame:
     score = F.col("anomaly_score")
     worst = F.max(F.struct(score, *FEED_KEY, "measure", "observed", "usual"))
     return (
-        measurements.join(baselines, [*FEED_KEY, "measure"], "left")
+        look_up(measurements, baselines, [*FEED_KEY, "measure"])
         .withColumn("anomaly_score", F.round(F.coalesce(departure, F.lit(0.0)), 3))
         .groupBy("ingestion_batch_id")
         .agg(worst.alias("worst"), F.count_if(score >= ANOMALOUS_FROM).alias("unusual_measures"))

@@ -4,11 +4,12 @@ Each learns from the rows that have the field, less a held-out fifth on which it
 and is stored as a Spark ML pipeline that later batches can load.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, IndexToString, StringIndexer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,10 +51,12 @@ def _split(target: Column) -> Column:
     return F.when(target.isNull(), UNLABELLED).when(is_held_out, TEST).otherwise(TRAIN)
 
 
-def _fit(pipeline: Pipeline, train: DataFrame, path: str) -> PipelineModel | None:
+def _learn(
+    fit: Callable[[DataFrame], PipelineModel], train: DataFrame, path: str
+) -> PipelineModel | None:
     if train.isEmpty():
         return None
-    model = pipeline.fit(train)
+    model = fit(train)
     model.save(path)
     return model
 
@@ -62,19 +65,13 @@ def impute_categories(listings: DataFrame, workspace: Workspace) -> Imputation:
     """Learn ``category_raw`` from the wording by naive Bayes, and predict it for every row."""
     label = tidy_label("category_raw")
     rows = materialize(listings.withColumns({"label": label, "split": _split(label)}))
-    pipeline = Pipeline(
-        stages=[
-            StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc"),
-            HashingTF(inputCol="terms", outputCol="features", numFeatures=_WORD_FEATURES),
-            NaiveBayes(labelCol="class"),
-        ]
-    )
     path = workspace.new_path("Models/category")
-    model = _fit(pipeline, _with_wording(rows.where(F.col("split") == TRAIN)), path)
+    model = _learn(_fit_categories, rows.where(F.col("split") == TRAIN), path)
     if model is None:
         predictions = rows.withColumn("predicted_category", F.lit(None).cast("string"))
     else:
-        predictions = materialize(predict_categories(model, rows))
+        predictions = predict_categories(model, rows)
+    predictions = materialize(predictions.drop(*CATEGORY_INPUTS))
     is_right = (F.col("predicted_category") == F.col("label")).cast("int")
     report = predictions.where(F.col("split") == TEST).agg(
         F.count("*").alias("test_rows"), F.avg(is_right).alias("accuracy")
@@ -82,6 +79,15 @@ def impute_categories(listings: DataFrame, workspace: Workspace) -> Imputation:
     return Imputation(predictions, workspace.store("category_model_report", report), model and path)
 
 
+def _fit_categories(train: DataFrame) -> PipelineModel:
+    stages = [
+        StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc"),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=_WORD_FEATURES),
+        NaiveBayes(labelCol="class"),
+    ]
+    return Pipeline(stages=stages).fit(_with_wording(train))
+
+
 def predict_categories(model: PipelineModel, listings: DataFrame) -> DataFrame:
     """Add ``predicted_category`` to rows with a title and a description."""
     indexer, *steps = model.stages
@@ -97,22 +103,17 @@ def _with_wording(listings: DataFrame) -> DataFrame:
 
 
 def impute_values(listings: DataFrame, workspace: Workspace) -> Imputation:
-    """Learn the logarithm of ``estimated_value`` by ridge regression, and predict every row's."""
+    """Learn the logarithm of ``estimated_value`` by an elastic net, and predict every row's."""
     known = F.when(is_positive_amount(F.col("estimated_value")), F.col("estimated_value"))
     rows = materialize(listings.withColumns({"known_value": known, "split": _split(known)}))
     train = rows.where(F.col("split") == TRAIN).withColumn("log_value", F.log("known_value"))
-    pipeline = Pipeline(
-        stages=[
-            CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VALUE_FEATURES),
-            LinearRegression(labelCol="log_value", solver="normal", regParam=0.02, elasticNetParam=0.9),
-        ]
-    )
     path = workspace.new_path("Models/value")
-    model = _fit(pipeline, _with_value_terms(train), path)
+    model = _learn(_fit_values, train, path)
     if model is None:
         predictions = rows.withColumn("predicted_value", F.lit(None).cast("double"))
     else:
-        predictions = materialize(predict_values(model, rows))
+        predictions = predict_values(model, rows)
+    predictions = materialize(predictions.drop(*VALUE_INPUTS))
 
     train_median = train.agg(F.percentile_approx("log_value", 0.5)).scalar()
     errors = predictions.where(F.col("split") == TEST).select(
@@ -127,6 +128,18 @@ def impute_values(listings: DataFrame, workspace: Workspace) -> Imputation:
     return Imputation(predictions, workspace.store("value_model_report", report), model and path)
 
 
+def _fit_values(train: DataFrame) -> PipelineModel:
+    """The features are the most frequent terms. Ties go by name, so a refit picks the same."""
+    train = _with_value_terms(train)
+    counts = train.select(F.explode("terms").alias("term")).groupBy("term").count()
+    frequent = counts.orderBy(F.desc("count"), "term").limit(_VALUE_FEATURES).collect()
+    stages = [
+        CountVectorizerModel.from_vocabulary([row.term for row in frequent], "terms", "features"),
+        LinearRegression(labelCol="log_value", solver="normal", regParam=0.02, elasticNetParam=0.9),
+    ]
+    return Pipeline(stages=stages).fit(train)
+
+
 def predict_values(model: PipelineModel, listings: DataFrame) -> DataFrame:
     """Add a finite, positive ``predicted_value`` to rows that have the ``VALUE_INPUTS``."""
     bounded = F.least(F.greatest("prediction", F.lit(-_LOG_RANGE)), F.lit(_LOG_RANGE))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bronzeyard.core.frames import run_together
 from bronzeyard.core.scratch import materialize
+from bronzeyard.core.skew import look_up
 from bronzeyard.entities import Feed
 from bronzeyard.functions.times import time_literal, utc_now
 from bronzeyard.operators.audit import audit_rows, run_status
@@ -82,7 +83,7 @@ def ingest_backlog(
         unloaded = runs.where(~F.col("had_records")).select(
             F.col("ingestion_batch_id").alias("batch_id"), "source_environment"
         )
-        due = arrivals.join(unloaded, "batch_id")
+        due = look_up(arrivals, unloaded, ["batch_id"], "inner")
         stamp = time_literal(started_at)
         land(area, with_lineage(due, stamp, F.col("source_environment"), is_synthetic), on_step)
 
@@ -143,7 +144,7 @@ def serve_requests(
     finds_records = F.col("had_records") | (~is_first & (F.col("raw_record_count") > 0))
     appended = F.when(is_first & ~F.col("had_records"), F.col("raw_record_count")).otherwise(0)
     status = F.when(F.col("is_valid"), run_status(finds_records)).otherwise(INVALID)
-    return resolved.join(materialize(served), "ingestion_batch_id", "left").select(
+    return look_up(resolved, served, ["ingestion_batch_id"]).select(
         "request_id",
         F.col("given_batch_id").alias("ingestion_batch_id"),
         status.alias("status"),

@@ -2,12 +2,13 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bronzeyard import schemas
 from bronzeyard.core.frames import shuffle_partitions
 from bronzeyard.core.scratch import materialize
+from bronzeyard.core.skew import look_up
 from bronzeyard.schemas import FEED_KEY
 from bronzeyard.sources.raw_files import FOLDER_KEY
 
@@ -35,7 +36,7 @@ def compact_lines(
     task = (first_task + F.pmod(F.xxhash64("file_path", "line_no"), F.col("n"))).cast("int")
     tasks = max(shuffle_partitions(spark), math.ceil(total_bytes / text_bytes_per_file))
     (
-        lines.join(files, FEED_KEY)
+        look_up(lines, files, FEED_KEY, "inner")
         .repartitionById(tasks, task)
         .drop("n")
         .sortWithinPartitions(*FEED_KEY, "file_path", "line_no")
@@ -52,7 +53,7 @@ def compact_lines(
     return found.drop("checksum")
 
 
-def _totals() -> list:
+def _totals() -> list[Column]:
     return [
         F.count("*").alias("line_count"),
         F.sum(F.octet_length("line_text")).alias("text_bytes"),

@@ -73,21 +73,22 @@ def buyer_organisations(opportunities: DataFrame) -> DataFrame:
         current_rows(opportunities, [HINT, "buyer_id"])
         .where(F.col("buyer_id").isNotNull())
         .groupBy(
-            F.struct("source_system", "buyer_id").alias("node"),
+            F.struct("source_system", "buyer_id").alias("buyer"),
             null_if_empty(F.col(HINT)).alias("token"),
         )
         .count()
+        .withColumn("node", F.to_json("buyer"))
     )
-    buyers = listings.groupBy("node").agg(F.sum("count").alias("own_listings"))
+    buyers = listings.groupBy("node", "buyer").agg(F.sum("count").alias("own_listings"))
     members = materialize(_with_component(buyers, group_by_shared_tokens(listings)))
     organisations = members.groupBy("component").agg(
-        F.min("node").source_system.alias("lead_source_system"),
-        F.min("node").buyer_id.alias("lead_buyer_id"),
+        F.min("buyer").source_system.alias("lead_source_system"),
+        F.min("buyer").buyer_id.alias("lead_buyer_id"),
         F.count("*").alias("member_count"),
         F.sum("own_listings").alias("listings"),
     )
     return look_up(members, organisations, ["component"]).select(
-        "node.*", *organisations.columns[1:]
+        "buyer.*", *organisations.columns[1:]
     )
 
 

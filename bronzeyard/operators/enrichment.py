@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bronzeyard.core.ordering import in_order, running_max
 from bronzeyard.core.scratch import materialize
-from bronzeyard.core.skew import find_hot_keys, look_up
+from bronzeyard.core.skew import look_up
 from bronzeyard.entities import BUYERS, OPPORTUNITIES
 from bronzeyard.functions.json_values import json_strings
 from bronzeyard.operators.deliveries import current_rows, distinct_deliveries
@@ -26,20 +26,17 @@ def with_current_buyer(
         opportunities.select("delivery_id", *BUYER_KEY, F.col("buyer_name").alias("listed_name"))
     )
     differs = F.col("buyer_name") != F.col("listed_name")
-    return (
-        look_up(listed, details, BUYER_KEY, hot=find_hot_keys(opportunities, BUYER_KEY))
-        .join(registry, "source_system", "left")
-        .select(
-            "delivery_id",
-            *BUYER_KEY,
-            F.col("found").isNotNull().alias("buyer_found"),
-            "buyer_name",
-            "buyer_type",
-            F.col("region").alias("buyer_region"),
-            F.coalesce(differs, F.lit(False)).alias("name_differs"),
-            "source_display_name",
-            F.concat("source_base_url", F.lit("/buyers/"), "buyer_id").alias("buyer_url"),
-        )
+    with_buyer = look_up(listed, details, BUYER_KEY, skewed_like=opportunities)
+    return look_up(with_buyer, registry, ["source_system"], skewed_like=opportunities).select(
+        "delivery_id",
+        *BUYER_KEY,
+        F.col("found").isNotNull().alias("buyer_found"),
+        "buyer_name",
+        "buyer_type",
+        F.col("region").alias("buyer_region"),
+        F.coalesce(differs, F.lit(False)).alias("name_differs"),
+        "source_display_name",
+        F.concat("source_base_url", F.lit("/buyers/"), "buyer_id").alias("buyer_url"),
     )
 
 

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from bronzeyard import schemas
 from bronzeyard.core.frames import union_all
+from bronzeyard.core.skew import look_up
 from bronzeyard.entities import Feed
-from bronzeyard.functions.json_values import json_with_nulls, sorted_struct
+from bronzeyard.functions.json_values import sorted_struct
 from bronzeyard.operators.manifest import enabled_rows
 from bronzeyard.schemas import FEED_KEY
-from bronzeyard.sources.raw_files import payload_column, payloads_in
+from bronzeyard.sources.raw_files import payload_column, payload_json
 from bronzeyard.sources.schema_guard import check_columns
 
 
@@ -44,7 +45,7 @@ def wrap(feeds: Sequence[Feed], batch_id: str | None = None, keep: Sequence[str]
 def screen(feeds: Sequence[Feed], manifest: DataFrame, batch_id: str | None = None) -> DataFrame:
     """All feed rows as arrivals."""
     versions = enabled_rows(manifest).select(*FEED_KEY, "schema_version")
-    return wrap(feeds, batch_id).join(versions, FEED_KEY, "left")
+    return look_up(wrap(feeds, batch_id), versions, FEED_KEY)
 
 
 def is_accepted() -> Column:
@@ -65,8 +66,7 @@ def rejected_rows(stamped: DataFrame) -> DataFrame:
 
 
 def _with_json(arrivals: DataFrame) -> DataFrame:
-    texts = map(json_with_nulls, payloads_in(arrivals).values())
-    return arrivals.withColumn("raw_payload_json", F.concat_ws("", *texts))
+    return arrivals.withColumn("raw_payload_json", payload_json(arrivals, keep_nulls=True))
 
 
 def with_lineage(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from bronzeyard import schemas
 from bronzeyard.core.frames import run_together
+from bronzeyard.core.skew import look_up
 from bronzeyard.entities import Feed
 from bronzeyard.functions.scalars import digest, is_positive_amount, null_if_empty, parse_iso_date
 from bronzeyard.operators.deliveries import distinct_deliveries
@@ -20,11 +21,11 @@ def profile_text_fields(feed: Feed) -> DataFrame:
     value, rows = F.col("value"), F.col("count")
     length = F.length(value)
     identity = F.when(length <= _LONGEST_PLAIN_VALUE, value.cast("binary")).otherwise(digest(value))
-    cells = [F.struct(F.lit(name).alias("field_name"), F.col(name).alias("value")) for name in names]
+    source = F.col("source_system").alias("source")
     values = (
-        feed.rows.select("source_system", F.inline(F.array(*cells)))
+        feed.rows.unpivot(source, names, "field_name", "value")
         .groupBy(
-            "source_system",
+            F.col("source").alias("source_system"),
             "field_name",
             identity.alias("identity"),
             length.alias("length"),
@@ -57,7 +58,7 @@ def check_opportunities(opportunities: DataFrame, registry: DataFrame) -> DataFr
     }
     failed = F.concat_ws(",", *[F.when(broken, rule) for rule, broken in rules.items()])
     registered = registry.select("source_system", F.lit(True).alias("_registered"))
-    return opportunities.join(registered, "source_system", "left").select(
+    return look_up(opportunities, registered, ["source_system"]).select(
         *opportunities.columns, failed.alias("failed_rules")
     )
 

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bronzeyard.core.ordering import following, in_order, previous, running_sum
-from bronzeyard.core.skew import find_hot_keys
 from bronzeyard.functions.json_values import comparable_value, parse_all_fields, parse_fields
 from bronzeyard.functions.scalars import digest
 from bronzeyard.functions.times import time_literal
@@ -78,7 +77,7 @@ def field_changes(records: DataFrame) -> DataFrame:
         .where(F.col("json").isNotNull())
         .drop("json")
     )
-    ordered = in_order(readable, RECORD_KEY, DELIVERY_ORDER, find_hot_keys(records, RECORD_KEY))
+    ordered = in_order(readable, RECORD_KEY, DELIVERY_ORDER, skewed_like=records)
     revisions = (
         ordered.scan(payload_before=previous("raw_payload_json"))
         .rows.where(F.col("payload_before") != F.col("raw_payload_json"))
@@ -118,7 +117,7 @@ def batch_changes(records: DataFrame) -> DataFrame:
         )
     )
     order = ["_ingested_at_utc", "ingestion_batch_id"]
-    ordered = in_order(delivered, RECORD_KEY, order, find_hot_keys(records, RECORD_KEY))
+    ordered = in_order(delivered, RECORD_KEY, order, skewed_like=records)
     content, before = F.col("content"), F.col("before")
     return (
         ordered.scan(before=previous(content))

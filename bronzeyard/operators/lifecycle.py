@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bronzeyard import schemas
 from bronzeyard.core.scratch import materialize
-from bronzeyard.core.skew import find_hot_keys, look_up
+from bronzeyard.core.skew import look_up
 from bronzeyard.entities import Feed
 from bronzeyard.functions.times import interval, time_literal, utc_now
 from bronzeyard.operators.audit import audit_rows
@@ -46,7 +46,7 @@ def reload_stored_batches(
         stored = area.records.read_batches(fetched.select("batch_id")).select(_BATCH).distinct()
         reloaded = materialize(fetched.join(stored.toDF("batch_id"), "batch_id"))
 
-        due = arrivals.join(reloaded, "batch_id", "semi")
+        due = look_up(arrivals, reloaded, ["batch_id"], "semi")
         due = with_lineage(due, started_at, run.environment, run.is_synthetic)
         write_raw_files_and_rejects(area, due)
         area.records.delete(reloaded.select("batch_id").toDF(_BATCH), accepted_records(due))
@@ -91,7 +91,7 @@ def roll_back(area: BronzeArea, environment: str) -> DataFrame:
         )
         doomed = batches.where("rolled_back")
         area.records.delete(doomed.where("NOT named_by_records").select(_BATCH))
-        area.audit.rewrite(area.audit.read().join(doomed, "ingestion_batch_id", "anti"))
+        area.audit.rewrite(look_up(area.audit.read(), doomed, ["ingestion_batch_id"], "anti"))
         area.records.delete(doomed.where("named_by_records").select(_BATCH))
     counts = ["records_before", "audit_rows_before"]
     return batches.select("ingestion_batch_id", "rolled_back", *counts)
@@ -117,10 +117,10 @@ def archive_superseded(area: BronzeArea, keep_for: timedelta = timedelta(days=30
 
 
 def expired_deliveries(records: DataFrame, keep_for: timedelta) -> DataFrame:
-    """The key, batch and time of each old delivery that a later one supersedes; reads no payload."""
+    """The key, batch and time of each old delivery that a later one supersedes."""
     time = F.col("_ingested_at_utc")
     newest = records.groupBy(*RECORD_KEY).agg(F.max(time).alias("newest"))
     cutoff = records.agg(F.max(time)).scalar() - interval(keep_for)
     old = records.where(time < cutoff).select(*_DELIVERY)
-    dated = look_up(old, newest, RECORD_KEY, "inner", find_hot_keys(records, RECORD_KEY))
+    dated = look_up(old, newest, RECORD_KEY, "inner", skewed_like=records)
     return dated.where(time < F.col("newest")).select(*_DELIVERY).distinct()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from bronzeyard import schemas
 from bronzeyard.core.scratch import materialize
+from bronzeyard.core.skew import look_up
 from bronzeyard.entities import STANDARD_ENTITIES, Entity
 from bronzeyard.functions.scalars import matches_whole
 from bronzeyard.functions.times import time_literal, utc_now
@@ -107,7 +108,7 @@ def plan_landing(feed_rows: DataFrame, manifest: DataFrame) -> DataFrame:
     ``path_safe`` is false for batch ids that can't be put into a path as they are.
     """
     waiting = feed_rows.groupBy(*FOLDER_KEY).agg(F.count("*").alias("feed_rows"))
-    return waiting.join(enabled_rows(manifest), FEED_KEY).select(
+    return look_up(waiting, enabled_rows(manifest), FEED_KEY, "inner").select(
         *FOLDER_KEY,
         F.replace("raw_path_pattern", F.lit("{batch_id}"), "batch_id").alias("raw_path"),
         matches_whole(F.col("batch_id"), "[A-Za-z0-9_-]+").alias("path_safe"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from bronzeyard import schemas
 from bronzeyard.core.ordering import in_order, previous, running_max, running_sum
 from bronzeyard.core.scratch import materialize
-from bronzeyard.core.skew import find_hot_keys
+from bronzeyard.core.skew import look_up
 from bronzeyard.functions.times import interval, seconds_between
 from bronzeyard.operators.manifest import enabled_rows
 from bronzeyard.schemas import FEED_KEY
@@ -101,12 +101,12 @@ def daily_run_health(audit: DataFrame) -> DataFrame:
 def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Each group's ``median``, from running counts; the built-in holds a group in memory."""
     values = rows.groupBy(*keys, column).agg(F.count("*").alias("copies"))
-    ordered = in_order(values, keys, [column], find_hot_keys(rows, keys))
+    ordered = in_order(values, keys, [column], skewed_like=rows)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("size"))
     through, half = F.col("through"), F.col("size") / 2
+    counted = ordered.scan(through=running_sum("copies")).rows
     return (
-        ordered.scan(through=running_sum("copies"))
-        .rows.join(sizes, list(keys))
+        look_up(counted, sizes, keys, "inner", skewed_like=rows)
         .where((through >= half) & (through - F.col("copies") <= half))
         .groupBy(*keys)
         .agg(F.avg(column).alias("median"))

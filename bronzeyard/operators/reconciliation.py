@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bronzeyard.core.scratch import materialize
+from bronzeyard.core.skew import look_up
 from bronzeyard.functions.json_values import comparable_object, parse_all_fields
 from bronzeyard.functions.scalars import digest
 from bronzeyard.operators.counting import count_side_by_side, with_audit_totals
@@ -29,7 +30,7 @@ def records_against_manifest(records: DataFrame, manifest: DataFrame) -> DataFra
         .agg(F.collect_list(tally(F.col("records_per_run"), F.lit(0))).alias("expectations"))
     )
     batch = F.col("_ingestion_batch_id").alias("ingestion_batch_id")
-    counted = records.groupBy(batch, *FEED_KEY).count().join(expectations, "source_system", "left")
+    counted = look_up(records.groupBy(batch, *FEED_KEY).count(), expectations, ["source_system"])
     own = tally(F.lit(None), F.col("count"))
     tallies = F.inline(F.coalesce(F.array_append("expectations", own), F.array(own)))
 
@@ -84,10 +85,11 @@ def files_against_records(lines: DataFrame, records: DataFrame) -> DataFrame:
     """
     batches = materialize(lines.select("batch_id").distinct())
     stored = records.withColumnRenamed("_ingestion_batch_id", "batch_id")
+    stored = look_up(stored, batches, ["batch_id"], "semi")
     per_content = count_side_by_side(
         [*FOLDER_KEY, "content"],
         file_lines=_with_content(lines, "line_text"),
-        stored_records=_with_content(stored.join(batches, "batch_id", "semi"), "raw_payload_json"),
+        stored_records=_with_content(stored, "raw_payload_json"),
     )
     pairs = F.when(F.col("content").isNotNull(), F.least("file_lines", "stored_records"))
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bronzeyard.core.frames import union_all
 from bronzeyard.core.ordering import in_order, previous
 from bronzeyard.core.scratch import materialize
-from bronzeyard.core.skew import find_hot_keys, look_up
+from bronzeyard.core.skew import look_up
 from bronzeyard.entities import BUYERS, Entity
 from bronzeyard.functions.json_values import json_shape, parse_all_fields
 from bronzeyard.functions.scalars import digest
@@ -91,7 +91,7 @@ def schema_drift(records: DataFrame, specs: DataFrame) -> DataFrame:
         )
     )
     return (
-        shapes.join(declared, version, "left")
+        look_up(shapes, declared, version, skewed_like=records)
         .select("*", F.inline(_drift_issues(F.col("shape"), F.col("specs"))))
         .where(F.col("issue").isNotNull())
         .groupBy("source_system", *version, "field_name", "issue")
@@ -156,7 +156,7 @@ def number_gaps(records: DataFrame) -> DataFrame:
     """The stretches of record numbers that a source skipped in all batches."""
     digits = F.regexp_extract("source_record_id", r"-([0-9]{1,18})\z", 1)
     numbers = records.select(*FEED_KEY, digits.try_cast("long").alias("number")).dropna().distinct()
-    ordered = in_order(numbers, FEED_KEY, ["number"], find_hot_keys(records, FEED_KEY))
+    ordered = in_order(numbers, FEED_KEY, ["number"], skewed_like=records)
     number, before = F.col("number"), F.col("before")
     return (
         ordered.scan(before=previous(number))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bronzeyard import schemas
 from bronzeyard.core.scratch import materialize
+from bronzeyard.core.skew import look_up
 from bronzeyard.functions.json_values import parse_all_fields
 from bronzeyard.operators.audit import audit_rows
 from bronzeyard.operators.envelope import as_base_version, with_lineage
@@ -38,6 +39,7 @@ def remove_double_appends(area: BronzeArea) -> DataFrame:
 def add_missing_audit_rows(area: BronzeArea) -> DataFrame:
     """Give each stored but unaudited batch the row a retry would have written; return those."""
     with area.exclusive():
+        audited = area.audit.read().select("ingestion_batch_id").distinct()
         batches = (
             area.records.read()
             .groupBy(F.col("_ingestion_batch_id").alias("ingestion_batch_id"))
@@ -48,7 +50,7 @@ def add_missing_audit_rows(area: BronzeArea) -> DataFrame:
                 F.count("*").alias("raw_record_count"),
                 F.bool_and("_is_synthetic").alias("is_synthetic"),
             )
-            .join(area.audit.read(), "ingestion_batch_id", "anti")
+            .join(audited, "ingestion_batch_id", "anti")
         )
         manifest_rows = area.manifest.read().agg(F.count("*")).scalar()
         added = materialize(
@@ -73,7 +75,7 @@ def restore_from_raw_lines(area: BronzeArea, lines: DataFrame, specs: DataFrame)
             .agg(first_run.alias("run"))
             .join(stored, "batch_id", "anti")
         )
-        found = read_lines(lines.join(vanished, "batch_id"))
+        found = read_lines(look_up(lines, vanished, ["batch_id"], "inner"))
         area.quarantined_lines.put(unusable(found))
 
         run = F.col("run")
@@ -93,7 +95,7 @@ def _with_full_payload(lines: DataFrame, specs: DataFrame) -> DataFrame:
     all_names = F.array_union(F.map_keys(fields), F.coalesce("declared", F.array()))
     values = F.transform(names, lambda name: F.try_element_at(fields, name))
     return (
-        lines.join(declared, version, "left")
+        look_up(lines, declared, version)
         .withColumn("fields", parse_all_fields("line_text"))
         .withColumn("names", F.sort_array(all_names))
         .withColumn("raw_payload_json", F.to_json(F.map_from_arrays(names, values)))

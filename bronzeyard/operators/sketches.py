@@ -13,6 +13,8 @@ from bronzeyard.schemas import RECORD_KEY
 HLL_LOG_BUCKETS = 14
 # Quantiles are off by at most this fraction of a group's rows.
 QUANTILE_RANK_ERROR = 0.001
+# The most frequent-items sketches that reach the last merge.
+SKETCH_FAN_IN = 256
 # Four keys share a 64-bit word and set six bits each: about 0.4% of new keys look known.
 KEYS_PER_WORD, BITS_PER_KEY = 4, 6
 
@@ -66,15 +68,20 @@ def heavy_hitters(rows: DataFrame, keys: Sequence[str], min_share: float) -> Dat
     """The keys that hold at least ``min_share`` of the rows, and none that holds under half of it.
 
     One pass fills a frequent-items sketch whose size depends on the share alone. Its counts are
-    off by less than a fifth of the share, so three quarters of it is a safe place to cut.
+    off by less than a fifth of the share, so three quarters of it is a safe place to cut. The
+    tasks' sketches are merged in two steps, so that no task has to take in all of them.
     """
     cut = 0.75 * min_share
     most_reported, counters = math.ceil(2 / min_share), math.ceil(20 / min_share)
-    item = F.to_json(F.struct(*keys))
-    top = F.call_function("approx_top_k", item, F.lit(most_reported), F.lit(counters))
+    items = rows.select(
+        F.to_json(F.struct(*keys)).alias("item"),
+        (F.spark_partition_id() % SKETCH_FAN_IN).alias("lane"),
+    )
     return (
-        rows.agg(top.alias("top"), F.count("*").alias("total_records"))
-        .select(F.inline("top"), "total_records")
+        items.groupBy("lane")
+        .agg(F.expr(f"approx_top_k_accumulate(item, {counters}) AS sketch"), F.count("*").alias("n"))
+        .selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(n) AS total_records")
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported}))", "total_records")
         .where(F.col("count") >= cut * F.col("total_records"))
         .withColumn("key", F.from_json("item", rows.select(*keys).schema))
         .select("key.*", F.col("count").alias("approx_records"), "total_records")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bronzeyard.core.ordering import in_order, running_sum
+from bronzeyard.core.skew import look_up
 
 
 def count_by(records: DataFrame, column: str, count_name: str = "row_count") -> DataFrame:
@@ -45,7 +46,7 @@ def recent_runs(audit: DataFrame) -> DataFrame:
     ranks = counted.select(ended, (later_runs + 1).alias("recency_rank"))
     shown = ["ingestion_batch_id", "source_environment", "raw_record_count", "status"]
     return (
-        audit.join(ranks, ended)
+        look_up(audit, ranks, [ended], "inner")
         .select(*shown, "started_at_utc", ended, "recency_rank")
         .orderBy(F.desc(ended), "ingestion_batch_id")
     )

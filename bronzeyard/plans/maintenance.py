@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bronzeyard.core.skew import look_up
 from bronzeyard.operators import lifecycle, repair
 from bronzeyard.operators.counting import batch_totals
 from bronzeyard.plans import sql_fragments as sql
@@ -39,7 +40,8 @@ def repair_missing_audit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     area = BronzeArea.scratch(spark).import_history(inputs.records, inputs.audit, inputs.manifest)
     added = repair.add_missing_audit_rows(area)
     marks = added.select("ingestion_batch_id", F.lit(True).alias("added"))
-    return area.audit.read().join(marks, "ingestion_batch_id", "left").fillna(False, "added")
+    ledger = look_up(area.audit.read(), marks, ["ingestion_batch_id"]).fillna(False, "added")
+    return ledger.withColumn("raw_record_count", F.col("raw_record_count").cast("int"))
 
 
 COMPLETED_LEDGER_SQL = """

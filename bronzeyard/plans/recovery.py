@@ -114,7 +114,7 @@ def bronze_restart_before_audit(spark: SparkSession, data_dir: str) -> DataFrame
         "ingestion_batch_id",
         "source_environment",
         F.col("manifest_row_count").cast("long"),
-        F.col("raw_record_count").cast("long"),
+        "raw_record_count",
         "status",
         "is_synthetic",
         _size_of(area.records.read(), "stored_records"),

@@ -48,9 +48,7 @@ def stream_bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
     replay(job, [inputs.buyers, inputs.opportunities], _as_received())
     batch = "ingestion_batch_id"
-    audited = area.audit.read().select(
-        batch, F.col("raw_record_count").cast("long").alias("batch_audited_records")
-    )
+    audited = area.audit.read().select(batch, "raw_record_count").toDF(batch, "batch_audited_records")
     return count_side_by_side(
         [batch, *FEED_KEY],
         stored_records=area.records.read().withColumnRenamed("_ingestion_batch_id", batch),

@@ -66,17 +66,21 @@ RECORDS = required_columns(
     _is_synthetic=BOOLEAN,
 )
 
+# A batch can hold more records than 32 bits count.
 AUDIT = required_columns(
     ingestion_batch_id=STRING,
     source_environment=STRING,
     started_at_utc=TIME,
     completed_at_utc=TIME,
     manifest_row_count=INT,
-    raw_record_count=INT,
+    raw_record_count=LONG,
     status=STRING,
     is_synthetic=BOOLEAN,
 )
 
+# The ledger as other Bronze layers keep it. It is widened when it is imported.
+NARROW_AUDIT = required_columns(**{f.name: f.dataType for f in AUDIT} | {"raw_record_count": INT})
+
 REJECTS = columns(
     entity_type=STRING,
     source_system=STRING,

@@ -1,22 +1,38 @@
 """A Spark session for running the library by itself. Any session of your own works as well."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
+_EVERYWHERE = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the call site of every column expression slows down building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_ON_A_CLUSTER = {
+    # Streams remember one entry per record or version, which outgrows the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_ON_ONE_MACHINE = {
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
+    # Hadoop's default for local disks writes a checksum file beside every file.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+}
+
 
-def build_session(local_cores: int | str | None = None, **settings: str) -> SparkSession:
+def build_session(
+    local_cores: int | str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Join the cluster that ``spark-submit`` names or, given a core count, run on this machine."""
-    builder = (
-        SparkSession.builder.appName("bronzeyard")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        # Recording the call site of every column expression slows down building plans.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    )
-    if local_cores is not None:
-        builder = (
-            builder.master(f"local[{local_cores}]")
-            .config("spark.ui.showConsoleProgress", "false")
-            .config("spark.sql.shuffle.partitions", "8")
-            .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "8")
-        )
-    return builder.config(map=settings).getOrCreate()
+    builder = SparkSession.builder.appName("bronzeyard").config(map=_EVERYWHERE)
+    if local_cores is None:
+        builder = builder.config(map=_ON_A_CLUSTER)
+    else:
+        builder = builder.master(f"local[{local_cores}]").config(map=_ON_ONE_MACHINE)
+    return builder.config(map=dict(settings or {})).getOrCreate()

@@ -77,6 +77,8 @@ class BronzeArea(Workspace):
         manifest: DataFrame | None = None,
     ) -> Self:
         """Copy the tables of another Bronze layer into this one, exactly as they are."""
+        if audit is not None:
+            audit = audit.withColumn("raw_record_count", F.col("raw_record_count").cast("long"))
         given = [(self.records, records), (self.audit, audit), (self.manifest, manifest)]
         copies = [partial(table.append, rows) for table, rows in given if rows is not None]
         with self.exclusive():

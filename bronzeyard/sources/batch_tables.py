@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bronzeyard import schemas
+from bronzeyard.core.frames import is_small
 from bronzeyard.core.skew import look_up
 from bronzeyard.sources.schema_guard import check_columns, check_not_null
 from bronzeyard.sources.tables import Workspace
@@ -48,9 +49,9 @@ class BatchTable:
         return self._table.read().where(in_reach & (F.col(self._batch) == batch_id)).drop(FOLDER)
 
     def read_batches(self, batch_ids: DataFrame) -> DataFrame:
-        """The rows of the batches in a one-column table, which is read twice."""
+        """The rows of the batches in a one-column table of distinct ids, which is read twice."""
         batch_ids = batch_ids.toDF(self._batch)
-        rows = self._within_reach_of(batch_ids).join(batch_ids, self._batch, "semi")
+        rows = look_up(self._within_reach_of(batch_ids), batch_ids, [self._batch], "semi")
         return rows.select(*self.schema.names)
 
     def folder_sizes(self) -> DataFrame:
@@ -115,13 +116,15 @@ class BatchTable:
 
     def _choose_folders(self, rows: DataFrame, load_id: str | None = None) -> tuple[Column, bool]:
         """Each row's folder, and whether that is the same one for all."""
+        load = F.lit(f"-{load_id or uuid4().hex}")
+        if is_small(rows):
+            return load, True
         is_large = F.col("count") >= ROWS_PER_FOLDER
         sizes = rows.groupBy(self._batch).count()
         large = dict(sizes.groupBy(F.when(is_large, F.col(self._batch))).sum("count").collect())
         shared_folders = max(1, large.pop(None, 0) / ROWS_PER_FOLDER)
         shared_digits = math.ceil(math.log(shared_folders, 16))
         digits = F.when(F.col(self._batch).isin(list(large)), _HASH_DIGITS).otherwise(shared_digits)
-        load = F.lit(f"-{load_id or uuid4().hex}")
         if not large and not shared_digits:
             return load, True
         return F.concat(F.left(_hashed(self._batch), digits), load), False

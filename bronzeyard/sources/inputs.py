@@ -61,4 +61,4 @@ class Inputs:
 
     @property
     def audit(self) -> DataFrame:
-        return self._read("bronze_ingestion_runs", schemas.AUDIT)
+        return self._read("bronze_ingestion_runs", schemas.NARROW_AUDIT)

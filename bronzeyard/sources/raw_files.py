@@ -1,14 +1,12 @@
 """The raw file area: source-shaped JSON lines, one folder per source, entity type and batch."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bronzeyard import schemas
-from bronzeyard.core.frames import run_together, union_all
+from bronzeyard.core.frames import literal_rows, union_all
 from bronzeyard.entities import Entity
-from bronzeyard.functions.json_values import JSON_OPTIONS
+from bronzeyard.functions.json_values import json_text
 from bronzeyard.sources.folders import Folder
 
 FOLDER_KEY = ["source_system", "entity_type", "batch_id"]
@@ -16,11 +14,9 @@ FOLDER_KEY = ["source_system", "entity_type", "batch_id"]
 # Folder templates that take a source and an entity type. Collectors use the plain layout. Areas
 # written here name every level, so that Spark prunes and replaces all sources' folders in one job.
 PLAIN_LAYOUT = "Files/raw/%s/%s/batch_id={batch_id}"
-PARTITIONED_LAYOUT = "Files/raw/raw_source=%s/raw_entity=%s/batch_id={batch_id}"
+PARTITIONED_LAYOUT = "Files/raw/source_system=%s/entity_type=%s/batch_id={batch_id}"
 
-# Spark leaves folder columns out of the lines, so they mustn't share a payload column's name.
-_LEVELS = ["raw_source", "raw_entity", "batch_id"]
-_PIECE = "raw_piece"
+_PIECE = "piece"
 _PAYLOAD_OF = "payload_of_"
 
 
@@ -29,10 +25,10 @@ def payload_column(entity: Entity) -> str:
     return _PAYLOAD_OF + entity.name
 
 
-def payloads_in(rows: DataFrame) -> dict[str, Column]:
-    """The rows' payload columns by entity type. A row fills only that of its own type."""
+def payload_json(rows: DataFrame, keep_nulls: bool) -> Column:
+    """Each row's payload as JSON. A row fills only the payload column of its own entity type."""
     names = [name for name in rows.columns if name.startswith(_PAYLOAD_OF)]
-    return {name.removeprefix(_PAYLOAD_OF): F.col(f"`{name}`") for name in names}
+    return F.concat_ws("", *[json_text(F.col(f"`{name}`"), keep_nulls) for name in names])
 
 
 class RawFiles:
@@ -52,25 +48,19 @@ class RawFiles:
 
         Folders that get a row lose their old lines, or just those of the given ``piece``.
         """
-        by_entity = [
-            rows.where(F.col("entity_type") == entity_type).withColumn("payload", payload)
-            for entity_type, payload in payloads_in(rows).items()
-        ]
-        run_together(self._spark, *[partial(self._write, some, piece) for some in by_entity])
-
-    def _write(self, rows: DataFrame, piece: str | None) -> None:
-        levels = dict(zip(_LEVELS, map(F.col, FOLDER_KEY)))
+        root, levels = self._whole, FOLDER_KEY
         if piece is not None:
-            levels[_PIECE] = F.lit(piece)
-        folder = [value.alias(level) for level, value in levels.items()]
+            root, levels = self._in_pieces, [*FOLDER_KEY, _PIECE]
+            rows = rows.withColumn(_PIECE, F.lit(piece))
         (
-            rows.select("payload.*", *folder)
-            # This gives a small folder one file, and divides a large one among many tasks.
-            .hint("rebalance", *levels)
+            # This gives a small folder one file, and divides a large one among many tasks. The
+            # payloads cross the shuffle as structs, which are smaller than their JSON.
+            rows.hint("rebalance", *FOLDER_KEY)
+            .select(payload_json(rows, keep_nulls=False).alias("value"), *levels)
             .write.mode("overwrite")
-            .options(partitionOverwriteMode="dynamic", ignoreNullFields="true", **JSON_OPTIONS)
+            .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*levels)
-            .json((self._whole if piece is None else self._in_pieces).path)
+            .text(root.path)
         )
 
     def lines(self) -> DataFrame:
@@ -87,10 +77,11 @@ class RawFiles:
         return lines.withColumn("payload", F.from_json("line_text", entity.payload_schema))
 
     def _read(self) -> DataFrame:
+        layouts = [(self._whole, FOLDER_KEY), (self._in_pieces, [*FOLDER_KEY, _PIECE])]
         trees = [
             self._read_tree(root, levels)
-            for root, levels in [(self._whole, _LEVELS), (self._in_pieces, [*_LEVELS, _PIECE])]
-            if any(name.startswith(_LEVELS[0]) for name in root.children())
+            for root, levels in layouts
+            if any(name.startswith(f"{levels[0]}=") for name in root.children())
         ]
         texts = dict.fromkeys([*FOLDER_KEY, "line_text", "file_path"], schemas.STRING)
         no_lines = schemas.columns(**texts, file_block_start=schemas.LONG)
@@ -99,7 +90,8 @@ class RawFiles:
     def _read_tree(self, root: Folder, levels: list[str]) -> DataFrame:
         # Declaring the levels as text keeps a batch id like 00123 from being read as a number.
         layout = schemas.columns(**dict.fromkeys(["value", *levels], schemas.STRING))
-        names = [F.coalesce(level, F.lit("")).alias(n) for level, n in zip(levels, FOLDER_KEY)]
+        # Spark reads the folder of an empty name back as null.
+        names = [F.coalesce(level, F.lit("")).alias(level) for level in FOLDER_KEY]
         return self._spark.read.schema(layout).text(root.path).select(*names, *_line_and_origin())
 
 

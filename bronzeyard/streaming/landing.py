@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bronzeyard import schemas
 from bronzeyard.core.frames import run_together
 from bronzeyard.core.scratch import materialize
+from bronzeyard.core.skew import look_up
 from bronzeyard.entities import Feed
 from bronzeyard.functions.times import time_literal, utc_now
 from bronzeyard.operators.audit import audit_rows
@@ -89,7 +90,7 @@ def _batches_with_start(area: BronzeArea, rows: DataFrame) -> DataFrame:
     batches = rows.select("batch_id").distinct()
     starts = batches.withColumn("started_at_utc", time_literal(utc_now()))
     if area.records.exists():
-        stored = area.records.read_batches(materialize(batches))
+        stored = area.records.read_batches(batches)
         starts = starts.union(stored.select("_ingestion_batch_id", "_ingested_at_utc"))
     earliest = F.min("started_at_utc").alias("started_at_utc")
     return materialize(starts.groupBy("batch_id").agg(earliest))
@@ -98,7 +99,7 @@ def _batches_with_start(area: BronzeArea, rows: DataFrame) -> DataFrame:
 def _stamped(rows: DataFrame, batches: DataFrame, run: RunContext) -> DataFrame:
     """All pieces of a batch carry the time of its first, or they would look like a double load."""
     started_at = F.coalesce("started_at_utc", time_literal(utc_now()))
-    timed = rows.join(batches, "batch_id", "left")
+    timed = look_up(rows, batches, ["batch_id"])
     return with_lineage(timed, started_at, run.environment, run.is_synthetic)
 
 

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bronzeyard.core.skew import look_up
 from bronzeyard.functions.times import interval, seconds_between
 from bronzeyard.operators.manifest import enabled_rows
 from bronzeyard.schemas import BOOLEAN, DOUBLE, FEED_KEY, LONG, STRING, TIME, columns
 from bronzeyard.sources.tables import Table, Workspace
 from bronzeyard.streaming.queries import apply_increments
+from bronzeyard.streaming.repeats import thin_out_repeats
 
 
 def hourly_arrivals_table(workspace: Workspace) -> Table:
@@ -72,7 +74,7 @@ def track_silences(
     received = F.col("received_at_utc")
     window = F.window(received, f"{longer_than // timedelta(seconds=1)} seconds")
 
-    def merge(arrivals: DataFrame, _: int) -> None:
+    def merge(arrivals: DataFrame, _: str) -> None:
         new = (
             arrivals.groupBy("source_system", window)
             .agg(
@@ -136,17 +138,18 @@ def track_batch_progress(
     expected = enabled_rows(manifest).select(
         *FEED_KEY, F.col("records_per_run").cast("long").alias("expected_records")
     )
+    renamed = records.withColumnRenamed("_ingestion_batch_id", "ingestion_batch_id")
+    ids = renamed.select(*key, "source_record_id")
     counts = (
-        records.withColumnRenamed("_ingestion_batch_id", "ingestion_batch_id")
-        .select(*key, "source_record_id")
+        thin_out_repeats(ids, ids.columns)
         .dropDuplicates()
         .groupBy(*key)
         .agg(F.count("*").alias("distinct_records"))
     )
     outstanding = F.greatest(F.col("expected_records") - F.col("distinct_records"), F.lit(0))
 
-    def store(changed: DataFrame, _: int) -> None:
-        compared = changed.join(expected, FEED_KEY)
+    def store(changed: DataFrame, _: str) -> None:
+        compared = look_up(changed, expected, FEED_KEY, "inner")
         table.upsert(
             compared.withColumns({"outstanding": outstanding, "is_complete": outstanding == 0}), key
         )

@@ -14,6 +14,7 @@ from bronzeyard.operators.current_state import StateTable
 from bronzeyard.operators.deliveries import current_rows, with_id
 from bronzeyard.schemas import SOURCE_RECORD_KEY
 from bronzeyard.streaming.queries import apply_increments
+from bronzeyard.streaming.repeats import thin_out_repeats
 
 _STATE_FIELDS = ["title", "status_raw", "closing_date", "estimated_value"]
 CURRENT_STATE = StructType(
@@ -33,7 +34,7 @@ def new_versions(opportunities: DataFrame) -> DataFrame:
     # Adding zero turns -0.0 into 0.0, which it equals but isn't written like.
     comparable = F.struct("*").withField("estimated_value", F.col("estimated_value") + 0.0)
     versioned = payloads.withColumn("version", digest(F.to_json(comparable)))
-    return versioned.dropDuplicates(["version"]).drop("version")
+    return thin_out_repeats(versioned, ["version"]).dropDuplicates(["version"]).drop("version")
 
 
 def track_current_state(
@@ -64,9 +65,9 @@ def pair_with_buyers(
 
     def deliveries(feed: DataFrame, *columns: str) -> DataFrame:
         received = as_instant(F.col("received_at_utc")).alias("received")
+        named = feed.dropna(subset="buyer_id").select("delivery_id", received, *key, *columns)
         return (
-            feed.where(F.col("buyer_id").isNotNull())
-            .select("delivery_id", received, *key, *columns)
+            thin_out_repeats(named, ["delivery_id"])
             .withWatermark("received", f"{disorder // timedelta(seconds=1)} seconds")
             .dropDuplicates(["delivery_id", "received"])
         )
