@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bronzeyard.core.scratch import materialize
@@ -50,10 +50,11 @@ def _simplify(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in _ENDS
-    ]
-    offers = edges.select(F.explode(F.array(*_ENDS)).alias("node"), F.least(*ranked).alias("offer"))
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id"))
+
+    first_end = F.least(*map(ranked, _ENDS))
+    offers = edges.select(F.explode(F.array(*_ENDS)).alias("node"), first_end.alias("offer"))
     return offers.groupBy("node").agg(F.min_by("offer.id", "offer.rank").alias("component"))
 
 

@@ -35,8 +35,11 @@ def _key_hash(keys: Sequence[str]) -> Column:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Estimate, from a sample of the key columns, which keys exceed a task's fair share."""
-    if rows.isStreaming or is_small(rows):
+    """Estimate, from a sample of the key columns, which keys exceed a task's fair share.
+
+    Small files are probed as well, since the rows of a hot key compress to almost nothing.
+    """
+    if rows.isStreaming:
         return HotKeys()
     sample = rows.select(_key_hash(keys).alias("key")).sample(PROBE_FRACTION, seed=0)
     counts = sample.rollup("key").count().where(F.col("count") >= MIN_HOT_ROWS * PROBE_FRACTION)

@@ -26,6 +26,7 @@ _JSON_TYPES = """map(
     'STR', 'string', 'BIG', 'number', 'DEC', 'number', 'DOU', 'number',
     'BOO', 'boolean', 'ARR', 'array', 'OBJ', 'object'
 )"""
+_SEAL = "_seal"
 # Splits JSON text into strings, numbers and whatever lies between them.
 _JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?[0-9][0-9.E+-]*|[^"0-9-]+'
 
@@ -61,7 +62,8 @@ def parse_fields(text: Column | str, names: Iterable[str] = ()) -> Column:
 
     Use it as a whole column of a ``select`` or ``withColumn``, not inside another expression.
     """
-    return _parse_object(text, T.StructType([T.StructField(n, T.VariantType()) for n in names]))
+    fields = [T.StructField(name, T.VariantType()) for name in names]
+    return _parse_object(text, T.StructType(fields).add(_SEAL, "string"))
 
 
 def parse_all_fields(text: Column | str) -> Column:
@@ -70,19 +72,24 @@ def parse_all_fields(text: Column | str) -> Column:
 
 
 def _parse_object(text: Column | str, kind: T.DataType) -> Column:
-    # Spark's parser ignores whatever follows the first value. Nesting the text in an object that
-    # ends in the text's own checksum turns such trailing content into a syntax error.
-    text = F.col(text) if isinstance(text, str) else text
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit('{"body":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
-    layout = T.StructType().add("body", kind).add("seal", "long").add("fault", "string")
-
-    def body(parsed: Column) -> Column:
-        fields = _last_of_each_key(parsed.body) if isinstance(kind, T.MapType) else parsed.body
-        return F.when(parsed.fault.isNull() & (parsed.seal == seal), fields)
+    # Spark's parser ignores whatever follows the first value. So the text is parsed as the middle
+    # of an array of three, between two objects that hold its checksum and that it can't imitate.
+    checksum = F.xxhash64(text).cast("string")
+    seal = F.concat(F.lit(f'{{"{_SEAL}":'), checksum, F.lit("}"))
+    sealed = F.concat(F.lit('{"parts":['), F.concat_ws(",", seal, text, seal), F.lit("]}"))
+    layout = T.StructType().add("parts", T.ArrayType(kind)).add("fault", "string")
+
+    def middle(parsed: Column) -> Column:
+        first, fields, last = (F.get(parsed.parts, at) for at in range(3))
+        is_whole = parsed.fault.isNull() & (F.size(parsed.parts) == 3)
+        for part in (first, last):
+            is_whole &= part[_SEAL].cast("string") == checksum
+        if isinstance(kind, T.MapType):
+            fields = _last_of_each_key(fields)
+        return F.when(is_whole, fields)
 
     # Exploding a one-element array keeps Catalyst from copying the parse into each later filter.
-    return F.explode(F.transform(F.array(F.from_json(sealed, layout, _STRICT_OPTIONS)), body))
+    return F.explode(F.transform(F.array(F.from_json(sealed, layout, _STRICT_OPTIONS)), middle))
 
 
 def _last_of_each_key(fields: Column) -> Column:
@@ -111,6 +118,11 @@ def json_number(value: Column) -> Column:
     return F.when(json_type(value) == "number", value.try_cast("double"))
 
 
+def json_boolean(value: Column) -> Column:
+    """The value if it is JSON's true or false, else null."""
+    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.cast("boolean"))
+
+
 def json_strings(fields: Column, names: Iterable[str]) -> list[Column]:
     """One ``json_string`` column for each named field, under the field's name."""
     return [json_string(fields[name]).alias(name) for name in names]
@@ -129,7 +141,7 @@ def comparable_value(value: Column) -> Column:
 
     Key order, spacing, escapes and the spelling of numbers make no difference, at any depth.
     """
-    tokens = F.regexp_extract_all(F.to_json(value), F.lit(_JSON_TOKEN), 0)
+    tokens = F.regexp_extract_all(value.cast("string"), F.lit(_JSON_TOKEN), 0)
     respelt = F.transform(
         tokens,
         lambda token: F.when(token.rlike("^[-0-9]"), _spell_number(token)).otherwise(token),

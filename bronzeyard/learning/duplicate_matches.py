@@ -117,7 +117,8 @@ def _examples(profiles: DataFrame, total: int) -> DataFrame:
         return (
             profiles.where(group.isNotNull())
             .groupBy(group.alias("group"))
-            .agg(F.min_by("profile", place).alias("left"), F.max_by("profile", place).alias("right"))
+            .agg(F.min_by("profile", place), F.max_by("profile", place))
+            .toDF("group", "left", "right")
             .where(left.source_system != right.source_system)
             .select(
                 F.lit(is_duplicate).alias("is_duplicate"),

@@ -23,12 +23,14 @@ TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 TEST_EVERY = 5
 
 CATEGORY_INPUTS = ["title", "description"]
-VALUE_TRAITS = ["category_raw", "currency_code", "country", "region", "status_raw"]
-VALUE_INPUTS = [*CATEGORY_INPUTS, *VALUE_TRAITS]
+_VALUE_LABELS = ["category_raw", "currency_code", "country", "region"]
+VALUE_INPUTS = [*CATEGORY_INPUTS, *_VALUE_LABELS]
 
 _WORD_FEATURES = 2**15
 # Few enough for the regression to be solved exactly, in a single pass over the rows.
 _VALUE_FEATURES = 512
+# The ridge penalty, in rows: a term seen about this seldom gets only part of its apparent effect.
+_SHRINKAGE = 16.0
 _LOG_RANGE = 700.0
 
 
@@ -103,7 +105,7 @@ def _with_wording(listings: DataFrame) -> DataFrame:
 
 
 def impute_values(listings: DataFrame, workspace: Workspace) -> Imputation:
-    """Learn the logarithm of ``estimated_value`` by an elastic net, and predict every row's."""
+    """Learn the logarithm of ``estimated_value`` by ridge regression, and predict every row's."""
     known = F.when(is_positive_amount(F.col("estimated_value")), F.col("estimated_value"))
     rows = materialize(listings.withColumns({"known_value": known, "split": _split(known)}))
     train = rows.where(F.col("split") == TRAIN).withColumn("log_value", F.log("known_value"))
@@ -133,15 +135,18 @@ def _fit_values(train: DataFrame) -> PipelineModel:
     train = _with_value_terms(train)
     counts = train.select(F.explode("terms").alias("term")).groupBy("term").count()
     frequent = counts.orderBy(F.desc("count"), "term").limit(_VALUE_FEATURES).collect()
+    penalty = _SHRINKAGE / train.count()
     stages = [
         CountVectorizerModel.from_vocabulary([row.term for row in frequent], "terms", "features"),
-        LinearRegression(labelCol="log_value", solver="normal", regParam=0.02, elasticNetParam=0.9),
+        LinearRegression(
+            labelCol="log_value", solver="normal", regParam=penalty, standardization=False
+        ),
     ]
     return Pipeline(stages=stages).fit(train)
 
 
 def predict_values(model: PipelineModel, listings: DataFrame) -> DataFrame:
-    """Add a finite, positive ``predicted_value`` to rows that have the ``VALUE_INPUTS``."""
+    """Add a finite, positive ``predicted_value`` to rows with a source and the ``VALUE_INPUTS``."""
     bounded = F.least(F.greatest("prediction", F.lit(-_LOG_RANGE)), F.lit(_LOG_RANGE))
     # Sums vary in their last bits with the order in which tasks finish; three decimals hide that.
     predicted = F.exp(F.round(bounded, 3)).alias("predicted_value")
@@ -149,5 +154,6 @@ def predict_values(model: PipelineModel, listings: DataFrame) -> DataFrame:
 
 
 def _with_value_terms(listings: DataFrame) -> DataFrame:
-    traits = [F.concat_ws("=", F.lit(f"{name}:"), tidy_label(name)) for name in VALUE_TRAITS]
+    names = ["source_system", *_VALUE_LABELS]
+    traits = [F.concat_ws("=", F.lit(f"{name}:"), tidy_label(name)) for name in names]
     return listings.withColumn("terms", F.array_union(words(*CATEGORY_INPUTS), F.array(*traits)))

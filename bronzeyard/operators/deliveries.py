@@ -17,8 +17,11 @@ def with_id(feed: DataFrame) -> DataFrame:
 
 
 def distinct_deliveries(feed: DataFrame) -> DataFrame:
-    """Each delivery once. Rows with one ``delivery_id`` are copies, so any of them will do."""
-    return feed.dropDuplicates(["delivery_id"])
+    """Each delivery once. Rows with one ``delivery_id`` are copies, and hashing finds those.
+
+    ``dropDuplicates`` on the id would sort all rows in order to keep their text columns.
+    """
+    return feed.distinct()
 
 
 def record_keys(feed: DataFrame) -> DataFrame:

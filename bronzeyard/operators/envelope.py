@@ -19,6 +19,9 @@ from bronzeyard.schemas import FEED_KEY
 from bronzeyard.sources.raw_files import payload_column, payload_json
 from bronzeyard.sources.schema_guard import check_columns
 
+# Why a feed row was set aside.
+NO_ID, FEED_NOT_ENABLED = "no_id", "feed_not_enabled"
+
 
 def wrap(feeds: Sequence[Feed], batch_id: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """All feed rows in one form, in the given batch or else each in its own ``batch_id``.
@@ -60,7 +63,7 @@ def accepted_records(stamped: DataFrame) -> DataFrame:
 
 def rejected_rows(stamped: DataFrame) -> DataFrame:
     """The others, as rows of the table of rejects."""
-    reason = F.when(F.col("source_record_id").isNull(), "no_id").otherwise("feed_not_enabled")
+    reason = F.when(F.col("source_record_id").isNull(), NO_ID).otherwise(FEED_NOT_ENABLED)
     rejected = stamped.where(~is_accepted()).withColumn("reject_reason", reason)
     return _with_json(rejected).select(*schemas.REJECTS.names)
 

@@ -108,7 +108,6 @@ def archive_superseded(area: BronzeArea, keep_for: timedelta = timedelta(days=30
         batches = materialize(expired.select(_BATCH).distinct())
         unarchived = expired
         if area.archive.exists():
-            area.archive.rediscover()
             archived = area.archive.read_batches(batches).select(*_DELIVERY).distinct()
             unarchived = materialize(expired.join(archived, _DELIVERY, "anti"))
         touched = area.records.read_batches(batches)

@@ -14,10 +14,10 @@ from bronzeyard import schemas
 from bronzeyard.core.ordering import in_order, running_sum
 from bronzeyard.entities import STANDARD_ENTITIES, Entity
 from bronzeyard.functions.json_values import (
+    json_boolean,
     json_number,
     json_shape,
     json_string,
-    json_type,
     parse_all_fields,
     parse_fields,
 )
@@ -59,7 +59,7 @@ def read_lines(
         if isinstance(kind, NumericType):
             values[name] = json_number(payload[name]).try_cast(kind)
         elif kind == schemas.BOOLEAN:
-            values[name] = F.when(json_type(payload[name]) == "boolean", payload[name].cast(kind))
+            values[name] = json_boolean(payload[name])
         else:
             values[name] = json_string(payload[name]).try_cast(kind)
     outcome = (

@@ -10,10 +10,16 @@ from bronzeyard.core.ordering import in_order, previous
 from bronzeyard.core.scratch import materialize
 from bronzeyard.core.skew import look_up
 from bronzeyard.entities import BUYERS, Entity
-from bronzeyard.functions.json_values import json_shape, parse_all_fields
+from bronzeyard.functions.json_values import (
+    json_boolean,
+    json_shape,
+    json_string,
+    parse_all_fields,
+    parse_fields,
+)
 from bronzeyard.functions.scalars import digest
 from bronzeyard.operators.payloads import buyer_mentions
-from bronzeyard.schemas import BASE_SCHEMA_VERSION, FEED_KEY, RECORD_KEY
+from bronzeyard.schemas import BASE_SCHEMA_VERSION, FEED_KEY, RECORD_KEY, SOURCE_RECORD_KEY
 from bronzeyard.sources.schema_guard import count_nulls
 
 
@@ -127,6 +133,31 @@ def _drift_issues(shape: Column, specs: Column) -> Column:
     )
 
 
+def envelope_mismatches(records: DataFrame) -> DataFrame:
+    """Per feed, how many records contradict their own payload, or can't be checked against it.
+
+    ``test_records_in_real_runs`` are those that a portal marks as synthetic while their run isn't.
+    """
+    payload = F.col("payload")
+    fields = parse_fields("raw_payload_json", [*SOURCE_RECORD_KEY, "is_synthetic"])
+
+    def differs(name: str) -> Column:
+        return payload.isNotNull() & ~json_string(payload[name]).eqNullSafe(F.col(name))
+
+    passes_for_real = json_boolean(payload.is_synthetic) & ~F.col("_is_synthetic")
+    return (
+        records.withColumn("payload", fields)
+        .groupBy(*FEED_KEY)
+        .agg(
+            F.count("*").alias("record_count"),
+            F.count_if(payload.isNull()).alias("unreadable"),
+            F.count_if(differs("source_record_id")).alias("id_differs"),
+            F.count_if(differs("source_system")).alias("source_differs"),
+            F.count_if(passes_for_real).alias("test_records_in_real_runs"),
+        )
+    )
+
+
 def orphaned_buyers(records: DataFrame) -> DataFrame:
     """Buyers that an opportunity named before their own source had delivered them, if it has."""
     buyer = ["source_system", "buyer_id"]

@@ -73,15 +73,18 @@ def heavy_hitters(rows: DataFrame, keys: Sequence[str], min_share: float) -> Dat
     """
     cut = 0.75 * min_share
     most_reported, counters = math.ceil(2 / min_share), math.ceil(20 / min_share)
-    items = rows.select(
-        F.to_json(F.struct(*keys)).alias("item"),
-        (F.spark_partition_id() % SKETCH_FAN_IN).alias("lane"),
-    )
+    item, lane = F.to_json(F.struct(*keys)), F.spark_partition_id() % SKETCH_FAN_IN
+    fill = F.call_function("approx_top_k_accumulate", item, F.lit(counters))
+    merge = F.call_function("approx_top_k_combine", "sketch", F.lit(counters))
+    top = F.call_function("approx_top_k_estimate", "sketch", F.lit(most_reported))
     return (
-        items.groupBy("lane")
-        .agg(F.expr(f"approx_top_k_accumulate(item, {counters}) AS sketch"), F.count("*").alias("n"))
-        .selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(n) AS total_records")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported}))", "total_records")
+        rows.withColumn("lane", lane)
+        .groupBy("lane")
+        .agg(fill.alias("sketch"), F.count("*").alias("rows"))
+        # Merging no sketches at all is an error; with a grouping, no rows give no result instead.
+        .groupBy(F.lit(True))
+        .agg(merge.alias("sketch"), F.sum("rows").alias("total_records"))
+        .select(F.inline(top), "total_records")
         .where(F.col("count") >= cut * F.col("total_records"))
         .withColumn("key", F.from_json("item", rows.select(*keys).schema))
         .select("key.*", F.col("count").alias("approx_records"), "total_records")

@@ -2,27 +2,57 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bronzeyard import schemas
+from bronzeyard.core.frames import literal_rows
 from bronzeyard.core.scratch import materialize
 from bronzeyard.entities import BUYERS, OPPORTUNITIES, STANDARD_ENTITIES, Entity, Feed
 from bronzeyard.operators import synthesis
 from bronzeyard.operators.ingest import RunSummary, ingest
-from bronzeyard.operators.manifest import build_manifest, enabled_rows
+from bronzeyard.operators.manifest import build_manifest
 from bronzeyard.operators.parameters import resolve_seed
+from bronzeyard.schemas import FEED_KEY
 from bronzeyard.sources.area import BronzeArea
 
+# Three fictional portals, for an area that has no registry of its own: key, name, address, kind.
+SAMPLE_SOURCES = [
+    (
+        "national_civic_portal",
+        "National Civic Procurement Portal",
+        "https://national-civic.example.org",
+        "national_portal",
+    ),
+    (
+        "metro_procurement_exchange",
+        "Metro Procurement Exchange",
+        "https://metro-procurement.example.org",
+        "municipal_portal",
+    ),
+    (
+        "regional_infrastructure_hub",
+        "Regional Infrastructure Tender Hub",
+        "https://regional-infrastructure.example.org",
+        "development_portal",
+    ),
+]
+
 _INVENTORS = {
     BUYERS.name: synthesis.invent_buyers,
     OPPORTUNITIES.name: synthesis.invent_opportunities,
 }
 
 
+def sample_registry(spark: SparkSession) -> DataFrame:
+    """The sample sources as a registry."""
+    listed = [(*source, place) for place, source in enumerate(SAMPLE_SOURCES, start=1)]
+    return literal_rows(spark, listed, schemas.REGISTRY)
+
+
 def load_synthetic(
     area: BronzeArea,
-    registry: DataFrame,
+    registry: DataFrame | None = None,
     *,
     batch_id: str | None = None,
     environment: str | None = None,
@@ -30,40 +60,35 @@ def load_synthetic(
     entities: Sequence[Entity] = STANDARD_ENTITIES,
     keep_manifest: bool = False,
 ) -> RunSummary:
-    """Invent one batch for the registered sources, ingest it, and check the stored counts.
+    """Invent one batch for the registered or the sample sources, ingest it, and check its counts.
 
     The manifest is rebuilt with each entity's ``records_per_run``. With ``keep_manifest`` the
     stored one is followed instead, including its disabled rows and edited counts.
     """
     seed = resolve_seed(seed)
-    if keep_manifest:
-        manifest = materialize(area.manifest.read())
-    else:
-        manifest = build_manifest(registry, entities)
-    volumes = synthesis.manifest_volumes(manifest)
-    feeds = [Feed(entity, _INVENTORS[entity.name](registry, volumes, seed)) for entity in entities]
+    registry = sample_registry(area.spark) if registry is None else registry
+    manifest = area.manifest.read() if keep_manifest else build_manifest(registry, entities)
+    sources = materialize(synthesis.sized_sources(registry, synthesis.manifest_volumes(manifest)))
     summary = ingest(
         area,
-        feeds,
+        [Feed(entity, _INVENTORS[entity.name](sources, seed)) for entity in entities],
         None if keep_manifest else registry,
         batch_id=batch_id,
         environment=environment,
         is_synthetic=True,
     )
     if summary.status == schemas.SUCCEEDED:
-        invented = F.col("entity_type").isin([entity.name for entity in entities])
-        expected = enabled_rows(manifest).where(invented).join(registry, "source_system", "semi")
-        _check_counts(area, summary.ingestion_batch_id, expected)
+        names = [entity.name for entity in entities]
+        wanted = sources.unpivot("source_system", names, "entity_type", "wanted")
+        _check_counts(area, summary.ingestion_batch_id, wanted)
     return summary
 
 
-def _check_counts(area: BronzeArea, batch_id: str, manifest: DataFrame) -> None:
-    batch = area.records.read_batch(batch_id)
-    stored = batch.groupBy(*schemas.FEED_KEY).agg(F.count("*").alias("stored"))
-    compared = stored.join(manifest, schemas.FEED_KEY, "full").fillna(0)
-    wrong = compared.where(F.col("stored") != F.col("records_per_run")).first()
+def _check_counts(area: BronzeArea, batch_id: str, wanted: DataFrame) -> None:
+    stored = area.records.read_batch(batch_id).groupBy(*FEED_KEY).agg(F.count("*").alias("stored"))
+    wrong = stored.join(wanted, FEED_KEY, "full").fillna(0).where("stored != wanted").first()
     if wrong:
         raise RuntimeError(
             f"batch {batch_id} holds {wrong.stored} {wrong.entity_type} of {wrong.source_system}, "
-            f"but the manifest asks for {wrong.records_per_run}"
+            f"but the manifest asks for {wrong.wanted}"
         )

@@ -7,10 +7,12 @@ from bronzeyard import schemas
 from bronzeyard.core.frames import literal_rows
 from bronzeyard.entities import Entity, Feed
 from bronzeyard.operators.backlog import gate_status, ingest_backlog, serve_requests
-from bronzeyard.operators.counting import batch_totals
-from bronzeyard.operators.envelope import wrap
+from bronzeyard.operators.counting import batch_totals, count_side_by_side
+from bronzeyard.operators.envelope import FEED_NOT_ENABLED, NO_ID, wrap
 from bronzeyard.operators.ingest import ingest
+from bronzeyard.operators.manifest import sync_manifest
 from bronzeyard.operators.parameters import resolve_requests
+from bronzeyard.operators.readmission import readmit_rejects
 from bronzeyard.plans import sql_fragments as sql
 from bronzeyard.schemas import FEED_KEY, RECORD_KEY
 from bronzeyard.sources.area import BronzeArea
@@ -171,6 +173,35 @@ SELECT source_system, entity_type,
 FROM offered FULL JOIN bronze_ingestion_manifest USING (source_system, entity_type)
 """
 
+
+def readmit_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load by an outdated manifest, update it, and take in the rows that it had turned away.
+
+    Shows for each feed with rejected rows why they were set aside, and how many are records now.
+    """
+    inputs = Inputs(spark, data_dir)
+    area = BronzeArea.scratch(spark).import_history(manifest=inputs.manifest)
+    ingest(area, inputs.feeds, batch_id="run-001")
+    sync_manifest(area.manifest, inputs.registry)
+    readmit_rejects(area)
+    rejects, reason = area.rejects.read(), F.col("reject_reason")
+    return count_side_by_side(
+        FEED_KEY,
+        without_id=rejects.where(reason == NO_ID),
+        not_enabled=rejects.where(reason == FEED_NOT_ENABLED),
+        readmitted=area.records.read().where(F.col("_ingestion_batch_id") != "run-001"),
+    )
+
+
+READMITTED_ROWS_SQL = f"""
+WITH {sql.FEED_ROWS}
+SELECT source_system, entity_type, count(*) - count(source_record_id) AS without_id,
+    count(source_record_id) FILTER (enabled_flag IS DISTINCT FROM 1) AS not_enabled,
+    count(*) FILTER (accepted AND enabled_flag IS NULL) AS readmitted
+FROM feed_rows LEFT JOIN bronze_ingestion_manifest USING (source_system, entity_type)
+GROUP BY source_system, entity_type HAVING without_id + not_enabled > 0
+"""
+
 EVENTS = Entity("events", id_column="event_id", payload_schema=schemas.EVENT_PAYLOAD)
 
 

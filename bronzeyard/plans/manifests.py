@@ -24,7 +24,7 @@ _SETTINGS = [
 
 
 def manifest_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overwrite the manifest, schema included, by one built from the registry with sources numbered."""
+    """Overwrite the manifest, schema included, by one built from the numbered registry."""
     inputs = Inputs(spark, data_dir)
     area = BronzeArea.scratch(spark).import_history(manifest=inputs.manifest)
     numbered = number_sources(inputs.registry)

@@ -99,6 +99,24 @@ FROM issues GROUP BY ALL
 """
 
 
+def envelope_payload_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored records whose id, source or synthetic flag is at odds with their own payload."""
+    return record_quality.envelope_mismatches(Inputs(spark, data_dir).records)
+
+
+ENVELOPE_MISMATCHES_SQL = f"""
+WITH {sql.PARSED_RECORDS}
+SELECT source_system, entity_type, count(*) AS record_count, count(*) - count(doc) AS unreadable,
+    count(doc) FILTER ({sql.string_field("source_record_id")} IS DISTINCT FROM source_record_id)
+        AS id_differs,
+    count(doc) FILTER ({sql.string_field("source_system")} IS DISTINCT FROM source_system)
+        AS source_differs,
+    count(doc) FILTER ((doc -> 'is_synthetic')::VARCHAR = 'true' AND NOT _is_synthetic)
+        AS test_records_in_real_runs
+FROM parsed GROUP BY source_system, entity_type
+"""
+
+
 def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every incoming text field per source, to spot a source that changed its ways."""
     return union_all(map(feed_quality.profile_text_fields, Inputs(spark, data_dir).feeds))
@@ -125,7 +143,7 @@ FROM cells GROUP BY ALL
 
 
 def opportunity_feed_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split incoming opportunities into valid and quarantined, and list the rules each one broke."""
+    """Split incoming opportunities into valid and quarantined, and list the rules each broke."""
     inputs = Inputs(spark, data_dir)
     valid, quarantined = feed_quality.split_opportunities(
         inputs.opportunities, inputs.registry, Workspace.scratch(spark)

@@ -48,7 +48,8 @@ def stream_bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
     replay(job, [inputs.buyers, inputs.opportunities], _as_received())
     batch = "ingestion_batch_id"
-    audited = area.audit.read().select(batch, "raw_record_count").toDF(batch, "batch_audited_records")
+    claimed = F.col("raw_record_count").alias("batch_audited_records")
+    audited = area.audit.read().select(batch, claimed)
     return count_side_by_side(
         [batch, *FEED_KEY],
         stored_records=area.records.read().withColumnRenamed("_ingestion_batch_id", batch),

@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from bronzeyard.operators import synthesis
 from bronzeyard.operators.deliveries import record_keys, with_id
+from bronzeyard.operators.envelope import wrap
+from bronzeyard.operators.manifest import build_manifest
 from bronzeyard.operators.masking import blank_out, mask
 from bronzeyard.operators.parameters import DEFAULT_SEED
 from bronzeyard.operators.synthetic_load import load_synthetic
-from bronzeyard.schemas import FEED_KEY, SOURCE_RECORD_KEY
+from bronzeyard.plans import sql_fragments as sql
+from bronzeyard.schemas import FEED_KEY, MANIFEST, SOURCE_RECORD_KEY
 from bronzeyard.sources.area import BronzeArea
 from bronzeyard.sources.inputs import Inputs
+from bronzeyard.sources.raw_files import PARTITIONED_LAYOUT
 
 
 def synthetic_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,11 +30,34 @@ def synthetic_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def synthetic_load_at_feed_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A load test: ingest as many invented records as the real feeds have rows, and count them."""
+    inputs, area = Inputs(spark, data_dir), BronzeArea.scratch(spark)
+    volumes = wrap(inputs.feeds).groupBy(*FEED_KEY).count()
+    manifest = build_manifest(inputs.registry, layout=PARTITIONED_LAYOUT).join(volumes, FEED_KEY)
+    sized = manifest.withColumn("records_per_run", F.col("count").cast("int"))
+    area.manifest.overwrite(sized.select(*MANIFEST.names))
+    load_synthetic(area, inputs.registry, batch_id="load-test", keep_manifest=True)
+    return spark.sql(
+        f"""SELECT source_system, entity_type, count(*) AS stored_records,
+            count(DISTINCT source_record_id) AS distinct_ids
+        FROM {area.records.name} GROUP BY source_system, entity_type"""
+    )
+
+
+INVENTED_VOLUMES_SQL = f"""
+WITH {sql.FEED_ROWS}
+SELECT source_system, entity_type, count(*) AS stored_records, count(*) AS distinct_ids
+FROM feed_rows SEMI JOIN source_registry USING (source_system) GROUP BY ALL
+"""
+
+
 def synthesize_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invent as many buyers for each source as its real feed has rows."""
     inputs = Inputs(spark, data_dir)
     volumes = synthesis.feed_volumes(buyers=inputs.buyers)
-    return synthesis.invent_buyers(inputs.registry, volumes, DEFAULT_SEED).select(
+    sources = synthesis.sized_sources(inputs.registry, volumes)
+    return synthesis.invent_buyers(sources, DEFAULT_SEED).select(
         "source_system",
         "n",
         "buyer_id",
@@ -50,7 +77,8 @@ def synthesize_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invent as many opportunities for each source as its real feed has rows."""
     inputs = Inputs(spark, data_dir)
     volumes = synthesis.feed_volumes(buyers=inputs.buyers, opportunities=inputs.opportunities)
-    return synthesis.invent_opportunities(inputs.registry, volumes, DEFAULT_SEED).select(
+    sources = synthesis.sized_sources(inputs.registry, volumes)
+    return synthesis.invent_opportunities(sources, DEFAULT_SEED).select(
         "source_system",
         "n",
         "opportunity_id",

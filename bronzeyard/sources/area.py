@@ -59,7 +59,8 @@ class BronzeArea(Workspace):
     def exclusive(self, batch_id: str | None = None) -> Iterator[None]:
         """Keep other runs away from one batch or, without an id, from the whole area."""
         with hold_lock(self.root / "_locks/batches", batch_id):
-            self.records.rediscover()
+            for table in (self.records, self.rejects, self.archive):
+                table.rediscover()
             yield
 
     def has_records(self, batch_id: str) -> bool:

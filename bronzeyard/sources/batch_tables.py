@@ -45,7 +45,7 @@ class BatchTable:
 
     def read_batch(self, batch_id: str) -> DataFrame:
         """One batch's rows, from the folders that can hold them."""
-        in_reach = _hashed(F.lit(batch_id)).startswith(_folder_prefix())
+        in_reach = _hashed(F.lit(batch_id)).startswith(F.substring_index(FOLDER, "-", 1))
         return self._table.read().where(in_reach & (F.col(self._batch) == batch_id)).drop(FOLDER)
 
     def read_batches(self, batch_ids: DataFrame) -> DataFrame:
@@ -54,9 +54,9 @@ class BatchTable:
         rows = look_up(self._within_reach_of(batch_ids), batch_ids, [self._batch], "semi")
         return rows.select(*self.schema.names)
 
-    def folder_sizes(self) -> DataFrame:
-        """The ``count`` of rows in each folder."""
-        return self._table.read().groupBy(FOLDER).count()
+    def folders(self) -> list[str]:
+        """The names of the table's folders."""
+        return self._table.partitions()
 
     def put(self, rows: DataFrame, is_one_batch: bool = False) -> None:
         """Store whole batches, each in a folder of its own that a repeated call replaces."""
@@ -96,23 +96,24 @@ class BatchTable:
 
     def pack(self) -> None:
         """Merge the small folders that single runs and stream increments leave behind."""
-        sizes = self.folder_sizes().where(F.col("count") < ROWS_PER_FOLDER / 32)
-        small = [size[FOLDER] for size in sizes.collect()]
+        sizes = self._table.read().groupBy(FOLDER).count().collect()
+        small = [folder for folder, size in sizes if size < ROWS_PER_FOLDER / 32]
         if len(small) > 1:
-            rows = self._table.read().where(F.col(FOLDER).isin(small))
+            rows = self._table.read_partitions(small)
             folder, _ = self._choose_folders(rows)
             self._table.rewrite(rows.withColumn(FOLDER, folder), dropping=small)
 
     def _within_reach_of(self, batches: DataFrame) -> DataFrame:
-        if not self.exists():
-            return self._table.read()
-        hashes = batches.select(self._batch).distinct().select(_hashed(self._batch).alias("hash"))
-        lengths = F.sequence(F.lit(0), F.lit(_HASH_DIGITS))
-        prefixes = F.explode(F.transform(lengths, lambda length: F.left("hash", length)))
-        folders = self._table.partitions().withColumn("prefix", _folder_prefix())
-        return self._table.read_partitions(
-            folders.join(hashes.select(prefixes.alias("prefix")), "prefix")
-        )
+        """The rows of all folders whose prefix starts the hash of one of the batches."""
+        prefix_of = {folder: folder.partition("-")[0] for folder in self.folders()}
+        telling, reached = list(set(prefix_of.values()) - {""}), {""}
+        if telling:
+            hashed = _hashed(self._batch)
+            starts = [F.left(hashed, F.lit(length)) for length in set(map(len, telling))]
+            prefixes = batches.select(F.explode(F.array(*starts)).alias("prefix"))
+            found = prefixes.where(F.col("prefix").isin(telling)).distinct().collect()
+            reached |= {prefix for (prefix,) in found}
+        return self._table.read_partitions([f for f in prefix_of if prefix_of[f] in reached])
 
     def _choose_folders(self, rows: DataFrame, load_id: str | None = None) -> tuple[Column, bool]:
         """Each row's folder, and whether that is the same one for all."""
@@ -132,7 +133,3 @@ class BatchTable:
 
 def _hashed(batch_id: Column | str) -> Column:
     return F.left(F.sha2(batch_id, 256), F.lit(_HASH_DIGITS))
-
-
-def _folder_prefix() -> Column:
-    return F.substring_index(FOLDER, "-", 1)

@@ -99,17 +99,16 @@ class Table:
         if is_private and self._is_registered():
             self.spark.catalog.recoverPartitions(self.name)
 
-    def partitions(self) -> DataFrame:
+    def partitions(self) -> list[str]:
         """The values of the partition column, from the catalog alone."""
         if not self.exists():
-            return self.read().select(self._partition_by)
-        value = F.substring_index("partition", "=", -1).alias(self._partition_by)
-        return self.spark.sql(f"SHOW PARTITIONS {self.name}").select(value)
+            return []
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return [partition.partition("=")[2] for (partition,) in listed]
 
-    def read_partitions(self, values: DataFrame) -> DataFrame:
-        """The rows of the partitions that occur in ``values``. No other folder is opened."""
-        wanted = [value for (value,) in values.select(self._partition_by).distinct().collect()]
-        return self.read().where(F.col(self._partition_by).isin(wanted))
+    def read_partitions(self, values: Sequence[str]) -> DataFrame:
+        """The rows of the named partitions. No other folder is opened."""
+        return self.read().where(F.col(self._partition_by).isin(list(values)))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows by column name. Rows that don't fit the schema are refused as a whole."""
@@ -153,14 +152,19 @@ class Table:
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put the rows in place of stored ones with equal keys, rewriting their partitions only.
 
-        A row's partition must follow from its keys. The rows may be read more than once.
+        The rows have distinct keys, from which their partition follows. They are read repeatedly.
         """
         check_columns(rows, self.schema)
         with self._writing():
-            if self._is_registered():
-                stored = self.read_partitions(rows) if self._partition_by else self.read()
-                rows = stored.join(rows, list(keys), "anti").unionByName(rows)
-            self._stage_and_install(rows)
+            if not self._is_registered():
+                self._create()
+                self._insert(rows, overwrite=True)
+                return
+            stored = self.read()
+            if self._partition_by:
+                touched = rows.select(self._partition_by).distinct().collect()
+                stored = self.read_partitions([value for (value,) in touched])
+            self._stage_and_install(stored.join(rows, list(keys), "anti").unionByName(rows))
 
     @contextmanager
     def _writing(self) -> Iterator[None]:

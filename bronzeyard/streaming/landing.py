@@ -43,6 +43,7 @@ def land_feeds(
     """Store each arriving row under its own batch id, and keep one audit row per batch current."""
     run = RunContext.start(environment=environment)
     manifest = manifest_for_run(area, feeds, registry, run.started_at)
+    manifest_rows = manifest.count()
 
     def store(arrivals: DataFrame, increment_id: str) -> None:
         with area.exclusive():
@@ -55,7 +56,7 @@ def land_feeds(
                 lambda: area.rejects.append(rejected_rows(stamped), increment_id),
                 lambda: area.records.append(accepted_records(stamped), increment_id),
             )
-            _update_audit(area, batches, manifest, run)
+            _update_audit(area, batches, manifest_rows, run)
 
     return apply_increments(screen(feeds, manifest), store, checkpoint)
 
@@ -104,7 +105,7 @@ def _stamped(rows: DataFrame, batches: DataFrame, run: RunContext) -> DataFrame:
 
 
 def _update_audit(
-    area: BronzeArea, batches: DataFrame, manifest: DataFrame, run: RunContext
+    area: BronzeArea, batches: DataFrame, manifest_rows: int, run: RunContext
 ) -> None:
     """Counts come from the stored records, so they are right however often this runs."""
     stored = (
@@ -119,7 +120,7 @@ def _update_audit(
         stored,
         source_environment=run.environment,
         completed_at_utc=time_literal(utc_now()),
-        manifest_row_count=manifest.count(),
+        manifest_row_count=manifest_rows,
         status=schemas.SUCCEEDED,
         is_synthetic=run.is_synthetic,
     )
