@@ -11,7 +11,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from bronzeyard.core.frames import shuffle_partitions
 from bronzeyard.core.scratch import materialize
 from bronzeyard.core.skew import find_hot_keys
 
@@ -146,18 +145,18 @@ def in_order(
     hot = find_hot_keys(rows if skewed_like is None else skewed_like, keys)
     if not hot:
         return OrderedGroups(rows, keys, order, False)
-    cut = _cut(rows.where(hot.contain(keys)), [*keys, *order])
+    cut = _cut(rows.where(hot.contain(keys)), [*keys, *order], sum(hot.pieces.values()))
     uncut = rows.where(~hot.contain(keys)).withColumn(_SLICE, F.lit(_UNCUT))
     return OrderedGroups(cut.unionByName(uncut), keys, order, True)
 
 
-def _cut(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _cut(rows: DataFrame, order: Sequence[str], slices: int | None = None) -> DataFrame:
     """Number consecutive ranges of rows, and store them, since range bounds come from a sample.
 
-    A row's partition of origin breaks ties, so a flood of identical rows is cut as well.
+    Without a number of slices, Spark picks one that suits the rows' size. A row's partition of
+    origin breaks ties, so a flood of identical rows is cut as well.
     """
-    slices = shuffle_partitions(rows.sparkSession)
-    ranged = rows.withColumn(_SLICE, F.spark_partition_id()).repartitionByRange(
-        slices, *order, _SLICE
-    )
+    count = [] if slices is None else [slices]
+    marked = rows.withColumn(_SLICE, F.spark_partition_id())
+    ranged = marked.repartitionByRange(*count, *order, _SLICE)
     return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))

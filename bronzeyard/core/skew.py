@@ -1,6 +1,8 @@
 """Finding keys that hold too many rows for one task, and joining in spite of them."""
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,24 +12,32 @@ from bronzeyard.core.frames import is_small, shuffle_partitions
 
 # A smaller group is never worth dividing, whatever its share of the rows.
 MIN_HOT_ROWS = 20_000
-# Beyond the heaviest thousand keys, none can hold more than a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
 PROBE_FRACTION = 0.01
+# Pieces fall to tasks by hash, which evens out only if several make up a task's fair share.
+PIECES_PER_SHARE = 8
 
 _SALT = "_salt"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the keys to divide among tasks. They affect speed only, never a result."""
+    """The number of pieces for each hot key, by its hash. This affects speed, never a result."""
 
-    hashes: tuple[int, ...] = ()
+    pieces: Mapping[int, int]
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.pieces)
 
     def contain(self, keys: Sequence[str]) -> Column:
-        return _key_hash(keys).isin(list(self.hashes))
+        return _key_hash(keys).isin(list(self.pieces))
+
+    def pieces_of(self, keys: Sequence[str]) -> Column:
+        """The pieces of a row's key, or 1. They are powers of two, so a few set tests tell."""
+        classes = defaultdict(list)
+        for key, pieces in self.pieces.items():
+            classes[pieces].append(key)
+        tests = [F.when(_key_hash(keys).isin(hashes), n) for n, hashes in classes.items()]
+        return F.coalesce(*tests, F.lit(1))
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
@@ -37,15 +47,23 @@ def _key_hash(keys: Sequence[str]) -> Column:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate, from a sample of the key columns, which keys exceed a task's fair share.
 
-    Small files are probed as well, since the rows of a hot key compress to almost nothing.
+    There can't be more of them than tasks. Small files are probed as well, since the rows of a hot
+    key compress to almost nothing.
     """
     if rows.isStreaming:
-        return HotKeys()
+        return HotKeys({})
+    tasks = shuffle_partitions(rows.sparkSession)
     sample = rows.select(_key_hash(keys).alias("key")).sample(PROBE_FRACTION, seed=0)
     counts = sample.rollup("key").count().where(F.col("count") >= MIN_HOT_ROWS * PROBE_FRACTION)
-    heaviest = dict(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
-    fair_share = heaviest.pop(None, 0) / shuffle_partitions(rows.sparkSession)
-    return HotKeys(tuple(key for key, count in heaviest.items() if count > fair_share))
+    heaviest = dict(counts.orderBy(F.desc("count")).limit(tasks + 1).collect())
+    fair_share = heaviest.pop(None, 0) / tasks
+    return HotKeys(
+        {
+            key: 2 ** math.ceil(math.log2(PIECES_PER_SHARE * count / fair_share))
+            for key, count in heaviest.items()
+            if count > fair_share
+        }
+    )
 
 
 def look_up(
@@ -69,7 +87,7 @@ def look_up(
     hot = find_hot_keys(rows if skewed_like is None else skewed_like, keys)
     if not hot:
         return rows.join(dimension, list(keys), how)
-    salts = F.when(hot.contain(keys), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    salts = hot.pieces_of(keys)
     salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
     copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)

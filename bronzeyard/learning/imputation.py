@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, IndexToString, StringIndexerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,9 @@ CATEGORY_INPUTS = ["title", "description"]
 _VALUE_LABELS = ["category_raw", "currency_code", "country", "region"]
 VALUE_INPUTS = [*CATEGORY_INPUTS, *_VALUE_LABELS]
 
-_WORD_FEATURES = 2**15
+# The category model has a weight for each class and feature. Labels are free text, so only the
+# most frequent become classes, which keeps the model under 70 MB whatever the sources send.
+_CLASSES, _WORD_FEATURES = 256, 2**15
 # Few enough for the regression to be solved exactly, in a single pass over the rows.
 _VALUE_FEATURES = 512
 # The ridge penalty, in rows: a term seen about this seldom gets only part of its apparent effect.
@@ -63,17 +65,20 @@ def _learn(
     return model
 
 
+def _most_frequent(rows: DataFrame, value: Column, count: int) -> list[str]:
+    """Ties go by name, so a refit picks the same."""
+    counts = rows.select(value.alias("value")).groupBy("value").count()
+    return [row.value for row in counts.orderBy(F.desc("count"), "value").take(count)]
+
+
 def impute_categories(listings: DataFrame, workspace: Workspace) -> Imputation:
     """Learn ``category_raw`` from the wording by naive Bayes, and predict it for every row."""
     label = tidy_label("category_raw")
-    rows = materialize(listings.withColumns({"label": label, "split": _split(label)}))
+    labelled = listings.withColumns({"label": label, "split": _split(label)})
+    rows = materialize(_with_wording(labelled).drop(*CATEGORY_INPUTS))
     path = workspace.new_path("Models/category")
     model = _learn(_fit_categories, rows.where(F.col("split") == TRAIN), path)
-    if model is None:
-        predictions = rows.withColumn("predicted_category", F.lit(None).cast("string"))
-    else:
-        predictions = predict_categories(model, rows)
-    predictions = materialize(predictions.drop(*CATEGORY_INPUTS))
+    predictions = materialize(_categorised(model, rows))
     is_right = (F.col("predicted_category") == F.col("label")).cast("int")
     report = predictions.where(F.col("split") == TEST).agg(
         F.count("*").alias("test_rows"), F.avg(is_right).alias("accuracy")
@@ -81,41 +86,45 @@ def impute_categories(listings: DataFrame, workspace: Workspace) -> Imputation:
     return Imputation(predictions, workspace.store("category_model_report", report), model and path)
 
 
+def predict_categories(model: PipelineModel, listings: DataFrame) -> DataFrame:
+    """Add ``predicted_category`` to rows with a title and a description."""
+    return _categorised(model, _with_wording(listings))
+
+
+def _with_wording(listings: DataFrame) -> DataFrame:
+    return listings.withColumn("terms", F.array_distinct(words(*CATEGORY_INPUTS)))
+
+
 def _fit_categories(train: DataFrame) -> PipelineModel:
+    labels = _most_frequent(train, F.col("label"), _CLASSES)
     stages = [
-        StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc"),
+        StringIndexerModel.from_labels(labels, "label", "class", handleInvalid="skip"),
         HashingTF(inputCol="terms", outputCol="features", numFeatures=_WORD_FEATURES),
         NaiveBayes(labelCol="class"),
     ]
-    return Pipeline(stages=stages).fit(_with_wording(train))
+    return Pipeline(stages=stages).fit(train)
 
 
-def predict_categories(model: PipelineModel, listings: DataFrame) -> DataFrame:
-    """Add ``predicted_category`` to rows with a title and a description."""
+def _categorised(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
+    kept = rows.drop("terms").columns
+    if model is None:
+        return rows.select(*kept, F.lit(None).cast("string").alias("predicted_category"))
     indexer, *steps = model.stages
     names = IndexToString(
         inputCol="prediction", outputCol="predicted_category", labels=indexer.labels
     )
-    scored = PipelineModel([*steps, names]).transform(_with_wording(listings))
-    return scored.select(*listings.columns, "predicted_category")
-
-
-def _with_wording(listings: DataFrame) -> DataFrame:
-    return listings.withColumn("terms", F.array_distinct(words(*CATEGORY_INPUTS)))
+    return PipelineModel([*steps, names]).transform(rows).select(*kept, "predicted_category")
 
 
 def impute_values(listings: DataFrame, workspace: Workspace) -> Imputation:
     """Learn the logarithm of ``estimated_value`` by ridge regression, and predict every row's."""
     known = F.when(is_positive_amount(F.col("estimated_value")), F.col("estimated_value"))
-    rows = materialize(listings.withColumns({"known_value": known, "split": _split(known)}))
+    valued = listings.withColumns({"known_value": known, "split": _split(known)})
+    rows = materialize(_with_value_terms(valued).drop(*VALUE_INPUTS))
     train = rows.where(F.col("split") == TRAIN).withColumn("log_value", F.log("known_value"))
     path = workspace.new_path("Models/value")
     model = _learn(_fit_values, train, path)
-    if model is None:
-        predictions = rows.withColumn("predicted_value", F.lit(None).cast("double"))
-    else:
-        predictions = predict_values(model, rows)
-    predictions = materialize(predictions.drop(*VALUE_INPUTS))
+    predictions = materialize(_valued(model, rows))
 
     train_median = train.agg(F.percentile_approx("log_value", 0.5)).scalar()
     errors = predictions.where(F.col("split") == TEST).select(
@@ -130,14 +139,22 @@ def impute_values(listings: DataFrame, workspace: Workspace) -> Imputation:
     return Imputation(predictions, workspace.store("value_model_report", report), model and path)
 
 
+def predict_values(model: PipelineModel, listings: DataFrame) -> DataFrame:
+    """Add a finite, positive ``predicted_value`` to rows with a source and the ``VALUE_INPUTS``."""
+    return _valued(model, _with_value_terms(listings))
+
+
+def _with_value_terms(listings: DataFrame) -> DataFrame:
+    names = ["source_system", *_VALUE_LABELS]
+    traits = [F.concat_ws("=", F.lit(f"{name}:"), tidy_label(name)) for name in names]
+    return listings.withColumn("terms", F.array_union(words(*CATEGORY_INPUTS), F.array(*traits)))
+
+
 def _fit_values(train: DataFrame) -> PipelineModel:
-    """The features are the most frequent terms. Ties go by name, so a refit picks the same."""
-    train = _with_value_terms(train)
-    counts = train.select(F.explode("terms").alias("term")).groupBy("term").count()
-    frequent = counts.orderBy(F.desc("count"), "term").limit(_VALUE_FEATURES).collect()
+    vocabulary = _most_frequent(train, F.explode("terms"), _VALUE_FEATURES)
     penalty = _SHRINKAGE / train.count()
     stages = [
-        CountVectorizerModel.from_vocabulary([row.term for row in frequent], "terms", "features"),
+        CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features"),
         LinearRegression(
             labelCol="log_value", solver="normal", regParam=penalty, standardization=False
         ),
@@ -145,15 +162,10 @@ def _fit_values(train: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(train)
 
 
-def predict_values(model: PipelineModel, listings: DataFrame) -> DataFrame:
-    """Add a finite, positive ``predicted_value`` to rows with a source and the ``VALUE_INPUTS``."""
+def _valued(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
+    kept = rows.drop("terms").columns
+    if model is None:
+        return rows.select(*kept, F.lit(None).cast("double").alias("predicted_value"))
     bounded = F.least(F.greatest("prediction", F.lit(-_LOG_RANGE)), F.lit(_LOG_RANGE))
     # Sums vary in their last bits with the order in which tasks finish; three decimals hide that.
-    predicted = F.exp(F.round(bounded, 3)).alias("predicted_value")
-    return model.transform(_with_value_terms(listings)).select(*listings.columns, predicted)
-
-
-def _with_value_terms(listings: DataFrame) -> DataFrame:
-    names = ["source_system", *_VALUE_LABELS]
-    traits = [F.concat_ws("=", F.lit(f"{name}:"), tidy_label(name)) for name in names]
-    return listings.withColumn("terms", F.array_union(words(*CATEGORY_INPUTS), F.array(*traits)))
+    return model.transform(rows).select(*kept, F.exp(F.round(bounded, 3)).alias("predicted_value"))

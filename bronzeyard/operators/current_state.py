@@ -10,7 +10,7 @@ from bronzeyard import schemas
 from bronzeyard.core.scratch import materialize
 from bronzeyard.entities import BUYERS, OPPORTUNITIES, Entity
 from bronzeyard.functions.json_values import json_number, json_strings
-from bronzeyard.operators.deliveries import current_rows
+from bronzeyard.operators.deliveries import RECENCY, current_rows
 from bronzeyard.operators.payloads import readable
 from bronzeyard.schemas import DELIVERY_ORDER, SOURCE_RECORD_KEY
 from bronzeyard.sources.tables import Workspace
@@ -43,6 +43,12 @@ class StateTable:
         """Store the rows, which are read more than once, in place of their records' old ones."""
         self._table.upsert(rows.withColumn(self._bucket, self._bucket_number), SOURCE_RECORD_KEY)
 
+    def keep_newest(self, deliveries: DataFrame) -> None:
+        """Upsert each record's newest delivery, unless the stored one is newer still."""
+        rows = deliveries.withColumn(self._bucket, self._bucket_number)
+        fields = rows.drop(*SOURCE_RECORD_KEY, *RECENCY).columns
+        self._table.merge(rows, lambda stored: current_rows(stored.unionByName(rows), fields))
+
 
 def _latest_readable(records: DataFrame, entity: Entity, fields: Sequence[str]) -> DataFrame:
     delivery = F.struct("_ingested_at_utc", "_ingestion_batch_id", "payload")

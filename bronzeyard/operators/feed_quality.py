@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bronzeyard import schemas
-from bronzeyard.core.frames import run_together
 from bronzeyard.core.skew import look_up
 from bronzeyard.entities import Feed
 from bronzeyard.functions.scalars import digest, is_positive_amount, null_if_empty, parse_iso_date
@@ -67,13 +66,11 @@ def split_opportunities(
     opportunities: DataFrame, registry: DataFrame, workspace: Workspace
 ) -> tuple[DataFrame, DataFrame]:
     """Store each delivery once, as valid or as quarantined with its failed rules; return both."""
-    checked = check_opportunities(opportunities, registry)
-    passes = F.col("failed_rules") == ""
-    passed = distinct_deliveries(checked.where(passes).drop("failed_rules"))
-    failed = distinct_deliveries(checked.where(~passes))
-    valid, quarantined = run_together(
-        workspace.spark,
-        lambda: workspace.store("valid_opportunities", passed),
-        lambda: workspace.store("quarantined_opportunities", failed),
+    checked = check_opportunities(distinct_deliveries(opportunities), registry)
+    return workspace.store_with_quarantine(
+        "checked_opportunities",
+        checked,
+        is_sound=F.col("failed_rules") == "",
+        columns=opportunities.columns,
+        quarantine_columns=checked.columns,
     )
-    return valid, quarantined

@@ -90,13 +90,18 @@ def roll_back(area: BronzeArea, environment: str) -> DataFrame:
             .withColumn("rolled_back", F.col("named_by_records") | F.col("named_by_audit"))
         )
         doomed = batches.where("rolled_back")
-        area.records.delete(doomed.where("NOT named_by_records").select(_BATCH))
-        area.audit.rewrite(look_up(area.audit.read(), doomed, ["ingestion_batch_id"], "anti"))
-        area.records.delete(doomed.where("named_by_records").select(_BATCH))
+        _remove_audit_rows(area, doomed.where("NOT named_by_audit"))
+        area.records.delete(doomed.select(_BATCH))
+        _remove_audit_rows(area, doomed.where("named_by_audit"))
     counts = ["records_before", "audit_rows_before"]
     return batches.select("ingestion_batch_id", "rolled_back", *counts)
 
 
+def _remove_audit_rows(area: BronzeArea, batches: DataFrame) -> None:
+    if not batches.isEmpty():
+        area.audit.rewrite(look_up(area.audit.read(), batches, ["ingestion_batch_id"], "anti"))
+
+
 def archive_superseded(area: BronzeArea, keep_for: timedelta = timedelta(days=30)) -> None:
     """Move old deliveries to the archive, unless they are their record's newest.
 

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bronzeyard import schemas
-from bronzeyard.core.frames import run_together
 from bronzeyard.entities import OPPORTUNITIES, Entity
-from bronzeyard.functions.json_values import json_number, json_string, json_strings, parse_fields
+from bronzeyard.functions.json_values import json_number, json_string, parse_fields
 from bronzeyard.functions.scalars import parse_decimal, parse_iso_date
 from bronzeyard.sources.tables import Workspace
 
@@ -35,28 +34,20 @@ def buyer_mentions(records: DataFrame) -> DataFrame:
     )
 
 
-def typed_opportunities(records: DataFrame) -> DataFrame:
-    """Readable opportunities of all schema versions, typed. A bad field is null, and no more."""
+def unpack_opportunities(records: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Store the opportunities of all schema versions as a typed table, and return it.
+
+    A bad field is null, and no more. Unreadable records go untouched into a second table.
+    """
     payload = F.col("payload")
     value = payload.estimated_value
-    return readable(
-        records, OPPORTUNITIES, [*_TEXT_FIELDS, *_DATE_FIELDS, "estimated_value"]
-    ).select(
-        *schemas.SOURCE_RECORD_KEY,
-        "schema_version",
-        "_ingestion_batch_id",
-        *json_strings(payload, _TEXT_FIELDS),
-        *[parse_iso_date(json_string(payload[name])).alias(name) for name in _DATE_FIELDS],
-        F.coalesce(json_number(value), parse_decimal(json_string(value))).alias("estimated_value"),
-    )
-
-
-def unpack_opportunities(records: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
-    """Store the typed opportunities and, untouched, the unreadable ones; return both tables."""
-    unreadable = with_payload(records, OPPORTUNITIES).where("payload IS NULL").drop("payload")
-    typed, quarantined = run_together(
-        workspace.spark,
-        lambda: workspace.store("typed_opportunities", typed_opportunities(records)),
-        lambda: workspace.store("unreadable_opportunities", unreadable),
+    fields = {name: json_string(payload[name]) for name in _TEXT_FIELDS}
+    fields |= {name: parse_iso_date(json_string(payload[name])) for name in _DATE_FIELDS}
+    fields["estimated_value"] = F.coalesce(json_number(value), parse_decimal(json_string(value)))
+    return workspace.store_with_quarantine(
+        "typed_opportunities",
+        with_payload(records, OPPORTUNITIES, list(fields)).withColumns(fields),
+        is_sound=payload.isNotNull(),
+        columns=[*schemas.SOURCE_RECORD_KEY, "schema_version", "_ingestion_batch_id", *fields],
+        quarantine_columns=records.columns,
     )
-    return typed, quarantined

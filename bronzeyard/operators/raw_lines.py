@@ -23,6 +23,7 @@ from bronzeyard.functions.json_values import (
 )
 from bronzeyard.schemas import FEED_KEY
 from bronzeyard.sources.raw_files import FOLDER_KEY
+from bronzeyard.sources.tables import Workspace
 
 OK = "ok"
 _DATA_FILE = r"\AFiles/raw/([^/]+)/([^/]+)/batch_id=([^/]+)/[^/]+\.json\z"
@@ -76,6 +77,20 @@ def unusable(lines_read: DataFrame) -> DataFrame:
     return lines_read.where(F.col("outcome") != OK).select(*schemas.QUARANTINED_LINES.names)
 
 
+def unpack_lines(
+    lines: DataFrame, fields: Sequence[str], workspace: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """Store the usable lines' fields, and quarantine the others with their text; return both."""
+    found = read_lines(lines, fields)
+    return workspace.store_with_quarantine(
+        "typed_lines",
+        found,
+        is_sound=F.col("outcome") == OK,
+        columns=found.drop("line_text").columns,
+        quarantine_columns=found.columns,
+    )
+
+
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """The fields that each source sends for each entity type, from all of its readable lines."""
     shapes = (

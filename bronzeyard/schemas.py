@@ -102,7 +102,11 @@ QUARANTINED_LINES = columns(
 )
 
 PICKED_UP_FILES = columns(
-    file_path=STRING, source_system=STRING, entity_type=STRING, batch_id=STRING
+    file_path=STRING,
+    source_system=STRING,
+    entity_type=STRING,
+    batch_id=STRING,
+    _ingested_at_utc=TIME,
 )
 
 BUYER_PAYLOAD = columns(

@@ -48,16 +48,22 @@ class BatchTable:
         in_reach = _hashed(F.lit(batch_id)).startswith(F.substring_index(FOLDER, "-", 1))
         return self._table.read().where(in_reach & (F.col(self._batch) == batch_id)).drop(FOLDER)
 
-    def read_batches(self, batch_ids: DataFrame) -> DataFrame:
+    def read_batches(self, batch_ids: DataFrame, without_load: str | None = None) -> DataFrame:
         """The rows of the batches in a one-column table of distinct ids, which is read twice."""
         batch_ids = batch_ids.toDF(self._batch)
-        rows = look_up(self._within_reach_of(batch_ids), batch_ids, [self._batch], "semi")
-        return rows.select(*self.schema.names)
+        rows = self._within_reach_of(batch_ids)
+        if without_load:
+            rows = rows.where(~F.col(FOLDER).endswith(f"-{without_load}"))
+        return look_up(rows, batch_ids, [self._batch], "semi").select(*self.schema.names)
 
     def folders(self) -> list[str]:
         """The names of the table's folders."""
         return self._table.partitions()
 
+    def holds_load(self, load_id: str) -> bool:
+        """Whether any rows were appended under the id. This reads no data."""
+        return any(folder.endswith(f"-{load_id}") for folder in self.folders())
+
     def put(self, rows: DataFrame, is_one_batch: bool = False) -> None:
         """Store whole batches, each in a folder of its own that a repeated call replaces."""
         folder = F.concat(_hashed(F.col(self._batch)), F.lit("-whole"))

@@ -3,13 +3,13 @@
 import hashlib
 import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import batched
 from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -56,6 +56,39 @@ class Workspace:
         table.overwrite(rows)
         return table.read()
 
+    def store_with_quarantine(
+        self,
+        name: str,
+        rows: DataFrame,
+        is_sound: Column,
+        columns: Sequence[str],
+        quarantine_columns: Sequence[str],
+    ) -> tuple[DataFrame, DataFrame]:
+        """Overwrite a derived table and ``<name>_quarantine``, and read both back.
+
+        The two are written as sibling folders by one job, so the rows are computed only once.
+        """
+        folder = self.root / f"Tables/{_identifier(name)}"
+        shared = [F.col(column) for column in columns if column in quarantine_columns]
+        own = [
+            F.when(is_sound == (column in columns), F.col(column)).alias(column)
+            for column in sorted(set(columns) ^ set(quarantine_columns))
+        ]
+        writer = rows.select(*shared, *own, is_sound.alias("sound")).write.partitionBy("sound")
+        writer.save(folder.path, self.table_format, "overwrite", partitionOverwriteMode="static")
+
+        def register(table: str, part: Folder, names: Sequence[str]) -> DataFrame:
+            part.create()
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            schema = rows.select(*names).schema.toNullable()
+            return self.spark.catalog.createTable(table, part.path, self.table_format, schema)
+
+        table = f"{self.database}.{name}"
+        return (
+            register(table, folder / "sound=true", columns),
+            register(f"{table}_quarantine", folder / "sound=false", quarantine_columns),
+        )
+
     def new_path(self, folder: str) -> str:
         """An unused path in a folder of the workspace, for something that isn't a table."""
         return f"{self.root.path}/{folder}/{uuid4().hex}"
@@ -149,22 +182,29 @@ class Table:
         with self._writing():
             self._stage_and_install(rows, dropping)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Put the rows in place of stored ones with equal keys, rewriting their partitions only.
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the partitions that the rows fall into, and no others.
 
-        The rows have distinct keys, from which their partition follows. They are read repeatedly.
+        ``combine`` gets what is stored in them and returns what they are to hold instead.
         """
         check_columns(rows, self.schema)
         with self._writing():
+            stored = self.read()
             if not self._is_registered():
                 self._create()
-                self._insert(rows, overwrite=True)
+                self._insert(combine(stored), overwrite=True)
                 return
-            stored = self.read()
             if self._partition_by:
                 touched = rows.select(self._partition_by).distinct().collect()
                 stored = self.read_partitions([value for (value,) in touched])
-            self._stage_and_install(stored.join(rows, list(keys), "anti").unionByName(rows))
+            self._stage_and_install(combine(stored))
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Put the rows in place of stored ones with equal keys.
+
+        The rows have distinct keys, from which their partition follows. They are read repeatedly.
+        """
+        self.merge(rows, lambda stored: stored.join(rows, list(keys), "anti").unionByName(rows))
 
     @contextmanager
     def _writing(self) -> Iterator[None]:

@@ -1,12 +1,13 @@
 """Landing feeds and raw files continuously, where a batch may arrive in many pieces.
 
 Everything an increment writes goes into folders named after it. If it is delivered again after a
-restart it replaces those folders, and so adds nothing.
+restart it replaces those folders, and so adds nothing. All pieces of a batch carry the time of its
+first, or they would look like a double load.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -48,15 +49,24 @@ def land_feeds(
     def store(arrivals: DataFrame, increment_id: str) -> None:
         with area.exclusive():
             accepted = arrivals.where(is_accepted())
-            batches = _batches_with_start(area, accepted)
-            stamped = _stamped(arrivals, batches, run)
+            totals = materialize(_batch_totals(area, accepted, increment_id))
+            stamped = _stamped(arrivals, totals, run)
             run_together(
                 area.spark,
                 lambda: area.raw_files.replace_folders(accepted, piece=increment_id),
                 lambda: area.rejects.append(rejected_rows(stamped), increment_id),
                 lambda: area.records.append(accepted_records(stamped), increment_id),
             )
-            _update_audit(area, batches, manifest_rows, run)
+            entries = audit_rows(
+                totals,
+                ingestion_batch_id=F.col("batch_id"),
+                source_environment=run.environment,
+                completed_at_utc=time_literal(utc_now()),
+                manifest_row_count=manifest_rows,
+                status=schemas.SUCCEEDED,
+                is_synthetic=run.is_synthetic,
+            )
+            area.audit.upsert(entries, ["ingestion_batch_id"])
 
     return apply_increments(screen(feeds, manifest), store, checkpoint)
 
@@ -67,18 +77,18 @@ def pick_up_lines(
     """Turn each usable line of arriving raw files into a record, and quarantine the others."""
     run = RunContext.start(environment=environment)
 
-    def store_records(lines: DataFrame, increment_id: str) -> None:
-        usable = as_base_version(lines.where(F.col("outcome") == OK))
-        stamped = _stamped(usable, _batches_with_start(area, usable), run)
-        records = stamped.withColumnRenamed("line_text", "raw_payload_json")
-        area.records.append(records.select(*schemas.RECORDS.names), increment_id)
-
     def store(lines: DataFrame, increment_id: str) -> None:
-        files = lines.select(*schemas.PICKED_UP_FILES.names).distinct()
         with area.exclusive():
+            stamped = _stamped(lines, materialize(_first_pickups(area, lines)), run)
+            records = (
+                as_base_version(stamped.where(F.col("outcome") == OK))
+                .withColumnRenamed("line_text", "raw_payload_json")
+                .select(*schemas.RECORDS.names)
+            )
+            files = stamped.select(*schemas.PICKED_UP_FILES.names).distinct()
             run_together(
                 area.spark,
-                lambda: store_records(lines, increment_id),
+                lambda: area.records.append(records, increment_id),
                 lambda: area.quarantined_lines.append(unusable(lines), increment_id),
                 lambda: area.picked_up_files.append(files, increment_id),
             )
@@ -86,42 +96,39 @@ def pick_up_lines(
     return apply_increments(read_lines(data_lines(file_lines)), store, checkpoint)
 
 
-def _batches_with_start(area: BronzeArea, rows: DataFrame) -> DataFrame:
-    """The rows' batches, each with the time of its first piece."""
-    batches = rows.select("batch_id").distinct()
-    starts = batches.withColumn("started_at_utc", time_literal(utc_now()))
-    if area.records.exists():
-        stored = area.records.read_batches(batches)
-        starts = starts.union(stored.select("_ingestion_batch_id", "_ingested_at_utc"))
-    earliest = F.min("started_at_utc").alias("started_at_utc")
-    return materialize(starts.groupBy("batch_id").agg(earliest))
+def _batch_totals(area: BronzeArea, accepted: DataFrame, increment_id: str) -> DataFrame:
+    """The start and size of the increment's batches, as they will be once it is stored.
+
+    The ledger tells what came before, so no record is read. Only an increment that is delivered
+    again, which the ledger may or may not include, has its batches' other records counted anew.
+    """
+    count = F.count("*").alias("raw_record_count")
+    pieces = accepted.groupBy("batch_id").agg(count)
+    if area.records.holds_load(increment_id):
+        others = area.records.read_batches(pieces.select("batch_id"), without_load=increment_id)
+        earlier = others.groupBy("_ingestion_batch_id").agg(count, F.min("_ingested_at_utc"))
+    else:
+        audited = area.audit.read().groupBy("ingestion_batch_id")
+        earlier = audited.agg(F.max("raw_record_count"), F.min("started_at_utc"))
+    earlier = earlier.toDF("batch_id", "earlier_records", "started_at_utc")
+    size = F.col("raw_record_count") + F.coalesce("earlier_records", F.lit(0))
+    return pieces.join(earlier, "batch_id", "left").select(
+        "batch_id", _start_or_now(), size.alias("raw_record_count")
+    )
+
+
+def _first_pickups(area: BronzeArea, lines: DataFrame) -> DataFrame:
+    """The lines' batches, each with the time at which its first file was picked up."""
+    batches = lines.select("batch_id").distinct()
+    files = area.picked_up_files.read_batches(batches)
+    earlier = files.groupBy("batch_id").agg(F.min("_ingested_at_utc").alias("started_at_utc"))
+    return batches.join(earlier, "batch_id", "left").select("batch_id", _start_or_now())
+
+
+def _start_or_now() -> Column:
+    return F.coalesce("started_at_utc", time_literal(utc_now())).alias("started_at_utc")
 
 
 def _stamped(rows: DataFrame, batches: DataFrame, run: RunContext) -> DataFrame:
-    """All pieces of a batch carry the time of its first, or they would look like a double load."""
-    started_at = F.coalesce("started_at_utc", time_literal(utc_now()))
     timed = look_up(rows, batches, ["batch_id"])
-    return with_lineage(timed, started_at, run.environment, run.is_synthetic)
-
-
-def _update_audit(
-    area: BronzeArea, batches: DataFrame, manifest_rows: int, run: RunContext
-) -> None:
-    """Counts come from the stored records, so they are right however often this runs."""
-    stored = (
-        area.records.read_batches(batches.select("batch_id"))
-        .groupBy(F.col("_ingestion_batch_id").alias("ingestion_batch_id"))
-        .agg(
-            F.min("_ingested_at_utc").alias("started_at_utc"),
-            F.count("*").alias("raw_record_count"),
-        )
-    )
-    entries = audit_rows(
-        stored,
-        source_environment=run.environment,
-        completed_at_utc=time_literal(utc_now()),
-        manifest_row_count=manifest_rows,
-        status=schemas.SUCCEEDED,
-        is_synthetic=run.is_synthetic,
-    )
-    area.audit.upsert(entries, ["ingestion_batch_id"])
+    return with_lineage(timed, _start_or_now(), run.environment, run.is_synthetic)

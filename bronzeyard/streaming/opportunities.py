@@ -11,7 +11,7 @@ from bronzeyard import schemas
 from bronzeyard.functions.scalars import digest
 from bronzeyard.functions.times import as_instant, interval
 from bronzeyard.operators.current_state import StateTable
-from bronzeyard.operators.deliveries import current_rows, with_id
+from bronzeyard.operators.deliveries import with_id
 from bronzeyard.schemas import SOURCE_RECORD_KEY
 from bronzeyard.streaming.queries import apply_increments
 from bronzeyard.streaming.repeats import thin_out_repeats
@@ -42,10 +42,10 @@ def track_current_state(
 ) -> StreamingQuery:
     """Keep each opportunity's newest delivery in a table of ``CURRENT_STATE`` columns.
 
-    The query's state remembers the newest delivery so far, so a late row can't displace it.
+    The table itself tells a late or repeated row from a new one, so the query holds no state.
     """
-    newest = current_rows(opportunities, _STATE_FIELDS)
-    return apply_increments(newest, lambda rows, _: table.upsert(rows), checkpoint, "update")
+    deliveries = opportunities.select(*CURRENT_STATE.names)
+    return apply_increments(deliveries, lambda rows, _: table.keep_newest(rows), checkpoint)
 
 
 def pair_with_buyers(
