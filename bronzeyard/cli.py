@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bronzeyard import plans
 from bronzeyard.operators import lifecycle, reconciliation, repair, validation
-from bronzeyard.operators.backlog import ingest_backlog
+from bronzeyard.operators.backlog import ingest_backlog, serve_requests
 from bronzeyard.operators.ingest import RunSummary, ingest
+from bronzeyard.operators.manifest import build_manifest
 from bronzeyard.operators.synthetic_load import load_synthetic
 from bronzeyard.session import build_session
 from bronzeyard.sources.area import BronzeArea
 from bronzeyard.sources.inputs import Inputs
+from bronzeyard.sources.tables import TABLE_FORMATS
+from bronzeyard.streaming import landing
 
 SHOWN_ROWS = 50
 
@@ -49,22 +52,61 @@ def _report(summary: RunSummary) -> None:
     print(json.dumps(asdict(summary), default=str))
 
 
+def _registry(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    return None if args.keep_manifest else Inputs(spark, args.data).registry
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load all rows of both feeds as one batch. A retry with the same batch id is harmless."""
-    inputs = Inputs(spark, args.data)
-    registry = None if args.keep_manifest else inputs.registry
+    feeds, registry = Inputs(spark, args.data).feeds, _registry(spark, args)
     run = {"batch_id": args.batch_id, "environment": args.environment}
-    _report(ingest(_area(spark, args), inputs.feeds, registry, **run))
+    _report(ingest(_area(spark, args), feeds, registry, **run))
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load every batch that waits in the feeds under its own id, skipping stored ones."""
-    inputs = Inputs(spark, args.data)
-    registry = None if args.keep_manifest else inputs.registry
-    runs = ingest_backlog(_area(spark, args), inputs.feeds, registry, environment=args.environment)
+    feeds, registry = Inputs(spark, args.data).feeds, _registry(spark, args)
+    runs = ingest_backlog(_area(spark, args), feeds, registry, environment=args.environment)
     _show("Batches", runs)
 
 
+def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the batches that the table of run requests asks for, each once."""
+    inputs, registry = Inputs(spark, args.data), _registry(spark, args)
+    served = serve_requests(_area(spark, args), inputs.run_requests, inputs.feeds, registry)
+    _show("Requests", served)
+
+
+def _land(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stream in the feed files that have arrived since the last call with this checkpoint."""
+    feeds, registry = Inputs(spark, args.data).watch_feeds(), _registry(spark, args)
+    run = {"checkpoint": args.checkpoint, "environment": args.environment}
+    landing.land_feeds(_area(spark, args), feeds, registry, **run).awaitTermination()
+
+
+def _pick_up(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stream in the raw JSON files that have appeared since the last call with this checkpoint."""
+    run = {"checkpoint": args.checkpoint, "environment": args.environment}
+    landing.pick_up_files(_area(spark, args), args.files, **run).awaitTermination()
+
+
+def _reload(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the stored batches that the feeds deliver again."""
+    area, feeds = _area(spark, args), Inputs(spark, args.data).feeds
+    registry = _registry(spark, args)
+    if args.preview:
+        manifest = area.manifest.read() if registry is None else build_manifest(registry)
+        _show("Record keys", lifecycle.preview_reload(feeds, manifest, area.records.read()))
+    else:
+        _show("Reloaded", lifecycle.reload_stored_batches(area, feeds, registry, args.environment))
+
+
+def _roll_back(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Remove the records and audit rows of every batch that an environment wrote."""
+    batches = lifecycle.roll_back(_area(spark, args), args.environment)
+    _show("Rolled back", batches.where("rolled_back"))
+
+
 def _synthesize(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load one batch of invented records, for three sample sources unless --data has a registry."""
     summary = load_synthetic(
@@ -95,8 +137,7 @@ def _tidy(spark: SparkSession, args: argparse.Namespace) -> None:
     _show("Audit rows added", repair.add_missing_audit_rows(area))
     if args.keep_days is not None:
         lifecycle.archive_superseded(area, timedelta(days=args.keep_days))
-    with area.exclusive():
-        area.records.pack()
+    lifecycle.pack_small_files(area)
 
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -108,40 +149,53 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> None:
         _show(args.name, result)
 
 
+_OPTIONS = {
+    "area": {"required": True, "help": "root folder of the Bronze area"},
+    "database": {"help": "catalog database that lists the area's tables"},
+    "table-format": {"default": "parquet", "choices": TABLE_FORMATS},
+    "data": {"required": True, "help": "folder of the input tables"},
+    "files": {"required": True, "help": "folder whose Files/raw the collectors write to"},
+    "keep-manifest": {"action": "store_true", "help": "obey the stored manifest"},
+    "environment": {"help": "stamped on every record; default: synthetic"},
+    "batch-id": {"help": "the scheduler's run id; default: a new UUID"},
+    "seed": {"help": "equal seeds give equal payloads; default: 42"},
+    "checkpoint": {"required": True, "help": "shared folder for the stream's progress"},
+    "preview": {"action": "store_true", "help": "only show what would be gained and lost"},
+    "keep-days": {"type": int, "help": "archive superseded deliveries this old"},
+    "output": {"help": "a new folder for the result, as Parquet"},
+}
+_ON_AREA = ["area", "database", "table-format"]
+_FROM_FEEDS = [*_ON_AREA, "data", "keep-manifest"]
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="bronzeyard", description=__doc__)
     parser.add_argument("--local", metavar="CORES", help="run on this machine, not on a cluster")
     commands = parser.add_subparsers(required=True)
 
-    on_area = argparse.ArgumentParser(add_help=False)
-    on_area.add_argument("--area", required=True, help="root folder of the Bronze area")
-    on_area.add_argument("--database", help="catalog database that lists the area's tables")
-    on_area.add_argument("--table-format", default="parquet", choices=["parquet", "orc"])
-    loading = argparse.ArgumentParser(add_help=False, parents=[on_area])
-    loading.add_argument("--environment", help="stamped on every record; default: synthetic")
-    loading.add_argument("--keep-manifest", action="store_true", help="obey the stored manifest")
-    one_batch = argparse.ArgumentParser(add_help=False, parents=[loading])
-    one_batch.add_argument("--batch-id", help="the scheduler's run id; default: a new UUID")
-    reading = argparse.ArgumentParser(add_help=False)
-    reading.add_argument("--data", required=True, help="folder of the input tables")
-
-    def command(name: str, run: Callable, *parents: argparse.ArgumentParser):
-        purpose = run.__doc__
-        added = commands.add_parser(name, parents=parents, help=purpose, description=purpose)
+    def command(name: str, run: Callable, *options: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
+        for option in options:
+            added.add_argument(f"--{option}", **_OPTIONS[option])
         return added
 
-    command("ingest", _ingest, one_batch, reading)
-    command("catch-up", _catch_up, loading, reading)
-    synthesize = command("synthesize", _synthesize, one_batch)
+    command("ingest", _ingest, *_FROM_FEEDS, "environment", "batch-id")
+    command("catch-up", _catch_up, *_FROM_FEEDS, "environment")
+    command("serve", _serve, *_FROM_FEEDS)
+    command("land", _land, *_FROM_FEEDS, "environment", "checkpoint")
+    command("pick-up", _pick_up, *_ON_AREA, "files", "environment", "checkpoint")
+    command("reload", _reload, *_FROM_FEEDS, "environment", "preview")
+    roll_back = command("roll-back", _roll_back, *_ON_AREA)
+    roll_back.add_argument("environment", help="the environment whose batches are to go")
+    synthesize = command(
+        "synthesize", _synthesize, *_ON_AREA, "keep-manifest", "environment", "batch-id", "seed"
+    )
     synthesize.add_argument("--data", help="folder that holds the source registry")
-    synthesize.add_argument("--seed", help="equal seeds give equal payloads; default: 42")
-    command("validate", _validate, on_area)
-    tidy = command("tidy", _tidy, on_area)
-    tidy.add_argument("--keep-days", type=int, help="archive superseded deliveries this old")
-    job = command("job", _job, reading)
+    command("validate", _validate, *_ON_AREA)
+    command("tidy", _tidy, *_ON_AREA, "keep-days")
+    job = command("job", _job, "data", "output")
     job.add_argument("name", choices=sorted(find_jobs()), metavar="NAME", help="one of %(choices)s")
-    job.add_argument("--output", help="a new folder for the result, as Parquet")
     return parser
 
 

@@ -1,10 +1,14 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bronzeyard.core.folders import Folder
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without and gets a new one."""
@@ -18,10 +22,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/bronzeyard/{spark.sparkContext.applicationId}"
+
+
 def new_scratch_path(spark: SparkSession, label: str) -> str:
     """An unused shared path. An application's paths lie together, to be expired once it ends."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/bronzeyard/{application}/{label}-{uuid4().hex}"
+    return f"{_application_folder(spark)}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -30,6 +37,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result survives lost executors and later changes to its inputs. Spark also learns its true
     size, and so broadcasts it in joins exactly when it is small enough.
     """
-    path = new_scratch_path(rows.sparkSession, "rows")
+    return _store(rows, new_scratch_path(rows.sparkSession, "rows"), rows.sparkSession)
+
+
+@contextmanager
+def held_briefly(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like ``materialize``, for the length of a block: what streams store mustn't pile up.
+
+    ``reader`` is the session to read the rows back in, if not their own.
+    """
+    spark = reader or rows.sparkSession
+    with Folder(spark, _application_folder(spark)).temporary_child("rows-") as folder:
+        yield _store(rows, folder.path, spark)
+
+
+def _store(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return reader.read.schema(rows.schema).parquet(path)

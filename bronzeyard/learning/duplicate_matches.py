@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bronzeyard.core.scratch import materialize
-from bronzeyard.functions.scalars import null_if_empty, parse_iso_date
+from bronzeyard.core.skew import look_up
+from bronzeyard.functions.scalars import digest, null_if_empty, parse_iso_date
 from bronzeyard.functions.wording import jaccard, shingles, words
 from bronzeyard.operators.duplicates import HINT
 from bronzeyard.operators.similarity import similar_listings
@@ -40,7 +41,11 @@ class Matching:
 
 
 def match_listings(listings: DataFrame, workspace: Workspace) -> Matching:
-    """Learn from hinted listings, and score similar pairs of which at least one has no hint."""
+    """Learn from hinted listings, and score similar pairs of which at least one has no hint.
+
+    Listings of one source that agree in all compared fields are copies and would score alike. Each
+    is paired only with the first of another such group, so n copies cost n pairs, not n squared.
+    """
     profiles = materialize(listings.select("delivery_id", _profile().alias("profile")))
     total = profiles.count()
     examples = materialize(_examples(profiles, total))
@@ -56,7 +61,7 @@ def match_listings(listings: DataFrame, workspace: Workspace) -> Matching:
         F.avg(F.when(~F.col("is_duplicate"), found.cast("int"))).alias("false_match_rate"),
     )
     pairs = (
-        similar_listings(listings, CANDIDATE_SIMILARITY, band_rows=4, miss_chance=0.15)
+        _candidates(listings)
         .join(profiles.toDF("left_delivery_id", "left"), "left_delivery_id")
         .join(profiles.toDF("right_delivery_id", "right"), "right_delivery_id")
         .where(F.col("left.hint").isNull() | F.col("right.hint").isNull())
@@ -75,6 +80,21 @@ def match_listings(listings: DataFrame, workspace: Workspace) -> Matching:
     return Matching(pairs, weights, workspace.store("match_model_report", report))
 
 
+def _candidates(listings: DataFrame) -> DataFrame:
+    has_hint = null_if_empty(F.col(HINT)).isNotNull()
+    content = digest(F.to_json(F.struct("source_system", *MATCH_INPUTS).withField(HINT, has_hint)))
+    contents = materialize(listings.select("delivery_id", content.alias("content")))
+    firsts = contents.groupBy("content").agg(F.min("delivery_id").alias("first"))
+    copies = materialize(look_up(contents, firsts, ["content"]).where("delivery_id != first"))
+    originals = listings.join(copies, "delivery_id", "anti")
+
+    similar = similar_listings(originals, CANDIDATE_SIMILARITY, band_rows=4, miss_chance=0.15)
+    pairs = materialize(similar.drop("similarity"))
+    both_ways = pairs.toDF("first", "other").unionByName(pairs.toDF("other", "first"))
+    ends = ["delivery_id", "other"]
+    return pairs.union(copies.join(both_ways, "first").select(F.least(*ends), F.greatest(*ends)))
+
+
 def _profile() -> Column:
     """What is compared of a listing, with case and spacing evened out."""
     return F.struct(

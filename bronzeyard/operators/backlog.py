@@ -131,7 +131,7 @@ def serve_requests(
     stored, unless it has no rows at all.
     """
     resolved = resolve_requests(requests)
-    earliest = (
+    earliest = materialize(
         resolved.where("is_valid")
         .groupBy("ingestion_batch_id")
         .agg(F.min(F.struct("requested_at_utc", "request_id", "source_environment")).alias("first"))

@@ -11,6 +11,7 @@ from datetime import datetime
 from enum import Enum
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bronzeyard import schemas
 from bronzeyard.core.frames import literal_rows, run_together
@@ -78,32 +79,29 @@ def ingest(
     """
     run = RunContext.start(batch_id, environment, is_synthetic)
     with area.exclusive(run.batch_id):
-        already_loaded = area.has_records(run.batch_id)
         manifest = manifest_for_run(area, feeds, registry, run.started_at)
         on_step(Step.MANIFEST)
 
         arrivals = screen(feeds, manifest, run.batch_id)
-
-        def load() -> None:
-            if not already_loaded:
-                started_at = time_literal(run.started_at)
-                stamped = with_lineage(arrivals, started_at, run.environment, run.is_synthetic)
-                land(area, stamped, on_step, is_one_batch=True)
-
-        manifest_rows, accepted_rows, already_audited, _ = run_together(
+        already_loaded, already_audited, manifest_rows, (accepted, rejected) = run_together(
             area.spark,
-            manifest.count,
-            arrivals.where(is_accepted()).count,
+            lambda: area.has_records(run.batch_id),
             lambda: area.has_audit_row(run.batch_id),
-            load,
+            manifest.count,
+            arrivals.agg(F.count_if(is_accepted()), F.count_if(~is_accepted())).first,
         )
+        if not already_loaded:
+            started_at = time_literal(run.started_at)
+            stamped = with_lineage(arrivals, started_at, run.environment, run.is_synthetic)
+            land(area, stamped, on_step, is_one_batch=True, has_rejects=rejected > 0)
+
         summary = RunSummary(
             ingestion_batch_id=run.batch_id,
             source_environment=run.environment,
             started_at_utc=run.started_at,
             completed_at_utc=utc_now(),
             manifest_row_count=manifest_rows,
-            raw_record_count=accepted_rows,
+            raw_record_count=accepted,
             status=schemas.SKIPPED if already_loaded else schemas.SUCCEEDED,
             is_synthetic=run.is_synthetic,
         )
@@ -132,18 +130,23 @@ def land(
     arrivals: DataFrame,
     on_step: StepListener = ignore_step,
     is_one_batch: bool = False,
+    has_rejects: bool = True,
 ) -> None:
     """Store stamped arrivals of unloaded batches: raw files and rejects, then the records."""
-    write_raw_files_and_rejects(area, arrivals)
+    write_raw_files_and_rejects(area, arrivals, has_rejects)
     on_step(Step.RAW_FILES)
     area.records.put(accepted_records(arrivals), is_one_batch)
     on_step(Step.RECORDS)
 
 
-def write_raw_files_and_rejects(area: BronzeArea, arrivals: DataFrame) -> None:
-    """Write accepted arrivals as raw lines and set the others aside, replacing any leftovers."""
-    run_together(
-        area.spark,
-        lambda: area.raw_files.replace_folders(arrivals.where(is_accepted())),
-        lambda: area.rejects.put(rejected_rows(arrivals)),
-    )
+def write_raw_files_and_rejects(
+    area: BronzeArea, arrivals: DataFrame, has_rejects: bool = True
+) -> None:
+    """Write accepted arrivals as raw lines and set the others aside, replacing any leftovers.
+
+    Knowing that there are no rejects saves a pass over the feeds.
+    """
+    writes = [lambda: area.raw_files.replace_folders(arrivals.where(is_accepted()))]
+    if has_rejects:
+        writes.append(lambda: area.rejects.put(rejected_rows(arrivals)))
+    run_together(area.spark, *writes)

@@ -1,4 +1,4 @@
-"""Deliberate changes to stored history: reloading, rolling back and archiving.
+"""Deliberate changes to stored history: reloading, rolling back, archiving and packing.
 
 Every job holds the whole area, leaves unaffected batches' files alone, and ends in the same state
 if it is run again after a stop.
@@ -16,6 +16,7 @@ from bronzeyard.core.skew import look_up
 from bronzeyard.entities import Feed
 from bronzeyard.functions.times import interval, time_literal, utc_now
 from bronzeyard.operators.audit import audit_rows
+from bronzeyard.operators.counting import count_side_by_side
 from bronzeyard.operators.envelope import accepted_records, is_accepted, screen, with_lineage
 from bronzeyard.operators.ingest import manifest_for_run, write_raw_files_and_rejects
 from bronzeyard.operators.parameters import RunContext
@@ -26,6 +27,28 @@ _BATCH = "_ingestion_batch_id"
 _DELIVERY = [*RECORD_KEY, _BATCH, "_ingested_at_utc"]
 
 
+def preview_reload(feeds: Sequence[Feed], manifest: DataFrame, records: DataFrame) -> DataFrame:
+    """For each stored batch that the feeds deliver again, the record keys on either side or both.
+
+    The gate skips such a batch, and so never loads the keys that are ``only_fetched``. A reload
+    would, but would drop those that are ``only_stored``. Nothing is written and no payload is read.
+    """
+    fetched = screen(feeds, manifest).where(is_accepted()).withColumnRenamed("batch_id", _BATCH)
+    sizes = count_side_by_side([_BATCH], fetched=fetched, stored=records)
+    is_in_both = F.least("fetched", "stored") > 0
+    batches = materialize(sizes.where(is_in_both).select(_BATCH))
+    keys = count_side_by_side(
+        [_BATCH, *RECORD_KEY],
+        fetched=look_up(fetched, batches, [_BATCH], "semi"),
+        stored=look_up(records, batches, [_BATCH], "semi"),
+    )
+    return keys.groupBy(F.col(_BATCH).alias("ingestion_batch_id")).agg(
+        F.count_if(is_in_both).alias("in_both"),
+        F.count_if(F.col("stored") == 0).alias("only_fetched"),
+        F.count_if(F.col("fetched") == 0).alias("only_stored"),
+    )
+
+
 def reload_stored_batches(
     area: BronzeArea,
     feeds: Sequence[Feed],
@@ -128,3 +151,12 @@ def expired_deliveries(records: DataFrame, keep_for: timedelta) -> DataFrame:
     old = records.where(time < cutoff).select(*_DELIVERY)
     dated = look_up(old, newest, RECORD_KEY, "inner", skewed_like=records)
     return dated.where(time < F.col("newest")).select(*_DELIVERY).distinct()
+
+
+def pack_small_files(area: BronzeArea) -> None:
+    """Merge the folder and the ledger file that each small run leaves. No row changes."""
+    with area.exclusive():
+        for table in area.batch_tables:
+            table.pack()
+        if area.audit.exists():
+            area.audit.rewrite(area.audit.read().hint("rebalance"))

@@ -5,8 +5,15 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bronzeyard.entities import BUYERS, OPPORTUNITIES, Feed
 from bronzeyard.functions.draws import Draws
-from bronzeyard.operators.synthesis import is_dropped
+from bronzeyard.operators.synthesis import (
+    NULL_RATES,
+    draw_buyer_traits,
+    draw_status,
+    draw_terms,
+    is_dropped,
+)
 from bronzeyard.schemas import SOURCE_RECORD_KEY
 
 
@@ -30,3 +37,16 @@ def blank_out(
         dropped = is_dropped(draws, column, rate)
         changes |= {column: F.when(~dropped, F.col(column)), f"{column}_dropped": dropped}
     return rows.withColumns(changes)
+
+
+def masked_feeds(buyers: DataFrame, opportunities: DataFrame, seed: int) -> list[Feed]:
+    """Both feeds with stand-ins for buyers' traits and for tenders' statuses, dates and amounts.
+
+    Ids, names and wording stay, and with them the feeds' skew, repeats and links. This hides
+    commercial terms; it doesn't make anyone anonymous.
+    """
+    with_terms = mask(opportunities, lambda draws: draw_status(draws) | draw_terms(draws), seed)
+    return [
+        Feed(BUYERS, mask(buyers, draw_buyer_traits, seed)),
+        Feed(OPPORTUNITIES, blank_out(with_terms, NULL_RATES, seed, SOURCE_RECORD_KEY)),
+    ]

@@ -1,4 +1,4 @@
-"""Making sense of raw JSON lines: their lineage, their usability and their schema.
+"""Making sense of raw JSON lines: their lineage, their usability and their fields.
 
 A table of *lines* has ``file_path``, ``line_no``, ``line_text`` and the folder's
 ``source_system``, ``entity_type`` and ``batch_id``.
@@ -6,22 +6,14 @@ A table of *lines* has ``file_path``, ``line_no``, ``line_text`` and the folder'
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from bronzeyard import schemas
 from bronzeyard.core.ordering import in_order, running_sum
 from bronzeyard.entities import STANDARD_ENTITIES, Entity
-from bronzeyard.functions.json_values import (
-    json_boolean,
-    json_number,
-    json_shape,
-    json_string,
-    parse_all_fields,
-    parse_fields,
-)
-from bronzeyard.schemas import FEED_KEY
+from bronzeyard.functions.json_values import json_boolean, json_number, json_string, parse_fields
 from bronzeyard.sources.raw_files import FOLDER_KEY
 from bronzeyard.sources.tables import Workspace
 
@@ -89,31 +81,3 @@ def unpack_lines(
         columns=found.drop("line_text").columns,
         quarantine_columns=found.columns,
     )
-
-
-def infer_schemas(lines: DataFrame) -> DataFrame:
-    """The fields that each source sends for each entity type, from all of its readable lines."""
-    shapes = (
-        lines.withColumn("fields", parse_all_fields("line_text"))
-        .where(F.col("fields").isNotNull())
-        .groupBy(*FEED_KEY, json_shape(F.col("fields")).alias("shape"))
-        .count()
-    )
-    # Every shape also counts towards a nameless field, whose count is then that of all lines.
-    filled = F.filter("shape", lambda field: field.type.isNotNull())
-    fields = (
-        shapes.select(*FEED_KEY, "count", F.inline(F.array_append(filled, F.lit(None))))
-        .groupBy(*FEED_KEY, F.col("name").alias("field_name"))
-        .agg(F.sort_array(F.collect_set("type")).alias("types"), F.sum("count").alias("lines"))
-    )
-    by_name = Window.partitionBy(*FEED_KEY).orderBy(F.asc_nulls_first("field_name"))
-    types = F.col("types")
-    return fields.select(
-        *FEED_KEY,
-        "field_name",
-        F.array_join(types, ",").alias("json_types"),
-        F.when(F.size(types) == 1, F.get(types, 0)).otherwise("string").alias("inferred_type"),
-        F.col("lines").alias("lines_with_value"),
-        (F.col("lines") < F.first("lines").over(by_name)).alias("is_nullable"),
-        (F.row_number().over(by_name) - 1).alias("position"),
-    ).where(F.col("field_name").isNotNull())

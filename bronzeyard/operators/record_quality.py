@@ -1,4 +1,4 @@
-"""Faults in stored records: nulls, repeats, schema drift, dangling buyers and missing numbers."""
+"""Faults in stored records: nulls, repeats, contradictions, dangling buyers and lost numbers."""
 
 from collections.abc import Mapping
 
@@ -10,13 +10,7 @@ from bronzeyard.core.ordering import in_order, previous
 from bronzeyard.core.scratch import materialize
 from bronzeyard.core.skew import look_up
 from bronzeyard.entities import BUYERS, Entity
-from bronzeyard.functions.json_values import (
-    json_boolean,
-    json_shape,
-    json_string,
-    parse_all_fields,
-    parse_fields,
-)
+from bronzeyard.functions.json_values import json_boolean, json_string, parse_fields
 from bronzeyard.functions.scalars import digest
 from bronzeyard.operators.payloads import buyer_mentions
 from bronzeyard.schemas import BASE_SCHEMA_VERSION, FEED_KEY, RECORD_KEY, SOURCE_RECORD_KEY
@@ -79,60 +73,6 @@ def repeated_keys(records: DataFrame) -> DataFrame:
     )
 
 
-def schema_drift(records: DataFrame, specs: DataFrame) -> DataFrame:
-    """How, how often and since when payloads depart from the schema version they claim.
-
-    Records are first counted by the shape of their payload, and each shape is checked once.
-    """
-    version = ["entity_type", "schema_version"]
-    spec = F.struct("field_name", F.struct("json_type", "is_required"))
-    declared = specs.groupBy(*version).agg(F.map_from_entries(F.collect_set(spec)).alias("specs"))
-    shapes = (
-        records.withColumn("fields", parse_all_fields("raw_payload_json"))
-        .groupBy("source_system", *version, json_shape(F.col("fields")).alias("shape"))
-        .agg(
-            F.count("*").alias("records"),
-            F.min("_ingested_at_utc").alias("first_seen"),
-            F.max("_ingested_at_utc").alias("last_seen"),
-        )
-    )
-    return (
-        look_up(shapes, declared, version, skewed_like=records)
-        .select("*", F.inline(_drift_issues(F.col("shape"), F.col("specs"))))
-        .where(F.col("issue").isNotNull())
-        .groupBy("source_system", *version, "field_name", "issue")
-        .agg(
-            F.sum("records").alias("record_count"),
-            F.min("first_seen").alias("first_seen_utc"),
-            F.max("last_seen").alias("last_seen_utc"),
-        )
-    )
-
-
-def _drift_issues(shape: Column, specs: Column) -> Column:
-    def finding(field_name: Column | str, issue: Column | str) -> Column:
-        return F.struct(F.lit(field_name).alias("field_name"), F.lit(issue).alias("issue"))
-
-    def check_sent(field: Column) -> Column:
-        spec = F.try_element_at(specs, field["name"])
-        issue = F.when(spec.isNull(), "undeclared").when(field.type != spec.json_type, "wrong_type")
-        return finding(field["name"], issue)
-
-    def check_declared(spec: Column) -> Column:
-        filled = F.exists(shape, lambda f: (f["name"] == spec.key) & f.type.isNotNull())
-        return finding(spec.key, F.when(spec.value.is_required & ~filled, "missing"))
-
-    return (
-        F.when(shape.isNull(), F.array(finding("", "malformed")))
-        .when(specs.isNull(), F.array(finding("", "unknown_version")))
-        .otherwise(
-            F.concat(
-                F.transform(shape, check_sent), F.transform(F.map_entries(specs), check_declared)
-            )
-        )
-    )
-
-
 def envelope_mismatches(records: DataFrame) -> DataFrame:
     """Per feed, how many records contradict their own payload, or can't be checked against it.
 

@@ -15,6 +15,7 @@ from bronzeyard.operators.audit import audit_rows
 from bronzeyard.operators.envelope import as_base_version, with_lineage
 from bronzeyard.operators.raw_lines import OK, read_lines, unusable
 from bronzeyard.operators.reconciliation import count_loads
+from bronzeyard.schemas import VERSION_KEY
 from bronzeyard.sources.area import BronzeArea
 
 
@@ -89,13 +90,12 @@ def restore_from_raw_lines(area: BronzeArea, lines: DataFrame, specs: DataFrame)
 
 
 def _with_full_payload(lines: DataFrame, specs: DataFrame) -> DataFrame:
-    version = ["entity_type", "schema_version"]
-    declared = specs.groupBy(*version).agg(F.collect_set("field_name").alias("declared"))
+    declared = specs.groupBy(*VERSION_KEY).agg(F.collect_set("field_name").alias("declared"))
     fields, names = F.col("fields"), F.col("names")
     all_names = F.array_union(F.map_keys(fields), F.coalesce("declared", F.array()))
     values = F.transform(names, lambda name: F.try_element_at(fields, name))
     return (
-        look_up(lines, declared, version)
+        look_up(lines, declared, VERSION_KEY)
         .withColumn("fields", parse_all_fields("line_text"))
         .withColumn("names", F.sort_array(all_names))
         .withColumn("raw_payload_json", F.to_json(F.map_from_arrays(names, values)))

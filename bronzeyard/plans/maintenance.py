@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from bronzeyard.core.skew import look_up
 from bronzeyard.operators import lifecycle, repair
+from bronzeyard.operators.backlog import ingest_backlog
 from bronzeyard.operators.counting import batch_totals
+from bronzeyard.operators.manifest import build_manifest
 from bronzeyard.plans import sql_fragments as sql
 from bronzeyard.schemas import FEED_KEY
 from bronzeyard.sources.area import BronzeArea
@@ -56,6 +58,30 @@ GROUP BY _ingestion_batch_id
 """
 
 
+def reload_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What skipping a batch that is fetched again would miss, and what reloading it would drop."""
+    inputs = Inputs(spark, data_dir)
+    return lifecycle.preview_reload(inputs.feeds, build_manifest(inputs.registry), inputs.records)
+
+
+KEYS_FETCHED_AND_STORED_SQL = f"""
+WITH {sql.FEED_ROWS},
+fetched AS (
+    SELECT DISTINCT batch_id, entity_type, source_system, source_record_id, true AS is_fetched
+    FROM feed_rows WHERE accepted
+),
+stored AS (
+    SELECT DISTINCT _ingestion_batch_id AS batch_id, entity_type, source_system, source_record_id,
+        true AS is_stored
+    FROM bronze_raw_records
+)
+SELECT batch_id AS ingestion_batch_id, count(*) FILTER (is_fetched AND is_stored) AS in_both,
+    count(*) - count(is_stored) AS only_fetched, count(*) - count(is_fetched) AS only_stored
+FROM fetched FULL JOIN stored USING (batch_id, entity_type, source_system, source_record_id)
+GROUP BY batch_id HAVING bool_or(is_fetched) AND bool_or(is_stored)
+"""
+
+
 def reload_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace stored batches by their newly fetched rows, and compare every batch's counts."""
     inputs = Inputs(spark, data_dir)
@@ -146,3 +172,26 @@ SELECT source_system, entity_type, count(*) FILTER (NOT moves) AS kept_records,
     min(_ingested_at_utc) FILTER (NOT moves) AS oldest_kept_utc
 FROM judged GROUP BY ALL
 """
+
+
+def pack_small_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch up on the waiting batches, merge the folders they leave, and recount every batch."""
+    inputs = Inputs(spark, data_dir)
+    area = BronzeArea.scratch(spark).import_history(inputs.records, inputs.audit)
+    ingest_backlog(area, inputs.feeds, inputs.registry)
+    lifecycle.pack_small_files(area)
+    return batch_totals(area.records.read(), area.audit.read())
+
+
+BATCH_TOTALS_AFTER_PACKING_SQL = f"""
+WITH {sql.FEED_ROWS}, {sql.STORED_BATCHES},
+waiting AS (
+    SELECT batch_id AS ingestion_batch_id, count(*) FILTER (accepted) AS n
+    FROM feed_rows GROUP BY ALL
+)
+SELECT ingestion_batch_id, coalesce(record_rows, n, 0) AS stored_records,
+    coalesce(ledger_rows, (n IS NOT NULL)::BIGINT) AS audit_rows,
+    coalesce(claimed, n) AS audited_records
+FROM stored FULL JOIN audited USING (ingestion_batch_id)
+FULL JOIN waiting USING (ingestion_batch_id)
+"""

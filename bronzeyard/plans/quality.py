@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bronzeyard.core.frames import union_all
 from bronzeyard.entities import BUYERS, OPPORTUNITIES
-from bronzeyard.operators import feed_quality, record_quality
+from bronzeyard.operators import feed_quality, payload_schemas, record_quality
 from bronzeyard.plans import sql_fragments as sql
 from bronzeyard.sources.inputs import Inputs
 from bronzeyard.sources.tables import Workspace
@@ -66,7 +66,7 @@ FROM bronze_raw_records GROUP BY 1, 2, 3, 4 HAVING copies > 1
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where stored payloads depart from their declared schema version, and since when."""
     inputs = Inputs(spark, data_dir)
-    return record_quality.schema_drift(inputs.records, inputs.field_specs)
+    return payload_schemas.schema_drift(inputs.records, inputs.field_specs)
 
 
 SCHEMA_DRIFT_SQL = f"""
@@ -99,6 +99,31 @@ FROM issues GROUP BY ALL
 """
 
 
+def propose_field_specs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field specs for the schema versions that sources send but nobody has declared."""
+    inputs = Inputs(spark, data_dir)
+    return payload_schemas.specs_for_undeclared_versions(inputs.records, inputs.field_specs)
+
+
+PROPOSED_SPECS_SQL = f"""
+WITH {sql.PARSED_RECORDS},
+undeclared AS (
+    SELECT entity_type, schema_version, doc,
+        count(*) OVER (PARTITION BY entity_type, schema_version) AS payloads
+    FROM parsed ANTI JOIN payload_field_specs USING (entity_type, schema_version)
+    WHERE doc IS NOT NULL
+),
+sent AS (
+    SELECT undeclared.*, f.key AS field_name, {sql.json_kind("f.value")} AS kind
+    FROM undeclared, json_each(doc) f
+)
+SELECT entity_type, schema_version, field_name,
+    if(count(DISTINCT kind) = 1, min(kind), 'string') AS json_type,
+    count(*) = min(payloads) AS is_required
+FROM sent WHERE kind IS NOT NULL GROUP BY entity_type, schema_version, field_name
+"""
+
+
 def envelope_payload_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored records whose id, source or synthetic flag is at odds with their own payload."""
     return record_quality.envelope_mismatches(Inputs(spark, data_dir).records)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bronzeyard.operators import synthesis
+from bronzeyard.operators.backlog import ingest_backlog
 from bronzeyard.operators.deliveries import record_keys, with_id
 from bronzeyard.operators.envelope import wrap
 from bronzeyard.operators.manifest import build_manifest
-from bronzeyard.operators.masking import blank_out, mask
+from bronzeyard.operators.masking import blank_out, mask, masked_feeds
 from bronzeyard.operators.parameters import DEFAULT_SEED
 from bronzeyard.operators.synthetic_load import load_synthetic
 from bronzeyard.plans import sql_fragments as sql
@@ -90,6 +91,14 @@ def synthesize_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def masked_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a test area with masked copies of the waiting batches, and show the records."""
+    inputs, area = Inputs(spark, data_dir), BronzeArea.scratch(spark)
+    feeds = masked_feeds(inputs.buyers, inputs.opportunities, DEFAULT_SEED)
+    ingest_backlog(area, feeds, inputs.registry)
+    return area.records.read().drop("_ingested_at_utc")
+
+
 def draw_uniform_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stand-in types and regions for every buyer, under two seeds that share nothing."""
     seeds = F.explode(F.lit([DEFAULT_SEED, DEFAULT_SEED + 1]))

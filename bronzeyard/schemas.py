@@ -28,8 +28,9 @@ def combine(*schemas: T.StructType) -> T.StructType:
     return T.StructType([field for schema in schemas for field in schema])
 
 
-# What identifies a manifest row, a record within its entity type, and a record anywhere.
+# What identifies a manifest row, a payload schema, a record in its entity type, and one anywhere.
 FEED_KEY = ["source_system", "entity_type"]
+VERSION_KEY = ["entity_type", "schema_version"]
 SOURCE_RECORD_KEY = ["source_system", "source_record_id"]
 RECORD_KEY = ["entity_type", *SOURCE_RECORD_KEY]
 

@@ -55,11 +55,16 @@ class BronzeArea(Workspace):
         """Old deliveries that later ones have superseded."""
         return BatchTable(self, "bronze_archived_records", schemas.RECORDS, "_ingestion_batch_id")
 
+    @property
+    def batch_tables(self) -> list[BatchTable]:
+        lines = [self.quarantined_lines, self.picked_up_files]
+        return [self.records, self.rejects, self.archive, *lines]
+
     @contextmanager
     def exclusive(self, batch_id: str | None = None) -> Iterator[None]:
         """Keep other runs away from one batch or, without an id, from the whole area."""
         with hold_lock(self.root / "_locks/batches", batch_id):
-            for table in (self.records, self.rejects, self.archive):
+            for table in self.batch_tables:
                 table.rediscover()
             yield
 

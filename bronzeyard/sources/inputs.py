@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from bronzeyard import schemas
 from bronzeyard.entities import BUYERS, OPPORTUNITIES, Feed
+from bronzeyard.sources.new_files import BYTES_PER_INCREMENT, new_files_reader
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,19 @@ class Inputs:
     def feeds(self) -> list[Feed]:
         return [Feed(BUYERS, self.buyers), Feed(OPPORTUNITIES, self.opportunities)]
 
+    def watch_feeds(self, bytes_per_increment: int = BYTES_PER_INCREMENT) -> list[Feed]:
+        """Both feeds as streams of the files that collectors add to their tables."""
+
+        def watch(name: str, schema: StructType) -> DataFrame:
+            # As a pattern, the path may name a single file as well as a folder.
+            path = f"{self.data_dir}/{{{name}.parquet}}"
+            return new_files_reader(self.spark, bytes_per_increment).schema(schema).parquet(path)
+
+        return [
+            Feed(BUYERS, watch("buyer_feed", schemas.BUYER_FEED)),
+            Feed(OPPORTUNITIES, watch("opportunity_feed", schemas.OPPORTUNITY_FEED)),
+        ]
+
     @property
     def events(self) -> DataFrame:
         return self._read("events", schemas.EVENT_PAYLOAD)

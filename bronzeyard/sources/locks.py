@@ -13,7 +13,7 @@ import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from bronzeyard.sources.folders import Folder
+from bronzeyard.core.folders import Folder
 
 LEASE_SECONDS = 120.0
 PATIENCE_SECONDS = 12 * 3600.0

@@ -1,13 +1,15 @@
 """The raw file area: source-shaped JSON lines, one folder per source, entity type and batch."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from bronzeyard import schemas
+from bronzeyard.core.folders import Folder
 from bronzeyard.core.frames import literal_rows, union_all
 from bronzeyard.entities import Entity
 from bronzeyard.functions.json_values import json_text
-from bronzeyard.sources.folders import Folder
+from bronzeyard.sources.new_files import new_files_reader
 
 FOLDER_KEY = ["source_system", "entity_type", "batch_id"]
 
@@ -97,10 +99,18 @@ class RawFiles:
 
 def read_plain_layout(spark: SparkSession, root: str) -> DataFrame:
     """The placed lines of all files under ``root/Files/raw``, with paths relative to the root."""
-    base = Folder(spark, root).path
-    stored = spark.read.text(f"{base}/Files/raw", recursiveFileLookup=True)
-    relative = F.substr("file_path", F.lit(len(base) + 2)).alias("file_path")
-    return stored.select(*_line_and_origin()).select(relative, "line_text", _place())
+    return _plain_lines(spark.read, Folder(spark, root)).select("file_path", "line_text", _place())
+
+
+def watch_plain_layout(spark: SparkSession, root: str, bytes_per_increment: int) -> DataFrame:
+    """The same lines as a stream, each with the ``file_block_start`` of its part of the file."""
+    return _plain_lines(new_files_reader(spark, bytes_per_increment), Folder(spark, root))
+
+
+def _plain_lines(reader: DataFrameReader | DataStreamReader, root: Folder) -> DataFrame:
+    stored = reader.text(f"{root.path}/Files/raw", recursiveFileLookup=True)
+    relative = F.substr("file_path", F.lit(len(root.path) + 2))
+    return stored.select(*_line_and_origin()).withColumn("file_path", relative)
 
 
 def _line_and_origin() -> list[Column]:

@@ -44,8 +44,8 @@ def count_nulls(rows: DataFrame, names: list[str]) -> DataFrame:
 
 def check_not_null(rows: DataFrame, declared: StructType) -> None:
     """Require a value in every non-nullable column, which file formats don't enforce."""
-    required = [field.name for field in declared if not field.nullable]
-    doubtful = [name for name in required if rows.schema[name].nullable]
+    required = {field.name for field in declared if not field.nullable}
+    doubtful = [field.name for field in rows.schema if field.nullable and field.name in required]
     if doubtful:
         for name, nulls in count_nulls(rows, doubtful).first().asDict().items():
             if nulls:

@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bronzeyard.core.folders import Folder
 from bronzeyard.core.frames import literal_rows
 from bronzeyard.core.scratch import new_scratch_path
-from bronzeyard.sources.folders import Folder
 from bronzeyard.sources.locks import hold_lock
 from bronzeyard.sources.schema_guard import check_columns, check_not_null
 
+TABLE_FORMATS = ("parquet", "orc")
+
 _DROPPING, _READY, _INSTALLED = "_DROPPING", "_READY", "_INSTALLED"
 _PARTITIONS_PER_STATEMENT = 500
 
@@ -33,11 +35,13 @@ class Workspace:
         database: str | None = None,
         table_format: str = "parquet",
     ):
+        if table_format not in TABLE_FORMATS:
+            raise ValueError(f"the table format must be one of {TABLE_FORMATS}")
         self.spark = spark
         self.root = Folder(spark, root)
         fingerprint = hashlib.sha256(self.root.path.encode()).hexdigest()[:16]
         self.database = _identifier(database or f"bronze_{fingerprint}")
-        self.table_format = _identifier(table_format)
+        self.table_format = table_format
         location = f"{self.root.path}/Tables"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION ?", [location])
 
@@ -68,7 +72,7 @@ class Workspace:
 
         The two are written as sibling folders by one job, so the rows are computed only once.
         """
-        folder = self.root / f"Tables/{_identifier(name)}"
+        folder, is_sound = self.root / f"Tables/{_identifier(name)}", is_sound.eqNullSafe(True)
         shared = [F.col(column) for column in columns if column in quarantine_columns]
         own = [
             F.when(is_sound == (column in columns), F.col(column)).alias(column)
@@ -152,9 +156,13 @@ class Table:
             self._insert(rows, overwrite=False)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the table, schema and all, by rows that don't derive from it."""
+        """Replace the table, schema and all, by rows that don't derive from it.
+
+        A null in a column that is declared required leaves the old table as it is.
+        """
         if self._partition_by:
             raise ValueError(f"{self.name} is partitioned; replace its partitions instead")
+        check_not_null(rows, self.schema)
         with self._writing():
             rows.write.saveAsTable(self.name, self._format, "overwrite", path=self._folder.path)
 

@@ -6,6 +6,7 @@ first, or they would look like a double load.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bronzeyard import schemas
 from bronzeyard.core.frames import run_together
-from bronzeyard.core.scratch import materialize
+from bronzeyard.core.scratch import held_briefly
 from bronzeyard.core.skew import look_up
 from bronzeyard.entities import Feed
 from bronzeyard.functions.times import time_literal, utc_now
@@ -28,8 +29,10 @@ from bronzeyard.operators.envelope import (
 )
 from bronzeyard.operators.ingest import manifest_for_run
 from bronzeyard.operators.parameters import RunContext
-from bronzeyard.operators.raw_lines import OK, data_lines, read_lines, unusable
+from bronzeyard.operators.raw_lines import OK, data_lines, number_lines, read_lines, unusable
 from bronzeyard.sources.area import BronzeArea
+from bronzeyard.sources.new_files import BYTES_PER_INCREMENT
+from bronzeyard.sources.raw_files import watch_plain_layout
 from bronzeyard.streaming.queries import apply_increments
 
 
@@ -47,9 +50,8 @@ def land_feeds(
     manifest_rows = manifest.count()
 
     def store(arrivals: DataFrame, increment_id: str) -> None:
-        with area.exclusive():
-            accepted = arrivals.where(is_accepted())
-            totals = materialize(_batch_totals(area, accepted, increment_id))
+        accepted = arrivals.where(is_accepted())
+        with area.exclusive(), held_briefly(_batch_totals(area, accepted, increment_id)) as totals:
             stamped = _stamped(arrivals, totals, run)
             run_together(
                 area.spark,
@@ -71,31 +73,57 @@ def land_feeds(
     return apply_increments(screen(feeds, manifest), store, checkpoint)
 
 
-def pick_up_lines(
-    area: BronzeArea, file_lines: DataFrame, *, checkpoint: str, environment: str | None = None
+def pick_up_files(
+    area: BronzeArea,
+    root: str,
+    *,
+    checkpoint: str,
+    environment: str | None = None,
+    bytes_per_increment: int = BYTES_PER_INCREMENT,
 ) -> StreamingQuery:
-    """Turn each usable line of arriving raw files into a record, and quarantine the others."""
+    """Load the JSON files that collectors put under ``root/Files/raw``, each line once.
+
+    A file must be complete when it appears, so collectors write it elsewhere and move it in.
+    """
     run = RunContext.start(environment=environment)
+    # An increment is stored without a shuffle, so its rows still are in the order of their lines.
+    place = F.struct("file_block_start", "_metadata.file_name", "_metadata.row_index")
 
-    def store(lines: DataFrame, increment_id: str) -> None:
-        with area.exclusive():
-            stamped = _stamped(lines, materialize(_first_pickups(area, lines)), run)
-            records = (
-                as_base_version(stamped.where(F.col("outcome") == OK))
-                .withColumnRenamed("line_text", "raw_payload_json")
-                .select(*schemas.RECORDS.names)
-            )
-            files = stamped.select(*schemas.PICKED_UP_FILES.names).distinct()
-            run_together(
-                area.spark,
-                lambda: area.records.append(records, increment_id),
-                lambda: area.quarantined_lines.append(unusable(lines), increment_id),
-                lambda: area.picked_up_files.append(files, increment_id),
-            )
+    def store(rows: DataFrame, increment_id: str) -> None:
+        numbered = number_lines(rows.select("file_path", "line_text", place.alias("place")))
+        with held_briefly(read_lines(data_lines(numbered))) as lines:
+            _store_lines(area, run, lines, increment_id)
+
+    arriving = watch_plain_layout(area.spark, root, bytes_per_increment)
+    return apply_increments(arriving, store, checkpoint)
 
+
+def pick_up_lines(
+    area: BronzeArea, file_lines: DataFrame, *, checkpoint: str, environment: str | None = None
+) -> StreamingQuery:
+    """The same for a stream of ``file_path``, ``line_no`` and ``line_text``."""
+    store = partial(_store_lines, area, RunContext.start(environment=environment))
     return apply_increments(read_lines(data_lines(file_lines)), store, checkpoint)
 
 
+def _store_lines(area: BronzeArea, run: RunContext, lines: DataFrame, increment_id: str) -> None:
+    """Turn each usable line into a record, quarantine the others, and note their files."""
+    with area.exclusive(), held_briefly(_first_pickups(area, lines)) as batches:
+        stamped = _stamped(lines, batches, run)
+        records = (
+            as_base_version(stamped.where(F.col("outcome") == OK))
+            .withColumnRenamed("line_text", "raw_payload_json")
+            .select(*schemas.RECORDS.names)
+        )
+        files = stamped.select(*schemas.PICKED_UP_FILES.names).distinct()
+        run_together(
+            area.spark,
+            lambda: area.records.append(records, increment_id),
+            lambda: area.quarantined_lines.append(unusable(lines), increment_id),
+            lambda: area.picked_up_files.append(files, increment_id),
+        )
+
+
 def _batch_totals(area: BronzeArea, accepted: DataFrame, increment_id: str) -> DataFrame:
     """The start and size of the increment's batches, as they will be once it is stored.
 

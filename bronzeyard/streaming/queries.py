@@ -9,8 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from bronzeyard.core.scratch import new_scratch_path
-from bronzeyard.sources.folders import Folder
+from bronzeyard.core.scratch import held_briefly
 
 
 def _start(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
@@ -34,13 +33,10 @@ def apply_increments(
     is read back in the caller's session, because the query's own has adaptive execution turned off.
     """
     spark = stream.sparkSession
-    holding_area = Folder(spark, new_scratch_path(spark, "increments"))
 
     def store_and_apply(increment: DataFrame, number: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with holding_area.temporary_child() as folder:
-            increment.write.parquet(folder.path)
-            stored = spark.read.schema(increment.schema).parquet(folder.path)
+        with held_briefly(increment, reader=spark) as stored:
             apply(stored, f"{query_id}-{number}")
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(store_and_apply)

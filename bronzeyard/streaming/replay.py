@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bronzeyard.core.folders import Folder
 from bronzeyard.core.frames import union_all
 from bronzeyard.core.scratch import new_scratch_path
-from bronzeyard.sources.folders import Folder
 
 DEFAULT_INCREMENTS = 3
 

@@ -122,6 +122,7 @@ def _records(portal: str) -> list[dict]:
     rows += [of_portal(number, batch="123", time=MISSING_HOUR) for number in numbers]
     spellings = ['{"a": 1, "b": [1.0]}', '{"b":[1],"a":1.0,"c":null}', '{"a": true}', '{"a": "1"}']
     rows += [of_portal("respelt", text, f"s{n}", at(days=n)) for n, text in enumerate(spellings)]
+    rows += [of_portal("beta", text, schema_version="2.0-beta") for text in [*spellings, "[]"]]
     rows += [
         of_portal(
             "hot",

@@ -20,6 +20,21 @@ def test_a_scheduler_can_load_retry_tidy_and_validate(spark, tmp_path, capsys):
     assert "|entity_type|buyers|18|" in shown and "|run-1|198|" in shown
 
 
+def test_streamed_batches_are_skipped_by_later_runs_until_rolled_back(
+    spark, area, data_root, tmp_path, capsys
+):
+    at_area, data = ["--area", area.root.path], ["--data", str(data_root / "sf0.001")]
+    stream = ["--checkpoint", str(tmp_path / "checkpoint"), "--environment", "staging"]
+    main(["land", *at_area, *data, *stream], spark)
+    landed = area.records.read().count()
+    main(["serve", *at_area, *data], spark)
+    main(["reload", *at_area, *data, "--preview", "--keep-manifest"], spark)
+    assert area.records.read().count() == landed > 0
+    assert "only_fetched" in capsys.readouterr().out
+    main(["roll-back", *at_area, "staging"], spark)
+    assert area.records.read().isEmpty()
+
+
 def test_a_job_is_run_by_name(spark, odd_dir, tmp_path):
     output = str(tmp_path / "result")
     main(["job", "records_by_batch", "--data", odd_dir, "--output", output], spark)

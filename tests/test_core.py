@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bronzeyard.core import scratch
 from bronzeyard.core.components import connected_components
+from bronzeyard.core.folders import Folder
 from bronzeyard.core.frames import is_small, literal_rows
 from bronzeyard.core.ordering import following, in_order, previous, running_max, running_sum
 from bronzeyard.core.skew import find_hot_keys, look_up
@@ -37,6 +38,16 @@ def test_hot_keys_are_found_at_the_real_thresholds(spark):
     assert tuples(rows.where(hot.contain(["key"])).distinct()) == [(-1,)]
 
 
+def test_a_hot_key_gets_pieces_in_proportion_to_its_share(spark):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "100")
+    number = F.col("id")
+    key = F.when(number % 3 == 0, -1).when(number % 30 == 1, -2).otherwise(number).alias("key")
+    hot = find_hot_keys(wide.range(3_000_000).select(key), ["key"])
+    pieces = wide.range(3).select(key).select("key", hot.pieces_of(["key"]).alias("pieces"))
+    assert tuples(pieces) == [(-2, 32), (-1, 512), (2, 1)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_join_equals_plain_join(spark, skewed, as_if_large, how):
     _, rows = skewed
@@ -115,6 +126,13 @@ def test_stored_rows_lie_in_the_shared_folder(spark):
     assert scratch.shared_folder(spark).removeprefix("file:") in path
 
 
+def test_rows_that_are_held_briefly_leave_nothing_behind(spark):
+    with scratch.held_briefly(spark.range(3, numPartitions=1)) as rows:
+        (path,) = rows.inputFiles()
+        assert rows.count() == 3
+    assert not Folder(spark, path).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

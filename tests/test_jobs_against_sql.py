@@ -49,9 +49,11 @@ STATEMENTS = {
     raw_area.raw_schema_infer: raw_area.INFERRED_SCHEMAS_SQL,
     maintenance.repair_double_appends: maintenance.KEPT_LOADS_SQL,
     maintenance.repair_missing_audit_rows: maintenance.COMPLETED_LEDGER_SQL,
+    maintenance.reload_preview: maintenance.KEYS_FETCHED_AND_STORED_SQL,
     maintenance.reload_batches: maintenance.BATCHES_AFTER_RELOAD_SQL,
     maintenance.rollback_environment: maintenance.BATCHES_AFTER_ROLLBACK_SQL,
     maintenance.retention_purge: maintenance.KEPT_AND_ARCHIVED_SQL,
+    maintenance.pack_small_batches: maintenance.BATCH_TOTALS_AFTER_PACKING_SQL,
     reports.bronze_validation_counts: reports.VALIDATION_COUNTS_SQL,
     reports.run_history: reports.RUN_HISTORY_SQL,
     reports.records_by_batch: reports.RECORDS_BY_BATCH_SQL,
@@ -63,6 +65,7 @@ STATEMENTS = {
     quality.not_null_check: quality.NULL_REPORT_SQL,
     quality.repeated_record_keys: quality.REPEATED_KEYS_SQL,
     quality.payload_schema_drift: quality.SCHEMA_DRIFT_SQL,
+    quality.propose_field_specs: quality.PROPOSED_SPECS_SQL,
     quality.envelope_payload_mismatches: quality.ENVELOPE_MISMATCHES_SQL,
     quality.feed_field_profile: quality.FIELD_PROFILE_SQL,
     quality.opportunity_feed_validate: quality.FAILED_RULES_SQL,
@@ -83,9 +86,12 @@ STATEMENTS = {
 
 # These take other paths on large tables: salted joins, sliced windows, many passes or folders.
 SIZE_DEPENDENT = [
+    streams.stream_bronze_landing,
     ingestion.bronze_triggered_runs,
     maintenance.repair_double_appends,
+    maintenance.reload_preview,
     maintenance.reload_batches,
+    maintenance.rollback_environment,
     maintenance.retention_purge,
     matching.duplicate_opportunity_clusters,
     matching.buyer_identity_clusters,

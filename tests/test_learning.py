@@ -43,14 +43,25 @@ def test_values_beat_the_median_on_held_out_rows(spark, data_root):
 
 
 @pytest.mark.parametrize(
-    ("impute", "predict", "column"),
+    ("impute", "predict", "column", "false"),
     [
-        (imputation.impute_categories, imputation.predict_categories, "predicted_category"),
-        (imputation.impute_values, imputation.predict_values, "predicted_value"),
+        (
+            imputation.impute_categories,
+            imputation.predict_categories,
+            "predicted_category",
+            {"category_raw": "leaked", "estimated_value": 1e12},
+        ),
+        # The category is one of this model's inputs, so changing it would rightly have an effect.
+        (
+            imputation.impute_values,
+            imputation.predict_values,
+            "predicted_value",
+            {"estimated_value": 1e12},
+        ),
     ],
 )
 def test_held_out_answers_and_row_order_leave_the_stored_model_unchanged(
-    spark, area, impute, predict, column
+    spark, area, impute, predict, column, false
 ):
     rows = listings_on_topics()
     listings = frame(spark, schemas.OPPORTUNITY_FEED, rows)
@@ -62,7 +73,6 @@ def test_held_out_answers_and_row_order_leave_the_stored_model_unchanged(
     reloaded = predict(PipelineModel.load(learned.model_path), listings)
     assert tuples(reloaded, "delivery_id", column) == predictions
 
-    false = {"category_raw": "leaked", "estimated_value": 1e12}
     spoilt = [row | false if row["delivery_id"] % 5 == 0 else row for row in reversed(rows)]
     relearned = impute(frame(spark, schemas.OPPORTUNITY_FEED, spoilt).repartition(3), area)
     assert tuples(relearned.predictions, "delivery_id", column) == predictions
@@ -75,7 +85,16 @@ def test_without_training_rows_nothing_is_predicted(spark, area, impute):
     assert {row[-1] for row in learned.predictions.collect()} == {None}
 
 
-def test_unhinted_duplicates_match_and_lookalikes_do_not(spark, area):
+def test_labels_beyond_the_most_frequent_cost_no_row_its_prediction(spark, area):
+    rare = [delivery(n, str(n), title="asphalt", category_raw=f"r{n}") for n in range(2000, 2600)]
+    rows = listings_on_topics() + rare
+    learned = imputation.impute_categories(frame(spark, schemas.OPPORTUNITY_FEED, rows), area)
+    assert len(PipelineModel.load(learned.model_path).stages[0].labels) == 256
+    assert learned.predictions.where("predicted_category IS NOT NULL").count() == len(rows)
+
+
+def twin_listings() -> list[dict]:
+    """Pairs of listings: hinted twins, unhinted twins from 200, and mere lookalikes from 220."""
     chance = random.Random(2)
 
     def prose(length):
@@ -97,6 +116,26 @@ def test_unhinted_duplicates_match_and_lookalikes_do_not(spark, area):
         second = first if number < 220 else tender() | {"description": first["description"]}
         rows.append(delivery(number, str(number), "north", **first))
         rows.append(delivery(number + 1, str(number), "south", **second))
+    return rows
+
+
+def test_a_flood_of_copies_gives_one_pair_for_each_copy(spark, area):
+    rows = twin_listings()
+    north, south = (row for row in rows if row["source_record_id"] == "200")
+    rows += [north | {"delivery_id": number} for number in range(1000, 1060)]
+    rows += [south | {"delivery_id": number} for number in range(2000, 2060)]
+    matching = duplicate_matches.match_listings(frame(spark, schemas.OPPORTUNITY_FEED, rows), area)
+    flood = matching.pairs.where("left_record_id = '200'")
+    assert tuples(flood, "left_delivery_id", "right_delivery_id") == [
+        (200, 201),
+        *[(200, number) for number in range(2000, 2060)],
+        *[(201, number) for number in range(1000, 1060)],
+    ]
+    assert flood.select("match_probability").distinct().count() == 1
+
+
+def test_unhinted_duplicates_match_and_lookalikes_do_not(spark, area):
+    rows = twin_listings()
     matching = duplicate_matches.match_listings(frame(spark, schemas.OPPORTUNITY_FEED, rows), area)
     assert tuples(matching.pairs, "left_delivery_id", "right_delivery_id", "is_match") == [
         (number, number + 1, number < 220) for number in range(200, 240, 2)

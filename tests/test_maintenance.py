@@ -38,7 +38,9 @@ def test_repairs_keep_the_fullest_load_and_audit_it_once(spark, area):
 
 
 @pytest.mark.parametrize(
-    "stop", [(Table, "rewrite", 2), (BatchTable, "delete", 2)], ids=["before audit", "after audit"]
+    "stop",
+    [(BatchTable, "delete"), (Table, "_drop_partitions", 2), (Table, "rewrite", 3)],
+    ids=["before the records", "amid the records", "after the records"],
 )
 def test_a_stopped_rollback_is_completed_by_a_rerun(area, stop):
     with_history(
@@ -91,6 +93,17 @@ def test_a_stopped_purge_neither_loses_nor_doubles_a_row(spark, area):
     assert tuples(area.archive.read()) == tuples(frame(spark, schemas.RECORDS, expired))
 
 
+def test_packing_leaves_fewer_files_and_the_same_rows(spark, area):
+    for batch in ("b1", "b2", "b3"):
+        with_history(area, [record("a", batch=batch)] * 2, [audit_row(batch, 2)])
+    tables = [area.records, area.audit]
+    before = [tuples(table.read()) for table in tables]
+    lifecycle.pack_small_files(area)
+    assert [tuples(table.read()) for table in tables] == before
+    assert [len(table.read().inputFiles()) for table in tables] == [1, 1]
+    assert area.has_records("b2") and not area.has_records("b4")
+
+
 def test_merging_a_feed_again_changes_nothing(spark, area):
     known = [record(name, {"status_raw": "Open"}, time=at(minutes=5)) for name in "abcd"]
     start = latest_opportunities(frame(spark, schemas.RECORDS, known))

@@ -1,18 +1,21 @@
 """Streams whose increments come out of order, or again after a crash."""
 
+import os
+import time
+from contextlib import contextmanager
 from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from bronzeyard import BUYERS, Feed, schemas
+from bronzeyard import BUYERS, BronzeArea, Feed, schemas
 from bronzeyard.operators.current_state import StateTable
 from bronzeyard.operators.reconciliation import audit_against_records
 from bronzeyard.sources.tables import Table
 from bronzeyard.streaming import landing, monitors, opportunities
 from bronzeyard.streaming.queries import append_to_folder
 from bronzeyard.streaming.repeats import thin_out_repeats
-from tests.support import at, crashing, delivery, frame, registry, tuples
+from tests.support import Crash, at, crashing, delivery, frame, registry, tuples
 
 
 class Inbox:
@@ -32,20 +35,66 @@ def checkpoint(tmp_path) -> str:
     return str(tmp_path / "checkpoint")
 
 
-def test_an_increment_that_is_delivered_again_adds_nothing(spark, area, tmp_path, checkpoint):
+@contextmanager
+def crashing_after_the_audit():
+    upsert = Table.upsert
+
+    def upsert_and_die(*args):
+        upsert(*args)
+        raise Crash("audited")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="audited"):
+        patch.setattr(Table, "upsert", upsert_and_die)
+        yield
+
+
+@pytest.mark.parametrize(
+    "crash",
+    [partial(crashing, Table, "upsert"), crashing_after_the_audit],
+    ids=["before the audit", "after the audit"],
+)
+def test_an_increment_that_is_delivered_again_adds_nothing(
+    spark, area, tmp_path, checkpoint, crash
+):
     inbox = Inbox(spark, tmp_path / "in", schemas.BUYER_FEED)
     feeds = [Feed(BUYERS, inbox.stream)]
     land = partial(landing.land_feeds, area, feeds, registry(spark, "north"), checkpoint=checkpoint)
+    inbox.deliver(delivery(0, "z"))
+    land().awaitTermination()
     inbox.deliver(delivery(1, "a"), delivery(1, "a"), delivery(2, None))
-    with crashing(Table, "upsert"):
+    with crash():
         land().awaitTermination()
     inbox.deliver(delivery(3, "b"))
     land().awaitTermination()
 
-    assert tuples(area.records.read(), "source_record_id") == [("a",), ("a",), ("b",)]
-    assert (area.raw_files.lines().count(), area.rejects.read().count()) == (3, 1)
+    assert tuples(area.records.read(), "source_record_id") == [("a",), ("a",), ("b",), ("z",)]
+    assert (area.raw_files.lines().count(), area.rejects.read().count()) == (4, 1)
     verdicts = audit_against_records(area.audit.read(), area.records.read())
-    assert tuples(verdicts) == [("b1", 3, 1, 3, 1, "ok")]
+    assert tuples(verdicts) == [("b1", 4, 1, 4, 1, "ok")]
+
+
+def test_files_are_picked_up_once_even_if_split_or_old(spark, tmp_path, checkpoint):
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    area = BronzeArea(splitting, str(tmp_path / "area"))
+    folder = tmp_path / "in/Files/raw/north/buyers/batch_id=007"
+    folder.mkdir(parents=True)
+
+    def arrive(name, modified):
+        # Every tenth line is corrupt; all are made up for the test.
+        lines = [f'{{"source_record_id":"{name}{n}"}}' if n % 10 else "{" for n in range(1, 41)]
+        (folder / f"{name}.json").write_text("\n".join(lines))
+        os.utime(folder / f"{name}.json", (modified, modified))
+        landing.pick_up_files(area, str(tmp_path / "in"), checkpoint=checkpoint).awaitTermination()
+
+    arrive("new", time.time())
+    arrive("old", time.time() - 400 * 24 * 3600)
+
+    loads = area.records.read().groupBy("_ingestion_batch_id", "_ingested_at_utc").count()
+    assert tuples(loads, "_ingestion_batch_id", "count") == [("007", 72)]
+    assert tuples(area.quarantined_lines.read(), "line_no") == [
+        (number,) for number in (10, 20, 30, 40) for _ in range(2)
+    ]
 
 
 def test_a_late_row_never_displaces_a_newer_one(spark, area, tmp_path, checkpoint):

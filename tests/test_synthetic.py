@@ -163,3 +163,26 @@ def test_injected_nulls_leave_other_values_alone(spark, data_dir):
         for no_value in (True, False)
     }
     assert_drawn((row[1:3] for row in rows), chances)
+
+
+def test_a_masked_load_changes_the_drawn_fields_and_nothing_else(spark, odd_dir):
+    dates_and_value = ["published_date", "closing_date", "estimated_value"]
+    drawn = {"buyers": ["buyer_type", "region"], "opportunities": ["status_raw", *dates_and_value]}
+    listed = {source["source_system"] for source in stored(odd_dir, "source_registry")}
+    records = dicts(synthetic.masked_bronze_load(spark, odd_dir))
+    for entity, table in [(BUYERS, "buyer_feed"), (OPPORTUNITIES, "opportunity_feed")]:
+        changed = drawn[entity.name]
+        kept = sorted({"batch_id", *entity.payload_schema.names} - {"category_raw", *changed})
+        payloads = [
+            json.loads(row["raw_payload_json"]) | {"batch_id": row["_ingestion_batch_id"]}
+            for row in records
+            if row["entity_type"] == entity.name
+        ]
+        assert Counter(tuple(map(payload.get, kept)) for payload in payloads) == Counter(
+            tuple(map(row.get, kept))
+            for row in stored(odd_dir, table)
+            if row["source_record_id"] is not None and row["source_system"] in listed
+        )
+        stand_ins = {tuple(map(p.get, [*schemas.SOURCE_RECORD_KEY, *changed])) for p in payloads}
+        assert len(stand_ins) == len({values[:2] for values in stand_ins})
+        assert {v[2] for v in stand_ins} <= {*synthesis.BUYER_TYPES, *synthesis.STATUS_SHARES}

@@ -3,15 +3,17 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from bronzeyard import BronzeArea, SchemaMismatch, schemas
-from bronzeyard.sources.folders import Folder
+from bronzeyard.core.folders import Folder
+from bronzeyard.operators.manifest import build_manifest
 from bronzeyard.sources.locks import hold_lock
 from bronzeyard.sources.tables import Table
-from tests.support import audit_row, crashing, frame, record, tuples
+from tests.support import audit_row, crashing, frame, record, registry, tuples
 
 BATCH = "_ingestion_batch_id"
 
@@ -117,6 +119,24 @@ def test_a_foreign_table_is_never_overwritten(spark, area):
     assert sizes_in(area.records) == {"a": 1}
 
 
+def test_a_manifest_with_a_null_replaces_nothing(spark, area):
+    manifest = build_manifest(registry(spark, "north"))
+    area.manifest.overwrite(manifest)
+    with pytest.raises(SchemaMismatch, match="source_type"):
+        area.manifest.overwrite(manifest.replace("portal", None, "source_type"))
+    assert tuples(area.manifest.read()) == tuples(manifest)
+
+
+def test_a_table_and_its_quarantine_share_the_rows_and_are_replaced_together(spark, area):
+    rows = spark.sql("VALUES (1, 'a', 5), (2, 'b', -5), (3, 'c', NULL) AS t(id, text, amount)")
+    store = partial(area.store_with_quarantine, "sums", rows)
+    store(rows.amount > 0, ["id", "amount"], ["id", "text"])
+    tables = [f"{area.database}.sums", f"{area.database}.sums_quarantine"]
+    assert [tuples(spark.table(name)) for name in tables] == [[(1, 5)], [(2, "b"), (3, "c")]]
+    store(F.lit(True), ["id"], ["text"])
+    assert [tuples(spark.table(name)) for name in tables] == [[(1,), (2,), (3,)], []]
+
+
 def test_holders_of_a_lock_never_overlap(spark, tmp_path):
     folder, inside, most_inside = Folder(spark, str(tmp_path)), [], []
 
