@@ -4,6 +4,7 @@ Fields are read as variants, so a value of an unexpected type spoils neither its
 the row, and a number in quotes stays distinguishable from a number.
 """
 
+import secrets
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
@@ -26,7 +27,8 @@ _JSON_TYPES = """map(
     'STR', 'string', 'BIG', 'number', 'DEC', 'number', 'DOU', 'number',
     'BOO', 'boolean', 'ARR', 'array', 'OBJ', 'object'
 )"""
-_SEAL = "_seal"
+# A key that no payload can contain, because nobody knows it in advance.
+_SEAL = f"seal_{secrets.token_hex(12)}"
 # Splits JSON text into strings, numbers and whatever lies between them.
 _JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?[0-9][0-9.E+-]*|[^"0-9-]+'
 
@@ -72,24 +74,21 @@ def parse_all_fields(text: Column | str) -> Column:
 
 
 def _parse_object(text: Column | str, kind: T.DataType) -> Column:
-    # Spark's parser ignores whatever follows the first value. So the text is parsed as the middle
-    # of an array of three, between two objects that hold its checksum and that it can't imitate.
-    checksum = F.xxhash64(text).cast("string")
-    seal = F.concat(F.lit(f'{{"{_SEAL}":'), checksum, F.lit("}"))
-    sealed = F.concat(F.lit('{"parts":['), F.concat_ws(",", seal, text, seal), F.lit("]}"))
-    layout = T.StructType().add("parts", T.ArrayType(kind)).add("fault", "string")
-
-    def middle(parsed: Column) -> Column:
-        first, fields, last = (F.get(parsed.parts, at) for at in range(3))
-        is_whole = parsed.fault.isNull() & (F.size(parsed.parts) == 3)
-        for part in (first, last):
-            is_whole &= part[_SEAL].cast("string") == checksum
+    # Spark's parser ignores whatever follows the first value. So the text is parsed as the first of
+    # an array of two, and is whole only if the second turns out to be the seal that was put there.
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    layout = T.StructType().add(_SEAL, T.ArrayType(kind)).add("fault", "string")
+
+    def unseal(parsed: Column) -> Column:
+        parts = parsed[_SEAL]
+        fields, last = F.get(parts, 0), F.get(parts, 1)
+        is_whole = parsed.fault.isNull() & (F.size(parts) == 2) & last[_SEAL].isNotNull()
         if isinstance(kind, T.MapType):
             fields = _last_of_each_key(fields)
         return F.when(is_whole, fields)
 
     # Exploding a one-element array keeps Catalyst from copying the parse into each later filter.
-    return F.explode(F.transform(F.array(F.from_json(sealed, layout, _STRICT_OPTIONS)), middle))
+    return F.explode(F.transform(F.array(F.from_json(sealed, layout, _STRICT_OPTIONS)), unseal))
 
 
 def _last_of_each_key(fields: Column) -> Column:
@@ -159,7 +158,6 @@ def _spell_number(token: Column) -> Column:
 
 
 def comparable_object(fields: Column) -> Column:
-    """Text that is equal exactly when two objects agree in all their non-null top-level fields."""
+    """A list that is equal exactly when two objects agree in their non-null top-level fields."""
     values = F.transform_values(fields, lambda _, value: comparable_value(value))
-    present = F.filter(F.map_entries(values), lambda entry: entry.value.isNotNull())
-    return F.to_json(F.sort_array(present))
+    return F.sort_array(F.filter(F.map_entries(values), lambda entry: entry.value.isNotNull()))

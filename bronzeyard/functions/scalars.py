@@ -54,3 +54,8 @@ def is_positive_amount(number: Column) -> Column:
 def digest(text: Column) -> Column:
     """SHA-256 of a text: 32 bytes that stand in for it where only equality matters."""
     return F.unhex(F.sha2(text, 256))
+
+
+def fingerprint(*values: Column | str) -> Column:
+    """Like ``digest``, but 128 bits of a fast hash, for values of any type that hold no null."""
+    return F.struct(*[F.xxhash64(F.lit(half), *values).alias(half) for half in ("high", "low")])

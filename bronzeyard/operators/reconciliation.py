@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bronzeyard.core.scratch import materialize
 from bronzeyard.core.skew import look_up
 from bronzeyard.functions.json_values import comparable_object, parse_all_fields
-from bronzeyard.functions.scalars import digest
+from bronzeyard.functions.scalars import fingerprint
 from bronzeyard.operators.counting import count_side_by_side, with_audit_totals
 from bronzeyard.operators.manifest import enabled_rows
 from bronzeyard.schemas import FEED_KEY
@@ -81,7 +81,7 @@ def files_against_records(lines: DataFrame, records: DataFrame) -> DataFrame:
     """Per folder of the batches that have raw lines, how many lines pair off with a record.
 
     Payloads are compared by content, since the two sides spell them differently. Each is reduced
-    to a digest before the shuffle, and equal digests pair off by counting, never by joining.
+    to a fingerprint before the shuffle, and equal ones pair off by counting, never by joining.
     """
     batches = materialize(lines.select("batch_id").distinct())
     stored = records.withColumnRenamed("_ingestion_batch_id", "batch_id")
@@ -104,5 +104,9 @@ def files_against_records(lines: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _with_content(rows: DataFrame, text: str) -> DataFrame:
-    parsed = rows.withColumn("fields", parse_all_fields(text))
-    return parsed.withColumn("content", digest(comparable_object(F.col("fields"))))
+    fields = F.col("fields")
+    return (
+        rows.withColumn("fields", parse_all_fields(text))
+        .withColumn("content", comparable_object(fields))
+        .withColumn("content", F.when(fields.isNotNull(), fingerprint("content")))
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bronzeyard.core.frames import shuffle_partitions
 from bronzeyard.core.scratch import materialize
 from bronzeyard.core.skew import look_up
-from bronzeyard.functions.scalars import digest
+from bronzeyard.functions.scalars import fingerprint
 from bronzeyard.functions.wording import jaccard, minhash_bands, shingles, words
 
 CROWDED_BUCKET = 64
@@ -39,7 +39,7 @@ def similar_listings(
     bands = math.ceil(math.log(miss_chance) / math.log(1 - threshold**band_rows))
     worded = materialize(
         listings.withColumn("shingles", shingles(words("title", "description"), shingle_words))
-        .withColumn("content", digest(F.to_json(F.struct("source_system", "shingles"))))
+        .withColumn("content", fingerprint("source_system", "shingles"))
         .select("delivery_id", "source_system", "shingles", "content")
     )
     texts = materialize(
@@ -48,29 +48,30 @@ def similar_listings(
         .agg(F.min("delivery_id").alias("text"), F.count("*").alias("copies"))
         .withColumn("buckets", minhash_bands(F.col("shingles"), bands, band_rows))
     )
-    candidates = _pairs_in_buckets(_shared_buckets(texts, threshold), threshold)
-    return _for_all_copies(_verified(candidates, texts, threshold), worded, texts)
+    similar = _verified(_candidates(texts, threshold), texts, threshold)
+    return _for_all_copies(similar, worded, texts)
 
 
-def _shared_buckets(texts: DataFrame, threshold: float) -> DataFrame:
-    """One row for each text and each bucket in which it meets a text of another source."""
+def _candidates(texts: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of texts from different sources that share a bucket and are of like size."""
+    item = F.struct("text", F.size("shingles").alias("size")).alias("item")
     banded = _where_sources_meet(
-        texts.select(
-            "text",
-            "source_system",
-            F.size("shingles").alias("size"),
-            F.explode("buckets").alias("bucket"),
-        )
+        texts.select(item, "source_system", F.explode("buckets").alias("bucket"))
     )
     is_crowded = F.col("crowd") > CROWDED_BUCKET
-    crowded = banded.where(is_crowded)
-    if crowded.isEmpty():
-        return banded
-    rarest = _rarest_shingles(texts.join(crowded, "text", "semi"), threshold)
-    divided = crowded.join(rarest, "text").select(
-        "text", "source_system", "size", F.xxhash64("bucket", "shingle").alias("bucket")
+    pairs = _paired_directly(banded.where(~is_crowded))
+    crowded = banded.where(is_crowded).withColumn("text", F.col("item.text"))
+    if not crowded.isEmpty():
+        rarest = _rarest_shingles(texts.join(crowded, "text", "semi"), threshold)
+        finer = F.xxhash64("bucket", "shingle").alias("bucket")
+        divided = crowded.join(rarest, "text").select("item", "source_system", finer)
+        pairs = pairs.unionByName(_paired_in_tiles(_where_sources_meet(divided)))
+    smaller, larger = F.least("left.size", "right.size"), F.greatest("left.size", "right.size")
+    return (
+        pairs.where(smaller / larger >= threshold)
+        .select(F.col("left.text").alias("left_text"), F.col("right.text").alias("right_text"))
+        .distinct()
     )
-    return banded.where(~is_crowded).unionByName(_where_sources_meet(divided))
 
 
 def _where_sources_meet(members: DataFrame) -> DataFrame:
@@ -114,26 +115,28 @@ def _unfold(tile_pairs: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_in_buckets(members: DataFrame, threshold: float) -> DataFrame:
+def _paired_directly(members: DataFrame) -> DataFrame:
+    """For buckets of at most ``CROWDED_BUCKET`` texts."""
+    sides = members.select("bucket", "source_system", "item")
+    left, right = (sides.toDF("bucket", f"{side}_source", side) for side in ("left", "right"))
+    return left.join(right, "bucket").where("left_source < right_source").select("left", "right")
+
+
+def _paired_in_tiles(members: DataFrame) -> DataFrame:
+    """For buckets of any size."""
     group = ["bucket", "source_system"]
     sizes = members.groupBy(*group).count()
-    tiles = (
+    tiles = materialize(
         look_up(members, sizes, group, "inner")
-        .groupBy(*group, _tile_number("text", "count"))
-        .agg(F.collect_list(F.struct("text", "size")).alias("texts"))
+        .groupBy(*group, _tile_number("item.text", "count"))
+        .agg(F.collect_list("item").alias("items"))
     )
     # A tile is addressed to each later source of its bucket, so it never meets its own source.
     addressed = tiles.toDF("bucket", "own_source", "tile", "left").join(sizes, "bucket")
     tile_pairs = addressed.where(F.col("own_source") < F.col("source_system")).join(
-        tiles.select(*group, F.col("texts").alias("right")), group
-    )
-    smaller, larger = F.least("left.size", "right.size"), F.greatest("left.size", "right.size")
-    return (
-        _unfold(tile_pairs.select("left", "right"))
-        .where(smaller / larger >= threshold)
-        .select(F.col("left.text").alias("left_text"), F.col("right.text").alias("right_text"))
-        .distinct()
+        tiles.select(*group, F.col("items").alias("right")), group
     )
+    return _unfold(tile_pairs.select("left", "right"))
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -148,16 +151,19 @@ def _verified(candidates: DataFrame, texts: DataFrame, threshold: float) -> Data
 
 
 def _for_all_copies(pairs: DataFrame, worded: DataFrame, texts: DataFrame) -> DataFrame:
-    owners = texts.select("content", "text", "copies")
-    tiles = (
-        look_up(worded.select("content", "delivery_id"), owners, ["content"], "inner")
+    """Turn pairs of texts into pairs of listings. A text is named after its first listing."""
+    repeated = texts.where(F.col("copies") > 1).select("content", "text", "copies")
+    tiles = materialize(
+        look_up(worded.select("content", "delivery_id"), repeated, ["content"], "inner")
         .groupBy("text", _tile_number("delivery_id", "copies"))
         .agg(F.collect_list("delivery_id").alias("deliveries"))
         .drop("tile")
     )
-    tile_pairs = pairs.join(tiles.toDF("left_text", "left"), "left_text").join(
-        tiles.toDF("right_text", "right"), "right_text"
-    )
+    tile_pairs = pairs
+    for side in ("left", "right"):
+        text = f"{side}_text"
+        with_copies = tile_pairs.join(tiles.toDF(text, side), text, "left")
+        tile_pairs = with_copies.withColumn(side, F.coalesce(side, F.array(text)))
     return _unfold(tile_pairs).select(
         F.least("left", "right").alias("left_delivery_id"),
         F.greatest("left", "right").alias("right_delivery_id"),

@@ -49,6 +49,9 @@ def test_only_one_whole_json_object_is_readable(spark, parse):
         '{"_seal": [1], "fault": "x", "parts": 3}',
         '{}],"parts":[{},{}',
         "{},{}]}",
+        "{}]}",
+        "{},",
+        '{},{"a":[1',
     ]
     rows = texts(spark, samples).withColumn("fields", parse("text"))
     readable = dicts(rows.select("text", F.col("fields").isNotNull().alias("found")))
