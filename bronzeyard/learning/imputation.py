@@ -96,11 +96,12 @@ def _with_wording(listings: DataFrame) -> DataFrame:
 
 
 def _fit_categories(train: DataFrame) -> PipelineModel:
+    """The complement form (Rennie et al., 2003) doesn't favour large classes when rows are few."""
     labels = _most_frequent(train, F.col("label"), _CLASSES)
     stages = [
         StringIndexerModel.from_labels(labels, "label", "class", handleInvalid="skip"),
         HashingTF(inputCol="terms", outputCol="features", numFeatures=_WORD_FEATURES),
-        NaiveBayes(labelCol="class"),
+        NaiveBayes(labelCol="class", modelType="complement"),
     ]
     return Pipeline(stages=stages).fit(train)
 

@@ -2,12 +2,12 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bronzeyard.core.folders import Folder
-from bronzeyard.core.frames import union_all
+from bronzeyard.core.frames import is_small, shuffle_partitions, union_all
 from bronzeyard.core.scratch import new_scratch_path
 
 DEFAULT_INCREMENTS = 3
@@ -24,7 +24,7 @@ def replay(
     ``job`` is called with one stream per table and a ``checkpoint`` folder. It is started anew for
     each increment and stops after it, so each but the first is handled by a resumed query.
     """
-    spark = tables[0].sparkSession
+    spark = _session_for(tables)
     root = Folder(spark, new_scratch_path(spark, "replay"))
     increment = _increment_number(tables, arrival, increments)
     waiting = [root / f"waiting-{index}" for index in range(len(tables))]
@@ -44,6 +44,19 @@ def replay(
         job(*streams, checkpoint=f"{root.path}/checkpoint").awaitTermination()
 
 
+def _session_for(tables: Sequence[DataFrame]) -> SparkSession:
+    """Each shuffle partition saves its state after every increment, so small tables get few."""
+    spark = tables[0].sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if shuffle_partitions(spark) <= cores or not all(map(is_small, tables)):
+        return spark
+    narrow = spark.newSession()
+    for key, value in (spark.conf.getAll | {"spark.sql.shuffle.partitions": cores}).items():
+        if narrow.conf.isModifiable(key):
+            narrow.conf.set(key, value)
+    return narrow
+
+
 def _increment_number(tables: Sequence[DataFrame], arrival: Column, increments: int) -> Column:
     """Cut at quantiles, so that increments are of like size and equal arrivals stay together."""
     arrivals = union_all(rows.select(arrival.alias("arrival")) for rows in tables)

@@ -25,8 +25,9 @@ def listings_on_topics(count=80) -> list[dict]:
     return rows + [delivery(n, str(n), category_raw=c, estimated_value=v) for n, c, v in odd]
 
 
-def test_categories_are_right_on_most_held_out_rows(spark, data_root):
-    rows = dicts(models.learn_missing_category(spark, str(data_root / "sf0.1")))
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_categories_are_right_on_most_held_out_rows(spark, data_root, size):
+    rows = dicts(models.learn_missing_category(spark, str(data_root / size)))
     tested = [row for row in rows if row["split"] == "test"]
     assert statistics.mean(row["label"] == row["predicted_category"] for row in tested) >= 0.8
     taught = {row["label"] for row in rows if row["split"] == "train"}

@@ -15,6 +15,7 @@ from bronzeyard.sources.tables import Table
 from bronzeyard.streaming import landing, monitors, opportunities
 from bronzeyard.streaming.queries import append_to_folder
 from bronzeyard.streaming.repeats import thin_out_repeats
+from bronzeyard.streaming.replay import replay
 from tests.support import Crash, at, crashing, delivery, frame, registry, tuples
 
 
@@ -142,6 +143,23 @@ def test_rows_that_can_find_no_more_partners_leave_the_state(spark, tmp_path, ch
     assert join.numRowsTotal == 3
 
 
+def test_a_small_replay_keeps_few_state_stores_in_a_wide_session(spark, tmp_path):
+    wide, queries = spark.newSession(), []
+    wide.conf.set("spark.sql.shuffle.partitions", "2000")
+    table = monitors.hourly_arrivals_table(BronzeArea(wide, str(tmp_path)))
+    feed = frame(wide, schemas.OPPORTUNITY_FEED, [delivery(number, "a") for number in range(90)])
+
+    def job(stream, checkpoint):
+        queries.append(monitors.track_hourly_arrivals(table, stream, checkpoint=checkpoint))
+        return queries[-1]
+
+    replay(job, [feed], feed.delivery_id)
+    assert [query.lastProgress.numInputRows for query in queries] == [30, 30, 30]
+    (state,) = queries[-1].lastProgress.stateOperators
+    assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
+    assert tuples(table.read(), "on_time_rows") == [(30,), (60,)]
+
+
 def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
     key = F.when(F.col("id") % 3 > 0, F.col("id") % 5).alias("key")
     thinned = thin_out_repeats(spark.range(9_000, numPartitions=2).select(key), ["key"])
