@@ -1,7 +1,8 @@
 """Learning what each source's deliveries usually look like, and scoring batches that differ.
 
 A baseline is a median and a spread taken from the quartiles. Both ignore outliers, so the faulty
-batches in the history don't teach the model that faults are normal.
+batches in the history don't teach the model that faults are normal. Whatever a single odd record
+can explain doesn't count as a departure, or small deliveries would raise alarms all the time.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,8 @@ from bronzeyard.schemas import FEED_KEY
 # Sizes and times are compared as logarithms, so that their spreads are relative; rates as they are.
 LEAST_SPREAD_OF_LOG = {"records": 0.1, "payload_bytes": 0.05, "run_seconds": 0.25}
 LEAST_SPREAD_OF_RATE = {"null_rate": 0.03, "unreadable_rate": 0.05}
+# How far one record may pull the sum behind an average: a rate by 1, a size by a factor of 55.
+PULL_OF_ONE_RECORD = {"null_rate": 1.0, "unreadable_rate": 1.0, "payload_bytes": 4.0}
 ANOMALOUS_FROM = 6.0
 MIN_DELIVERIES = 3
 
@@ -28,13 +31,13 @@ def measure_deliveries(records: DataFrame, audit: DataFrame) -> DataFrame:
     """One row for each measure of what each batch stored of each source and entity type."""
     fields = F.col("fields")
     nulls = F.filter(F.map_values(fields), lambda value: value.isNull() | F.is_variant_null(value))
+    size = F.when(fields.isNotNull(), F.octet_length("raw_payload_json"))
     stored = (
         records.withColumn("fields", parse_all_fields("raw_payload_json"))
         .groupBy(F.col("_ingestion_batch_id").alias("ingestion_batch_id"), *FEED_KEY)
         .agg(
             F.count("*").cast("double").alias("records"),
-            # The geometric mean: one very long description doesn't make a delivery unusual.
-            F.expm1(F.avg(F.log1p(F.octet_length("raw_payload_json")))).alias("payload_bytes"),
+            F.expm1(F.avg(F.log1p(size))).alias("payload_bytes"),
             F.try_divide(
                 F.sum(F.array_size(nulls)), F.sum(F.array_size(F.map_keys(fields)))
             ).alias("null_rate"),
@@ -48,9 +51,10 @@ def measure_deliveries(records: DataFrame, audit: DataFrame) -> DataFrame:
         .agg(F.max(F.greatest(seconds, F.lit(0.0))).alias("run_seconds"))
     )
     measures = [*LEAST_SPREAD_OF_LOG, *LEAST_SPREAD_OF_RATE]
+    delivery = ["ingestion_batch_id", *FEED_KEY, F.col("records").alias("delivery_size")]
     return (
         stored.join(durations, "ingestion_batch_id", "left")
-        .unpivot(["ingestion_batch_id", *FEED_KEY], measures, "measure", "observed")
+        .unpivot(delivery, measures, "measure", "observed")
         .where(F.col("observed").isNotNull())
         .withColumn("observed", F.round("observed", 4))
     )
@@ -62,10 +66,14 @@ def _on_its_scale(value: str) -> Column:
     )
 
 
+def _per_measure(constants: dict[str, float]) -> Column:
+    picks = [F.when(F.col("measure") == measure, value) for measure, value in constants.items()]
+    return F.coalesce(*picks, F.lit(0.0))
+
+
 def learn_baselines(measurements: DataFrame) -> DataFrame:
     """The ``usual`` value and the ``spread`` of each measure, for feeds with enough history."""
-    least = LEAST_SPREAD_OF_LOG | LEAST_SPREAD_OF_RATE
-    least_spread = F.create_map(*[F.lit(x) for pair in least.items() for x in pair])
+    least_spread = _per_measure(LEAST_SPREAD_OF_LOG | LEAST_SPREAD_OF_RATE)
     quartiles = F.percentile_approx("observed", [0.25, 0.5, 0.75])
     spread = (_on_its_scale("high") - _on_its_scale("low")) / _QUARTILE_RANGE
     return (
@@ -75,7 +83,7 @@ def learn_baselines(measurements: DataFrame) -> DataFrame:
             *[quartiles[at].alias(name) for at, name in enumerate(["low", "usual", "high"])],
         )
         .where(F.col("deliveries") >= MIN_DELIVERIES)
-        .withColumn("spread", F.greatest(spread, least_spread[F.col("measure")]))
+        .withColumn("spread", F.greatest(spread, least_spread))
         .drop("low", "high")
     )
 
@@ -85,12 +93,14 @@ def score_batches(measurements: DataFrame, baselines: DataFrame) -> DataFrame:
 
     A batch scores 0 if none of its feeds has a baseline.
     """
-    departure = F.abs(_on_its_scale("observed") - _on_its_scale("usual")) / F.col("spread")
+    distance = F.abs(_on_its_scale("observed") - _on_its_scale("usual"))
+    excused = _per_measure(PULL_OF_ONE_RECORD) / F.col("delivery_size")
+    departure = F.greatest((distance - excused) / F.col("spread"), F.lit(0.0))
     score = F.col("anomaly_score")
     worst = F.max(F.struct(score, *FEED_KEY, "measure", "observed", "usual"))
     return (
         look_up(measurements, baselines, [*FEED_KEY, "measure"])
-        .withColumn("anomaly_score", F.round(F.coalesce(departure, F.lit(0.0)), 3))
+        .withColumn("anomaly_score", F.round(departure, 3))
         .groupBy("ingestion_batch_id")
         .agg(worst.alias("worst"), F.count_if(score >= ANOMALOUS_FROM).alias("unusual_measures"))
         .select("ingestion_batch_id", "worst.*", "unusual_measures")

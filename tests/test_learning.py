@@ -3,12 +3,16 @@
 import math
 import random
 import statistics
+from collections import defaultdict
+from itertools import combinations
 
 import pytest
 from pyspark.ml import PipelineModel
 
-from bronzeyard import schemas
+from bronzeyard import Inputs, schemas
 from bronzeyard.learning import batch_anomalies, duplicate_matches, imputation
+from bronzeyard.operators.deliveries import current_rows
+from bronzeyard.operators.duplicates import HINT
 from bronzeyard.plans import models
 from tests.support import at, audit_row, delivery, dicts, frame, record, tuples
 
@@ -145,6 +149,23 @@ def test_unhinted_duplicates_match_and_lookalikes_do_not(spark, area):
     assert report.recall == 1 and report.false_match_rate == 0
 
 
+def test_listings_with_one_tender_number_match_though_the_model_never_sees_it(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    listings = current_rows(Inputs(spark, data_dir).opportunities, ["external_reference", HINT])
+    by_number = defaultdict(list)
+    for row in dicts(listings.where("external_reference RLIKE '[0-9]'").orderBy("delivery_id")):
+        by_number[row["external_reference"]].append(row)
+    known = {
+        (one["delivery_id"], other["delivery_id"])
+        for group in by_number.values()
+        for one, other in combinations(group, 2)
+        if one["source_system"] != other["source_system"] and not (one[HINT] and other[HINT])
+    }
+    matches = models.learn_duplicate_matches(spark, data_dir).where("is_match")
+    found = set(tuples(matches, "left_delivery_id", "right_delivery_id"))
+    assert len(found & known) >= 0.9 * len(known) > 0
+
+
 def test_batches_that_depart_from_the_learned_baselines_stand_out(spark):
     usual = {"title": "x" * 100, "region": "Central"}
     faults = {
@@ -164,10 +185,15 @@ def test_batches_that_depart_from_the_learned_baselines_stand_out(spark):
 
     history = {f"old-{n}": ([usual] * (18 + n % 5), 55 + n) for n in range(12)}
     baselines = batch_anomalies.learn_baselines(measured(history | {"bad": faults["records"]}))
-    scores = batch_anomalies.score_batches(measured(faults | {"ok": ([usual] * 21, 58)}), baselines)
+    sound = {
+        "ok": ([usual] * 21, 58),
+        "one empty payload": ([usual] * 11 + [""], 58),
+        "one long payload": ([usual] * 11 + [usual | {"title": "x" * 9000}], 58),
+    }
+    scores = batch_anomalies.score_batches(measured(faults | sound), baselines)
     flagged = tuples(scores.where("is_anomalous"), "ingestion_batch_id", "measure")
     assert flagged == sorted((measure, measure) for measure in faults)
-    assert scores.count() == len(faults) + 1
+    assert scores.count() == len(faults) + len(sound)
 
 
 def test_every_batch_and_pair_of_the_odd_tables_gets_a_usable_score(spark, odd_dir):
