@@ -157,6 +157,7 @@ def pack_small_files(area: BronzeArea) -> None:
     """Merge the folder and the ledger file that each small run leaves. No row changes."""
     with area.exclusive():
         for table in area.batch_tables:
-            table.pack()
+            # The gate lets no retry write stored records again, but one may rewrite its rejects.
+            table.pack(whole_batches=table is area.records)
         if area.audit.exists():
             area.audit.rewrite(area.audit.read().hint("rebalance"))

@@ -64,12 +64,14 @@ def add_missing_audit_rows(area: BronzeArea) -> DataFrame:
 def restore_from_raw_lines(area: BronzeArea, lines: DataFrame, specs: DataFrame) -> DataFrame:
     """Rebuild audited batches that have no records from their raw lines; return the new records.
 
+    A batch whose records were all moved to the archive hasn't vanished, and stays there.
     Raw lines omit null fields, so the declared ones are put back and counted in ``nulls_added``.
     Unusable lines are quarantined first, because a restored batch is never looked at again.
     """
     with area.exclusive():
         first_run = F.min(F.struct("started_at_utc", "source_environment", "is_synthetic"))
-        stored = area.records.read().select("_ingestion_batch_id").distinct().toDF("batch_id")
+        kept = area.records.read().unionByName(area.archive.read())
+        stored = kept.select("_ingestion_batch_id").distinct().toDF("batch_id")
         vanished = materialize(
             area.audit.read()
             .groupBy(F.col("ingestion_batch_id").alias("batch_id"))

@@ -4,9 +4,12 @@ A folder per batch suits large batches, but drowns a long history of small ones
 folder is named after a prefix of the hashed batch id. A large batch has the whole hash, and thus
 the folder, to itself; small batches that are written together share a prefix just long enough to
 keep folders at a handy size. Either way an id tells which few folders can hold its rows.
+
+The rest of a folder's name is the load that wrote it, so that repeating a load replaces it.
 """
 
 import math
+from collections.abc import Collection
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +25,17 @@ from bronzeyard.sources.tables import Workspace
 FOLDER = "_folder"
 ROWS_PER_FOLDER = 2_000_000
 _HASH_DIGITS = 32
+_WHOLE_BATCH = "whole"
+
+
+def increment_load(stream_id: str, number: int) -> str:
+    """The load id of a stream's increment. Later increments sort after earlier ones."""
+    return f"{stream_id}_{number:012d}"
+
+
+def stream_of(load_id: str) -> str:
+    """The stream that a load belongs to; empty if it is no increment."""
+    return load_id.rpartition("_")[0]
 
 
 class BatchTable:
@@ -48,25 +62,23 @@ class BatchTable:
         in_reach = _hashed(F.lit(batch_id)).startswith(F.substring_index(FOLDER, "-", 1))
         return self._table.read().where(in_reach & (F.col(self._batch) == batch_id)).drop(FOLDER)
 
-    def read_batches(self, batch_ids: DataFrame, without_load: str | None = None) -> DataFrame:
+    def read_batches(self, batch_ids: DataFrame, without_loads: Collection[str] = ()) -> DataFrame:
         """The rows of the batches in a one-column table of distinct ids, which is read twice."""
         batch_ids = batch_ids.toDF(self._batch)
-        rows = self._within_reach_of(batch_ids)
-        if without_load:
-            rows = rows.where(~F.col(FOLDER).endswith(f"-{without_load}"))
+        rows = self._within_reach_of(batch_ids, without_loads)
         return look_up(rows, batch_ids, [self._batch], "semi").select(*self.schema.names)
 
     def folders(self) -> list[str]:
         """The names of the table's folders."""
         return self._table.partitions()
 
-    def holds_load(self, load_id: str) -> bool:
-        """Whether any rows were appended under the id. This reads no data."""
-        return any(folder.endswith(f"-{load_id}") for folder in self.folders())
+    def loads(self) -> set[str]:
+        """The ids of the loads that have rows in the table. This reads no data."""
+        return set(map(_load_of, self.folders()))
 
     def put(self, rows: DataFrame, is_one_batch: bool = False) -> None:
         """Store whole batches, each in a folder of its own that a repeated call replaces."""
-        folder = F.concat(_hashed(F.col(self._batch)), F.lit("-whole"))
+        folder = F.concat(_hashed(F.col(self._batch)), F.lit(f"-{_WHOLE_BATCH}"))
         self._table.replace_partitions(rows.withColumn(FOLDER, folder), regroup=not is_one_batch)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
@@ -100,18 +112,27 @@ class BatchTable:
             rows = rows.unionByName(replacement.withColumn(FOLDER, folder))
         self._table.rewrite(rows, dropping=[loss[FOLDER] for loss in losses if loss.all])
 
-    def pack(self) -> None:
-        """Merge the small folders that single runs and stream increments leave behind."""
-        sizes = self._table.read().groupBy(FOLDER).count().collect()
+    def pack(self, whole_batches: bool = False) -> None:
+        """Merge small folders, except those that a retry may yet have to replace.
+
+        These are each stream's last increment and, unless told otherwise, what ``put`` stored.
+        """
+        last = {stream_of(load): load for load in sorted(self.loads()) if stream_of(load)}
+        spared = {*last.values()} | (set() if whole_batches else {_WHOLE_BATCH})
+        settled = [folder for folder in self.folders() if _load_of(folder) not in spared]
+        sizes = self._table.read_partitions(settled).groupBy(FOLDER).count().collect()
         small = [folder for folder, size in sizes if size < ROWS_PER_FOLDER / 32]
         if len(small) > 1:
             rows = self._table.read_partitions(small)
             folder, _ = self._choose_folders(rows)
             self._table.rewrite(rows.withColumn(FOLDER, folder), dropping=small)
 
-    def _within_reach_of(self, batches: DataFrame) -> DataFrame:
+    def _within_reach_of(
+        self, batches: DataFrame, without_loads: Collection[str] = ()
+    ) -> DataFrame:
         """The rows of all folders whose prefix starts the hash of one of the batches."""
-        prefix_of = {folder: folder.partition("-")[0] for folder in self.folders()}
+        folders = [folder for folder in self.folders() if _load_of(folder) not in without_loads]
+        prefix_of = {folder: folder.partition("-")[0] for folder in folders}
         telling, reached = list(set(prefix_of.values()) - {""}), {""}
         if telling:
             hashed = _hashed(self._batch)
@@ -137,5 +158,9 @@ class BatchTable:
         return F.concat(F.left(_hashed(self._batch), digits), load), False
 
 
+def _load_of(folder: str) -> str:
+    return folder.partition("-")[2]
+
+
 def _hashed(batch_id: Column | str) -> Column:
     return F.left(F.sha2(batch_id, 256), F.lit(_HASH_DIGITS))

@@ -31,6 +31,7 @@ from bronzeyard.operators.ingest import manifest_for_run
 from bronzeyard.operators.parameters import RunContext
 from bronzeyard.operators.raw_lines import OK, data_lines, number_lines, read_lines, unusable
 from bronzeyard.sources.area import BronzeArea
+from bronzeyard.sources.batch_tables import stream_of
 from bronzeyard.sources.new_files import BYTES_PER_INCREMENT
 from bronzeyard.sources.raw_files import watch_plain_layout
 from bronzeyard.streaming.queries import apply_increments
@@ -108,7 +109,7 @@ def pick_up_lines(
 
 def _store_lines(area: BronzeArea, run: RunContext, lines: DataFrame, increment_id: str) -> None:
     """Turn each usable line into a record, quarantine the others, and note their files."""
-    with area.exclusive(), held_briefly(_first_pickups(area, lines)) as batches:
+    with area.exclusive(), held_briefly(_first_pickups(area, lines, increment_id)) as batches:
         stamped = _stamped(lines, batches, run)
         records = (
             as_base_version(stamped.where(F.col("outcome") == OK))
@@ -127,36 +128,51 @@ def _store_lines(area: BronzeArea, run: RunContext, lines: DataFrame, increment_
 def _batch_totals(area: BronzeArea, accepted: DataFrame, increment_id: str) -> DataFrame:
     """The start and size of the increment's batches, as they will be once it is stored.
 
-    The ledger tells what came before, so no record is read. Only an increment that is delivered
-    again, which the ledger may or may not include, has its batches' other records counted anew.
+    The ledger tells what the stream stored before, so those records aren't read again. Only for an
+    increment that is delivered again, which the ledger may or may not include, are they counted.
     """
-    count = F.count("*").alias("raw_record_count")
-    pieces = accepted.groupBy("batch_id").agg(count)
-    if area.records.holds_load(increment_id):
-        others = area.records.read_batches(pieces.select("batch_id"), without_load=increment_id)
-        earlier = others.groupBy("_ingestion_batch_id").agg(count, F.min("_ingested_at_utc"))
-    else:
-        audited = area.audit.read().groupBy("ingestion_batch_id")
-        earlier = audited.agg(F.max("raw_record_count"), F.min("started_at_utc"))
-    earlier = earlier.toDF("batch_id", "earlier_records", "started_at_utc")
-    size = F.col("raw_record_count") + F.coalesce("earlier_records", F.lit(0))
-    return pieces.join(earlier, "batch_id", "left").select(
-        "batch_id", _start_or_now(), size.alias("raw_record_count")
+    own_loads, ledger = _loads_of_stream(area, increment_id), area.audit.read()
+    if increment_id in own_loads:
+        own_loads, ledger = {increment_id}, ledger.where(F.lit(False))
+    audited = ledger.groupBy(F.col("ingestion_batch_id").alias("batch_id")).agg(
+        F.min("started_at_utc").alias("audited_at"), F.max("raw_record_count").alias("audited")
+    )
+    batches = _with_stored(area, accepted.groupBy("batch_id").count(), own_loads)
+    return batches.join(audited, "batch_id", "left").select(
+        "batch_id",
+        _known_or_now("stored_at", "audited_at").alias("started_at_utc"),
+        (F.col("count") + F.greatest("stored", "audited", F.lit(0))).alias("raw_record_count"),
+    )
+
+
+def _first_pickups(area: BronzeArea, lines: DataFrame, increment_id: str) -> DataFrame:
+    """The lines' batches, each with the time of its first piece."""
+    ids = lines.select("batch_id").distinct()
+    files = area.picked_up_files.read_batches(ids)
+    picked_up = files.groupBy("batch_id").agg(F.min("_ingested_at_utc").alias("picked_up_at"))
+    batches = _with_stored(area, ids, _loads_of_stream(area, increment_id))
+    return batches.join(picked_up, "batch_id", "left").select(
+        "batch_id", _known_or_now("stored_at", "picked_up_at").alias("started_at_utc")
     )
 
 
-def _first_pickups(area: BronzeArea, lines: DataFrame) -> DataFrame:
-    """The lines' batches, each with the time at which its first file was picked up."""
-    batches = lines.select("batch_id").distinct()
-    files = area.picked_up_files.read_batches(batches)
-    earlier = files.groupBy("batch_id").agg(F.min("_ingested_at_utc").alias("started_at_utc"))
-    return batches.join(earlier, "batch_id", "left").select("batch_id", _start_or_now())
+def _loads_of_stream(area: BronzeArea, increment_id: str) -> set[str]:
+    return {load for load in area.records.loads() if stream_of(load) == stream_of(increment_id)}
+
+
+def _with_stored(area: BronzeArea, batches: DataFrame, without_loads: set[str]) -> DataFrame:
+    """Add how many records other loads have ``stored`` of each batch, and when: ``stored_at``."""
+    records = area.records.read_batches(batches.select("batch_id"), without_loads)
+    stored = records.groupBy(F.col("_ingestion_batch_id").alias("batch_id")).agg(
+        F.min("_ingested_at_utc").alias("stored_at"), F.count("*").alias("stored")
+    )
+    return batches.join(stored, "batch_id", "left")
 
 
-def _start_or_now() -> Column:
-    return F.coalesce("started_at_utc", time_literal(utc_now())).alias("started_at_utc")
+def _known_or_now(*times: str) -> Column:
+    return F.coalesce(*times, time_literal(utc_now()))
 
 
 def _stamped(rows: DataFrame, batches: DataFrame, run: RunContext) -> DataFrame:
     timed = look_up(rows, batches, ["batch_id"])
-    return with_lineage(timed, _start_or_now(), run.environment, run.is_synthetic)
+    return with_lineage(timed, _known_or_now("started_at_utc"), run.environment, run.is_synthetic)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bronzeyard.core.scratch import held_briefly
+from bronzeyard.sources.batch_tables import increment_load
 
 
 def _start(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
@@ -37,7 +38,7 @@ def apply_increments(
     def store_and_apply(increment: DataFrame, number: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with held_briefly(increment, reader=spark) as stored:
-            apply(stored, f"{query_id}-{number}")
+            apply(stored, increment_load(query_id, number))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(store_and_apply)
     return _start(writer, checkpoint)

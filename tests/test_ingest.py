@@ -12,6 +12,7 @@ import pytest
 from bronzeyard import BUYERS, OPPORTUNITIES, SchemaMismatch, Step, ingest, ingest_backlog, schemas
 from bronzeyard.entities import Feed
 from bronzeyard.functions.times import time_literal, utc_now
+from bronzeyard.operators.lifecycle import pack_small_files
 from bronzeyard.operators.manifest import build_manifest, sync_manifest
 from bronzeyard.operators.parameters import RunContext, resolve_seed
 from bronzeyard.operators.readmission import readmit_rejects
@@ -110,6 +111,15 @@ def test_a_backlog_keeps_odd_batch_ids_apart_and_can_be_rerun(spark, area):
     assert tuples(area.audit.read(), "ingestion_batch_id") == expected
 
 
+def test_packing_before_a_retry_doubles_no_reject(spark, area):
+    rows = [delivery(1, record_id, batch=batch) for batch in "xy" for record_id in ("b", None)]
+    catch_up = partial(ingest_backlog, area, feeds(spark, rows), registry(spark, "north"))
+    run_until(Step.RAW_FILES, catch_up)
+    pack_small_files(area)
+    catch_up()
+    assert stock(area) == (2, 2, 2, 2)
+
+
 def test_a_run_needs_a_manifest_and_feeds_of_the_declared_types(spark, area, small_feeds):
     with pytest.raises(ValueError, match="no manifest"):
         ingest(area, small_feeds)

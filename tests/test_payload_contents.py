@@ -108,14 +108,17 @@ def test_vanished_batches_are_rebuilt_from_their_lines(spark, odd_dir):
 
 
 def test_an_area_is_restored_from_its_own_files_only_once(spark, area):
-    area.raw_files.replace_folders(wrap(feeds(spark, [delivery(1, "a"), delivery(2, None)])))
-    area.import_history(audit=frame(spark, schemas.AUDIT, [audit_row("b1", is_synthetic=True)]))
+    rows = [delivery(1, "a"), delivery(2, None), delivery(3, "c", batch="archived")]
+    area.raw_files.replace_folders(wrap(feeds(spark, rows)))
+    runs = [audit_row("b1", is_synthetic=True), audit_row("archived")]
+    area.import_history(audit=frame(spark, schemas.AUDIT, runs))
+    area.archive.append(frame(spark, schemas.RECORDS, [record("c", batch="archived")]))
     lines = number_lines(area.raw_files.placed_lines())
     specs = frame(spark, schemas.FIELD_SPECS, [])
     assert [restore_from_raw_lines(area, lines, specs).count() for _ in range(2)] == [1, 0]
     assert tuples(area.records.read(), "source_record_id", "_is_synthetic") == [("a", True)]
     assert tuples(area.quarantined_lines.read(), "outcome") == [("no_id",)]
-    assert area.audit.read().count() == 1
+    assert area.audit.read().count() == len(runs)
 
 
 def test_files_in_the_plain_layout_are_read_with_their_line_numbers(spark, tmp_path, as_if_large):

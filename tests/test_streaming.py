@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from bronzeyard import BUYERS, BronzeArea, Feed, schemas
 from bronzeyard.operators.current_state import StateTable
+from bronzeyard.operators.lifecycle import pack_small_files
 from bronzeyard.operators.reconciliation import audit_against_records
 from bronzeyard.sources.tables import Table
 from bronzeyard.streaming import landing, monitors, opportunities
 from bronzeyard.streaming.queries import append_to_folder
 from bronzeyard.streaming.repeats import thin_out_repeats
 from bronzeyard.streaming.replay import replay
-from tests.support import Crash, at, crashing, delivery, frame, registry, tuples
+from tests.support import Crash, at, audit_row, crashing, delivery, frame, record, registry, tuples
 
 
 class Inbox:
@@ -65,6 +66,7 @@ def test_an_increment_that_is_delivered_again_adds_nothing(
     inbox.deliver(delivery(1, "a"), delivery(1, "a"), delivery(2, None))
     with crash():
         land().awaitTermination()
+    pack_small_files(area)
     inbox.deliver(delivery(3, "b"))
     land().awaitTermination()
 
@@ -74,6 +76,21 @@ def test_an_increment_that_is_delivered_again_adds_nothing(
     assert tuples(verdicts) == [("b1", 4, 1, 4, 1, "ok")]
 
 
+def test_a_stream_continues_batches_that_other_runs_began(spark, area, tmp_path, checkpoint):
+    batches = ["audited late", "unaudited"]
+    area.import_history(
+        frame(spark, schemas.RECORDS, [record("a", batch=batch) for batch in batches]),
+        frame(spark, schemas.AUDIT, [audit_row("audited late", start=at(hours=1))]),
+    )
+    inbox = Inbox(spark, tmp_path / "in", schemas.BUYER_FEED)
+    feeds, sources = [Feed(BUYERS, inbox.stream)], registry(spark, "north")
+    for number in (1, 2):
+        inbox.deliver(*[delivery(number, "b", batch=batch) for batch in batches])
+        landing.land_feeds(area, feeds, sources, checkpoint=checkpoint).awaitTermination()
+    verdicts = audit_against_records(area.audit.read(), area.records.read())
+    assert tuples(verdicts) == [(batch, 3, 1, 3, 1, "ok") for batch in batches]
+
+
 def test_files_are_picked_up_once_even_if_split_or_old(spark, tmp_path, checkpoint):
     splitting = spark.newSession()
     splitting.conf.set("spark.sql.files.maxPartitionBytes", "300")

@@ -92,7 +92,7 @@ def test_a_delete_that_dies_is_finished_by_the_next_reader(spark, area, step):
 def test_packing_merges_folders_and_keeps_every_row(spark, area):
     area.records.put(records(spark, a=2, b=3, c=1))
     assert len(area.records.folders()) == 3
-    area.records.pack()
+    area.records.pack(whole_batches=True)
     assert len(area.records.folders()) == 1
     assert sizes_in(area.records) == {"a": 2, "b": 3, "c": 1}
 
