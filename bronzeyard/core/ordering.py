@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from bronzeyard.core.frames import shuffle_partitions
 from bronzeyard.core.scratch import materialize
 from bronzeyard.core.skew import find_hot_keys
 
@@ -141,7 +142,10 @@ def in_order(
     which the hot keys are cheaper to find, such as the one that the rows derive from.
     """
     if not keys:
-        return OrderedGroups(_cut(rows, order), keys, order, True)
+        one_slice_each = _cut(rows, order).repartitionById(
+            shuffle_partitions(rows.sparkSession), _SLICE
+        )
+        return OrderedGroups(one_slice_each, keys, order, True)
     hot = find_hot_keys(rows if skewed_like is None else skewed_like, keys)
     if not hot:
         return OrderedGroups(rows, keys, order, False)

@@ -2,8 +2,8 @@
 
 Copies of a text within a source are handled as one. MinHash bands bring similar texts into a
 bucket, only texts of different sources are paired there, and every pair is checked on its whole
-sets. No bucket is capped: a crowded one is divided by its texts' rarest shingles, which loses no
-similar pair, and whatever remains is worked through in tiles of bounded size.
+sets. No bucket is capped: one that several sources crowd is divided by its texts' rarest shingles,
+which loses no similar pair, and large ones are worked through in tiles of bounded size.
 """
 
 import math
@@ -60,12 +60,9 @@ def _candidates(texts: DataFrame, threshold: float) -> DataFrame:
     )
     is_crowded = F.col("crowd") > CROWDED_BUCKET
     pairs = _paired_directly(banded.where(~is_crowded))
-    crowded = banded.where(is_crowded).withColumn("text", F.col("item.text"))
+    crowded = banded.where(is_crowded)
     if not crowded.isEmpty():
-        rarest = _rarest_shingles(texts.join(crowded, "text", "semi"), threshold)
-        finer = F.xxhash64("bucket", "shingle").alias("bucket")
-        divided = crowded.join(rarest, "text").select("item", "source_system", finer)
-        pairs = pairs.unionByName(_paired_in_tiles(_where_sources_meet(divided)))
+        pairs = pairs.unionByName(_paired_in_tiles(_divided(crowded, texts, threshold)))
     smaller, larger = F.least("left.size", "right.size"), F.greatest("left.size", "right.size")
     return (
         pairs.where(smaller / larger >= threshold)
@@ -88,17 +85,33 @@ def _where_sources_meet(members: DataFrame) -> DataFrame:
     return materialize(look_up(members, mixed, ["bucket"], "inner"))
 
 
+def _divided(crowded: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Divide the buckets that several sources crowd. One source's crowd has few pairs as it is."""
+    sizes = crowded.groupBy("bucket", "source_system").count()
+    outsiders = sizes.groupBy("bucket").agg((F.sum("count") - F.max("count")).alias("outsiders"))
+    contested = materialize(outsiders.where(F.col("outsiders") > CROWDED_BUCKET))
+    if contested.isEmpty():
+        return crowded
+    members = look_up(crowded, contested, ["bucket"], "semi").withColumn("text", F.col("item.text"))
+    rarest = _where_sources_meet(_rarest_shingles(texts.join(members, "text", "semi"), threshold))
+    divided = members.join(rarest.select("text", F.col("bucket").alias("shingle")), "text").select(
+        "item", "source_system", F.xxhash64("bucket", "shingle").alias("bucket")
+    )
+    return look_up(crowded, contested, ["bucket"], "anti").unionByName(_where_sources_meet(divided))
+
+
 def _rarest_shingles(texts: DataFrame, threshold: float) -> DataFrame:
-    """So many of each text's rarest shingles that any two similar texts have one in common.
+    """As buckets, so many of each text's rarest shingles that two similar texts must share one.
 
-    Boilerplate is what crowds a bucket, and being frequent it is never among them.
+    Boilerplate is what crowds a bucket, and being frequent it comes last.
     """
-    held = texts.select("text", F.explode("shingles").alias("shingle"))
+    owner = ["text", "source_system"]
+    held = texts.select(*owner, F.explode("shingles").alias("shingle"))
     counted = look_up(held, held.groupBy("shingle").count(), ["shingle"], "inner")
     ranked = F.sort_array(F.collect_list(F.struct("count", "shingle")))
     least_shared = F.floor(F.size(ranked) * threshold).cast("int")
     rarest = F.slice(ranked.shingle, 1, F.size(ranked) - least_shared + 1)
-    return counted.groupBy("text").agg(F.explode(rarest).alias("shingle"))
+    return counted.groupBy(*owner).agg(F.explode(rarest).alias("bucket"))
 
 
 def _tile_number(item: str, items: str) -> Column:

@@ -107,10 +107,14 @@ class BatchTable:
             return
         thinned = F.col(FOLDER).isin([loss[FOLDER] for loss in losses if not loss.all])
         rows = marked.where(thinned & ~goes).drop("_goes")
+        if not is_small(matching):
+            # Unlike a broadcast, the join has scattered the folders' rows.
+            rows = self._table.regrouped(rows)
         if replacement is not None:
             folder, _ = self._choose_folders(replacement)
-            rows = rows.unionByName(replacement.withColumn(FOLDER, folder))
-        self._table.rewrite(rows, dropping=[loss[FOLDER] for loss in losses if loss.all])
+            rows = rows.unionByName(self._table.regrouped(replacement.withColumn(FOLDER, folder)))
+        emptied = [loss[FOLDER] for loss in losses if loss.all]
+        self._table.rewrite(rows, dropping=emptied, regroup=False)
 
     def pack(self, whole_batches: bool = False) -> None:
         """Merge small folders, except those that a retry may yet have to replace.

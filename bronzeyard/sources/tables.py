@@ -147,6 +147,10 @@ class Table:
         """The rows of the named partitions. No other folder is opened."""
         return self.read().where(F.col(self._partition_by).isin(list(values)))
 
+    def regrouped(self, rows: DataFrame) -> DataFrame:
+        """The rows, shuffled so that a small partition gets one file and a large one many."""
+        return rows.hint("rebalance", self._partition_by) if self._partition_by else rows
+
     def append(self, rows: DataFrame) -> None:
         """Add rows by column name. Rows that don't fit the schema are refused as a whole."""
         check_columns(rows, self.schema)
@@ -170,17 +174,17 @@ class Table:
         """Store the rows in place of the partitions they fall into, and keep all others.
 
         Repeating this changes nothing, a new partition appears whole or not at all, and writers of
-        different partitions may work at once. ``regroup=False`` saves the shuffle that gathers
-        each partition's rows, which is pointless if there is only one.
+        different partitions may work at once. ``regroup=False`` saves a shuffle where each
+        partition's rows lie together already.
         """
         if not self._partition_by:
             raise ValueError(f"{self.name} has no partitions")
         check_columns(rows, self.schema)
         with self._writing():
             self._prepare_overwrite()
-        self._insert(rows, overwrite=True, regroup=regroup)
+        self._insert(self.regrouped(rows) if regroup else rows, overwrite=True)
 
-    def rewrite(self, rows: DataFrame, dropping: Sequence[str] = ()) -> None:
+    def rewrite(self, rows: DataFrame, dropping: Sequence[str] = (), regroup: bool = True) -> None:
         """Replace the rows' partitions, or all of an unpartitioned table, and drop the named ones.
 
         The rows may derive from the table. They are staged completely before anything is
@@ -188,7 +192,7 @@ class Table:
         """
         check_columns(rows, self.schema)
         with self._writing():
-            self._stage_and_install(rows, dropping)
+            self._stage_and_install(self.regrouped(rows) if regroup else rows, dropping)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that the rows fall into, and no others.
@@ -200,12 +204,12 @@ class Table:
             stored = self.read()
             if not self._is_registered():
                 self._create()
-                self._insert(combine(stored), overwrite=True)
+                self._insert(self.regrouped(combine(stored)), overwrite=True)
                 return
             if self._partition_by:
                 touched = rows.select(self._partition_by).distinct().collect()
                 stored = self.read_partitions([value for (value,) in touched])
-            self._stage_and_install(combine(stored))
+            self._stage_and_install(self.regrouped(combine(stored)))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put the rows in place of stored ones with equal keys.
@@ -262,9 +266,7 @@ class Table:
                 raise ValueError(f"{self.name} lacks the option partitionOverwriteMode 'dynamic'")
         self._create()
 
-    def _insert(self, rows: DataFrame, overwrite: bool, regroup: bool = True) -> None:
-        if self._partition_by and regroup:
-            rows = rows.hint("rebalance", self._partition_by)
+    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         rows.select(*self.spark.table(self.name).columns).write.insertInto(self.name, overwrite)
 
     def _drop_partitions(self, values: Sequence[str]) -> None:

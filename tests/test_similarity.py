@@ -62,3 +62,14 @@ def test_boilerplate_copies_and_long_texts_lose_no_pair(spark, as_if_large, monk
     ]
     pairs = similarity.similar_listings(frame(spark, schemas.OPPORTUNITY_FEED, listings))
     assert_finds(pairs, all_similar_pairs(listings))
+
+
+def test_a_crowd_from_one_source_is_paired_without_being_divided(spark, monkeypatch):
+    monkeypatch.delattr(similarity, "_rarest_shingles")
+    text = " ".join(f"w{number}" for number in range(60))
+    listings = [
+        delivery(n, str(n), "north" if n > 2 else f"other-{n}", description=f"{text} lot{n}")
+        for n in range(400)
+    ]
+    pairs = similarity.similar_listings(frame(spark, schemas.OPPORTUNITY_FEED, listings))
+    assert_finds(pairs, all_similar_pairs(listings))
