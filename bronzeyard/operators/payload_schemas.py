@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bronzeyard.core.skew import look_up
 from bronzeyard.functions.json_values import json_shape, parse_all_fields
 from bronzeyard.schemas import VERSION_KEY
+from bronzeyard.sources.schema_guard import SchemaMismatch
 
 
 def infer_schemas(rows: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
@@ -82,6 +83,13 @@ def schema_drift(records: DataFrame, specs: DataFrame) -> DataFrame:
     )
 
 
+def check_payloads(records: DataFrame, specs: DataFrame) -> None:
+    """Require that every payload has just the fields and types of its schema version."""
+    fault = schema_drift(records, specs).first()
+    if fault:
+        raise SchemaMismatch(fault.field_name, f"of {fault.entity_type} is {fault.issue}")
+
+
 def _drift_issues(shape: Column, specs: Column) -> Column:
     def finding(field_name: Column | str, issue: Column | str) -> Column:
         return F.struct(F.lit(field_name).alias("field_name"), F.lit(issue).alias("issue"))

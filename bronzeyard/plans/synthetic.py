@@ -10,6 +10,7 @@ from bronzeyard.operators.envelope import wrap
 from bronzeyard.operators.manifest import build_manifest
 from bronzeyard.operators.masking import blank_out, mask, masked_feeds
 from bronzeyard.operators.parameters import DEFAULT_SEED
+from bronzeyard.operators.payload_schemas import check_payloads
 from bronzeyard.operators.synthetic_load import load_synthetic
 from bronzeyard.plans import sql_fragments as sql
 from bronzeyard.schemas import FEED_KEY, MANIFEST, SOURCE_RECORD_KEY
@@ -20,9 +21,10 @@ from bronzeyard.sources.raw_files import PARTITIONED_LAYOUT
 
 def synthetic_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill an area with two invented batches for all registered sources, and show the records."""
-    registry, area = Inputs(spark, data_dir).registry, BronzeArea.scratch(spark)
+    inputs, area = Inputs(spark, data_dir), BronzeArea.scratch(spark)
     for batch_id in ("first", "second"):
-        load_synthetic(area, registry, batch_id=batch_id, seed=DEFAULT_SEED)
+        load_synthetic(area, inputs.registry, batch_id=batch_id, seed=DEFAULT_SEED)
+    check_payloads(area.records.read(), inputs.field_specs)
     shown = F.from_json("raw_payload_json", "duplicate_group_hint string, buyer_id string")
     return (
         area.records.read()

@@ -9,6 +9,8 @@ _EVERYWHERE = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Runs and increments repeat the same plans, more of them than the default cache can hold.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 _ON_A_CLUSTER = {
     # Streams remember one entry per record or version, which outgrows the executors' heaps.

@@ -16,6 +16,8 @@ def spark():
             "spark.driver.memory": "4g",
             # Short runs are over before the optimising compiler pays off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            # Every stream clones the session, and would otherwise compile its code anew.
+            "spark.sql.artifact.isolation.enabled": "false",
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "America/New_York",
         },

@@ -4,11 +4,13 @@ import json
 import re
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
-from bronzeyard import Inputs, schemas
+from bronzeyard import Inputs, SchemaMismatch, schemas
 from bronzeyard.operators.compaction import compact_lines
 from bronzeyard.operators.envelope import wrap
+from bronzeyard.operators.payload_schemas import check_payloads
 from bronzeyard.operators.payloads import unpack_opportunities
 from bronzeyard.operators.raw_lines import data_lines, number_lines
 from bronzeyard.operators.repair import restore_from_raw_lines
@@ -168,3 +170,11 @@ def test_unreadable_payloads_are_quarantined_untouched(spark, area):
     unpacked, quarantined = unpack_opportunities(frame(spark, schemas.RECORDS, rows), area)
     assert tuples(unpacked, "source_record_id", "title", "estimated_value") == [("a", None, 2.5)]
     assert dicts(quarantined) == [cut_off]
+
+
+def test_a_payload_of_the_wrong_type_fails_the_check(spark):
+    spec = ("opportunities", "1.0", "lots", "number", True)
+    specs = frame(spark, schemas.FIELD_SPECS, [dict(zip(schemas.FIELD_SPECS.names, spec))])
+    check_payloads(frame(spark, schemas.RECORDS, [record("a", {"lots": 2})]), specs)
+    with pytest.raises(SchemaMismatch, match="lots"):
+        check_payloads(frame(spark, schemas.RECORDS, [record("a", {"lots": "2"})]), specs)
