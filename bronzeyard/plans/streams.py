@@ -142,7 +142,9 @@ FROM listings
 def stream_opportunity_buyer_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair arriving opportunities with their batch's buyer rows, whichever side comes first."""
     inputs = Inputs(spark, data_dir)
-    return _replay_into_table(opportunities.pair_with_buyers, inputs.opportunities, inputs.buyers)
+    lanes = opportunities.lanes_by_buyer(inputs.opportunities)
+    pair = partial(opportunities.pair_with_buyers, lanes=lanes)
+    return _replay_into_table(pair, inputs.opportunities, inputs.buyers)
 
 
 OPPORTUNITY_BUYER_PAIRS_SQL = f"""

@@ -2,16 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from bronzeyard import schemas
+from bronzeyard.core.skew import find_hot_keys
 from bronzeyard.functions.scalars import digest
 from bronzeyard.functions.times import as_instant, interval
 from bronzeyard.operators.current_state import StateTable
 from bronzeyard.operators.deliveries import with_id
+from bronzeyard.operators.enrichment import BUYER_KEY
 from bronzeyard.schemas import SOURCE_RECORD_KEY
 from bronzeyard.streaming.queries import apply_increments
 from bronzeyard.streaming.repeats import thin_out_repeats
@@ -48,18 +50,23 @@ def track_current_state(
     return apply_increments(deliveries, lambda rows, _: table.keep_newest(rows), checkpoint)
 
 
+def lanes_by_buyer(past_opportunities: DataFrame) -> Column:
+    """Lanes in proportion to each buyer's share of a stored feed, which for most buyers is one."""
+    return find_hot_keys(past_opportunities, BUYER_KEY).pieces_of(BUYER_KEY)
+
+
 def pair_with_buyers(
     opportunities: DataFrame,
     buyers: DataFrame,
     within: timedelta = timedelta(hours=24),
     disorder: timedelta = timedelta(hours=1),
-    lanes: int = 8,
+    lanes: int | Column = 8,
 ) -> DataFrame:
     """Pair deliveries of one batch, source and buyer that were received close to each other.
 
     Rows may come out of order by ``disorder``; once no partner can arrive any more they leave the
     state. A buyer's opportunities are divided among ``lanes``, and its rows are copied into each,
-    so that a dominant buyer doesn't fall to a single task.
+    so that a dominant buyer doesn't fall to a single task. A resumed query needs the same lanes.
     """
     key = ["batch_id", "source_system", "buyer_id"]
 
@@ -73,7 +80,7 @@ def pair_with_buyers(
         )
 
     own_lane = F.pmod(F.hash("delivery_id"), F.lit(lanes))
-    every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
+    every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes) - 1))
     left = deliveries(opportunities).withColumn("lane", own_lane).alias("opportunity")
     right = deliveries(buyers, "buyer_name", "buyer_type").withColumn("lane", every_lane)
     received, reach = F.col("opportunity.received"), interval(within)

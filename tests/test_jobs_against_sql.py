@@ -87,6 +87,7 @@ STATEMENTS = {
 # These take other paths on large tables: salted joins, sliced windows, many passes or folders.
 SIZE_DEPENDENT = [
     streams.stream_bronze_landing,
+    streams.stream_opportunity_buyer_join,
     ingestion.bronze_triggered_runs,
     maintenance.repair_double_appends,
     maintenance.reload_preview,
