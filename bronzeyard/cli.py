@@ -127,7 +127,8 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     _show("Counts", validation.validation_counts(records, area.manifest.read()))
     _show("Runs", validation.recent_runs(audit))
     _show("Batches", validation.count_by(records, "_ingestion_batch_id", "raw_record_count"))
-    _show("Faults", reconciliation.audit_against_records(audit, records).where("verdict != 'ok'"))
+    verdicts = reconciliation.audit_against_records(audit, area.all_records())
+    _show("Faults", verdicts.where("verdict != 'ok'"))
 
 
 def _tidy(spark: SparkSession, args: argparse.Namespace) -> None:

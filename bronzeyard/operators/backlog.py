@@ -111,7 +111,8 @@ def _plan_runs(
     else:
         batches = batches.join(waiting, "ingestion_batch_id", "left").fillna(0, "raw_record_count")
     batches = materialize(batches)
-    stored = area.records.read_batches(batches.select("ingestion_batch_id"))
+    ids = batches.select("ingestion_batch_id")
+    stored = area.records.read_batches(ids).unionByName(area.archive.read_batches(ids))
     return with_gate_state(batches, stored, area.audit.read()).select(
         "ingestion_batch_id",
         "source_environment",

@@ -22,6 +22,7 @@ from bronzeyard.operators.ingest import manifest_for_run, write_raw_files_and_re
 from bronzeyard.operators.parameters import RunContext
 from bronzeyard.schemas import RECORD_KEY
 from bronzeyard.sources.area import BronzeArea
+from bronzeyard.sources.batch_tables import BatchTable
 
 _BATCH = "_ingestion_batch_id"
 _DELIVERY = [*RECORD_KEY, _BATCH, "_ingested_at_utc"]
@@ -92,7 +93,8 @@ def roll_back(area: BronzeArea, environment: str) -> DataFrame:
     """Remove every batch that either table ascribes to the environment, so its id can load again.
 
     A batch leaves last from a table that names the environment, so a rerun still recognises it.
-    Raw files stay. Returns every batch with ``rolled_back`` and its counts beforehand.
+    Its rejects and archived rows go too, and deliveries that only it had superseded come back from
+    the archive. Raw files stay. Returns every batch with ``rolled_back`` and its counts beforehand.
     """
     with area.exclusive():
         stored = area.records.read().groupBy(_BATCH)
@@ -114,8 +116,12 @@ def roll_back(area: BronzeArea, environment: str) -> DataFrame:
         )
         doomed = batches.where("rolled_back")
         _remove_audit_rows(area, doomed.where("NOT named_by_audit"))
-        area.records.delete(doomed.select(_BATCH))
+        for table in (area.rejects, area.archive, area.records):
+            if table.exists():
+                table.delete(doomed.select(_BATCH))
         _remove_audit_rows(area, doomed.where("named_by_audit"))
+        if area.archive.exists():
+            _move(_newest_yet_archived(area), area.archive, area.records)
     counts = ["records_before", "audit_rows_before"]
     return batches.select("ingestion_batch_id", "rolled_back", *counts)
 
@@ -125,22 +131,31 @@ def _remove_audit_rows(area: BronzeArea, batches: DataFrame) -> None:
         area.audit.rewrite(look_up(area.audit.read(), batches, ["ingestion_batch_id"], "anti"))
 
 
+def _newest_yet_archived(area: BronzeArea) -> DataFrame:
+    time = "_ingested_at_utc"
+    newest = area.all_records().groupBy(*RECORD_KEY).agg(F.max(time).alias(time))
+    archived = area.archive.read().select(*_DELIVERY)
+    return look_up(archived, newest, newest.columns, "semi").distinct()
+
+
 def archive_superseded(area: BronzeArea, keep_for: timedelta = timedelta(days=30)) -> None:
     """Move old deliveries to the archive, unless they are their record's newest.
 
-    Age counts back from the newest record. Rows leave the record table only once the archive
-    holds them, and rows that a stopped run has archived already aren't archived again.
+    Age counts back from the newest record.
     """
     with area.exclusive():
-        expired = materialize(expired_deliveries(area.records.read(), keep_for))
-        batches = materialize(expired.select(_BATCH).distinct())
-        unarchived = expired
-        if area.archive.exists():
-            archived = area.archive.read_batches(batches).select(*_DELIVERY).distinct()
-            unarchived = materialize(expired.join(archived, _DELIVERY, "anti"))
-        touched = area.records.read_batches(batches)
-        area.archive.append(look_up(touched, unarchived, _DELIVERY, "semi"))
-        area.records.delete(expired)
+        _move(expired_deliveries(area.records.read(), keep_for), area.records, area.archive)
+
+
+def _move(deliveries: DataFrame, source: BatchTable, target: BatchTable) -> None:
+    """Rows leave only once the target has them, and a rerun after a stop copies none twice."""
+    deliveries = uncopied = materialize(deliveries)
+    batches = materialize(deliveries.select(_BATCH).distinct())
+    if target.exists():
+        copied = target.read_batches(batches).select(*_DELIVERY).distinct()
+        uncopied = materialize(deliveries.join(copied, _DELIVERY, "anti"))
+    target.append(look_up(source.read_batches(batches), uncopied, _DELIVERY, "semi"))
+    source.delete(deliveries)
 
 
 def expired_deliveries(records: DataFrame, keep_for: timedelta) -> DataFrame:

@@ -70,8 +70,7 @@ def restore_from_raw_lines(area: BronzeArea, lines: DataFrame, specs: DataFrame)
     """
     with area.exclusive():
         first_run = F.min(F.struct("started_at_utc", "source_environment", "is_synthetic"))
-        kept = area.records.read().unionByName(area.archive.read())
-        stored = kept.select("_ingestion_batch_id").distinct().toDF("batch_id")
+        stored = area.all_records().select("_ingestion_batch_id").distinct().toDF("batch_id")
         vanished = materialize(
             area.audit.read()
             .groupBy(F.col("ingestion_batch_id").alias("batch_id"))

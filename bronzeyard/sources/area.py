@@ -68,9 +68,14 @@ class BronzeArea(Workspace):
                 table.rediscover()
             yield
 
+    def all_records(self) -> DataFrame:
+        """The records, archived ones included. This is what the ledger accounts for."""
+        return self.records.read().unionByName(self.archive.read())
+
     def has_records(self, batch_id: str) -> bool:
-        """Whether any record of the batch is stored. Reading stops at the first one."""
-        return self.records.exists() and not self.records.read_batch(batch_id).isEmpty()
+        """Whether any record of the batch is stored or archived. Reading stops at the first."""
+        tables = (self.records, self.archive)
+        return any(table.exists() and not table.read_batch(batch_id).isEmpty() for table in tables)
 
     def has_audit_row(self, batch_id: str) -> bool:
         of_batch = F.col("ingestion_batch_id") == batch_id

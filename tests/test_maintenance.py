@@ -2,7 +2,7 @@
 
 import pytest
 
-from bronzeyard import schemas
+from bronzeyard import ingest, ingest_backlog, schemas
 from bronzeyard.operators import lifecycle, repair
 from bronzeyard.operators.current_state import (
     StateTable,
@@ -93,6 +93,25 @@ def test_a_stopped_purge_neither_loses_nor_doubles_a_row(spark, area):
     assert tuples(area.archive.read()) == tuples(frame(spark, schemas.RECORDS, expired))
 
 
+def test_an_archived_batch_stays_loaded_and_returns_if_its_successor_is_rolled_back(spark, area):
+    live = [record("a"), record("a"), record("b")]
+    staging = {"_source_environment": "staging"}
+    later = [
+        record("a", batch="s1", time=at(days=1), **staging),
+        record("a", batch="s2", time=at(days=40), **staging),
+        record("b", batch="b2", time=at(days=40)),
+    ]
+    with_history(area, live + later, [audit_row("s1", source_environment="staging")])
+    lifecycle.archive_superseded(area)
+    again = feeds(spark, [delivery(1, "a")]), registry(spark, "north")
+    assert ingest(area, *again, batch_id="b1").status == schemas.SKIPPED
+    assert tuples(ingest_backlog(area, *again), "status") == [(schemas.SKIPPED,)]
+
+    lifecycle.roll_back(area, "staging")
+    assert tuples(area.records.read(), *KEY) == [("b1", "a"), ("b1", "a"), ("b2", "b")]
+    assert tuples(area.archive.read(), *KEY) == [("b1", "b")]
+
+
 def test_packing_leaves_fewer_files_and_the_same_rows(spark, area):
     for batch in ("b1", "b2", "b3"):
         with_history(area, [record("a", batch=batch)] * 2, [audit_row(batch, 2)])
