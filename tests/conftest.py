@@ -11,7 +11,8 @@ from tests import odd_tables, support
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "*",
+        # All cores, and two attempts for every task.
+        "*,2",
         {
             "spark.driver.memory": "4g",
             # Short runs are over before the optimising compiler pays off.
