@@ -1,23 +1,21 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node merges into the first of its neighbourhood in a fresh random order. That
-shrinks any graph by a constant factor on average, so a chain of any length needs a logarithmic
-number of passes, and all passes together cost a small multiple of the first. The last few edges
-aren't worth further passes and are settled in memory.
+In each pass every node merges into the first of its neighbourhood in a fresh order, until no edge
+is left. A random order shrinks any graph by a constant factor on average, so a chain of any length
+needs a logarithmic number of passes, and all passes together cost a small multiple of the first.
+The first pass goes by the nodes' own order, which at once collapses stars around a least member.
 """
 
-from collections.abc import Iterator
+import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bronzeyard.core.scratch import materialize
+from bronzeyard.core.scratch import materialize, workspace
 from bronzeyard.core.skew import look_up
 
-# Passes go on until no more than this many edges are left.
-LAST_EDGES = 100_000
+# As the graph shrinks, so does the number of files that a pass writes.
+EDGES_PER_FILE = 250_000
 
 _ENDS = ["node", "neighbour"]
 
@@ -28,30 +26,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes are numbers, texts or bytes. A component is named after an arbitrary member. Nodes that
     only link to themselves are omitted.
     """
-    edges = _simplify(edges.toDF(*_ENDS))
-    merges: list[DataFrame] = []
-    while not merges or edges.count() > LAST_EDGES:
-        leaders = materialize(_choose_leaders(edges, seed=len(merges)))
-        merges.append(leaders)
-        edges = _simplify(_contract(edges, leaders))
-
-    components = _settle(edges)
-    for leaders in reversed(merges):
-        members = look_up(leaders.toDF("member", "node"), components, ["node"])
-        components = members.select(
-            F.col("member").alias("node"), F.coalesce("component", "node").alias("component")
-        )
-    return components
+    with workspace(edges.sparkSession) as space:
+        edges, left = space.store_counted(_simplify(edges.toDF(*_ENDS)))
+        merges: list[DataFrame] = []
+        while left:
+            files = math.ceil(left / EDGES_PER_FILE)
+            leaders = space.store(_choose_leaders(edges, seed=len(merges)).coalesce(files))
+            merges.append(leaders)
+            edges, left = space.store_counted(_simplify(_contract(edges, leaders)).coalesce(files))
+
+        components = merges.pop() if merges else edges.toDF("node", "component")
+        while merges:
+            members = look_up(merges.pop().toDF("member", "node"), components, ["node"])
+            components = members.select(
+                F.col("member").alias("node"), F.coalesce("component", "node").alias("component")
+            )
+            if merges:
+                components = space.store(components)
+        return materialize(components)
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("node") != F.col("neighbour"))
-    return materialize(proper.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS).distinct())
+    return proper.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS).distinct()
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id"))
+        rank = F.xxhash64(F.lit(seed), end) if seed else F.col(end)
+        return F.struct(rank.alias("rank"), F.col(end).alias("id"))
 
     first_end = F.least(*map(ranked, _ENDS))
     offers = edges.select(F.explode(F.array(*_ENDS)).alias("node"), first_end.alias("offer"))
@@ -65,23 +68,3 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
         led = look_up(moved, leaders.toDF(end, "leader"), [end], "inner", skewed_like=edges)
         moved = led.withColumn(end, F.col("leader")).select(*_ENDS)
     return moved
-
-
-def _settle(edges: DataFrame) -> DataFrame:
-    """The components of at most ``LAST_EDGES`` edges, by hooking roots and halving paths."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = [column for batch in batches for column in batch.columns]
-        if not columns:
-            return
-        ends = pa.concat_arrays(columns[0::2] + columns[1::2]).dictionary_encode()
-        pairs, nodes = ends.indices.to_numpy().reshape(2, -1), ends.dictionary
-        root = np.arange(len(nodes))
-        while (root[pairs[0]] != root[pairs[1]]).any():
-            np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch([nodes, nodes.take(root)], ["node", "component"])
-
-    layout = edges.toDF("node", "component").schema
-    return materialize(edges.coalesce(1).mapInArrow(label, layout))

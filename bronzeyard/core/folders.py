@@ -44,14 +44,17 @@ class Folder:
         entries = self._fs.listStatus(self._handle)
         return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in entries}
 
-    def write_note(self, name: str, text: str = "") -> None:
-        """Put a small text file into the folder."""
+    def write_file(self, name: str, content: bytes) -> None:
+        """Put a small file into the folder."""
         stream = self._fs.create((self / name)._handle, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_note(self, name: str, text: str = "") -> None:
+        self.write_file(name, text.encode())
+
     def read_note(self, name: str) -> str:
         stream = self._fs.open((self / name)._handle)
         try:

@@ -8,10 +8,13 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Somewhat below the size up to which Spark broadcasts a table by default.
-SMALL_BYTES = 8 * 2**20
+# Rows are measured for a broadcast if their files are no larger than Spark's own default limit.
+SMALL_BYTES = 10 * 2**20
+# The most that is ever broadcast.
+BROADCAST_ROWS, BROADCAST_BYTES = 200_000, 16 * 2**20
 
 
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
@@ -35,6 +38,17 @@ def is_small(rows: DataFrame) -> bool:
     return sum(sizes) <= SMALL_BYTES
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows themselves keep within ``BROADCAST_ROWS`` and ``BROADCAST_BYTES``.
+
+    Tiny files can hold any number of rows, so this computes them, up to one past the limit.
+    """
+    widths = [F.octet_length(rows[at].cast("string")) for at in range(len(rows.columns))]
+    first = rows.select(sum(map(F.zeroifnull, widths)).alias("bytes")).coalesce(1)
+    count, size = first.limit(BROADCAST_ROWS + 1).agg(F.count("*"), F.sum("bytes")).collect()[0]
+    return count <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session divides a shuffle into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

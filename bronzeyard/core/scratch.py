@@ -3,12 +3,16 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from bronzeyard.core.folders import Folder
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without and gets a new one."""
@@ -51,6 +55,37 @@ def held_briefly(rows: DataFrame, reader: SparkSession | None = None) -> Iterato
         yield _store(rows, folder.path, spark)
 
 
+@dataclass(frozen=True)
+class Workspace:
+    """Stores the steps of one computation. See ``workspace``."""
+
+    _folder: Folder
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        return _store(rows, (self._folder / uuid4().hex).path, rows.sparkSession)
+
+    def store_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        counted = Observation()
+        stored = self.store(rows.observe(counted, F.count("*").alias("rows")))
+        return stored, counted.get["rows"]
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """Room for steps that mustn't outlive a block; ``materialize`` the result before it ends.
+
+    Once a step is stored nothing reads its shuffle files again, so Spark is told to free them.
+    """
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        with Folder(spark, _application_folder(spark)).temporary_child("steps-") as folder:
+            yield Workspace(folder)
+    finally:
+        if before != "true":
+            spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def _store(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
     rows.write.parquet(path)
     return reader.read.schema(rows.schema).parquet(path)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bronzeyard.core.frames import is_small, shuffle_partitions
+from bronzeyard.core.frames import fits_broadcast, is_small, shuffle_partitions
 
 # A smaller group is never worth dividing, whatever its share of the rows.
 MIN_HOT_ROWS = 20_000
@@ -75,7 +75,7 @@ def look_up(
 ) -> DataFrame:
     """Join rows to a dimension that has one row per key, however skewed the rows are.
 
-    A dimension that is known to be small is broadcast. Otherwise the rows of a hot key are salted
+    A dimension that is measured as small is broadcast. Otherwise the rows of a hot key are salted
     by the partition they come from, which also parts identical rows, and only those keys'
     dimension rows are copied. Adaptive skew handling can't be left to do this: it skips joins
     against an aggregate. ``skewed_like`` is a table on which the hot keys are cheaper to find.
@@ -83,7 +83,10 @@ def look_up(
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would repeat the copied dimension rows")
     if is_small(dimension):
-        return rows.join(F.broadcast(dimension), list(keys), how)
+        if fits_broadcast(dimension):
+            return rows.join(F.broadcast(dimension), list(keys), how)
+        # Going by its files, Spark would broadcast it unasked.
+        dimension = dimension.hint("merge")
     hot = find_hot_keys(rows if skewed_like is None else skewed_like, keys)
     if not hot:
         return rows.join(dimension, list(keys), how)

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from bronzeyard import BUYERS, OPPORTUNITIES, Feed, schemas
-from bronzeyard.core import components, frames, skew
+from bronzeyard.core import frames, skew
 from bronzeyard.sources import batch_tables
 
 START = datetime(2026, 3, 1)
@@ -96,7 +96,6 @@ def small_counts_as_large():
         patch.setattr(frames, "SMALL_BYTES", -1)
         patch.setattr(skew, "MIN_HOT_ROWS", 4)
         patch.setattr(skew, "PROBE_FRACTION", 1.0)
-        patch.setattr(components, "LAST_EDGES", 20)
         patch.setattr(batch_tables, "ROWS_PER_FOLDER", 100)
         yield
 

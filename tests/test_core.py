@@ -66,6 +66,19 @@ def test_salted_join_spreads_a_hot_key_over_tasks(spark):
     assert max(hot for _, hot in per_task) <= 500_000
 
 
+@pytest.mark.parametrize(
+    ("count", "width", "is_broadcast"), [(1000, 1, True), (2_000_000, 1, False), (99, 10**6, False)]
+)
+def test_a_broadcast_goes_by_rows_not_files(spark, tmp_path, count, width, is_broadcast):
+    keys = spark.range(count, numPartitions=2).toDF("key")
+    written = keys.withColumn("name", F.repeat(F.lit("x"), width)).write
+    written.option("parquet.writer.version", "v2").parquet(str(tmp_path / "t"), compression="zstd")
+    dimension = spark.read.parquet(str(tmp_path / "t"))
+    assert is_small(dimension)
+    joined = look_up(spark.range(10).toDF("key"), dimension, ["key"])
+    assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == is_broadcast
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_sliced_windows_equal_a_sequential_pass(skewed, as_if_large, keys):
     plain, rows = skewed
@@ -117,6 +130,12 @@ def test_components_of_chains_stars_and_tangles(spark, as_if_large):
     assert partition_of(found) == partition_of(edges)
 
 
+def test_a_long_chain_is_one_component(spark):
+    chain = spark.range(150_000).select("id", F.col("id") + 1)
+    found = connected_components(chain).agg(F.count("*"), F.count_distinct("component"))
+    assert tuples(found) == [(150_001, 1)]
+
+
 def test_a_graph_without_edges_has_no_components(spark):
     assert connected_components(literal_rows(spark, [], columns(a=STRING, b=STRING))).isEmpty()
 
@@ -133,6 +152,15 @@ def test_rows_that_are_held_briefly_leave_nothing_behind(spark):
     assert not Folder(spark, path).exists()
 
 
+def test_a_workspace_leaves_no_files_and_no_setting_behind(spark):
+    before = spark.conf.get(scratch._FREE_SHUFFLES)
+    with scratch.workspace(spark) as space:
+        rows, count = space.store_counted(spark.range(3, numPartitions=1))
+        (path,) = rows.inputFiles()
+    assert count == 3 and not Folder(spark, path).exists()
+    assert spark.conf.get(scratch._FREE_SHUFFLES) == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
