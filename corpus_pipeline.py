@@ -6,6 +6,7 @@ Each stage takes ``(spark, docs, sf_dir)``. All but the last return documents wi
 from pyspark.sql import DataFrame, SparkSession
 
 from bronzeyard.core.scratch import materialize, workspace
+from bronzeyard.core.skew import look_up
 from bronzeyard.llm import quality, queries, secret_scan, simhash
 
 
@@ -15,7 +16,9 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Null texts are scored as empty ones. If none of the documents has a label, all stay.
     """
     labels = queries.training_labels(spark, sf_dir)
-    return quality.keep_good(docs, quality.fit_quality(quality.describe_documents(docs), labels))
+    examples = look_up(docs, labels.select("doc_id").distinct(), ["doc_id"], "semi")
+    model = quality.fit_quality(quality.describe_documents(examples), labels)
+    return quality.keep_good(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
