@@ -7,6 +7,7 @@ shuffled or stored by the scan.
 """
 
 from dataclasses import dataclass
+from string import ascii_letters, digits
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,7 +33,8 @@ class Kind:
 
 
 _ASSIGNMENT = r"""(?i:(password|passwd|secret|token|api_?key))["']? *[:=] *["']?"""
-_TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
+# Java tests listed characters by one table lookup, but ranges one after the other.
+_TOKEN_CHARACTER = f"[{ascii_letters}{digits}+/_-]"
 _MIXED = "^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])"
 KINDS = (
     Kind("assign", _ASSIGNMENT + "([A-Za-z0-9+/_.=-]+)", 2, 6, is_base=True),
@@ -41,8 +43,11 @@ KINDS = (
     Kind("url", r"://[^\s/:@]+:([^\s/:@]+)(?=@)", 1, 6, is_base=False),
     Kind("opaque", _TOKEN_CHARACTER + "{24,}={0,2}", 0, 24, is_base=False, value_shape=_MIXED),
 )
-# One pass with this spares most texts the search for each kind: every match contains one of it.
-_ANY_KIND = f"{_ASSIGNMENT}|{_TOKEN_CHARACTER}{{20}}|://"
+# Every match holds one of these quickly found signs, which spare most texts the search by kind.
+_SIGNS = (
+    r"""[:=](?://|(?<=(?i:password|passwd|secret|token|key)["']? ?.|  .))""",
+    _TOKEN_CHARACTER + "{20}",
+)
 
 # What people write where the real value is meant to go.
 _PLACEHOLDER = "(?i)example|sample|dummy|changeme|placeholder|your[_-]|xxxxx|123456"
@@ -150,7 +155,8 @@ def _identity() -> Column:
 
 
 def _is_suspect() -> Column:
-    return F.coalesce("text", F.lit("")).rlike(_ANY_KIND)
+    separator, long_run = map(F.coalesce("text", F.lit("")).rlike, _SIGNS)
+    return separator | long_run
 
 
 def _candidates(documents: DataFrame, repository: str, owner: str) -> DataFrame:
