@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bronzeyard.core.scratch import materialize
+from bronzeyard.core.scratch import held_briefly, materialize
 from bronzeyard.core.skew import look_up
 from bronzeyard.functions.scalars import digest, null_if_empty, parse_iso_date
 from bronzeyard.functions.wording import jaccard, shingles, words
@@ -28,6 +28,7 @@ MATCH_INPUTS = [HINT, *_WORDED, *_DATES, *_LABELS, "estimated_value"]
 # Only listings that share this much of their wording are worth scoring.
 CANDIDATE_SIMILARITY = 0.5
 HELD_OUT_EVERY = 5
+SCORED, COPY = "scored", "copy"
 _LEVELS = ["same", "close", "different"]
 
 
@@ -40,11 +41,18 @@ class Matching:
     report: DataFrame
 
 
-def match_listings(listings: DataFrame, workspace: Workspace) -> Matching:
+def match_listings(
+    listings: DataFrame, workspace: Workspace, miss_chance: float = 0.005
+) -> Matching:
     """Learn from hinted listings, and score similar pairs of which at least one has no hint.
 
-    Listings of one source that agree in all compared fields are copies and would score alike. Each
-    is paired only with the first of another such group, so n copies cost n pairs, not n squared.
+    A pair of exactly ``CANDIDATE_SIMILARITY`` goes unscored with ``miss_chance``, and a more
+    similar one more rarely still.
+
+    Listings of one source that agree in all compared fields are copies and score alike, so the
+    first stands for them all. A row whose ``relation`` is 'scored' holds for every one of the
+    ``left_copies`` with every one of the ``right_copies``. Rows whose relation is 'copy' name the
+    members: each has a group's first on the left, a further copy on the right, and probability 1.
     """
     profiles = materialize(listings.select("delivery_id", _profile().alias("profile")))
     total = profiles.count()
@@ -60,11 +68,20 @@ def match_listings(listings: DataFrame, workspace: Workspace) -> Matching:
         F.count_if(~F.col("is_duplicate")).alias("random_pairs"),
         F.avg(F.when(~F.col("is_duplicate"), found.cast("int"))).alias("false_match_rate"),
     )
+    members, groups = _copy_groups(listings)
+    firsts = listings.join(groups, "delivery_id", "semi")
+    similar = similar_listings(firsts, CANDIDATE_SIMILARITY, band_rows=4, miss_chance=miss_chance)
+    copies = members.where("first != delivery_id").select("first", "delivery_id", F.lit(COPY))
+    scored = similar.drop("similarity").withColumn("relation", F.lit(SCORED))
+    related = materialize(scored.union(copies))
+
+    described, pairs = profiles.join(members.drop("first"), "delivery_id"), related
+    for side in ("left", "right"):
+        end = described.toDF(f"{side}_delivery_id", side, f"{side}_copies")
+        pairs = look_up(pairs, end, [f"{side}_delivery_id"], "inner", skewed_like=related)
+    is_copy = F.col("relation") == COPY
     pairs = (
-        _candidates(listings)
-        .join(profiles.toDF("left_delivery_id", "left"), "left_delivery_id")
-        .join(profiles.toDF("right_delivery_id", "right"), "right_delivery_id")
-        .where(F.col("left.hint").isNull() | F.col("right.hint").isNull())
+        pairs.where(is_copy | F.col("left.hint").isNull() | F.col("right.hint").isNull())
         .withColumn("levels", _agreement(F.col("left"), F.col("right")))
         .select(
             "left_delivery_id",
@@ -73,26 +90,24 @@ def match_listings(listings: DataFrame, workspace: Workspace) -> Matching:
             F.col("left.source_record_id").alias("left_record_id"),
             F.col("right.source_system").alias("right_source_system"),
             F.col("right.source_record_id").alias("right_record_id"),
-            probability.alias("match_probability"),
-            found.alias("is_match"),
+            F.when(is_copy, 1.0).otherwise(probability).alias("match_probability"),
+            (is_copy | found).alias("is_match"),
+            *("relation", "left_copies", "right_copies"),
         )
     )
     return Matching(pairs, weights, workspace.store("match_model_report", report))
 
 
-def _candidates(listings: DataFrame) -> DataFrame:
+def _copy_groups(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each listing with its group's ``first`` and number of ``copies``; and the firsts alone."""
     has_hint = null_if_empty(F.col(HINT)).isNotNull()
     content = digest(F.to_json(F.struct("source_system", *MATCH_INPUTS).withField(HINT, has_hint)))
-    contents = materialize(listings.select("delivery_id", content.alias("content")))
-    firsts = contents.groupBy("content").agg(F.min("delivery_id").alias("first"))
-    copies = materialize(look_up(contents, firsts, ["content"]).where("delivery_id != first"))
-    originals = listings.join(copies, "delivery_id", "anti")
-
-    similar = similar_listings(originals, CANDIDATE_SIMILARITY, band_rows=4, miss_chance=0.15)
-    pairs = materialize(similar.drop("similarity"))
-    both_ways = pairs.toDF("first", "other").unionByName(pairs.toDF("other", "first"))
-    ends = ["delivery_id", "other"]
-    return pairs.union(copies.join(both_ways, "first").select(F.least(*ends), F.greatest(*ends)))
+    with held_briefly(listings.select("delivery_id", content.alias("content"))) as contents:
+        groups = contents.groupBy("content").agg(
+            F.min("delivery_id").alias("first"), F.count("*").alias("copies")
+        )
+        members = materialize(look_up(contents, groups, ["content"]).drop("content"))
+    return members, members.where("first = delivery_id")
 
 
 def _profile() -> Column:
@@ -129,17 +144,24 @@ def _agreement(left: Column, right: Column) -> Column:
 
 
 def _examples(profiles: DataFrame, total: int) -> DataFrame:
-    """One pair from different sources for each hint, and for each random handful of listings."""
-
-    def one_pair_per(group: Column, is_duplicate: bool) -> DataFrame:
-        place = F.struct("profile.source_system", "delivery_id")
-        left, right = F.col("left"), F.col("right")
+    """Every listing with one of another source: from its hint's group, and from a random one."""
+
+    def pairs_within(group: Column, is_duplicate: bool) -> DataFrame:
+        grouped = profiles.withColumn("group", group).where("group IS NOT NULL")
+        # Sources take a fresh order in each group, whose two ends are everyone's partners.
+        place = F.struct(F.xxhash64("group", "profile.source_system"), "delivery_id")
+        ends = grouped.groupBy("group").agg(
+            F.min_by("delivery_id", place).alias("first_id"),
+            F.min_by("profile", place).alias("first"),
+            F.max_by("profile", place).alias("last"),
+        )
+        mixed = materialize(ends.where("first.source_system != last.source_system"))
+        left, right, first = F.col("profile"), F.col("partner"), F.col("first")
+        partner = F.when(left.source_system == first.source_system, F.col("last")).otherwise(first)
         return (
-            profiles.where(group.isNotNull())
-            .groupBy(group.alias("group"))
-            .agg(F.min_by("profile", place), F.max_by("profile", place))
-            .toDF("group", "left", "right")
-            .where(left.source_system != right.source_system)
+            look_up(grouped, mixed, ["group"], "inner")
+            .where("delivery_id != first_id")
+            .withColumn("partner", partner)
             .select(
                 F.lit(is_duplicate).alias("is_duplicate"),
                 (F.xxhash64("group") % HELD_OUT_EVERY == 0).alias("is_held_out"),
@@ -148,7 +170,7 @@ def _examples(profiles: DataFrame, total: int) -> DataFrame:
         )
 
     handful = F.pmod(F.xxhash64("delivery_id"), F.lit(max(total // 3, 1)))
-    return one_pair_per(F.col("profile.hint"), True).unionByName(one_pair_per(handful, False))
+    return pairs_within(F.col("profile.hint"), True).unionByName(pairs_within(handful, False))
 
 
 def _learn_weights(examples: DataFrame) -> DataFrame:

@@ -1,22 +1,19 @@
 """Models that fill the categories and values which sources leave out.
 
 Each learns from the rows that have the field, less a held-out fifth on which it is then judged,
-and is stored as a Spark ML pipeline that later batches can load.
+and is stored as a Parquet table from which later batches are predicted.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, IndexToString, StringIndexerModel
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bronzeyard.core.scratch import materialize
 from bronzeyard.functions.scalars import is_positive_amount, null_if_empty
 from bronzeyard.functions.wording import words
+from bronzeyard.learning import naive_bayes, ridge
 from bronzeyard.sources.tables import Workspace
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
@@ -26,13 +23,6 @@ CATEGORY_INPUTS = ["title", "description"]
 _VALUE_LABELS = ["category_raw", "currency_code", "country", "region"]
 VALUE_INPUTS = [*CATEGORY_INPUTS, *_VALUE_LABELS]
 
-# The category model has a weight for each class and feature. Labels are free text, so only the
-# most frequent become classes, which keeps the model under 70 MB whatever the sources send.
-_CLASSES, _WORD_FEATURES = 256, 2**15
-# Few enough for the regression to be solved exactly, in a single pass over the rows.
-_VALUE_FEATURES = 512
-# The ridge penalty, in rows: a term seen about this seldom gets only part of its apparent effect.
-_SHRINKAGE = 16.0
 _LOG_RANGE = 700.0
 
 
@@ -55,20 +45,12 @@ def _split(target: Column) -> Column:
     return F.when(target.isNull(), UNLABELLED).when(is_held_out, TEST).otherwise(TRAIN)
 
 
-def _learn(
-    fit: Callable[[DataFrame], PipelineModel], train: DataFrame, path: str
-) -> PipelineModel | None:
+def _learn(fit: Callable[[DataFrame], DataFrame], train: DataFrame, path: str) -> str | None:
+    """Store the model, and tell where. Without training rows there is none."""
     if train.isEmpty():
         return None
-    model = fit(train)
-    model.save(path)
-    return model
-
-
-def _most_frequent(rows: DataFrame, value: Column, count: int) -> list[str]:
-    """Ties go by name, so a refit picks the same."""
-    counts = rows.select(value.alias("value")).groupBy("value").count()
-    return [row.value for row in counts.orderBy(F.desc("count"), "value").take(count)]
+    fit(train).write.parquet(path)
+    return path
 
 
 def impute_categories(listings: DataFrame, workspace: Workspace) -> Imputation:
@@ -76,45 +58,30 @@ def impute_categories(listings: DataFrame, workspace: Workspace) -> Imputation:
     label = tidy_label("category_raw")
     labelled = listings.withColumns({"label": label, "split": _split(label)})
     rows = materialize(_with_wording(labelled).drop(*CATEGORY_INPUTS))
-    path = workspace.new_path("Models/category")
-    model = _learn(_fit_categories, rows.where(F.col("split") == TRAIN), path)
-    predictions = materialize(_categorised(model, rows))
+    train = rows.where(F.col("split") == TRAIN)
+    path = _learn(naive_bayes.fit, train, workspace.new_path("Models/category"))
+    predictions = _categorised(path, rows)
     is_right = (F.col("predicted_category") == F.col("label")).cast("int")
     report = predictions.where(F.col("split") == TEST).agg(
         F.count("*").alias("test_rows"), F.avg(is_right).alias("accuracy")
     )
-    return Imputation(predictions, workspace.store("category_model_report", report), model and path)
+    return Imputation(predictions, workspace.store("category_model_report", report), path)
 
 
-def predict_categories(model: PipelineModel, listings: DataFrame) -> DataFrame:
+def predict_categories(model_path: str, listings: DataFrame) -> DataFrame:
     """Add ``predicted_category`` to rows with a title and a description."""
-    return _categorised(model, _with_wording(listings))
+    return _categorised(model_path, _with_wording(listings))
 
 
 def _with_wording(listings: DataFrame) -> DataFrame:
-    return listings.withColumn("terms", F.array_distinct(words(*CATEGORY_INPUTS)))
-
-
-def _fit_categories(train: DataFrame) -> PipelineModel:
-    """The complement form (Rennie et al., 2003) doesn't favour large classes when rows are few."""
-    labels = _most_frequent(train, F.col("label"), _CLASSES)
-    stages = [
-        StringIndexerModel.from_labels(labels, "label", "class", handleInvalid="skip"),
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=_WORD_FEATURES),
-        NaiveBayes(labelCol="class", modelType="complement"),
-    ]
-    return Pipeline(stages=stages).fit(train)
-
-
-def _categorised(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
-    kept = rows.drop("terms").columns
-    if model is None:
-        return rows.select(*kept, F.lit(None).cast("string").alias("predicted_category"))
-    indexer, *steps = model.stages
-    names = IndexToString(
-        inputCol="prediction", outputCol="predicted_category", labels=indexer.labels
-    )
-    return PipelineModel([*steps, names]).transform(rows).select(*kept, "predicted_category")
+    return listings.withColumn("slots", naive_bayes.word_slots(words(*CATEGORY_INPUTS)))
+
+
+def _categorised(model_path: str | None, rows: DataFrame) -> DataFrame:
+    name = "predicted_category"
+    if model_path is None:
+        return rows.drop("slots").withColumn(name, F.lit(None).cast("string"))
+    return naive_bayes.predict(rows.sparkSession.read.parquet(model_path), rows, name)
 
 
 def impute_values(listings: DataFrame, workspace: Workspace) -> Imputation:
@@ -122,12 +89,11 @@ def impute_values(listings: DataFrame, workspace: Workspace) -> Imputation:
     known = F.when(is_positive_amount(F.col("estimated_value")), F.col("estimated_value"))
     valued = listings.withColumns({"known_value": known, "split": _split(known)})
     rows = materialize(_with_value_terms(valued).drop(*VALUE_INPUTS))
-    train = rows.where(F.col("split") == TRAIN).withColumn("log_value", F.log("known_value"))
-    path = workspace.new_path("Models/value")
-    model = _learn(_fit_values, train, path)
-    predictions = materialize(_valued(model, rows))
+    train = rows.where(F.col("split") == TRAIN).withColumn("target", F.log("known_value"))
+    path = _learn(ridge.fit, train, workspace.new_path("Models/value"))
+    predictions = materialize(_valued(path, rows))
 
-    train_median = train.agg(F.percentile_approx("log_value", 0.5)).scalar()
+    train_median = train.agg(F.percentile_approx("target", 0.5)).scalar()
     errors = predictions.where(F.col("split") == TEST).select(
         F.abs(F.log("predicted_value") - F.log("known_value")).alias("model"),
         F.abs(train_median - F.log("known_value")).alias("baseline"),
@@ -137,36 +103,23 @@ def impute_values(listings: DataFrame, workspace: Workspace) -> Imputation:
         F.avg("model").alias("mean_log_error"),
         F.avg("baseline").alias("baseline_log_error"),
     )
-    return Imputation(predictions, workspace.store("value_model_report", report), model and path)
+    return Imputation(predictions, workspace.store("value_model_report", report), path)
 
 
-def predict_values(model: PipelineModel, listings: DataFrame) -> DataFrame:
+def predict_values(model_path: str, listings: DataFrame) -> DataFrame:
     """Add a finite, positive ``predicted_value`` to rows with a source and the ``VALUE_INPUTS``."""
-    return _valued(model, _with_value_terms(listings))
+    return _valued(model_path, _with_value_terms(listings))
 
 
 def _with_value_terms(listings: DataFrame) -> DataFrame:
-    names = ["source_system", *_VALUE_LABELS]
-    traits = [F.concat_ws("=", F.lit(f"{name}:"), tidy_label(name)) for name in names]
-    return listings.withColumn("terms", F.array_union(words(*CATEGORY_INPUTS), F.array(*traits)))
-
-
-def _fit_values(train: DataFrame) -> PipelineModel:
-    vocabulary = _most_frequent(train, F.explode("terms"), _VALUE_FEATURES)
-    penalty = _SHRINKAGE / train.count()
-    stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features"),
-        LinearRegression(
-            labelCol="log_value", solver="normal", regParam=penalty, standardization=False
-        ),
-    ]
-    return Pipeline(stages=stages).fit(train)
-
-
-def _valued(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
-    kept = rows.drop("terms").columns
-    if model is None:
-        return rows.select(*kept, F.lit(None).cast("double").alias("predicted_value"))
-    bounded = F.least(F.greatest("prediction", F.lit(-_LOG_RANGE)), F.lit(_LOG_RANGE))
-    # Sums vary in their last bits with the order in which tasks finish; three decimals hide that.
-    return model.transform(rows).select(*kept, F.exp(F.round(bounded, 3)).alias("predicted_value"))
+    traits = [*map(tidy_label, ["source_system", *_VALUE_LABELS])]
+    wording = F.array_distinct(words(*CATEGORY_INPUTS))
+    return listings.withColumn("slots", ridge.feature_slots(traits, wording))
+
+
+def _valued(model_path: str | None, rows: DataFrame) -> DataFrame:
+    value = F.lit(None).cast("double")
+    if model_path is not None:
+        logarithm = ridge.prediction(rows.sparkSession.read.parquet(model_path))
+        value = F.exp(F.least(F.greatest(logarithm, F.lit(-_LOG_RANGE)), F.lit(_LOG_RANGE)))
+    return rows.withColumn("predicted_value", value).drop("slots")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bronzeyard.core.frames import shuffle_partitions
-from bronzeyard.core.scratch import materialize
+from bronzeyard.core.scratch import held_briefly, materialize
 from bronzeyard.core.skew import look_up
 from bronzeyard.functions.scalars import fingerprint
 from bronzeyard.functions.wording import jaccard, minhash_bands, shingles, words
@@ -153,14 +153,14 @@ def _paired_in_tiles(members: DataFrame) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    sets = texts.select("text", "shingles")
-    similarity = jaccard(F.col("left"), F.col("right"))
-    return (
-        candidates.join(sets.toDF("left_text", "left"), "left_text")
-        .join(sets.toDF("right_text", "right"), "right_text")
-        .select("left_text", "right_text", similarity.alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-    )
+    with held_briefly(candidates) as stored:
+        pairs = stored
+        for side in ("left", "right"):
+            sets = texts.select("text", "shingles").toDF(f"{side}_text", side)
+            pairs = look_up(pairs, sets, [f"{side}_text"], "inner", skewed_like=stored)
+        similarity = jaccard(F.col("left"), F.col("right")).alias("similarity")
+        measured = pairs.select("left_text", "right_text", similarity)
+        return materialize(measured.where(F.col("similarity") >= threshold))
 
 
 def _for_all_copies(pairs: DataFrame, worded: DataFrame, texts: DataFrame) -> DataFrame:
@@ -175,7 +175,7 @@ def _for_all_copies(pairs: DataFrame, worded: DataFrame, texts: DataFrame) -> Da
     tile_pairs = pairs
     for side in ("left", "right"):
         text = f"{side}_text"
-        with_copies = tile_pairs.join(tiles.toDF(text, side), text, "left")
+        with_copies = look_up(tile_pairs, tiles.toDF(text, side), [text], skewed_like=pairs)
         tile_pairs = with_copies.withColumn(side, F.coalesce(side, F.array(text)))
     return _unfold(tile_pairs).select(
         F.least("left", "right").alias("left_delivery_id"),

@@ -7,7 +7,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from bronzeyard import Inputs, schemas
 from bronzeyard.learning import batch_anomalies, duplicate_matches, imputation
@@ -75,7 +75,7 @@ def test_held_out_answers_and_row_order_leave_the_stored_model_unchanged(
     assert learned.report.head().test_rows == 16
     assert None not in [prediction for _, prediction in predictions]
 
-    reloaded = predict(PipelineModel.load(learned.model_path), listings)
+    reloaded = predict(learned.model_path, listings)
     assert tuples(reloaded, "delivery_id", column) == predictions
 
     spoilt = [row | false if row["delivery_id"] % 5 == 0 else row for row in reversed(rows)]
@@ -90,12 +90,22 @@ def test_without_training_rows_nothing_is_predicted(spark, area, impute):
     assert {row[-1] for row in learned.predictions.collect()} == {None}
 
 
-def test_labels_beyond_the_most_frequent_cost_no_row_its_prediction(spark, area):
-    rare = [delivery(n, str(n), title="asphalt", category_raw=f"r{n}") for n in range(2000, 2600)]
-    rows = listings_on_topics() + rare
+def test_hundreds_of_categories_are_all_learnt(spark, area):
+    rows = [
+        delivery(n, str(n), title=f"supply of a{n // 5} b{n // 5}", category_raw=f"kind {n // 5}")
+        for n in range(3000)
+    ]
     learned = imputation.impute_categories(frame(spark, schemas.OPPORTUNITY_FEED, rows), area)
-    assert len(PipelineModel.load(learned.model_path).stages[0].labels) == 256
-    assert learned.predictions.where("predicted_category IS NOT NULL").count() == len(rows)
+    assert tuples(learned.report) == [(600, 1.0)]
+
+
+def test_a_long_notice_in_every_description_costs_no_accuracy(spark, area, data_root):
+    feed = Inputs(spark, str(data_root / "sf0.01")).opportunities
+    listings = current_rows(feed, [*imputation.VALUE_INPUTS, "estimated_value"])
+    notice = F.lit(" ".join(f"clause{number}" for number in range(520)))
+    padded = listings.withColumn("description", F.concat_ws(" ", "description", notice))
+    report = imputation.impute_values(padded, area).report.head()
+    assert report.mean_log_error <= 0.6 * report.baseline_log_error
 
 
 def twin_listings() -> list[dict]:
@@ -124,19 +134,32 @@ def twin_listings() -> list[dict]:
     return rows
 
 
-def test_a_flood_of_copies_gives_one_pair_for_each_copy(spark, area):
+def test_a_flood_of_copies_is_scored_once_and_listed_in_full(spark, area):
     rows = twin_listings()
     north, south = (row for row in rows if row["source_record_id"] == "200")
     rows += [north | {"delivery_id": number} for number in range(1000, 1060)]
     rows += [south | {"delivery_id": number} for number in range(2000, 2060)]
     matching = duplicate_matches.match_listings(frame(spark, schemas.OPPORTUNITY_FEED, rows), area)
     flood = matching.pairs.where("left_record_id = '200'")
-    assert tuples(flood, "left_delivery_id", "right_delivery_id") == [
-        (200, 201),
-        *[(200, number) for number in range(2000, 2060)],
-        *[(201, number) for number in range(1000, 1060)],
+    assert tuples(flood, "relation", "left_delivery_id", "right_delivery_id") == [
+        *[("copy", 200, number) for number in range(1000, 1060)],
+        *[("copy", 201, number) for number in range(2000, 2060)],
+        ("scored", 200, 201),
+    ]
+    assert set(tuples(flood, "left_copies", "right_copies", "is_match")) == {(61, 61, True)}
+
+
+def test_pairs_just_above_the_candidate_threshold_are_scored(spark, area):
+    def wording(pair: int, side: int) -> str:
+        return " ".join(f"p{pair}w{at}s{side * (at >= 43)}" for at in range(63))
+
+    rows = [
+        delivery(2 * pair + side, str(pair), source, description=wording(pair, side))
+        for pair in range(1000)
+        for side, source in enumerate(["north", "south"])
     ]
-    assert flood.select("match_probability").distinct().count() == 1
+    matching = duplicate_matches.match_listings(frame(spark, schemas.OPPORTUNITY_FEED, rows), area)
+    assert matching.pairs.count() >= 990
 
 
 def test_unhinted_duplicates_match_and_lookalikes_do_not(spark, area):
