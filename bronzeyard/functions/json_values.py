@@ -7,12 +7,12 @@ the row, and a number in quotes stays distinguishable from a number.
 import secrets
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # How times are written: in UTC, and with their microseconds.
-_TIME_OPTIONS = {
+TIME_OPTIONS = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -35,7 +35,7 @@ _JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?[0-9][0-9.E+-]*|[^"0-9-]+'
 
 def json_text(payload: Column, keep_nulls: bool) -> Column:
     """A struct as compact JSON, with its null fields spelt out or left out."""
-    return F.to_json(payload, {**_TIME_OPTIONS, "ignoreNullFields": not keep_nulls})
+    return F.to_json(payload, {**TIME_OPTIONS, "ignoreNullFields": not keep_nulls})
 
 
 def sorted_struct(schema: T.StructType, field: Callable[[str], Column] = F.col) -> Column:
@@ -59,6 +59,14 @@ def _sort_keys(value: Column, kind: T.DataType) -> Column:
     return value
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the last value count where a nested object repeats a key, as it does at the top.
+
+    Spark has only a session setting for this. The parsers below make it in the active session.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_fields(text: Column | str, names: Iterable[str] = ()) -> Column:
     """The named top-level fields as a struct of variants; null unless text is one JSON object.
 
@@ -74,6 +82,7 @@ def parse_all_fields(text: Column | str) -> Column:
 
 
 def _parse_object(text: Column | str, kind: T.DataType) -> Column:
+    accept_repeated_keys(SparkSession.active())
     # Spark's parser ignores whatever follows the first value. So the text is parsed as the first of
     # an array of two, and is whole only if the second turns out to be the seal that was put there.
     sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))

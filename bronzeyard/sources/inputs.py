@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from bronzeyard import schemas
 from bronzeyard.entities import BUYERS, OPPORTUNITIES, Feed
+from bronzeyard.functions.json_values import accept_repeated_keys
 from bronzeyard.sources.new_files import BYTES_PER_INCREMENT, new_files_reader
 
 
@@ -17,6 +18,9 @@ class Inputs:
     spark: SparkSession
     data_dir: str
 
+    def __post_init__(self):
+        accept_repeated_keys(self.spark)
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.data_dir}/{name}.parquet")
 

@@ -32,6 +32,7 @@ ODD_OBJECTS = [
     '{"source_record_id": "n", "title": {"b": [1, null], "a": true}, "Title": "case", "": 1}',
     '{"source_record_id": "d", "published_date": "2026-02-30", "closing_date": "2026-03-01\\n"}',
     '{"source_record_id": "big", "estimated_value": 123456789012345678901234567890}',
+    '{"extra": {"x": 1, "x": 2}, "source_record_id": "twice", "title": [{"k": 1, "k": null}]}',
     json.dumps({"source_record_id": "t", "title": AWKWARD_TEXT, "buyer_name": None}),
 ]
 
@@ -121,6 +122,7 @@ def _records(portal: str) -> list[dict]:
     numbers = ["x-9", "x-010", "x-" + "9" * 18, "x-" + "9" * 19, "x-1e3", "x-٣", "77", "x-5\n"]
     rows += [of_portal(number, batch="123", time=MISSING_HOUR) for number in numbers]
     spellings = ['{"a": 1, "b": [1.0]}', '{"b":[1],"a":1.0,"c":null}', '{"a": true}', '{"a": "1"}']
+    spellings += ['{"a": {"x": 1, "x": 2}}', '{"a": {"x": 2}}']
     rows += [of_portal("respelt", text, f"s{n}", at(days=n)) for n, text in enumerate(spellings)]
     rows += [of_portal("beta", text, schema_version="2.0-beta") for text in [*spellings, "[]"]]
     rows += [
