@@ -11,7 +11,9 @@ import random
 import threading
 import time
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+
+from py4j.protocol import Py4JError
 
 from bronzeyard.core.folders import Folder
 
@@ -36,7 +38,7 @@ def hold_lock(
         with folder.temporary_child(f"{scope}-") as ticket:
             folder.write_note(ticket.name)
             if not _has_rival(folder, ticket.name, lease_seconds):
-                with _renewing(folder, ticket.name, lease_seconds / 4):
+                with _renewing(folder, ticket.name, lease_seconds):
                     yield
                 return
         if time.monotonic() >= deadline:
@@ -55,12 +57,21 @@ def _has_rival(folder: Folder, own: str, lease_seconds: float) -> bool:
 
 
 @contextmanager
-def _renewing(folder: Folder, ticket: str, every_seconds: float) -> Iterator[None]:
-    released = threading.Event()
+def _renewing(folder: Folder, ticket: str, lease_seconds: float) -> Iterator[None]:
+    """Keep the ticket fresh in spite of failed writes, and fail the holder if it ever ran out."""
+    released, renewed_at = threading.Event(), time.monotonic()
+
+    def is_held() -> bool:
+        return time.monotonic() - renewed_at < lease_seconds
 
     def renew() -> None:
-        while not released.wait(every_seconds):
-            folder.write_note(ticket)
+        nonlocal renewed_at
+        while not released.wait(lease_seconds / 8) and is_held():
+            with suppress(OSError, Py4JError):
+                attempted_at = time.monotonic()
+                folder.write_note(ticket)
+                if is_held():
+                    renewed_at = attempted_at
 
     heartbeat = threading.Thread(target=renew, daemon=True)
     heartbeat.start()
@@ -69,3 +80,5 @@ def _renewing(folder: Folder, ticket: str, every_seconds: float) -> Iterator[Non
     finally:
         released.set()
         heartbeat.join()
+    if not is_held():
+        raise TimeoutError(f"the lease in {folder.path} ran out, so another run may have intruded")
