@@ -44,6 +44,11 @@ class Folder:
         entries = self._fs.listStatus(self._handle)
         return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in entries}
 
+    def find(self, pattern: str) -> list[str]:
+        """The paths below the folder that match a Hadoop glob, relative to the folder."""
+        found = self._fs.globStatus((self / pattern)._handle) or []
+        return [entry.getPath().toString().removeprefix(f"{self.path}/") for entry in found]
+
     def write_file(self, name: str, content: bytes) -> None:
         """Put a small file into the folder."""
         stream = self._fs.create((self / name)._handle, True)

@@ -49,6 +49,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return count <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES
 
 
+def held_in_memory(settings: DataFrame) -> DataFrame:
+    """A hand-kept table of at most ``BROADCAST_ROWS``, read once and cut off from its files."""
+    table = settings.coalesce(1).limit(BROADCAST_ROWS + 1).toArrow()
+    if len(table) > BROADCAST_ROWS:
+        raise ValueError(f"a table of settings has more than {BROADCAST_ROWS} rows")
+    return settings.sparkSession.createDataFrame(table, settings.schema).coalesce(1)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session divides a shuffle into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -16,7 +16,14 @@ from bronzeyard.entities import Feed
 from bronzeyard.functions.times import time_literal, utc_now
 from bronzeyard.operators.audit import audit_rows, run_status
 from bronzeyard.operators.envelope import is_accepted, screen, with_lineage
-from bronzeyard.operators.ingest import Step, StepListener, ignore_step, land, manifest_for_run
+from bronzeyard.operators.ingest import (
+    Step,
+    StepListener,
+    clear_raw_files_and_rejects,
+    ignore_step,
+    land,
+    manifest_for_run,
+)
 from bronzeyard.operators.parameters import (
     DEFAULT_ENVIRONMENT,
     resolve_environment,
@@ -68,10 +75,10 @@ def ingest_backlog(
     """Load every feed row under its own ``batch_id``, skipping batches that are stored already.
 
     ``batches`` names the ones to run instead, each once, by ``ingestion_batch_id`` and with its
-    ``source_environment``. Returns for each batch what the gate found, its status and its count.
+    ``source_environment`` and perhaps ``is_synthetic``. Returns for each batch what the gate found,
+    its status and its count.
     """
     started_at = utc_now()
-    is_synthetic = F.col("source_environment") == DEFAULT_ENVIRONMENT
     with area.exclusive():
         manifest = manifest_for_run(area, feeds, registry, started_at)
         on_step(Step.MANIFEST)
@@ -81,11 +88,13 @@ def ingest_backlog(
         runs, manifest_rows = run_together(area.spark, lambda: materialize(runs), manifest.count)
 
         unloaded = runs.where(~F.col("had_records")).select(
-            F.col("ingestion_batch_id").alias("batch_id"), "source_environment"
+            F.col("ingestion_batch_id").alias("batch_id"), "source_environment", "is_synthetic"
         )
+        clear_raw_files_and_rejects(area, unloaded.select("batch_id"))
         due = look_up(arrivals, unloaded, ["batch_id"], "inner")
         stamp = time_literal(started_at)
-        land(area, with_lineage(due, stamp, F.col("source_environment"), is_synthetic), on_step)
+        due = with_lineage(due, stamp, F.col("source_environment"), F.col("is_synthetic"))
+        land(area, due, manifest, on_step)
 
         area.audit.append(
             audit_rows(
@@ -93,11 +102,10 @@ def ingest_backlog(
                 started_at_utc=stamp,
                 completed_at_utc=time_literal(utc_now()),
                 manifest_row_count=manifest_rows,
-                is_synthetic=is_synthetic,
             )
         )
         on_step(Step.AUDIT)
-    return runs
+    return runs.drop("is_synthetic")
 
 
 def _plan_runs(
@@ -110,12 +118,15 @@ def _plan_runs(
         batches = waiting.withColumn("source_environment", F.lit(environment))
     else:
         batches = batches.join(waiting, "ingestion_batch_id", "left").fillna(0, "raw_record_count")
+    if "is_synthetic" not in batches.columns:
+        is_synthetic = F.col("source_environment") == DEFAULT_ENVIRONMENT
+        batches = batches.withColumn("is_synthetic", is_synthetic)
     batches = materialize(batches)
-    ids = batches.select("ingestion_batch_id")
-    stored = area.records.read_batches(ids).unionByName(area.archive.read_batches(ids))
+    stored = area.records_of(batches.select("ingestion_batch_id"))
     return with_gate_state(batches, stored, area.audit.read()).select(
         "ingestion_batch_id",
         "source_environment",
+        "is_synthetic",
         F.col("has_records").alias("had_records"),
         F.col("has_audit").alias("had_audit"),
         run_status(F.col("has_records")).alias("status"),

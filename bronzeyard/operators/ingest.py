@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bronzeyard import schemas
-from bronzeyard.core.frames import literal_rows, run_together
-from bronzeyard.core.scratch import materialize
+from bronzeyard.core.frames import held_in_memory, literal_rows, run_together
 from bronzeyard.entities import Feed
 from bronzeyard.functions.times import time_literal, utc_now
 from bronzeyard.operators.envelope import (
@@ -73,7 +72,7 @@ def ingest(
 ) -> RunSummary:
     """Load all rows of the feeds as one batch, unless that batch is stored already.
 
-    With a registry, the manifest is rebuilt from it and every registered source is accepted.
+    With a registry, the feeds' entity types are listed anew in the manifest, for all its sources.
     Without one, the stored manifest decides and stays as it is. Runs of one batch wait for each
     other; different batches load side by side. ``on_step`` hears of each step once it is durable.
     """
@@ -83,17 +82,21 @@ def ingest(
         on_step(Step.MANIFEST)
 
         arrivals = screen(feeds, manifest, run.batch_id)
-        already_loaded, already_audited, manifest_rows, (accepted, rejected) = run_together(
+        already_loaded, already_audited, has_leftovers, manifest_rows = run_together(
             area.spark,
             lambda: area.has_records(run.batch_id),
             lambda: area.has_audit_row(run.batch_id),
+            lambda: area.has_raw_files_or_rejects(run.batch_id),
             manifest.count,
-            arrivals.agg(F.count_if(is_accepted()), F.count_if(~is_accepted())).first,
         )
-        if not already_loaded:
+        if already_loaded:
+            accepted = arrivals.where(is_accepted()).count()
+        else:
+            if has_leftovers:
+                clear_raw_files_and_rejects(area, area.spark.range(1).select(F.lit(run.batch_id)))
             started_at = time_literal(run.started_at)
             stamped = with_lineage(arrivals, started_at, run.environment, run.is_synthetic)
-            land(area, stamped, on_step, is_one_batch=True, has_rejects=rejected > 0)
+            accepted = land(area, stamped, manifest, on_step, is_one_batch=True)
 
         summary = RunSummary(
             ingestion_batch_id=run.batch_id,
@@ -106,7 +109,8 @@ def ingest(
             is_synthetic=run.is_synthetic,
         )
         if not already_audited:
-            area.audit.append(literal_rows(area.spark, [astuple(summary)], schemas.AUDIT))
+            entry = literal_rows(area.spark, [astuple(summary)], schemas.AUDIT)
+            area.audit.put(entry, is_one_batch=True)
             on_step(Step.AUDIT)
     return summary
 
@@ -116,37 +120,42 @@ def manifest_for_run(
 ) -> DataFrame:
     """The manifest that a run goes by, in a form that other runs' overwrites can't disturb."""
     if registry is None:
-        if not area.manifest.exists():
-            raise ValueError("the area has no manifest yet; pass a registry to build one from")
-        return materialize(area.manifest.read())
+        manifest = area.manifest.snapshot()
+        if manifest.isEmpty():
+            raise ValueError("the area has no manifest rows; pass a registry to build them from")
+        return manifest
     entities = [feed.entity for feed in feeds]
-    manifest = build_manifest(registry, entities, started_at, PARTITIONED_LAYOUT)
-    area.manifest.overwrite(manifest)
+    manifest = held_in_memory(build_manifest(registry, entities, started_at, PARTITIONED_LAYOUT))
+    is_own = F.col("entity_type").isin([entity.name for entity in entities])
+    area.manifest.overwrite(manifest, keeping=~is_own)
     return manifest
 
 
 def land(
     area: BronzeArea,
     arrivals: DataFrame,
+    manifest: DataFrame,
     on_step: StepListener = ignore_step,
     is_one_batch: bool = False,
-    has_rejects: bool = True,
-) -> None:
-    """Store stamped arrivals of unloaded batches: raw files and rejects, then the records."""
-    write_raw_files_and_rejects(area, arrivals, has_rejects)
+) -> int:
+    """Store stamped arrivals of unloaded batches, records last; return the number of records."""
+    write_raw_files_and_rejects(area, arrivals, manifest)
     on_step(Step.RAW_FILES)
-    area.records.put(accepted_records(arrivals), is_one_batch)
+    count = area.records.put(accepted_records(arrivals), is_one_batch)
     on_step(Step.RECORDS)
+    return count
 
 
-def write_raw_files_and_rejects(
-    area: BronzeArea, arrivals: DataFrame, has_rejects: bool = True
-) -> None:
-    """Write accepted arrivals as raw lines and set the others aside, replacing any leftovers.
+def clear_raw_files_and_rejects(area: BronzeArea, batch_ids: DataFrame) -> None:
+    """Void what earlier runs and streams left of some batches, whichever sources they covered."""
+    area.raw_files.empty_batches(batch_id for (batch_id,) in batch_ids.toLocalIterator())
+    area.rejects.delete(batch_ids.toDF("_ingestion_batch_id"))
 
-    Knowing that there are no rejects saves a pass over the feeds.
-    """
-    writes = [lambda: area.raw_files.replace_folders(arrivals.where(is_accepted()))]
-    if has_rejects:
-        writes.append(lambda: area.rejects.put(rejected_rows(arrivals)))
-    run_together(area.spark, *writes)
+
+def write_raw_files_and_rejects(area: BronzeArea, arrivals: DataFrame, manifest: DataFrame) -> None:
+    """Write accepted arrivals as raw lines where the manifest says, and set the others aside."""
+    run_together(
+        area.spark,
+        lambda: area.raw_files.land(arrivals.where(is_accepted()), manifest),
+        lambda: area.rejects.put(rejected_rows(arrivals)),
+    )

@@ -11,15 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bronzeyard import schemas
-from bronzeyard.core.scratch import materialize
+from bronzeyard.core.scratch import held_briefly, materialize, workspace
 from bronzeyard.core.skew import look_up
 from bronzeyard.entities import Feed
 from bronzeyard.functions.times import interval, time_literal, utc_now
 from bronzeyard.operators.audit import audit_rows
 from bronzeyard.operators.counting import count_side_by_side
 from bronzeyard.operators.envelope import accepted_records, is_accepted, screen, with_lineage
-from bronzeyard.operators.ingest import manifest_for_run, write_raw_files_and_rejects
+from bronzeyard.operators.ingest import (
+    clear_raw_files_and_rejects,
+    manifest_for_run,
+    write_raw_files_and_rejects,
+)
 from bronzeyard.operators.parameters import RunContext
+from bronzeyard.operators.readmission import readmission_id
 from bronzeyard.schemas import RECORD_KEY
 from bronzeyard.sources.area import BronzeArea
 from bronzeyard.sources.batch_tables import BatchTable
@@ -56,24 +61,31 @@ def reload_stored_batches(
     registry: DataFrame | None = None,
     environment: str | None = None,
 ) -> DataFrame:
-    """Replace each stored batch that the feeds deliver again, and its audit rows.
+    """Replace each stored batch that the feeds deliver again, wherever the area holds any of it.
+
+    That is its raw files, whole or streamed, its rejects and what was readmitted from them, its
+    records, archived or not, and its audit rows.
 
     Returns the reloaded batches with their new ``raw_record_count``.
     """
     run = RunContext.start(environment=environment)
     started_at = time_literal(run.started_at)
-    with area.exclusive():
+    with area.exclusive(), workspace(area.spark) as space:
         manifest = manifest_for_run(area, feeds, registry, run.started_at)
         arrivals = screen(feeds, manifest)
         accepted = arrivals.where(is_accepted()).groupBy("batch_id")
-        fetched = materialize(accepted.agg(F.count("*").alias("raw_record_count")))
-        stored = area.records.read_batches(fetched.select("batch_id")).select(_BATCH).distinct()
+        fetched = space.store(accepted.agg(F.count("*").alias("raw_record_count")))
+        stored = area.records_of(fetched.select("batch_id")).select(_BATCH).distinct()
         reloaded = materialize(fetched.join(stored.toDF("batch_id"), "batch_id"))
+        ids = reloaded.select("batch_id").toDF(_BATCH)
 
+        _remove_readmitted(area, ids)
         due = look_up(arrivals, reloaded, ["batch_id"], "semi")
         due = with_lineage(due, started_at, run.environment, run.is_synthetic)
-        write_raw_files_and_rejects(area, due)
-        area.records.delete(reloaded.select("batch_id").toDF(_BATCH), accepted_records(due))
+        clear_raw_files_and_rejects(area, ids)
+        write_raw_files_and_rejects(area, due, manifest)
+        area.records.delete(ids, accepted_records(due))
+        area.archive.delete(ids)
 
         reloaded = reloaded.withColumnRenamed("batch_id", "ingestion_batch_id")
         entries = audit_rows(
@@ -85,10 +97,21 @@ def reload_stored_batches(
             status=schemas.SUCCEEDED,
             is_synthetic=run.is_synthetic,
         )
-        area.audit.upsert(entries, ["ingestion_batch_id"])
+        area.audit.replace_batches(entries)
     return reloaded
 
 
+def _remove_readmitted(area: BronzeArea, batch_ids: DataFrame) -> None:
+    """A reload judges all of a batch's rows anew, including those that were readmitted."""
+    if area.rejects.exists():
+        offshoots = area.rejects.read_batches(batch_ids).select(readmission_id()).distinct()
+        with held_briefly(offshoots.toDF(_BATCH)) as readmitted:
+            clear_raw_files_and_rejects(area, readmitted)
+            area.records.delete(readmitted)
+            area.archive.delete(readmitted)
+            area.audit.delete(readmitted.toDF("ingestion_batch_id"))
+
+
 def roll_back(area: BronzeArea, environment: str) -> DataFrame:
     """Remove every batch that either table ascribes to the environment, so its id can load again.
 
@@ -115,22 +138,16 @@ def roll_back(area: BronzeArea, environment: str) -> DataFrame:
             .withColumn("rolled_back", F.col("named_by_records") | F.col("named_by_audit"))
         )
         doomed = batches.where("rolled_back")
-        _remove_audit_rows(area, doomed.where("NOT named_by_audit"))
+        area.audit.delete(doomed.where("NOT named_by_audit").select("ingestion_batch_id"))
         for table in (area.rejects, area.archive, area.records):
-            if table.exists():
-                table.delete(doomed.select(_BATCH))
-        _remove_audit_rows(area, doomed.where("named_by_audit"))
+            table.delete(doomed.select(_BATCH))
+        area.audit.delete(doomed.where("named_by_audit").select("ingestion_batch_id"))
         if area.archive.exists():
             _move(_newest_yet_archived(area), area.archive, area.records)
     counts = ["records_before", "audit_rows_before"]
     return batches.select("ingestion_batch_id", "rolled_back", *counts)
 
 
-def _remove_audit_rows(area: BronzeArea, batches: DataFrame) -> None:
-    if not batches.isEmpty():
-        area.audit.rewrite(look_up(area.audit.read(), batches, ["ingestion_batch_id"], "anti"))
-
-
 def _newest_yet_archived(area: BronzeArea) -> DataFrame:
     time = "_ingested_at_utc"
     newest = area.all_records().groupBy(*RECORD_KEY).agg(F.max(time).alias(time))
@@ -149,13 +166,14 @@ def archive_superseded(area: BronzeArea, keep_for: timedelta = timedelta(days=30
 
 def _move(deliveries: DataFrame, source: BatchTable, target: BatchTable) -> None:
     """Rows leave only once the target has them, and a rerun after a stop copies none twice."""
-    deliveries = uncopied = materialize(deliveries)
-    batches = materialize(deliveries.select(_BATCH).distinct())
-    if target.exists():
-        copied = target.read_batches(batches).select(*_DELIVERY).distinct()
-        uncopied = materialize(deliveries.join(copied, _DELIVERY, "anti"))
-    target.append(look_up(source.read_batches(batches), uncopied, _DELIVERY, "semi"))
-    source.delete(deliveries)
+    with workspace(source.spark) as space:
+        deliveries = uncopied = space.store(deliveries)
+        batches = space.store(deliveries.select(_BATCH).distinct())
+        if target.exists():
+            copied = target.read_batches(batches).select(*_DELIVERY).distinct()
+            uncopied = space.store(deliveries.join(copied, _DELIVERY, "anti"))
+        target.append(look_up(source.read_batches(batches), uncopied, _DELIVERY, "semi"))
+        source.delete(deliveries)
 
 
 def expired_deliveries(records: DataFrame, keep_for: timedelta) -> DataFrame:
@@ -169,10 +187,8 @@ def expired_deliveries(records: DataFrame, keep_for: timedelta) -> DataFrame:
 
 
 def pack_small_files(area: BronzeArea) -> None:
-    """Merge the folder and the ledger file that each small run leaves. No row changes."""
+    """Merge the folders that each small run leaves. No row changes."""
     with area.exclusive():
         for table in area.batch_tables:
-            # The gate lets no retry write stored records again, but one may rewrite its rejects.
-            table.pack(whole_batches=table is area.records)
-        if area.audit.exists():
-            area.audit.rewrite(area.audit.read().hint("rebalance"))
+            # The gate lets no retry write records or audit rows again, but one may write rejects.
+            table.pack(whole_batches=table in (area.records, area.audit))

@@ -102,6 +102,13 @@ def sync_manifest(
     return merged.select(*FEED_KEY, "action")
 
 
+def with_stored_records(manifest: DataFrame, records: DataFrame) -> DataFrame:
+    """Each manifest row's settings beside the number of its feed's ``stored_records``."""
+    counts = records.groupBy(*FEED_KEY).agg(F.count("*").alias("stored_records"))
+    settings = manifest.select(*FEED_KEY, "enabled_flag", "schema_version", "records_per_run")
+    return settings.join(counts, FEED_KEY, "left").fillna(0, "stored_records")
+
+
 def plan_landing(feed_rows: DataFrame, manifest: DataFrame) -> DataFrame:
     """The folder that the manifest names for each waiting batch, and how many rows would go there.
 

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bronzeyard.core.scratch import materialize
+from bronzeyard.core.scratch import workspace
 from bronzeyard.core.skew import look_up
 from bronzeyard.entities import STANDARD_ENTITIES, Entity, Feed
 from bronzeyard.operators.backlog import ingest_backlog
@@ -15,20 +15,28 @@ from bronzeyard.schemas import FEED_KEY
 from bronzeyard.sources.area import BronzeArea
 
 
-def readmit_rejects(
-    area: BronzeArea, entities: Sequence[Entity] = STANDARD_ENTITIES, environment: str | None = None
-) -> DataFrame:
+def readmission_id() -> Column:
+    """The batch that a rejected row becomes part of: ``<batch>+<source>+<entity type>``."""
+    return F.concat_ws("+", "_ingestion_batch_id", *FEED_KEY)
+
+
+def readmit_rejects(area: BronzeArea, entities: Sequence[Entity] = STANDARD_ENTITIES) -> DataFrame:
     """Ingest the rejected rows of feeds that the manifest now enables; return the batches run.
 
-    What a batch rejected of one feed becomes the batch ``<batch>+<source>+<entity type>``. Stored
-    batches thus stay as they were audited, and the ordinary gate lets each row in only once.
+    What a batch rejected of one feed becomes a batch of its own, in the original's environment.
+    Stored batches thus stay as they were audited, and the ordinary gate lets each row in only once.
     """
-    with area.exclusive():
-        held_back = area.rejects.read().where(F.col("reject_reason") == FEED_NOT_ENABLED)
-        enabled = enabled_rows(area.manifest.read()).select(*FEED_KEY)
-        due = materialize(look_up(held_back, enabled, FEED_KEY, "semi"))
-    feeds = [_as_feed(due, entity) for entity in entities]
-    return ingest_backlog(area, feeds, environment=environment)
+    with workspace(area.spark) as space:
+        with area.exclusive():
+            held_back = area.rejects.read().where(F.col("reject_reason") == FEED_NOT_ENABLED)
+            is_known = F.col("entity_type").isin([entity.name for entity in entities])
+            enabled = enabled_rows(area.manifest.read()).where(is_known).select(*FEED_KEY)
+            due = space.store(look_up(held_back, enabled, FEED_KEY, "semi"))
+        batches = due.groupBy(readmission_id().alias("ingestion_batch_id")).agg(
+            F.min("_source_environment").alias("source_environment"),
+            F.bool_and("_is_synthetic").alias("is_synthetic"),
+        )
+        return ingest_backlog(area, [_as_feed(due, entity) for entity in entities], batches=batches)
 
 
 def _as_feed(rejects: DataFrame, entity: Entity) -> Feed:
@@ -37,7 +45,7 @@ def _as_feed(rejects: DataFrame, entity: Entity) -> Feed:
         rejects.where(F.col("entity_type") == entity.name)
         .withColumn("payload", F.from_json("raw_payload_json", entity.payload_schema))
         .select(
-            F.concat_ws("+", "_ingestion_batch_id", *FEED_KEY).alias("batch_id"),
+            readmission_id().alias("batch_id"),
             "source_system",
             *[F.col("payload")[name].alias(name) for name in fields],
         )

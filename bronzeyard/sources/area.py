@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bronzeyard import schemas
-from bronzeyard.core.frames import run_together
+from bronzeyard.core.frames import run_together, union_all
 from bronzeyard.sources.batch_tables import BatchTable
 from bronzeyard.sources.locks import hold_lock
 from bronzeyard.sources.raw_files import RawFiles
@@ -32,8 +32,8 @@ class BronzeArea(Workspace):
         return BatchTable(self, "bronze_raw_records", schemas.RECORDS, "_ingestion_batch_id")
 
     @cached_property
-    def audit(self) -> Table:
-        return self.table("bronze_ingestion_runs", schemas.AUDIT)
+    def audit(self) -> BatchTable:
+        return BatchTable(self, "bronze_ingestion_runs", schemas.AUDIT, "ingestion_batch_id")
 
     @cached_property
     def rejects(self) -> BatchTable:
@@ -58,7 +58,7 @@ class BronzeArea(Workspace):
     @property
     def batch_tables(self) -> list[BatchTable]:
         lines = [self.quarantined_lines, self.picked_up_files]
-        return [self.records, self.rejects, self.archive, *lines]
+        return [self.records, self.rejects, self.archive, self.audit, *lines]
 
     @contextmanager
     def exclusive(self, batch_id: str | None = None) -> Iterator[None]:
@@ -72,14 +72,20 @@ class BronzeArea(Workspace):
         """The records, archived ones included. This is what the ledger accounts for."""
         return self.records.read().unionByName(self.archive.read())
 
-    def has_records(self, batch_id: str) -> bool:
-        """Whether any record of the batch is stored or archived. Reading stops at the first."""
+    def records_of(self, batch_ids: DataFrame) -> DataFrame:
+        """The records of some batches, archived ones included."""
         tables = (self.records, self.archive)
-        return any(table.exists() and not table.read_batch(batch_id).isEmpty() for table in tables)
+        return union_all(table.read_batches(batch_ids) for table in tables)
+
+    def has_records(self, batch_id: str) -> bool:
+        """Whether any record of the batch is stored or archived."""
+        return self.records.has_batch(batch_id) or self.archive.has_batch(batch_id)
+
+    def has_raw_files_or_rejects(self, batch_id: str) -> bool:
+        return self.raw_files.has_folders(batch_id) or self.rejects.has_batch(batch_id)
 
     def has_audit_row(self, batch_id: str) -> bool:
-        of_batch = F.col("ingestion_batch_id") == batch_id
-        return self.audit.exists() and not self.audit.read().where(of_batch).isEmpty()
+        return self.audit.has_batch(batch_id)
 
     def import_history(
         self,

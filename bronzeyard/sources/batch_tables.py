@@ -8,8 +8,11 @@ keep folders at a handy size. Either way an id tells which few folders can hold
 The rest of a folder's name is the load that wrote it, so that repeating a load replaces it.
 """
 
+import hashlib
 import math
 from collections.abc import Collection
+from functools import reduce
+from operator import or_
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bronzeyard import schemas
-from bronzeyard.core.frames import is_small
 from bronzeyard.core.skew import look_up
 from bronzeyard.sources.schema_guard import check_columns, check_not_null
 from bronzeyard.sources.tables import Workspace
@@ -25,6 +27,8 @@ from bronzeyard.sources.tables import Workspace
 FOLDER = "_folder"
 ROWS_PER_FOLDER = 2_000_000
 _HASH_DIGITS = 32
+# A shared prefix of up to six digits suffices for 3e13 rows in one load.
+_PREFIX_LENGTHS = (*range(7), _HASH_DIGITS)
 _WHOLE_BATCH = "whole"
 
 
@@ -59,9 +63,15 @@ class BatchTable:
 
     def read_batch(self, batch_id: str) -> DataFrame:
         """One batch's rows, from the folders that can hold them."""
-        in_reach = _hashed(F.lit(batch_id)).startswith(F.substring_index(FOLDER, "-", 1))
+        # A metastore can test literal prefixes itself, and then lists no other folder.
+        hashed, folder = hashlib.sha256(batch_id.encode()).hexdigest(), F.col(FOLDER)
+        in_reach = reduce(or_, [folder.startswith(f"{hashed[:n]}-") for n in _PREFIX_LENGTHS])
         return self._table.read().where(in_reach & (F.col(self._batch) == batch_id)).drop(FOLDER)
 
+    def has_batch(self, batch_id: str) -> bool:
+        """Whether any row of the batch is stored. Reading stops at the first."""
+        return self.exists() and not self.read_batch(batch_id).isEmpty()
+
     def read_batches(self, batch_ids: DataFrame, without_loads: Collection[str] = ()) -> DataFrame:
         """The rows of the batches in a one-column table of distinct ids, which is read twice."""
         batch_ids = batch_ids.toDF(self._batch)
@@ -76,10 +86,11 @@ class BatchTable:
         """The ids of the loads that have rows in the table. This reads no data."""
         return set(map(_load_of, self.folders()))
 
-    def put(self, rows: DataFrame, is_one_batch: bool = False) -> None:
-        """Store whole batches, each in a folder of its own that a repeated call replaces."""
+    def put(self, rows: DataFrame, is_one_batch: bool = False) -> int:
+        """Store whole batches, each in a folder that a repeated call replaces; count their rows."""
         folder = F.concat(_hashed(F.col(self._batch)), F.lit(f"-{_WHOLE_BATCH}"))
-        self._table.replace_partitions(rows.withColumn(FOLDER, folder), regroup=not is_one_batch)
+        placed = rows.withColumn(FOLDER, folder)
+        return self._table.replace_partitions(placed, regroup=not is_one_batch)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add rows of any batches. Rows that don't fit the schema are refused as a whole.
@@ -98,6 +109,8 @@ class BatchTable:
         several times. Folders that lose all rows are dropped, those that lose some are rewritten,
         and the rest stay untouched.
         """
+        if replacement is None and not self.exists():
+            return
         held = self._within_reach_of(matching)
         marked = look_up(held, matching.withColumn("_goes", F.lit(True)), matching.columns)
         goes = F.col("_goes").isNotNull()
@@ -107,14 +120,14 @@ class BatchTable:
             return
         thinned = F.col(FOLDER).isin([loss[FOLDER] for loss in losses if not loss.all])
         rows = marked.where(thinned & ~goes).drop("_goes")
-        if not is_small(matching):
-            # Unlike a broadcast, the join has scattered the folders' rows.
-            rows = self._table.regrouped(rows)
         if replacement is not None:
             folder, _ = self._choose_folders(replacement)
-            rows = rows.unionByName(self._table.regrouped(replacement.withColumn(FOLDER, folder)))
-        emptied = [loss[FOLDER] for loss in losses if loss.all]
-        self._table.rewrite(rows, dropping=emptied, regroup=False)
+            rows = rows.unionByName(replacement.withColumn(FOLDER, folder))
+        self._table.rewrite(rows, dropping=[loss[FOLDER] for loss in losses if loss.all])
+
+    def replace_batches(self, rows: DataFrame) -> None:
+        """Store the rows, which are read several times, in place of all that their batches had."""
+        self.delete(rows.select(self._batch).distinct(), rows)
 
     def pack(self, whole_batches: bool = False) -> None:
         """Merge small folders, except those that a retry may yet have to replace.
@@ -149,8 +162,6 @@ class BatchTable:
     def _choose_folders(self, rows: DataFrame, load_id: str | None = None) -> tuple[Column, bool]:
         """Each row's folder, and whether that is the same one for all."""
         load = F.lit(f"-{load_id or uuid4().hex}")
-        if is_small(rows):
-            return load, True
         is_large = F.col("count") >= ROWS_PER_FOLDER
         sizes = rows.groupBy(self._batch).count()
         large = dict(sizes.groupBy(F.when(is_large, F.col(self._batch))).sum("count").collect())

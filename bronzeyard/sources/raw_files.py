@@ -1,25 +1,44 @@
 """The raw file area: source-shaped JSON lines, one folder per source, entity type and batch."""
 
+import json
+import re
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import batched
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from bronzeyard import schemas
 from bronzeyard.core.folders import Folder
-from bronzeyard.core.frames import literal_rows, union_all
+from bronzeyard.core.frames import literal_rows, run_together, union_all
+from bronzeyard.core.scratch import held_briefly
+from bronzeyard.core.skew import look_up
 from bronzeyard.entities import Entity
-from bronzeyard.functions.json_values import json_text
+from bronzeyard.functions.json_values import TIME_OPTIONS, json_text
+from bronzeyard.schemas import FEED_KEY
 from bronzeyard.sources.new_files import new_files_reader
 
 FOLDER_KEY = ["source_system", "entity_type", "batch_id"]
 
-# Folder templates that take a source and an entity type. Collectors use the plain layout. Areas
-# written here name every level, so that Spark prunes and replaces all sources' folders in one job.
+# Folder templates that take a source and an entity type. Collectors use the plain layout. The
+# other names every level, so that Spark prunes and replaces all sources' folders in one job.
 PLAIN_LAYOUT = "Files/raw/%s/%s/batch_id={batch_id}"
 PARTITIONED_LAYOUT = "Files/raw/source_system=%s/entity_type=%s/batch_id={batch_id}"
 
 _PIECE = "piece"
 _PAYLOAD_OF = "payload_of_"
+_WHOLE, _IN_PIECES = "Files/raw", "Files/streamed"
+_LEVELS = {_WHOLE: FOLDER_KEY, _IN_PIECES: [*FOLDER_KEY, _PIECE]}
+_PLAIN_PATTERN = re.compile(r"([A-Za-z0-9_-]+(?:/[A-Za-z0-9_-]+)*)/batch_id=\{batch_id\}")
+# What Spark calls the folder of an empty name.
+_NO_NAME = "__HIVE_DEFAULT_PARTITION__"
+_WRITES_AT_ONCE, _IDS_PER_SEARCH = 8, 200
+_HOMES = schemas.columns(**dict.fromkeys(["home", *FEED_KEY], schemas.STRING))
 
 
 def payload_column(entity: Entity) -> str:
@@ -33,27 +52,84 @@ def payload_json(rows: DataFrame, keep_nulls: bool) -> Column:
     return F.concat_ws("", *[json_text(F.col(f"`{name}`"), keep_nulls) for name in names])
 
 
+def plain_homes(manifest: DataFrame) -> dict[str, tuple[str, str]]:
+    """For each folder that one enabled feed's pattern names for its batches, that feed.
+
+    A pattern counts if it is plain names and then ``/batch_id={batch_id}``, and no other enabled
+    row has it. So none can lead out of the area, or mix two feeds' lines.
+    """
+    feeds = manifest.where("enabled_flag = 1").select("raw_path_pattern", *FEED_KEY).collect()
+    uses = Counter(pattern for pattern, _, _ in feeds)
+    return {
+        plain[1]: (source, entity)
+        for pattern, source, entity in feeds
+        if uses[pattern] == 1 and (plain := _PLAIN_PATTERN.fullmatch(pattern))
+    }
+
+
 class RawFiles:
-    """Raw folders in the partitioned layout. Spark escapes whatever a folder name can't hold.
+    """An area's raw folders. Spark escapes whatever a folder name can't hold.
 
-    Whole batches lie under ``Files/raw``. Those that a stream delivers lie under
+    Whole batches lie in their feed's plain home, if the manifest names one, and otherwise under
+    ``Files/raw`` in the partitioned layout. Those that a stream delivers lie under
     ``Files/streamed``, where each batch folder has one more level for its pieces.
     """
 
     def __init__(self, root: Folder):
-        self._spark = root.spark
-        self._whole = root / "Files/raw"
-        self._in_pieces = root / "Files/streamed"
+        self._spark, self._root = root.spark, root
+        # A note for each plain home, so that its lines are found even after the manifest changes.
+        self._register = root / "_raw_homes"
+
+    def land(self, rows: DataFrame, manifest: DataFrame) -> None:
+        """Write the rows where the manifest says, or in the partitioned layout if it can't be."""
+        if homes := plain_homes(manifest):
+            self.replace_at_homes(rows, homes)
+            rows = look_up(rows, self._listed(homes), FEED_KEY, "anti")
+        self.replace_folders(rows)
+
+    def replace_at_homes(self, rows: DataFrame, homes: dict[str, tuple[str, str]]) -> None:
+        """Write the rows of feeds with one of the ``plain_homes`` as ``.json`` files there.
+
+        That takes a job for each feed. The rows are first stored in order of their feeds, so that
+        each job reads only its own.
+        """
+
+        def write(home: str, rows: DataFrame) -> None:
+            payloads = rows.where(F.col("home") == home).hint("rebalance", "batch_id")
+            writer = payloads.select(f"`{_PAYLOAD_OF}{homes[home][1]}`.*", "batch_id").write
+            writer.options(partitionOverwriteMode="dynamic", ignoreNullFields=True, **TIME_OPTIONS)
+            writer.partitionBy("batch_id").json((self._root / home).path, "overwrite")
+
+        housed = look_up(rows, self._listed(homes), FEED_KEY, "inner")
+        in_order = housed.hint("rebalance", "home").sortWithinPartitions("home")
+        with held_briefly(in_order) as stored:
+            used = [home for (home,) in stored.select("home").distinct().collect()]
+            self._claim({home: homes[home] for home in used})
+            for some in batched(used, _WRITES_AT_ONCE):
+                run_together(self._spark, *[partial(write, home, stored) for home in some])
+
+    def has_folders(self, batch_id: str) -> bool:
+        return any(self._folders_of([batch_id]))
+
+    def empty_batches(self, batch_ids: Iterable[str]) -> None:
+        """Replace what each folder of the batches holds by one empty line, which nobody reads."""
+        folders = defaultdict(list)
+        for tree, folder in self._folders_of(batch_ids):
+            names = [unquote(level.partition("=")[2]) for level in folder.split("/")]
+            folders[tree].append(["", *names])
+        for tree, rows in folders.items():
+            levels = _LEVELS.get(tree, ["batch_id"])
+            writer = literal_rows(self._spark, rows, _text_layout(levels)).write.mode("overwrite")
+            writer.option("partitionOverwriteMode", "dynamic").partitionBy(*levels)
+            writer.text((self._root / tree).path)
 
     def replace_folders(self, rows: DataFrame, piece: str | None = None) -> None:
-        """Write each row's payload, less its null fields, as a line in the row's folder.
+        """Write each row's payload, less its null fields, as a line in its partitioned folder.
 
         Folders that get a row lose their old lines, or just those of the given ``piece``.
         """
-        root, levels = self._whole, FOLDER_KEY
-        if piece is not None:
-            root, levels = self._in_pieces, [*FOLDER_KEY, _PIECE]
-            rows = rows.withColumn(_PIECE, F.lit(piece))
+        tree = _WHOLE if piece is None else _IN_PIECES
+        root, levels, rows = self._root / tree, _LEVELS[tree], rows.withColumn(_PIECE, F.lit(piece))
         (
             # This gives a small folder one file, and divides a large one among many tasks. The
             # payloads cross the shuffle as structs, which are smaller than their JSON.
@@ -78,28 +154,84 @@ class RawFiles:
         lines = self.lines().where(F.col("entity_type") == entity.name)
         return lines.withColumn("payload", F.from_json("line_text", entity.payload_schema))
 
+    def lines_at_homes(self, homes: dict[str, tuple[str, str]]) -> DataFrame:
+        """The lines in the ``plain_homes``, each with its feed, its batch and its ``raw_path``."""
+        found = [home for home in homes if (self._root / home).find("batch_id=*")]
+        if not found:
+            return self._no_lines().withColumn("raw_path", F.lit(""))
+        paths = [(self._root / f"{home}/batch_id=*").path for home in found]
+        lines = self._spark.read.text(paths, recursiveFileLookup=True, pathGlobFilter="*.json")
+        relative = F.substr("file_path", F.lit(len(self._root.path) + 2))
+        home, escaped = (F.regexp_extract(relative, "(.+?)/batch_id=([^/]*)/", n) for n in (1, 2))
+        batch_id = F.when(escaped == _NO_NAME, "").otherwise(_unescaped(escaped))
+        placed = lines.select(*_line_and_origin()).withColumns({"home": home, "batch_id": batch_id})
+        return (
+            look_up(placed, self._listed(homes), ["home"], "inner")
+            .withColumn("raw_path", F.concat_ws("/batch_id=", "home", "batch_id"))
+            .drop("home")
+        )
+
     def _read(self) -> DataFrame:
-        layouts = [(self._whole, FOLDER_KEY), (self._in_pieces, [*FOLDER_KEY, _PIECE])]
         trees = [
-            self._read_tree(root, levels)
-            for root, levels in layouts
-            if any(name.startswith(f"{levels[0]}=") for name in root.children())
+            self._read_tree(self._root / tree, levels)
+            for tree, levels in _LEVELS.items()
+            if (self._root / tree).find(f"{levels[0]}=*")
         ]
-        texts = dict.fromkeys([*FOLDER_KEY, "line_text", "file_path"], schemas.STRING)
-        no_lines = schemas.columns(**texts, file_block_start=schemas.LONG)
-        return union_all(trees) if trees else literal_rows(self._spark, [], no_lines)
+        if homes := self._registered_homes():
+            trees.append(self.lines_at_homes(homes).drop("raw_path"))
+        return union_all(trees).where(F.col("line_text") != "") if trees else self._no_lines()
 
     def _read_tree(self, root: Folder, levels: list[str]) -> DataFrame:
-        # Declaring the levels as text keeps a batch id like 00123 from being read as a number.
-        layout = schemas.columns(**dict.fromkeys(["value", *levels], schemas.STRING))
+        reader = self._spark.read.schema(_text_layout(levels)).option("basePath", root.path)
         # Spark reads the folder of an empty name back as null.
         names = [F.coalesce(level, F.lit("")).alias(level) for level in FOLDER_KEY]
-        return self._spark.read.schema(layout).text(root.path).select(*names, *_line_and_origin())
+        return reader.text(f"{root.path}/{levels[0]}=*").select(*names, *_line_and_origin())
+
+    def _no_lines(self) -> DataFrame:
+        texts = dict.fromkeys([*FOLDER_KEY, "line_text", "file_path"], schemas.STRING)
+        layout = schemas.columns(**texts, file_block_start=schemas.LONG)
+        return literal_rows(self._spark, [], layout)
+
+    def _folders_of(self, batch_ids: Iterable[str]) -> Iterator[tuple[str, str]]:
+        """Each tree, and folder in it, that the batches have. No other folder is listed."""
+        catalog = self._spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        trees = _LEVELS | dict.fromkeys(self._registered_homes(), ["batch_id"])
+        for some in batched(batch_ids, _IDS_PER_SEARCH):
+            names = [catalog.escapePathName(batch_id) or _NO_NAME for batch_id in some]
+            wanted = "{" + ",".join(re.sub(r"([,}])", r"\\\1", name) for name in names) + "}"
+            for tree, levels in trees.items():
+                pattern = "/".join(f"{n}={wanted if n == 'batch_id' else '*'}" for n in levels)
+                yield from ((tree, folder) for folder in (self._root / tree).find(pattern))
+
+    def _listed(self, homes: dict[str, tuple[str, str]]) -> DataFrame:
+        return literal_rows(self._spark, [(home, *feed) for home, feed in homes.items()], _HOMES)
+
+    def _registered_homes(self) -> dict[str, tuple[str, str]]:
+        notes = [name for name in self._register.children() if name.endswith(".json")]
+        claims = [json.loads(self._register.read_note(name)) for name in notes]
+        return {home: tuple(feed) for claim in claims for home, feed in claim.items()}
+
+    def _claim(self, homes: dict[str, tuple[str, str]]) -> None:
+        known = self._registered_homes()
+        if taken := [home for home, feed in homes.items() if known.get(home, feed) != feed]:
+            raise ValueError(f"the folder {taken[0]} already holds another feed's raw files")
+        if new := {home: feed for home, feed in homes.items() if home not in known}:
+            with self._register.temporary_child() as draft:
+                self._register.write_note(draft.name, json.dumps(new))
+                draft.move_to(self._register / f"{draft.name}.json")
+
+
+def _text_layout(levels: list[str]) -> StructType:
+    """Declaring the levels as text keeps a batch id like 00123 from being read as a number."""
+    return schemas.columns(**dict.fromkeys(["value", *levels], schemas.STRING))
 
 
 def read_plain_layout(spark: SparkSession, root: str) -> DataFrame:
     """The placed lines of all files under ``root/Files/raw``, with paths relative to the root."""
-    return _plain_lines(spark.read, Folder(spark, root)).select("file_path", "line_text", _place())
+    folder = Folder(spark, root)
+    if folder.find(f"Files/*/{FOLDER_KEY[0]}=*"):
+        raise ValueError(f"{root} has partitioned raw folders; read it as a Bronze area")
+    return _plain_lines(spark.read, folder).select("file_path", "line_text", _place())
 
 
 def watch_plain_layout(spark: SparkSession, root: str, bytes_per_increment: int) -> DataFrame:
@@ -113,8 +245,12 @@ def _plain_lines(reader: DataFrameReader | DataStreamReader, root: Folder) -> Da
     return stored.select(*_line_and_origin()).withColumn("file_path", relative)
 
 
+def _unescaped(text: Column | str) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def _line_and_origin() -> list[Column]:
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    path = _unescaped("_metadata.file_path")
     split = F.col("_metadata.file_block_start")
     return [F.col("value").alias("line_text"), path.alias("file_path"), split]
 

@@ -3,18 +3,18 @@
 import hashlib
 import json
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from itertools import batched
 from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bronzeyard.core.folders import Folder
-from bronzeyard.core.frames import literal_rows
+from bronzeyard.core.frames import held_in_memory, literal_rows
 from bronzeyard.core.scratch import new_scratch_path
 from bronzeyard.sources.locks import hold_lock
 from bronzeyard.sources.schema_guard import check_columns, check_not_null
@@ -22,6 +22,7 @@ from bronzeyard.sources.schema_guard import check_columns, check_not_null
 TABLE_FORMATS = ("parquet", "orc")
 
 _DROPPING, _READY, _INSTALLED = "_DROPPING", "_READY", "_INSTALLED"
+_WITH_SCHEMA = "_WITH_SCHEMA"
 _PARTITIONS_PER_STATEMENT = 500
 
 
@@ -159,19 +160,28 @@ class Table:
             self._create()
             self._insert(rows, overwrite=False)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the table, schema and all, by rows that don't derive from it.
+    def overwrite(self, rows: DataFrame, keeping: Column | None = None) -> None:
+        """Replace the table, schema and all, by the rows and the stored ones that meet ``keeping``.
 
-        A null in a column that is declared required leaves the old table as it is.
+        This is all or nothing, like ``rewrite``. A null in a column that is declared required
+        leaves the old table as it is.
         """
         if self._partition_by:
             raise ValueError(f"{self.name} is partitioned; replace its partitions instead")
         check_not_null(rows, self.schema)
         with self._writing():
-            rows.write.saveAsTable(self.name, self._format, "overwrite", path=self._folder.path)
+            if keeping is not None and self._is_registered():
+                kept = self.read().where(keeping)
+                rows = rows.unionByName(kept, allowMissingColumns=True).select(*rows.columns)
+            self._stage_and_install(rows, with_schema=True)
+
+    def snapshot(self) -> DataFrame:
+        """The rows of a table of settings, as no writer has them half done or can change them."""
+        with self._writing():
+            return held_in_memory(self.read())
 
-    def replace_partitions(self, rows: DataFrame, regroup: bool = True) -> None:
-        """Store the rows in place of the partitions they fall into, and keep all others.
+    def replace_partitions(self, rows: DataFrame, regroup: bool = True) -> int:
+        """Store the rows in place of the partitions they fall into, and return how many they are.
 
         Repeating this changes nothing, a new partition appears whole or not at all, and writers of
         different partitions may work at once. ``regroup=False`` saves a shuffle where each
@@ -182,7 +192,10 @@ class Table:
         check_columns(rows, self.schema)
         with self._writing():
             self._prepare_overwrite()
-        self._insert(self.regrouped(rows) if regroup else rows, overwrite=True)
+        written = Observation()
+        rows = self.regrouped(rows) if regroup else rows
+        self._insert(rows.observe(written, F.count("*").alias("rows")), overwrite=True)
+        return written.get["rows"]
 
     def rewrite(self, rows: DataFrame, dropping: Sequence[str] = (), regroup: bool = True) -> None:
         """Replace the rows' partitions, or all of an unpartitioned table, and drop the named ones.
@@ -194,29 +207,17 @@ class Table:
         with self._writing():
             self._stage_and_install(self.regrouped(rows) if regroup else rows, dropping)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that the rows fall into, and no others.
-
-        ``combine`` gets what is stored in them and returns what they are to hold instead.
-        """
-        check_columns(rows, self.schema)
-        with self._writing():
-            stored = self.read()
-            if not self._is_registered():
-                self._create()
-                self._insert(self.regrouped(combine(stored)), overwrite=True)
-                return
-            if self._partition_by:
-                touched = rows.select(self._partition_by).distinct().collect()
-                stored = self.read_partitions([value for (value,) in touched])
-            self._stage_and_install(self.regrouped(combine(stored)))
-
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Put the rows in place of stored ones with equal keys.
+        """Put the rows in place of stored ones with equal keys, rewriting only their partitions.
 
         The rows have distinct keys, from which their partition follows. They are read repeatedly.
         """
-        self.merge(rows, lambda stored: stored.join(rows, list(keys), "anti").unionByName(rows))
+        check_columns(rows, self.schema)
+        with self._writing():
+            touched = rows.select(self._partition_by).distinct().collect()
+            stored = self.read_partitions([value for (value,) in touched])
+            merged = stored.join(rows, list(keys), "anti").unionByName(rows)
+            self._stage_and_install(self.regrouped(merged))
 
     @contextmanager
     def _writing(self) -> Iterator[None]:
@@ -281,16 +282,26 @@ class Table:
             partitions = ", ".join([partition] * len(some))
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partitions}", list(some))
 
-    def _stage_and_install(self, rows: DataFrame, dropping: Sequence[str] = ()) -> None:
-        self._prepare_overwrite()
+    def _stage_and_install(
+        self, rows: DataFrame, dropping: Sequence[str] = (), with_schema: bool = False
+    ) -> None:
+        if not with_schema:
+            self._prepare_overwrite()
         with self._staging.temporary_child(keep_on_error=True) as stage:
             rows.write.parquet(stage.path)
-            stage.write_note(_DROPPING, json.dumps(list(dropping)))
+            if with_schema:
+                stage.write_note(_WITH_SCHEMA, rows.schema.toDDL())
+            else:
+                stage.write_note(_DROPPING, json.dumps(list(dropping)))
             with stage.temporary_child(_READY, keep_on_error=True) as marker:
                 stage.write_note(marker.name)
                 self._install(stage)
 
     def _install(self, stage: Folder) -> None:
+        if (stage / _WITH_SCHEMA).exists():
+            rows = self.spark.read.schema(stage.read_note(_WITH_SCHEMA)).parquet(stage.path)
+            rows.write.saveAsTable(self.name, self._format, "overwrite", path=self._folder.path)
+            return
         self._insert(self.spark.read.schema(self.schema).parquet(stage.path), overwrite=True)
         self._drop_partitions(json.loads(stage.read_note(_DROPPING)))
 

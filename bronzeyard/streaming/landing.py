@@ -69,7 +69,7 @@ def land_feeds(
                 status=schemas.SUCCEEDED,
                 is_synthetic=run.is_synthetic,
             )
-            area.audit.upsert(entries, ["ingestion_batch_id"])
+            area.audit.replace_batches(entries)
 
     return apply_increments(screen(feeds, manifest), store, checkpoint)
 

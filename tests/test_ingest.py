@@ -131,7 +131,7 @@ def test_a_run_needs_a_manifest_and_feeds_of_the_declared_types(spark, area, sma
 
 
 def test_rejected_rows_are_readmitted_once_their_feed_is_enabled(spark, area, small_feeds):
-    ingest(area, small_feeds, registry(spark, "north"), batch_id="b1")
+    ingest(area, small_feeds, registry(spark, "north"), batch_id="b1", environment="live")
     sync_manifest(area.manifest, registry(spark, "north", "unlisted"))
     for _ in range(2):
         readmit_rejects(area)
@@ -139,6 +139,40 @@ def test_rejected_rows_are_readmitted_once_their_feed_is_enabled(spark, area, sm
     readmitted = area.records.read_batch("b1+unlisted+opportunities")
     held_back = area.rejects.read().where("source_system = 'unlisted'")
     assert tuples(readmitted, "raw_payload_json") == tuples(held_back, "raw_payload_json")
+    assert tuples(readmitted, "_source_environment", "_is_synthetic") == [("live", False)]
+
+
+def test_a_retry_that_covers_fewer_sources_leaves_nothing_of_the_others(spark, area):
+    attempt = partial(ingest, area, registry=registry(spark, "north", "south"), batch_id="a,{b}/*+")
+    rows = [delivery(1, "a"), delivery(2, "b", "south"), delivery(3, None)]
+    run_until(Step.RAW_FILES, partial(attempt, feeds(spark, rows)))
+    attempt(feeds(spark, rows[:1]))
+    assert stock(area) == (1, 0, 1, 1)
+
+
+def test_a_run_of_one_entity_type_keeps_the_others_in_the_manifest(spark, area, small_feeds):
+    area.manifest.overwrite(build_manifest(registry(spark, "north")))
+    ingest(area, small_feeds[:1], registry(spark, "north"))
+    assert ingest(area, small_feeds).raw_record_count == 2
+
+
+def test_a_run_writes_json_files_where_the_manifest_says(spark, area, tmp_path):
+    listed = dicts(build_manifest(registry(spark, "north", "south"), [BUYERS]))
+    listed[1]["raw_path_pattern"] = "../outside/batch_id={batch_id}"
+    area.manifest.overwrite(frame(spark, schemas.MANIFEST, listed))
+    ingest(area, feeds(spark, [delivery(1, "a"), delivery(2, "b", "south")]), batch_id="007")
+    (written,) = tmp_path.glob("area/Files/raw/north/buyers/batch_id=007/*.json")
+    assert written.read_text() == '{"source_record_id":"a","source_system":"north"}\n'
+    assert not (tmp_path / "outside").exists()
+    found = tuples(area.raw_files.placed_lines(), "source_system", "batch_id")
+    assert found == [("north", "007"), ("south", "007")]
+
+
+def test_a_run_on_an_empty_manifest_is_refused(spark, area, small_feeds):
+    area.manifest.overwrite(build_manifest(registry(spark)))
+    with pytest.raises(ValueError, match="no manifest rows"):
+        ingest(area, small_feeds)
+    assert stock(area) == (0, 0, 0, 0)
 
 
 def test_syncing_the_manifest_touches_only_rows_that_change(spark, area):

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from bronzeyard import BronzeArea, SchemaMismatch, schemas
 from bronzeyard.core.folders import Folder
 from bronzeyard.operators.manifest import build_manifest
+from bronzeyard.operators.offers import offer_appends
+from bronzeyard.sources import change_log
 from bronzeyard.sources.locks import hold_lock
 from bronzeyard.sources.tables import Table
 from tests.support import audit_row, crashing, frame, record, registry, tuples
@@ -127,6 +129,53 @@ def test_a_manifest_with_a_null_replaces_nothing(spark, area):
     assert tuples(area.manifest.read()) == tuples(manifest)
 
 
+def test_an_overwrite_that_dies_leaves_the_whole_old_or_the_whole_new_table(spark, area):
+    old, new = (build_manifest(registry(spark, source)) for source in ("north", "south"))
+    area.manifest.overwrite(old)
+    failure = F.when(new.entity_type != "buyers", F.raise_error("made up")).otherwise(0)
+    with pytest.raises(Exception, match="made up"):
+        area.manifest.overwrite(new.withColumn("extra", failure))
+    assert tuples(area.manifest.read()) == tuples(old)
+
+    wider = new.withColumn("extra", F.lit(1))
+    with crashing(Table, "_install"):
+        area.manifest.overwrite(wider)
+    assert tuples(area.manifest.snapshot()) == tuples(wider)
+
+
+def test_a_refused_offer_does_not_stop_the_next(spark, area):
+    rows = records(spark, a=2)
+    receipts = offer_appends(area.records, [rows.drop("entity_type"), rows])
+    assert tuples(receipts) == [(1, False, "entity_type", 0, 0), (2, True, None, 2, 1)]
+
+
+def test_small_changes_leave_the_files_of_a_log_alone_until_a_merge(spark, area, monkeypatch):
+    monkeypatch.setattr(change_log, "LOADS_PER_MERGE", 4)
+
+    def rows(count, value):
+        return spark.range(count).withColumn("value", F.lit(value))
+
+    log = change_log.ChangeLog(area, "log", rows(0, 0).schema, ["id"])
+    log.upsert(rows(1000, 0))
+    first_files = set(log.read().inputFiles())
+    log.upsert(rows(3, 1))
+    log.upsert(rows(2, 2))
+    assert first_files < set(log.read().inputFiles())
+    with crashing(Table, "_drop_partitions"):
+        log.upsert(rows(1, 3))
+    assert len(log.read().inputFiles()) == 1
+    assert tuples(log.read().groupBy("value").count()) == [(0, 997), (1, 1), (2, 1), (3, 1)]
+
+
+def test_auditing_an_active_batch_leaves_the_rest_of_the_ledger_alone(spark, area):
+    area.audit.append(frame(spark, schemas.AUDIT, [audit_row(str(n)) for n in range(100)]))
+    old_files = set(area.audit.read().inputFiles())
+    for count in (1, 2):
+        area.audit.replace_batches(frame(spark, schemas.AUDIT, [audit_row("active", count)]))
+    assert old_files < set(area.audit.read().inputFiles())
+    assert tuples(area.audit.read_batch("active"), "raw_record_count") == [(2,)]
+
+
 def test_a_table_and_its_quarantine_share_the_rows_and_are_replaced_together(spark, area):
     rows = spark.sql("VALUES (1, 'a', 5), (2, 'b', -5), (3, 'c', NULL) AS t(id, text, amount)")
     store = partial(area.store_with_quarantine, "sums", rows)
@@ -162,3 +211,20 @@ def test_a_lock_excludes_only_its_subject_and_expires_unless_renewed(spark, tmp_
             os.utime(ticket, (0, 0))
         with hold_lock(folder, "b1", patience_seconds=0):
             pass
+
+
+def test_a_holder_outlives_a_failed_renewal_but_not_its_lease(spark, tmp_path, monkeypatch):
+    folder, failures, write = Folder(spark, str(tmp_path)), [], Folder.write_note
+
+    def write_unless_failing(*args):
+        if failures:
+            raise failures.pop()
+        write(*args)
+
+    monkeypatch.setattr(Folder, "write_note", write_unless_failing)
+    with hold_lock(folder, lease_seconds=3):
+        failures.append(OSError("made up"))
+        time.sleep(3.5)
+    with pytest.raises(TimeoutError, match="ran out"), hold_lock(folder, lease_seconds=0.2):
+        failures += [OSError("made up")] * 100
+        time.sleep(0.4)
