@@ -6,48 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bronzeyard import schemas
 from bronzeyard.core.scratch import materialize
 from bronzeyard.entities import BUYERS, OPPORTUNITIES, Entity
 from bronzeyard.functions.json_values import json_number, json_strings
 from bronzeyard.operators.deliveries import RECENCY, current_rows
 from bronzeyard.operators.payloads import readable
 from bronzeyard.schemas import DELIVERY_ORDER, SOURCE_RECORD_KEY
+from bronzeyard.sources.change_log import ChangeLog
 from bronzeyard.sources.tables import Workspace
 
-DEFAULT_BUCKETS = 8
-
 _BUYER_FIELDS = ["buyer_name", "buyer_type", "region", "website"]
 _TRACKED_FIELDS = ["status_raw", "closing_date", "estimated_value"]
 
 
-class StateTable:
-    """A stored table with one row per record, in hash buckets that are rewritten separately.
-
-    The bucket count is part of the partition column's name, so opening the table with another
-    count fails rather than storing a record twice.
-    """
+class StateTable(ChangeLog):
+    """One row per record. If rows are deliveries, a late one never displaces a newer one."""
 
-    def __init__(
-        self, workspace: Workspace, name: str, schema: StructType, buckets: int = DEFAULT_BUCKETS
-    ):
-        self._bucket = f"bucket_of_{buckets}"
-        self._bucket_number = F.pmod(F.xxhash64(*SOURCE_RECORD_KEY), F.lit(buckets)).cast("string")
-        layout = schemas.combine(schema, schemas.columns(**{self._bucket: schemas.STRING}))
-        self._table = workspace.table(name, layout, self._bucket)
-
-    def read(self) -> DataFrame:
-        return self._table.read().drop(self._bucket)
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Store the rows, which are read more than once, in place of their records' old ones."""
-        self._table.upsert(rows.withColumn(self._bucket, self._bucket_number), SOURCE_RECORD_KEY)
-
-    def keep_newest(self, deliveries: DataFrame) -> None:
-        """Upsert each record's newest delivery, unless the stored one is newer still."""
-        rows = deliveries.withColumn(self._bucket, self._bucket_number)
-        fields = rows.drop(*SOURCE_RECORD_KEY, *RECENCY).columns
-        self._table.merge(rows, lambda stored: current_rows(stored.unionByName(rows), fields))
+    def __init__(self, workspace: Workspace, name: str, schema: StructType):
+        recency = [column for column in RECENCY if column in schema.names]
+        super().__init__(workspace, name, schema, SOURCE_RECORD_KEY, recency)
 
 
 def _latest_readable(records: DataFrame, entity: Entity, fields: Sequence[str]) -> DataFrame:

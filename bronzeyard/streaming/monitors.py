@@ -10,6 +10,7 @@ from bronzeyard.core.skew import look_up
 from bronzeyard.functions.times import interval, seconds_between
 from bronzeyard.operators.manifest import enabled_rows
 from bronzeyard.schemas import BOOLEAN, DOUBLE, FEED_KEY, LONG, STRING, TIME, columns
+from bronzeyard.sources.change_log import ChangeLog
 from bronzeyard.sources.tables import Table, Workspace
 from bronzeyard.streaming.queries import apply_increments
 from bronzeyard.streaming.repeats import thin_out_repeats
@@ -116,7 +117,7 @@ def silences(spells: DataFrame) -> DataFrame:
     )
 
 
-def batch_progress_table(workspace: Workspace) -> Table:
+def batch_progress_table(workspace: Workspace) -> ChangeLog:
     """How far each batch's delivery of each feed has come."""
     schema = columns(
         ingestion_batch_id=STRING,
@@ -127,11 +128,11 @@ def batch_progress_table(workspace: Workspace) -> Table:
         outstanding=LONG,
         is_complete=BOOLEAN,
     )
-    return workspace.table("batch_progress", schema)
+    return ChangeLog(workspace, "batch_progress", schema, ["ingestion_batch_id", *FEED_KEY])
 
 
 def track_batch_progress(
-    table: Table, manifest: DataFrame, records: DataFrame, *, checkpoint: str
+    table: ChangeLog, manifest: DataFrame, records: DataFrame, *, checkpoint: str
 ) -> StreamingQuery:
     """Count each delivery's different records against the number that the manifest expects."""
     key = ["ingestion_batch_id", *FEED_KEY]
@@ -151,7 +152,7 @@ def track_batch_progress(
     def store(changed: DataFrame, _: str) -> None:
         compared = look_up(changed, expected, FEED_KEY, "inner")
         table.upsert(
-            compared.withColumns({"outstanding": outstanding, "is_complete": outstanding == 0}), key
+            compared.withColumns({"outstanding": outstanding, "is_complete": outstanding == 0})
         )
 
     return apply_increments(counts, store, checkpoint, "update")

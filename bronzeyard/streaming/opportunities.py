@@ -46,8 +46,8 @@ def track_current_state(
 
     The table itself tells a late or repeated row from a new one, so the query holds no state.
     """
-    deliveries = opportunities.select(*CURRENT_STATE.names)
-    return apply_increments(deliveries, lambda rows, _: table.keep_newest(rows), checkpoint)
+    deliveries = with_id(opportunities).select(*CURRENT_STATE.names)
+    return apply_increments(deliveries, lambda rows, _: table.upsert(rows), checkpoint)
 
 
 def lanes_by_buyer(past_opportunities: DataFrame) -> Column:
@@ -67,6 +67,7 @@ def pair_with_buyers(
     Rows may come out of order by ``disorder``; once no partner can arrive any more they leave the
     state. A buyer's opportunities are divided among ``lanes``, and its rows are copied into each,
     so that a dominant buyer doesn't fall to a single task. A resumed query needs the same lanes.
+    Rows that are later than ``disorder`` are dropped, and ``queries.finish`` reports them.
     """
     key = ["batch_id", "source_system", "buyer_id"]
 

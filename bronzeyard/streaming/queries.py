@@ -4,6 +4,7 @@ Starting one again with the same checkpoint folder resumes it, so a scheduler ca
 often as it likes without keeping a cluster busy in between.
 """
 
+import warnings
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,14 @@ def _start(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
+def finish(query: StreamingQuery) -> None:
+    """Wait for the query to stop, and warn if a watermark made it drop rows for being late."""
+    query.awaitTermination()
+    steps = [step for progress in query.recentProgress for step in progress.stateOperators]
+    if dropped := sum(step.numRowsDroppedByWatermark for step in steps):
+        warnings.warn(f"{dropped} rows came too far out of order and were dropped", stacklevel=2)
+
+
 def append_to_folder(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     """Append the stream to a Parquet table. Spark's file sink writes each row exactly once."""
     return _start(stream.writeStream.format("parquet").option("path", path), checkpoint)

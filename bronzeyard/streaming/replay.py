@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bronzeyard.core.folders import Folder
-from bronzeyard.core.frames import is_small, shuffle_partitions, union_all
+from bronzeyard.core.frames import union_all
 from bronzeyard.core.scratch import new_scratch_path
+from bronzeyard.streaming.queries import finish
 
 DEFAULT_INCREMENTS = 3
 
@@ -18,13 +19,16 @@ def replay(
     tables: Sequence[DataFrame],
     arrival: Column,
     increments: int = DEFAULT_INCREMENTS,
+    state_partitions: int | None = None,
 ) -> None:
     """Deliver the tables' rows, unchanged, in increments of ascending numeric ``arrival``.
 
     ``job`` is called with one stream per table and a ``checkpoint`` folder. It is started anew for
     each increment and stops after it, so each but the first is handled by a resumed query.
+    Each of the ``state_partitions``, by default one per core, is saved after every increment.
     """
-    spark = _session_for(tables)
+    spark = tables[0].sparkSession
+    spark = _with_partitions(spark, state_partitions or spark.sparkContext.defaultParallelism)
     root = Folder(spark, new_scratch_path(spark, "replay"))
     increment = _increment_number(tables, arrival, increments)
     waiting = [root / f"waiting-{index}" for index in range(len(tables))]
@@ -41,20 +45,16 @@ def replay(
             delivery = folder / f"increment={number}"
             if delivery.exists():
                 delivery.move_to(inbox / str(number))
-        job(*streams, checkpoint=f"{root.path}/checkpoint").awaitTermination()
+        finish(job(*streams, checkpoint=f"{root.path}/checkpoint"))
 
 
-def _session_for(tables: Sequence[DataFrame]) -> SparkSession:
-    """Each shuffle partition saves its state after every increment, so small tables get few."""
-    spark = tables[0].sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if shuffle_partitions(spark) <= cores or not all(map(is_small, tables)):
-        return spark
-    narrow = spark.newSession()
-    for key, value in (spark.conf.getAll | {"spark.sql.shuffle.partitions": cores}).items():
-        if narrow.conf.isModifiable(key):
-            narrow.conf.set(key, value)
-    return narrow
+def _with_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    """A query takes the number of its state partitions from its session."""
+    own = spark.newSession()
+    for key, value in (spark.conf.getAll | {"spark.sql.shuffle.partitions": partitions}).items():
+        if own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    return own
 
 
 def _increment_number(tables: Sequence[DataFrame], arrival: Column, increments: int) -> Column:

@@ -2,13 +2,16 @@
 
 import pytest
 
-from bronzeyard import ingest, ingest_backlog, schemas
+from bronzeyard import BUYERS, ingest, ingest_backlog, schemas
 from bronzeyard.operators import lifecycle, repair
 from bronzeyard.operators.current_state import (
     StateTable,
     latest_opportunities,
     merge_opportunities,
 )
+from bronzeyard.operators.envelope import wrap
+from bronzeyard.operators.manifest import sync_manifest
+from bronzeyard.operators.readmission import readmit_rejects
 from bronzeyard.sources.batch_tables import BatchTable
 from bronzeyard.sources.tables import Table
 from tests.support import at, audit_row, crashing, delivery, feeds, frame, record, registry, tuples
@@ -39,7 +42,7 @@ def test_repairs_keep_the_fullest_load_and_audit_it_once(spark, area):
 
 @pytest.mark.parametrize(
     "stop",
-    [(BatchTable, "delete"), (Table, "_drop_partitions", 2), (Table, "rewrite", 3)],
+    [(BatchTable, "delete", 4), (Table, "_drop_partitions", 2), (Table, "rewrite", 3)],
     ids=["before the records", "amid the records", "after the records"],
 )
 def test_a_stopped_rollback_is_completed_by_a_rerun(area, stop):
@@ -68,7 +71,7 @@ def test_a_stopped_reload_is_completed_by_a_rerun(spark, area):
     old = [record("old"), record("other", source_system="south"), record("kept", batch="b2")]
     with_history(area, old, [audit_row("b1"), audit_row("b1"), audit_row("b2", 5)])
     fetched = feeds(spark, [delivery(1, "new"), delivery(2, "unasked", batch="b3")])
-    with crashing(Table, "upsert"):
+    with crashing(BatchTable, "replace_batches"):
         lifecycle.reload_stored_batches(area, fetched, registry(spark, "north"))
     lifecycle.reload_stored_batches(area, fetched, registry(spark, "north"))
     assert tuples(area.records.read(), *KEY) == [("b1", "new"), ("b2", "kept")]
@@ -126,7 +129,7 @@ def test_packing_leaves_fewer_files_and_the_same_rows(spark, area):
 def test_merging_a_feed_again_changes_nothing(spark, area):
     known = [record(name, {"status_raw": "Open"}, time=at(minutes=5)) for name in "abcd"]
     start = latest_opportunities(frame(spark, schemas.RECORDS, known))
-    target = StateTable(area, "current", start.schema, buckets=2)
+    target = StateTable(area, "current", start.schema)
     target.upsert(start)
     rows = [
         delivery(5, "a", status_raw="Closed"),
@@ -142,5 +145,22 @@ def test_merging_a_feed_again_changes_nothing(spark, area):
 
     assert tuples(merge_opportunities(target, feed).select("action").distinct()) == [("stale",)]
     assert tuples(target.read()) == merged
-    with pytest.raises(Exception, match="bucket_of_3"):
-        StateTable(area, "current", start.schema, buckets=3).upsert(start)
+
+
+def test_a_reload_replaces_archived_streamed_rejected_and_readmitted_rows(spark, area):
+    with_history(area, [record("a"), record("a", batch="b2", time=at(days=40))])
+    lifecycle.archive_superseded(area)
+    area.raw_files.replace_folders(wrap(feeds(spark, [delivery(1, "a", "west")])), piece="first")
+    fetched = feeds(spark, [delivery(1, "new"), delivery(2, "n", batch="b3")])
+    late = feeds(spark, [delivery(2, "n", batch="b3"), delivery(3, "s", "south", "b3")])
+    ingest_backlog(area, late, registry(spark, "north"))
+    sync_manifest(area.manifest, registry(spark, "north", "south"))
+    readmit_rejects(area)
+
+    lifecycle.reload_stored_batches(area, [fetched[0], late[0]])
+    assert readmit_rejects(area).isEmpty() and area.rejects.read().isEmpty()
+    reloaded = [("b1", "new"), ("b3", "n"), ("b3", "n"), ("b3", "s")]
+    assert tuples(area.all_records(), *KEY) == sorted([*reloaded, ("b2", "a")])
+    assert tuples(area.raw_files.read(BUYERS), "batch_id", "payload.source_record_id") == reloaded
+    claimed = tuples(area.audit.read(), "ingestion_batch_id", "raw_record_count")
+    assert claimed == [("b1", 1), ("b3", 3)]

@@ -12,9 +12,9 @@ from bronzeyard import BUYERS, BronzeArea, Feed, schemas
 from bronzeyard.operators.current_state import StateTable
 from bronzeyard.operators.lifecycle import pack_small_files
 from bronzeyard.operators.reconciliation import audit_against_records
-from bronzeyard.sources.tables import Table
+from bronzeyard.sources.batch_tables import BatchTable
 from bronzeyard.streaming import landing, monitors, opportunities
-from bronzeyard.streaming.queries import append_to_folder
+from bronzeyard.streaming.queries import append_to_folder, finish
 from bronzeyard.streaming.repeats import thin_out_repeats
 from bronzeyard.streaming.replay import replay
 from tests.support import Crash, at, audit_row, crashing, delivery, frame, record, registry, tuples
@@ -39,20 +39,20 @@ def checkpoint(tmp_path) -> str:
 
 @contextmanager
 def crashing_after_the_audit():
-    upsert = Table.upsert
+    upsert = BatchTable.replace_batches
 
     def upsert_and_die(*args):
         upsert(*args)
         raise Crash("audited")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="audited"):
-        patch.setattr(Table, "upsert", upsert_and_die)
+        patch.setattr(BatchTable, "replace_batches", upsert_and_die)
         yield
 
 
 @pytest.mark.parametrize(
     "crash",
-    [partial(crashing, Table, "upsert"), crashing_after_the_audit],
+    [partial(crashing, BatchTable, "replace_batches"), crashing_after_the_audit],
     ids=["before the audit", "after the audit"],
 )
 def test_an_increment_that_is_delivered_again_adds_nothing(
@@ -117,7 +117,7 @@ def test_files_are_picked_up_once_even_if_split_or_old(spark, tmp_path, checkpoi
 
 def test_a_late_row_never_displaces_a_newer_one(spark, area, tmp_path, checkpoint):
     inbox = Inbox(spark, tmp_path / "in", schemas.OPPORTUNITY_FEED)
-    table = StateTable(area, "current", opportunities.CURRENT_STATE, buckets=2)
+    table = StateTable(area, "current", opportunities.CURRENT_STATE)
     for rows in [
         [delivery(5, "a", title="new"), delivery(1, "b", title="old")],
         [delivery(2, "a", title="old"), delivery(6, "b"), delivery(7, None)],
@@ -159,8 +159,12 @@ def test_rows_that_can_find_no_more_partners_leave_the_state(spark, tmp_path, ch
     (join,) = [op for op in query.lastProgress.stateOperators if "Join" in op.operatorName]
     assert join.numRowsTotal == 3
 
+    tenders.deliver(sent(5, 24))
+    with pytest.warns(UserWarning, match="1 rows came too far out of order"):
+        finish(append_to_folder(pairs, str(tmp_path / "pairs"), checkpoint))
 
-def test_a_small_replay_keeps_few_state_stores_in_a_wide_session(spark, tmp_path):
+
+def test_a_replay_keeps_as_many_state_stores_as_it_is_told(spark, tmp_path):
     wide, queries = spark.newSession(), []
     wide.conf.set("spark.sql.shuffle.partitions", "2000")
     table = monitors.hourly_arrivals_table(BronzeArea(wide, str(tmp_path)))
@@ -170,10 +174,10 @@ def test_a_small_replay_keeps_few_state_stores_in_a_wide_session(spark, tmp_path
         queries.append(monitors.track_hourly_arrivals(table, stream, checkpoint=checkpoint))
         return queries[-1]
 
-    replay(job, [feed], feed.delivery_id)
+    replay(job, [feed], feed.delivery_id, state_partitions=3)
     assert [query.lastProgress.numInputRows for query in queries] == [30, 30, 30]
     (state,) = queries[-1].lastProgress.stateOperators
-    assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
+    assert state.numShufflePartitions == 3
     assert tuples(table.read(), "on_time_rows") == [(30,), (60,)]
 
 
