@@ -1,13 +1,14 @@
 """Filling a Bronze area with invented records, in the amounts that its manifest asks for."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bronzeyard import schemas
-from bronzeyard.core.frames import literal_rows
-from bronzeyard.core.scratch import materialize
+from bronzeyard.core.frames import held_in_memory, literal_rows, run_together
+from bronzeyard.core.scratch import workspace
 from bronzeyard.entities import BUYERS, OPPORTUNITIES, STANDARD_ENTITIES, Entity, Feed
 from bronzeyard.operators import synthesis
 from bronzeyard.operators.ingest import RunSummary, ingest
@@ -18,24 +19,9 @@ from bronzeyard.sources.area import BronzeArea
 
 # Three fictional portals, for an area that has no registry of its own: key, name, address, kind.
 SAMPLE_SOURCES = [
-    (
-        "national_civic_portal",
-        "National Civic Procurement Portal",
-        "https://national-civic.example.org",
-        "national_portal",
-    ),
-    (
-        "metro_procurement_exchange",
-        "Metro Procurement Exchange",
-        "https://metro-procurement.example.org",
-        "municipal_portal",
-    ),
-    (
-        "regional_infrastructure_hub",
-        "Regional Infrastructure Tender Hub",
-        "https://regional-infrastructure.example.org",
-        "development_portal",
-    ),
+    ("lantern_gazette", "Lantern Gazette", "https://lantern.example", "official_journal"),
+    ("quayside_bids", "Quayside Bids", "https://quayside.example", "town_noticeboard"),
+    ("upland_buying_club", "Upland Buying Club", "https://upland.example", "joint_purchasing"),
 ]
 
 _INVENTORS = {
@@ -59,24 +45,33 @@ def load_synthetic(
     seed: int | str | None = None,
     entities: Sequence[Entity] = STANDARD_ENTITIES,
     keep_manifest: bool = False,
+    volumes: DataFrame | None = None,
 ) -> RunSummary:
     """Invent one batch for the registered or the sample sources, ingest it, and check its counts.
 
     The manifest is rebuilt with each entity's ``records_per_run``. With ``keep_manifest`` the
-    stored one is followed instead, including its disabled rows and edited counts.
+    stored one is followed instead, including its disabled rows and edited counts. ``volumes``, as
+    ``synthesis.feed_volumes`` gives them, set other amounts, also beyond the manifest's 32 bits.
     """
     seed = resolve_seed(seed)
     registry = sample_registry(area.spark) if registry is None else registry
-    manifest = area.manifest.read() if keep_manifest else build_manifest(registry, entities)
-    sources = materialize(synthesis.sized_sources(registry, synthesis.manifest_volumes(manifest)))
-    summary = ingest(
-        area,
-        [Feed(entity, _INVENTORS[entity.name](sources, seed)) for entity in entities],
-        None if keep_manifest else registry,
-        batch_id=batch_id,
-        environment=environment,
-        is_synthetic=True,
-    )
+    if volumes is None:
+        manifest = area.manifest.snapshot() if keep_manifest else build_manifest(registry, entities)
+        volumes = synthesis.manifest_volumes(manifest)
+    sources = held_in_memory(synthesis.sized_sources(registry, volumes))
+    with workspace(area.spark) as space:
+
+        def invent(entity: Entity) -> Feed:
+            return Feed(entity, space.store(_INVENTORS[entity.name](sources, seed)))
+
+        summary = ingest(
+            area,
+            run_together(area.spark, *[partial(invent, entity) for entity in entities]),
+            None if keep_manifest else registry,
+            batch_id=batch_id,
+            environment=environment,
+            is_synthetic=True,
+        )
     if summary.status == schemas.SUCCEEDED:
         names = [entity.name for entity in entities]
         wanted = sources.unpivot("source_system", names, "entity_type", "wanted")

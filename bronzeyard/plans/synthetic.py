@@ -6,17 +6,14 @@ from pyspark.sql import functions as F
 from bronzeyard.operators import synthesis
 from bronzeyard.operators.backlog import ingest_backlog
 from bronzeyard.operators.deliveries import record_keys, with_id
-from bronzeyard.operators.envelope import wrap
-from bronzeyard.operators.manifest import build_manifest
 from bronzeyard.operators.masking import blank_out, mask, masked_feeds
 from bronzeyard.operators.parameters import DEFAULT_SEED
 from bronzeyard.operators.payload_schemas import check_payloads
 from bronzeyard.operators.synthetic_load import load_synthetic
 from bronzeyard.plans import sql_fragments as sql
-from bronzeyard.schemas import FEED_KEY, MANIFEST, SOURCE_RECORD_KEY
+from bronzeyard.schemas import FEED_KEY, SOURCE_RECORD_KEY
 from bronzeyard.sources.area import BronzeArea
 from bronzeyard.sources.inputs import Inputs
-from bronzeyard.sources.raw_files import PARTITIONED_LAYOUT
 
 
 def synthetic_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,11 +33,8 @@ def synthetic_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def synthetic_load_at_feed_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A load test: ingest as many invented records as the real feeds have rows, and count them."""
     inputs, area = Inputs(spark, data_dir), BronzeArea.scratch(spark)
-    volumes = wrap(inputs.feeds).groupBy(*FEED_KEY).count()
-    manifest = build_manifest(inputs.registry, layout=PARTITIONED_LAYOUT).join(volumes, FEED_KEY)
-    sized = manifest.withColumn("records_per_run", F.col("count").cast("int"))
-    area.manifest.overwrite(sized.select(*MANIFEST.names))
-    load_synthetic(area, inputs.registry, batch_id="load-test", keep_manifest=True)
+    volumes = synthesis.feed_volumes(buyers=inputs.buyers, opportunities=inputs.opportunities)
+    load_synthetic(area, inputs.registry, batch_id="load-test", volumes=volumes)
     return spark.sql(
         f"""SELECT source_system, entity_type, count(*) AS stored_records,
             count(DISTINCT source_record_id) AS distinct_ids
