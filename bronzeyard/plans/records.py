@@ -3,10 +3,14 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bronzeyard.core.frames import union_all
 from bronzeyard.operators import current_state, enrichment, history, payloads
+from bronzeyard.operators.handoff import pull_finished_batches
 from bronzeyard.plans import sql_fragments as sql
-from bronzeyard.schemas import SOURCE_RECORD_KEY
+from bronzeyard.schemas import RECORDS, SOURCE_RECORD_KEY
+from bronzeyard.sources.batch_tables import BatchTable
 from bronzeyard.sources.inputs import Inputs
 from bronzeyard.sources.tables import Workspace
 
@@ -221,3 +225,65 @@ SELECT o.*, buyer_name, buyer_type, buyer_as_of_utc
 FROM opportunities o ASOF LEFT JOIN buyers b ON o.source_system = b.source_system
     AND o.buyer_id = b.buyer_id AND o._ingested_at_utc >= b.buyer_as_of_utc
 """
+
+
+def handoff_finished_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pull finished batches into a new table three times, and tell when each was taken or why not.
+
+    The first pull comes just before the longest run ends, when that run must be held back.
+    """
+    inputs, batch = Inputs(spark, data_dir), "_ingestion_batch_id"
+    records, audit = inputs.records, inputs.audit
+    target = BatchTable(Workspace.scratch(spark), "handed_off_records", RECORDS, batch)
+    ended = F.col("completed_at_utc")
+    moment = audit.agg(F.min_by(ended, F.struct(F.col("started_at_utc") - ended, ended))).scalar()
+    early = records.where(F.col("_ingested_at_utc") < moment), inputs.audit.where(ended < moment)
+    pulled = union_all(
+        pull_finished_batches(target, *visible).withColumn("pull_number", F.lit(number))
+        for number, visible in enumerate([early, (records, audit), (records, audit)], start=1)
+    )
+
+    size = F.sum(F.octet_length("raw_payload_json")).alias("target_bytes")
+    stored = target.read().groupBy(batch).agg(F.count("*").alias("target_records"), size)
+    audited = audit.groupBy(F.col("ingestion_batch_id").alias(batch)).count()
+    outcome = F.when(F.isnotnull("pull_number"), "taken").when(F.isnull("count"), "no_audit")
+    return (
+        records.select(batch)
+        .distinct()
+        .join(pulled, batch, "left")
+        .join(audited, batch, "left")
+        .join(stored, batch, "left")
+        .select(
+            F.col(batch).alias("ingestion_batch_id"),
+            "pull_number",
+            outcome.otherwise("count_differs").alias("outcome"),
+            *[F.zeroifnull(name).alias(name) for name in ("target_records", "target_bytes")],
+        )
+    )
+
+
+HANDED_OFF_BATCHES_SQL = """
+WITH moments AS (
+    SELECT 1 AS pull_number, (
+        SELECT completed_at_utc FROM bronze_ingestion_runs
+        ORDER BY started_at_utc - completed_at_utc, completed_at_utc LIMIT 1
+    ) AS moment
+    UNION ALL SELECT 2, 'infinity'::TIMESTAMP
+), seen AS (
+    SELECT _ingestion_batch_id AS ingestion_batch_id, pull_number, count(*) AS n,
+        sum(strlen(raw_payload_json))::BIGINT AS bytes
+    FROM bronze_raw_records JOIN moments ON _ingested_at_utc < moment GROUP BY ALL
+), claimed AS (
+    SELECT ingestion_batch_id, pull_number, max(raw_record_count) AS n
+    FROM bronze_ingestion_runs JOIN moments ON completed_at_utc < moment GROUP BY ALL
+), taken AS (
+    SELECT * FROM seen JOIN claimed USING (ingestion_batch_id, pull_number, n)
+    QUALIFY pull_number = min(pull_number) OVER (PARTITION BY ingestion_batch_id)
+)
+SELECT ingestion_batch_id, pull_number,
+    CASE WHEN pull_number IS NOT NULL THEN 'taken'
+        WHEN ingestion_batch_id IN (SELECT ingestion_batch_id FROM claimed) THEN 'count_differs'
+        ELSE 'no_audit' END AS outcome,
+    coalesce(n, 0) AS target_records, coalesce(bytes, 0) AS target_bytes
+FROM (SELECT DISTINCT ingestion_batch_id FROM seen) LEFT JOIN taken USING (ingestion_batch_id)
+"""

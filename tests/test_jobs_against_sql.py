@@ -45,6 +45,8 @@ STATEMENTS = {
     manifests.raw_path_render: manifests.LANDING_PLAN_SQL,
     raw_area.raw_files_roundtrip: raw_area.OPPORTUNITIES_READ_BACK_SQL,
     raw_area.raw_files_replace_folders: raw_area.FOLDERS_AFTER_SECOND_LANDING_SQL,
+    raw_area.raw_files_at_manifest_paths: raw_area.LINES_AT_MANIFEST_PATHS_SQL,
+    records.handoff_finished_batches: records.HANDED_OFF_BATCHES_SQL,
     raw_area.raw_files_read: raw_area.RAW_LINES_READ_SQL,
     raw_area.raw_schema_infer: raw_area.INFERRED_SCHEMAS_SQL,
     maintenance.repair_double_appends: maintenance.KEPT_LOADS_SQL,
