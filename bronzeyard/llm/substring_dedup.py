@@ -124,25 +124,26 @@ def _route(
     space: Workspace, stretches: DataFrame, window: int, anchor_words: int, seed: int
 ) -> DataFrame:
     """The passages that share an anchor with another document, each with its ``owner``."""
-    anchors = space.store(
-        map_batches(
-            stretches,
-            partial(_anchors, window=window, anchor_words=anchor_words, seed=seed),
-            f"{_STRETCH_TYPES}, anchor long, first int, windows int",
+    with workspace(stretches.sparkSession) as briefly:
+        anchors = briefly.store(
+            map_batches(
+                stretches,
+                partial(_anchors, window=window, anchor_words=anchor_words, seed=seed),
+                f"{_STRETCH_TYPES}, anchor long, first int, windows int",
+            )
+        )
+        owners = briefly.store(
+            anchors.groupBy("anchor")
+            .agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+            .where("owner < last")
+            .drop("last")
+        )
+        marks = space.store(
+            look_up(anchors, owners, ["anchor"], "inner")
+            .repartition(*_STRETCH)
+            .groupBy(_STRETCH)
+            .agg(F.sort_array(F.collect_set(F.struct("first", "windows", "owner"))).alias("marks"))
         )
-    )
-    owners = space.store(
-        anchors.groupBy("anchor")
-        .agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-        .where("owner < last")
-        .drop("last")
-    )
-    marks = (
-        look_up(anchors, owners, ["anchor"], "inner")
-        .repartition(*_STRETCH)
-        .groupBy(_STRETCH)
-        .agg(F.sort_array(F.collect_set(F.struct("first", "windows", "owner"))).alias("marks"))
-    )
     return space.store(
         map_batches(
             stretches.join(marks, _STRETCH).dropDuplicates(_STRETCH),
