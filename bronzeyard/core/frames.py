@@ -54,7 +54,7 @@ def held_in_memory(settings: DataFrame) -> DataFrame:
     table = settings.coalesce(1).limit(BROADCAST_ROWS + 1).toArrow()
     if len(table) > BROADCAST_ROWS:
         raise ValueError(f"a table of settings has more than {BROADCAST_ROWS} rows")
-    return settings.sparkSession.createDataFrame(table, settings.schema).coalesce(1)
+    return settings.sparkSession.createDataFrame(table, settings.schema)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -127,7 +127,7 @@ def manifest_for_run(
     entities = [feed.entity for feed in feeds]
     manifest = held_in_memory(build_manifest(registry, entities, started_at, PARTITIONED_LAYOUT))
     is_own = F.col("entity_type").isin([entity.name for entity in entities])
-    area.manifest.overwrite(manifest, keeping=~is_own)
+    area.manifest.overwrite(manifest.coalesce(1), keeping=~is_own)
     return manifest
 
 

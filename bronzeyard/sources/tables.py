@@ -170,7 +170,10 @@ class Table:
             raise ValueError(f"{self.name} is partitioned; replace its partitions instead")
         check_not_null(rows, self.schema)
         with self._writing():
-            if keeping is not None and self._is_registered():
+            if not self._is_registered():
+                self._replace_whole(rows)
+                return
+            if keeping is not None:
                 kept = self.read().where(keeping)
                 rows = rows.unionByName(kept, allowMissingColumns=True).select(*rows.columns)
             self._stage_and_install(rows, with_schema=True)
@@ -270,6 +273,9 @@ class Table:
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         rows.select(*self.spark.table(self.name).columns).write.insertInto(self.name, overwrite)
 
+    def _replace_whole(self, rows: DataFrame) -> None:
+        rows.write.saveAsTable(self.name, self._format, "overwrite", path=self._folder.path)
+
     def _drop_partitions(self, values: Sequence[str]) -> None:
         partition = f"PARTITION ({self._partition_by} = ?)"
         if values and self._describe()["type"] != "MANAGED":
@@ -299,8 +305,8 @@ class Table:
 
     def _install(self, stage: Folder) -> None:
         if (stage / _WITH_SCHEMA).exists():
-            rows = self.spark.read.schema(stage.read_note(_WITH_SCHEMA)).parquet(stage.path)
-            rows.write.saveAsTable(self.name, self._format, "overwrite", path=self._folder.path)
+            layout = stage.read_note(_WITH_SCHEMA)
+            self._replace_whole(self.spark.read.schema(layout).parquet(stage.path))
             return
         self._insert(self.spark.read.schema(self.schema).parquet(stage.path), overwrite=True)
         self._drop_partitions(json.loads(stage.read_note(_DROPPING)))
