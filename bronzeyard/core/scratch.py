@@ -56,7 +56,7 @@ def held_briefly(rows: DataFrame, reader: SparkSession | None = None) -> Iterato
 
 
 @dataclass(frozen=True)
-class Workspace:
+class ScratchSpace:
     """Stores the steps of one computation. See ``workspace``."""
 
     _folder: Folder
@@ -71,7 +71,7 @@ class Workspace:
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Workspace]:
+def workspace(spark: SparkSession) -> Iterator[ScratchSpace]:
     """Room for steps that mustn't outlive a block; ``materialize`` the result before it ends.
 
     Once a step is stored nothing reads its shuffle files again, so Spark is told to free them.
@@ -80,7 +80,7 @@ def workspace(spark: SparkSession) -> Iterator[Workspace]:
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
         with Folder(spark, _application_folder(spark)).temporary_child("steps-") as folder:
-            yield Workspace(folder)
+            yield ScratchSpace(folder)
     finally:
         if before != "true":
             spark.conf.set(_FREE_SHUFFLES, before)
