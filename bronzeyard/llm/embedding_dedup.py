@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bronzeyard.core.scratch import Workspace, materialize, workspace
+from bronzeyard.core.scratch import ScratchSpace, materialize, workspace
 from bronzeyard.core.skew import look_up
 from bronzeyard.llm.batches import Batches, bounds_of, map_batches, run_bounds, whole_groups
 from bronzeyard.llm.linking import local_roots, with_component_ids
@@ -98,7 +98,7 @@ def _fit_index(
     return MultiIndex.fit(units, max(codewords, MIN_CODEWORDS), min_cosine, target_recall)
 
 
-def _tiles(space: Workspace, nodes: DataFrame, index: MultiIndex, block_size: int) -> DataFrame:
+def _tiles(space: ScratchSpace, nodes: DataFrame, index: MultiIndex, block_size: int) -> DataFrame:
     """Each vector in the tiles where it ``resides`` and in those that it ``visits``.
 
     A pair is left to the vector whose home cell has the smaller number, so it is counted once and

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bronzeyard.core.ordering import in_order, running_sum
-from bronzeyard.core.scratch import Workspace, materialize, workspace
+from bronzeyard.core.scratch import ScratchSpace, materialize, workspace
 from bronzeyard.core.skew import look_up
 
 # Draws are first totalled by so many leading bits. Only the range with the cut in it is sorted.
@@ -128,7 +128,9 @@ def _water_fill(sources: DataFrame, cap: Column, budget_share: float) -> Column:
         level, last_free = max(level, (budget_share * total - clamped) / free_weight), free
 
 
-def _cuts(space: Workspace, ranged: DataFrame, ranges: DataFrame, quotas: DataFrame) -> DataFrame:
+def _cuts(
+    space: ScratchSpace, ranged: DataFrame, ranges: DataFrame, quotas: DataFrame
+) -> DataFrame:
     """Per source the draw up to which its documents best fill the fractional epoch."""
 
     def size_before(order: str) -> Column:

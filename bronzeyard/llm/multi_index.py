@@ -12,7 +12,7 @@ import numpy as np
 
 from bronzeyard.llm.vectors import squared_distances
 
-K_MEANS_ROUNDS = 10
+K_MEANS_ITERATIONS = 10
 # So many vectors of the sample are searched by brute force to calibrate the slack.
 CALIBRATION_QUERIES = 1024
 # So many neighbours are placed just at the threshold, since the sample may hold no real ones.
@@ -121,7 +121,7 @@ def _k_means(points: np.ndarray, count: int, chance: np.random.Generator) -> np.
         seeds.append(chance.choice(len(points), p=gaps / gaps.sum()))
         gaps = np.minimum(gaps, squared_distances(points, points[seeds[-1:]])[:, 0])
     centres = points[seeds]
-    for _ in range(K_MEANS_ROUNDS):
+    for _ in range(K_MEANS_ITERATIONS):
         homes, sums = _nearest(points, centres), np.zeros_like(centres)
         np.add.at(sums, homes, points)
         sizes = np.bincount(homes, minlength=len(centres))

@@ -1,7 +1,7 @@
 """Packing documents into training sequences of a fixed length, cutting only those that exceed it.
 
 ``cut_into_pieces``, ``pack`` and ``assemble`` lead from texts to sequences. Only the histogram of
-the pieces' lengths reaches the driver, which plans how lengths combine.
+the pieces' lengths is collected, to plan how lengths combine.
 """
 
 from collections import Counter

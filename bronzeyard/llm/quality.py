@@ -101,7 +101,7 @@ def fit_quality(
     """Learn from all rows of ``describe_documents`` that ``labels`` gives a ``quality`` of 0 or 1.
 
     A class's covariance is drawn towards the pooled one by ``pooling``, and then by ``shrinkage``
-    towards the diagonal of the overall variances. Only the classes' moments reach the driver.
+    towards the diagonal of the overall variances. Only the classes' moments are collected.
 
     Null ids and other labels teach nothing. A repeated label counts once, and a repeated document
     each time. Unless both classes have examples, every text scores the smoothed share of label 1,

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bronzeyard.core.scratch import Workspace, materialize, workspace
+from bronzeyard.core.scratch import ScratchSpace, materialize, workspace
 from bronzeyard.core.skew import look_up
 from bronzeyard.llm.batches import Batches, map_batches, streamed_groups
 from bronzeyard.llm.numbering import number_within
@@ -58,7 +58,7 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     in_order.write.partitionBy("shard").parquet(path)
 
 
-def _schedule(space: Workspace, groups: DataFrame, shards: int, lane_groups: int) -> DataFrame:
+def _schedule(space: ScratchSpace, groups: DataFrame, shards: int, lane_groups: int) -> DataFrame:
     count, total = groups.agg(F.count("*"), F.sum("size")).first()
     lanes = max(math.ceil(count / lane_groups), 1)
     large, loads = None, {}

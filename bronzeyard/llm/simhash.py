@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from bronzeyard.core.scratch import Workspace, materialize, workspace
+from bronzeyard.core.scratch import ScratchSpace, materialize, workspace
 from bronzeyard.core.skew import look_up
 from bronzeyard.llm.batches import Batches, map_batches, per_text, run_bounds, whole_groups
 from bronzeyard.llm.linking import local_roots, with_component_ids
@@ -127,7 +127,7 @@ def _bit_counts(fingerprint: str, segment_bits: int) -> Column:
     return F.expr(" | ".join(unary))
 
 
-def _tiles(space: Workspace, points: DataFrame, masks: list[int], block_size: int) -> DataFrame:
+def _tiles(space: ScratchSpace, points: DataFrame, masks: list[int], block_size: int) -> DataFrame:
     """Each point in every ``tile`` that it belongs to: a cell, or two blocks of a crowded cell."""
     cells = [F.xxhash64(F.lit(mask), F.col("point").bitwiseAND(mask)) for mask in masks]
     placed = points.withColumn("cell", F.explode(F.array(*cells)))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from bronzeyard.core.frames import shuffle_partitions, union_all
-from bronzeyard.core.scratch import Workspace, materialize, workspace
+from bronzeyard.core.scratch import ScratchSpace, materialize, workspace
 from bronzeyard.core.skew import look_up
 from bronzeyard.llm.batches import (
     Batches,
@@ -121,7 +121,7 @@ def _repeated_spans(stretches: DataFrame, window: int, sizing: Sizing) -> DataFr
 
 
 def _route(
-    space: Workspace, stretches: DataFrame, window: int, anchor_words: int, seed: int
+    space: ScratchSpace, stretches: DataFrame, window: int, anchor_words: int, seed: int
 ) -> DataFrame:
     """The passages that share an anchor with another document, each with its ``owner``."""
     with workspace(stretches.sparkSession) as briefly:
@@ -153,7 +153,7 @@ def _route(
     )
 
 
-def _match(space: Workspace, passages: DataFrame, window: int, sizing: Sizing) -> DataFrame:
+def _match(space: ScratchSpace, passages: DataFrame, window: int, sizing: Sizing) -> DataFrame:
     """Stream every passage but the owners' own through the automaton of its shard."""
     spark = passages.sparkSession
     is_reference = F.col("doc_id") == F.col("owner")
