@@ -16,8 +16,9 @@ from bronzeyard.core.ordering import in_order, running_sum
 from bronzeyard.core.scratch import ScratchSpace, materialize, workspace
 from bronzeyard.core.skew import look_up
 
-# Draws are first totalled by so many leading bits. Only the range with the cut in it is sorted.
-RANGE_BITS = 10
+# Draws are totalled in ranges of so many leading bits, and the range with the cut in it by as many
+# bits more, until it holds few enough rows for one task to sort.
+RANGE_BITS, SORTED_ROWS = 10, 100_000
 
 
 def word_count(text: str = "text") -> Column:
@@ -79,9 +80,8 @@ def plan_mix(
     """
     size = word_count() if size is None else F.greatest(size.cast("long"), F.lit(0))
     drawn = materialize(documents.select("doc_id", _key(), _draw(seed), size.alias("size")))
-    ranged = drawn.withColumn("range", F.shiftright("draw", 64 - RANGE_BITS))
     with workspace(documents.sparkSession) as space:
-        ranges = space.store(ranged.groupBy("key", "range").agg(F.sum("size").alias("size")))
+        ranges = space.store(drawn.groupBy("key", _range(RANGE_BITS)).agg(*_totals()))
         weighed = weights.groupBy(_key()).agg(F.sum("weight").cast("double").alias("weight"))
         sources = space.store(
             ranges.groupBy("key")
@@ -93,7 +93,7 @@ def plan_mix(
         target = _water_fill(sources, cap, budget_share)
         epochs = F.zeroifnull(F.floor(F.try_divide(target, F.col("source_size"))))
         quotas = sources.withColumns({"target": target, "epochs": epochs}).drop("weight")
-        cuts = _cuts(space, ranged, ranges, quotas)
+        cuts = _cuts(space, drawn, ranges, quotas)
         return Mix(documents, drawn, materialize(quotas.join(cuts, "key", "left")), seed)
 
 
@@ -106,6 +106,14 @@ def _draw(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
 
 
+def _range(bits: int) -> Column:
+    return F.shiftright("draw", 64 - bits).alias("range")
+
+
+def _totals() -> list[Column]:
+    return [F.sum("size").alias("size"), F.count("*").alias("rows")]
+
+
 def _repeats() -> Column:
     return F.col("epochs") + F.when(F.col("draw") <= F.col("cut"), 1).otherwise(0)
 
@@ -128,28 +136,31 @@ def _water_fill(sources: DataFrame, cap: Column, budget_share: float) -> Column:
         level, last_free = max(level, (budget_share * total - clamped) / free_weight), free
 
 
-def _cuts(
-    space: ScratchSpace, ranged: DataFrame, ranges: DataFrame, quotas: DataFrame
-) -> DataFrame:
+def _cuts(space: ScratchSpace, drawn: DataFrame, ranges: DataFrame, quotas: DataFrame) -> DataFrame:
     """Per source the draw up to which its documents best fill the fractional epoch."""
 
     def size_before(order: str) -> Column:
         return F.sum("size").over(Window.partitionBy("key").orderBy(order)) - F.col("size")
 
     fraction = F.col("target") - F.col("epochs") * F.col("source_size")
-    divided = space.store(
-        ranges.join(quotas, "key")
-        .withColumn("wanted", fraction - size_before("range"))
-        .where("wanted > 0 AND wanted <= size")
-        .select("key", "range", "wanted")
-    )
+    ranges = ranges.join(quotas.select("key", fraction.alias("wanted")), "key")
+    for bits in range(RANGE_BITS, 64, RANGE_BITS):
+        divided = space.store(
+            ranges.withColumn("wanted", F.col("wanted") - size_before("range"))
+            .where("wanted > 0 AND wanted <= size")
+            .select("key", "range", "wanted", "rows")
+        )
+        undecided = look_up(drawn.select("*", _range(bits)), divided, ["key", "range"], "inner")
+        if divided.where(F.col("rows") > SORTED_ROWS).isEmpty():
+            break
+        ranges = undecided.groupBy("key", "wanted", _range(bits + RANGE_BITS)).agg(*_totals())
+
     is_taken = F.col("before") + F.col("size") / 2 <= F.col("wanted")
-    below_all = F.try_subtract(F.min("draw"), F.lit(1))
+    just_below = F.try_subtract("draw", F.lit(1))
     return (
-        look_up(ranged, divided, ["key", "range"], "inner")
-        .groupBy("key", "wanted", "draw")
+        undecided.groupBy("key", "wanted", "draw")
         .agg(F.sum("size").alias("size"))
         .withColumn("before", size_before("draw"))
-        .groupBy("key")
-        .agg(F.coalesce(F.max(F.when(is_taken, F.col("draw"))), below_all).alias("cut"))
+        .where("before < wanted AND wanted <= before + size")
+        .select("key", F.when(is_taken, F.col("draw")).otherwise(just_below).alias("cut"))
     )

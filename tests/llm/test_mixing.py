@@ -2,6 +2,7 @@ from collections import Counter
 
 import pytest
 
+from bronzeyard.llm import mixing
 from bronzeyard.llm.mixing import cyclic_weights, plan_mix
 from tests.llm.corpus import ODD_TEXTS, documents, runs_python, table, words_of
 from tests.support import dicts, tuples
@@ -68,6 +69,21 @@ def test_the_seed_alone_decides_the_sample(spark, rows):
     assert first == again != other
 
 
+def test_narrowing_a_crowded_range_finds_the_same_cut(spark, rows, monkeypatch):
+    given = documents(spark, rows)
+    weights = cyclic_weights(given, [5, 2, 1])
+    at_once = tuples(plan_mix(given, weights).allotment())
+    monkeypatch.setattr(mixing, "RANGE_BITS", 3)
+    monkeypatch.setattr(mixing, "SORTED_ROWS", 30)
+    assert tuples(plan_mix(given, weights).allotment()) == at_once
+
+
+def test_a_flood_of_one_row_ends_the_narrowing(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SORTED_ROWS", 5)
+    given, weights = documents(spark, [(1, "a b")] * 10), table(spark, [("web", 1.0)], WEIGHTS)
+    assert tuples(plan_mix(given, weights, budget_share=1.75).allotment(), "repeats") == [(2,)] * 10
+
+
 def test_an_unreachable_budget_gives_weighted_sources_their_caps(spark):
     given = documents(spark, [(n, "a b", "abc"[n % 3]) for n in range(12)])
     weights = table(spark, [("a", 1.0), ("b", 0.0), ("absent", 9.0)], WEIGHTS)
