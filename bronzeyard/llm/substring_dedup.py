@@ -12,11 +12,11 @@ through every shard would be quadratic. Instead each window goes to one shard:
    round again, anchored by all their words, until none is left open.
 
 Hashes only route; the automata compare the words themselves. A shard holds each owner's text once,
-however many copies there are.
+however many copies there are, and a very long owner is dealt out to the shards section by section.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, count, groupby
@@ -61,7 +61,7 @@ _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 class Sizing:
     """How the work is divided. None of this changes a result."""
 
-    # An automaton takes about 350 bytes per word.
+    # An automaton takes about 350 bytes per word. This is also the length of an owner's sections.
     shard_words: int = 20_000
     # The automata of the busiest shards go to every executor, if within twice ``shard_words``.
     broadcast_shards: int = 6
@@ -110,7 +110,7 @@ def _repeated_spans(stretches: DataFrame, window: int, sizing: Sizing) -> DataFr
     with workspace(stretches.sparkSession) as space:
         for attempt in count():
             anchor_words = window if attempt else max(window // 2, 1)
-            passages = _route(space, stretches, window, anchor_words, seed=attempt)
+            passages = _route(space, stretches, window, anchor_words, sizing, seed=attempt)
             outcomes = _match(space, passages, window, sizing)
             matched.append(outcomes.where("text IS NULL"))
             stretches = outcomes.where("text IS NOT NULL").drop("stop")
@@ -121,9 +121,19 @@ def _repeated_spans(stretches: DataFrame, window: int, sizing: Sizing) -> DataFr
 
 
 def _route(
-    space: ScratchSpace, stretches: DataFrame, window: int, anchor_words: int, seed: int
+    space: ScratchSpace,
+    stretches: DataFrame,
+    window: int,
+    anchor_words: int,
+    sizing: Sizing,
+    seed: int,
 ) -> DataFrame:
-    """The passages that share an anchor with another document, each with its ``owner``."""
+    """The passages that share an anchor with another document, by ``owner`` and its ``section``.
+
+    If the owner has an anchor in several sections, any of them will do for all its windows.
+    """
+    section = F.floor((F.col("start") + F.col("first")) / sizing.shard_words).cast("int")
+    mark = F.struct("first", "windows", "owner", "section")
     with workspace(stretches.sparkSession) as briefly:
         anchors = briefly.store(
             map_batches(
@@ -134,7 +144,11 @@ def _route(
         )
         owners = briefly.store(
             anchors.groupBy("anchor")
-            .agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+            .agg(
+                F.min("doc_id").alias("owner"),
+                F.max("doc_id").alias("last"),
+                F.min_by(section, "doc_id").alias("section"),
+            )
             .where("owner < last")
             .drop("last")
         )
@@ -142,13 +156,13 @@ def _route(
             look_up(anchors, owners, ["anchor"], "inner")
             .repartition(*_STRETCH)
             .groupBy(_STRETCH)
-            .agg(F.sort_array(F.collect_set(F.struct("first", "windows", "owner"))).alias("marks"))
+            .agg(F.sort_array(F.collect_set(mark)).alias("marks"))
         )
     return space.store(
         map_batches(
             stretches.join(marks, _STRETCH).dropDuplicates(_STRETCH),
             partial(_passages, window=window),
-            f"{_STRETCH_TYPES}, owner long, words long, text binary",
+            f"{_STRETCH_TYPES}, owner long, section int, words long, text binary",
         )
     )
 
@@ -159,7 +173,7 @@ def _match(space: ScratchSpace, passages: DataFrame, window: int, sizing: Sizing
     is_reference = F.col("doc_id") == F.col("owner")
     held, streamed = (F.sum(F.when(side, F.col("words"))) for side in (is_reference, ~is_reference))
     shard_count = math.ceil((passages.agg(held).first()[0] or 1) / sizing.shard_words)
-    passages = passages.withColumn("shard", F.pmod(F.xxhash64("owner"), shard_count))
+    passages = passages.withColumn("shard", F.pmod(F.xxhash64("owner", "section"), shard_count))
     shards = space.store(passages.groupBy("shard").agg(held.alias("held"), streamed.alias("load")))
 
     bounded = shards.where(F.col("held") <= 2 * sizing.shard_words)
@@ -167,8 +181,9 @@ def _match(space: ScratchSpace, passages: DataFrame, window: int, sizing: Sizing
     is_broadcast = F.col("shard").isin([row.shard for row in busiest])
     references = passages.where(is_broadcast & is_reference).toArrow()
     in_order = references.sort_by([("shard", "ascending"), ("doc_id", "ascending")]).to_batches()
+    build = partial(_automaton, window=window, piece_words=sizing.shard_words)
     automata = spark.sparkContext.broadcast(
-        {shard: _automaton(group) for (shard,), group in streamed_groups(in_order, "shard")}
+        {shard: build(group) for (shard,), group in streamed_groups(in_order, "shard")}
     )
     in_place = map_batches(
         passages.where(is_broadcast & ~is_reference),
@@ -187,7 +202,7 @@ def _match(space: ScratchSpace, passages: DataFrame, window: int, sizing: Sizing
         .withColumn("role", F.when(is_reference, _REFERENCE).otherwise(_STREAMED))
         .repartition(shuffle_partitions(spark), "shard", "lane")
         .sortWithinPartitions("shard", "lane", "role", "doc_id"),
-        partial(_match_in_lanes, window=window),
+        partial(_match_in_lanes, build=build, window=window),
         _OUTCOME_TYPES,
     )
     try:
@@ -232,19 +247,20 @@ def _word_spans(texts: pa.Array) -> tuple[bytes, np.ndarray, np.ndarray, np.ndar
 
 
 def _passages(batches: Batches, window: int) -> Batches:
-    """Cut out the marked windows, joining consecutive ones of the same owner."""
+    """Cut out the marked windows, joining consecutive ones of the same owner and section."""
     for rows in (batch[part] for batch in batches for part in portions(batch["text"])):
         content, starts, ends, word_bounds = _word_spans(rows["text"])
         row, _ = spread(rows["marks"].value_lengths().to_numpy())
-        first, windows, owner = (field.to_numpy() for field in rows["marks"].flatten().flatten())
-        cuts = run_bounds(row, owner, first - bounds_of(windows)[:-1])
-        row, first, owner = row[cuts[:-1]], first[cuts[:-1]], owner[cuts[:-1]]
+        first, windows, owner, section = (f.to_numpy() for f in rows["marks"].flatten().flatten())
+        cuts = run_bounds(row, owner, section, first - bounds_of(windows)[:-1])
+        row, first, owner, section = (values[cuts[:-1]] for values in (row, first, owner, section))
         words = np.diff(bounds_of(windows)[cuts]) + window - 1
         begin = word_bounds[row] + first
         texts = map(slice, starts[begin].tolist(), ends[begin + words - 1].tolist())
         columns = {name: rows[name].take(row) for name in _DOCUMENT} | {
             "start": rows["start"].to_numpy()[row] + first,
             "owner": owner,
+            "section": section,
             "words": words,
             "text": pa.array([content[text] for text in texts], pa.binary()),
         }
@@ -255,8 +271,11 @@ def _rows(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[tuple]:
     return chain.from_iterable(zip(*[batch[n].to_pylist() for n in names]) for batch in batches)
 
 
-def _automaton(references: Batches) -> SuffixAutomaton:
-    return SuffixAutomaton((doc, text.split()) for doc, text in _rows(references, "doc_id", "text"))
+def _automaton(references: Batches, window: int, piece_words: int) -> SuffixAutomaton:
+    automaton = SuffixAutomaton()
+    for doc_id, text in _rows(references, "doc_id", "text"):
+        automaton.add_windows(doc_id, text.split(), window, piece_words)
+    return automaton
 
 
 def _match_in_place(batches: Batches, automata: Broadcast, window: int) -> Batches:
@@ -265,10 +284,12 @@ def _match_in_place(batches: Batches, automata: Broadcast, window: int) -> Batch
         yield from _stream(group, automata.value[shard], window)
 
 
-def _match_in_lanes(batches: Batches, window: int) -> Batches:
+def _match_in_lanes(
+    batches: Batches, build: Callable[[Batches], SuffixAutomaton], window: int
+) -> Batches:
     for (_, _, role), group in streamed_groups(batches, "shard", "lane", "role"):
         if role == _REFERENCE:
-            automaton = _automaton(group)
+            automaton = build(group)
         else:
             yield from _stream(group, automaton, window)
 

@@ -9,13 +9,35 @@ class SuffixAutomaton:
     ``passages`` are pairs of a document id and words, ascending by id.
     """
 
-    def __init__(self, passages: Iterable[tuple[int, Sequence[bytes]]]):
+    def __init__(self, passages: Iterable[tuple[int, Sequence[bytes]]] = ()):
         self._moves: list[dict[bytes, int]] = [{}]
         self._links, self._lengths, self._first_documents = [-1], [0], [0]
         for document, words in passages:
-            state = 0
-            for word in words:
-                state = self._extend(state, word, document)
+            self.add(document, words)
+
+    @property
+    def states(self) -> int:
+        return len(self._moves)
+
+    def add(self, document: int, words: Sequence[bytes]) -> None:
+        """Take in one more passage, whose document is not before any so far."""
+        state = 0
+        for word in words:
+            state = self._extend(state, word, document)
+
+    def add_windows(
+        self, document: int, words: Sequence[bytes], window: int, piece_words: int
+    ) -> None:
+        """Take in as much of a passage as it needs to accept all runs of ``window`` words.
+
+        A long passage goes in as overlapping pieces, less those that bring no new window. So a
+        text that only repeats itself takes little room, however long it is.
+        """
+        for start in range(0, len(words) - window + 1, piece_words):
+            piece = words[start : start + piece_words + window - 1]
+            held = self.matching_statistics(piece, document + 1)[window - 1 :] if start else [0]
+            if min(held) < window:
+                self.add(document, piece)
 
     def matching_statistics(self, words: Sequence[bytes], document: int) -> list[int]:
         """For each word, the length of the longest run up to it that an earlier document holds."""

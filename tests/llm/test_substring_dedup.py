@@ -36,6 +36,28 @@ def test_matching_statistics_equal_a_plain_search():
         assert automaton.matching_statistics(query, before) == expected
 
 
+def test_a_text_that_repeats_itself_makes_a_small_automaton():
+    automaton, words = SuffixAutomaton(), [*"abc" * 10_000, *"xyz", *"abc" * 10_000]
+    automaton.add_windows(1, words, window=5, piece_words=100)
+    assert automaton.states < 1000
+    assert min(automaton.matching_statistics(words, 2)[4:]) >= 5
+    assert max(automaton.matching_statistics("abcxabcyzz", 2)) < 5
+
+
+def test_a_very_long_owner_is_spread_over_shards_of_bounded_size(spark, monkeypatch):
+    built, broadcast = [], spark.sparkContext.broadcast
+
+    def noting(automata: dict):
+        built.extend(automaton.states for automaton in automata.values())
+        return broadcast(automata)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", noting)
+    given = documents(spark, [(n, prose(0, 20_000)) for n in (1, 2)])
+    cleaned = remove_repeats(given, sizing=Sizing(shard_words=1000, broadcast_shards=100))
+    assert tuples(cleaned, "doc_id", "n_removed") == [(1, 0), (2, 20_000)]
+    assert len(built) > 3 and max(built) < 4000
+
+
 @pytest.mark.parametrize(
     ("window", "sizing"),
     [(13, Sizing()), (13, Sizing(150, 2, 200)), (5, Sizing(300, 0, 500)), (1, Sizing())],
