@@ -1,24 +1,28 @@
 """Gapless numbers within groups of any size."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# No task sorts more than this fraction of a group.
-BUCKETS = 1024
-
 
-def number_within(rows: DataFrame, key: str, identity: Column, name: str) -> DataFrame:
-    """Number the rows of each non-null ``key`` from 0, in a scrambled order of their identity.
+def number_within(
+    rows: DataFrame, key: str, sizes: Sequence[int], identity: Column, name: str
+) -> DataFrame:
+    """Number the rows of each ``key`` from 0, in a scrambled order of their identity.
 
-    Rows fall into hash buckets, whose counts tell where each bucket's numbers begin. The rows are
-    read twice, so they should be stored ones.
+    Keys count from 0, and ``sizes`` holds the number of rows of each. A group of n rows falls into
+    √n hash buckets, whose counts tell where each bucket's numbers begin, so neither sort meets much
+    more than √n rows. The rows are read twice, so they should be stored ones.
     """
     bucket = ["key", "bucket"]
+    buckets = F.expr(f"array({', '.join(str(math.isqrt(size) + 1) for size in sizes)})")
     dealt = rows.select(
         F.struct("*").alias("row"),
         F.col(key).alias("key"),
         identity.alias("identity"),
-        F.pmod(F.xxhash64(identity), BUCKETS).alias("bucket"),
+        F.pmod(F.xxhash64(identity), buckets[F.col(key)]).alias("bucket"),
     )
     through = F.sum("count").over(Window.partitionBy("key").orderBy("bucket"))
     starts = dealt.groupBy(bucket).count().select(*bucket, (through - F.col("count")).alias("base"))

@@ -71,7 +71,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         return pa.StructArray.from_arrays(found, ["sequence_id", "offset"])
 
     boxed = pieces.select(F.struct("*").alias("own"), "length")
-    ranked = number_within(boxed, "length", F.struct("own.doc_id", "own.piece"), "rank")
+    ranked = number_within(boxed, "length", counts, F.struct("own.doc_id", "own.piece"), "rank")
     return ranked.select("own", place("length", "rank").alias("place")).select("own.*", "place.*")
 
 

@@ -49,7 +49,9 @@ def assign_shards(
         groups = space.store(keyed.groupBy("key").agg(F.sum("size").alias("size")))
         schedule = _schedule(space, groups, shards, lane_groups).select("key", "shard")
         placed = materialize(look_up(keyed, schedule, ["key"], "inner").select("row.*", "shard"))
-    return number_within(placed, "shard", F.struct("doc_id", F.xxhash64(group)), "slot")
+    filled = dict(placed.groupBy("shard").count().collect())
+    sizes = [filled.get(shard, 0) for shard in range(shards)]
+    return number_within(placed, "shard", sizes, F.struct("doc_id", F.xxhash64(group)), "slot")
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
