@@ -1,6 +1,6 @@
 """A Bronze area: the manifest, raw files, record table and audit ledger of one landing zone."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from functools import cached_property, partial
 from typing import Self
@@ -61,9 +61,9 @@ class BronzeArea(Workspace):
         return [self.records, self.rejects, self.archive, self.audit, *lines]
 
     @contextmanager
-    def exclusive(self, batch_id: str | None = None) -> Iterator[None]:
-        """Keep other runs away from one batch or, without an id, from the whole area."""
-        with hold_lock(self.root / "_locks/batches", batch_id):
+    def exclusive(self, batch_ids: str | Collection[str] | None = None) -> Iterator[None]:
+        """Keep other runs away from some batches or, without an id, from the whole area."""
+        with hold_lock(self.root / "_locks/batches", batch_ids):
             for table in self.batch_tables:
                 table.rediscover()
             yield

@@ -11,6 +11,7 @@ The rest of a folder's name is the load that wrote it, so that repeating a load
 import hashlib
 import math
 from collections.abc import Collection
+from contextlib import AbstractContextManager
 from functools import reduce
 from operator import or_
 from uuid import uuid4
@@ -21,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from bronzeyard import schemas
 from bronzeyard.core.skew import look_up
+from bronzeyard.sources.locks import hold_lock
 from bronzeyard.sources.schema_guard import check_columns, check_not_null
 from bronzeyard.sources.tables import Workspace
 
@@ -48,7 +50,7 @@ class BatchTable:
     def __init__(self, workspace: Workspace, name: str, schema: StructType, batch_column: str):
         stored = schemas.combine(schema, schemas.columns(**{FOLDER: schemas.STRING}))
         self._table = workspace.table(name, stored, FOLDER)
-        self._batch = batch_column
+        self._batch, self._locks = batch_column, workspace.root / f"_locks/rewrites/{name}"
         self.spark, self.name, self.schema = workspace.spark, self._table.name, schema
 
     def exists(self) -> bool:
@@ -57,6 +59,10 @@ class BatchTable:
     def rediscover(self) -> None:
         self._table.rediscover()
 
+    def undisturbed(self) -> AbstractContextManager[None]:
+        """Hold off deletions, which rewrite folders that other runs' batches may share."""
+        return hold_lock(self._locks)
+
     def read(self) -> DataFrame:
         """All rows. Materialize what must outlast a later write to the table."""
         return self._table.read().drop(FOLDER)
@@ -70,7 +76,10 @@ class BatchTable:
 
     def has_batch(self, batch_id: str) -> bool:
         """Whether any row of the batch is stored. Reading stops at the first."""
-        return self.exists() and not self.read_batch(batch_id).isEmpty()
+        if not self.exists():
+            return False
+        with self.undisturbed():
+            return not self.read_batch(batch_id).isEmpty()
 
     def read_batches(self, batch_ids: DataFrame, without_loads: Collection[str] = ()) -> DataFrame:
         """The rows of the batches in a one-column table of distinct ids, which is read twice."""
@@ -109,8 +118,11 @@ class BatchTable:
         several times. Folders that lose all rows are dropped, those that lose some are rewritten,
         and the rest stay untouched.
         """
-        if replacement is None and not self.exists():
-            return
+        if replacement is not None or self.exists():
+            with self.undisturbed():
+                self._delete(matching, replacement)
+
+    def _delete(self, matching: DataFrame, replacement: DataFrame | None) -> None:
         held = self._within_reach_of(matching)
         marked = look_up(held, matching.withColumn("_goes", F.lit(True)), matching.columns)
         goes = F.col("_goes").isNotNull()

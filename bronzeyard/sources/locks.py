@@ -1,17 +1,17 @@
 """Mutual exclusion between runs that share nothing but a folder.
 
-A run writes a uniquely named ticket and then lists the folder. It may go on if it sees no rival
-ticket; otherwise it withdraws its own and tries again. Of two runs, the later to write always
+A run writes a uniquely named ticket per subject and lists the folder. It may go on if it sees no
+rival; otherwise it withdraws all its own and tries again. Of two runs, the later to write always
 sees the other, so this needs consistent listings but no atomic create, and suits object stores.
-The holder keeps renewing its ticket; that of a killed run is ignored once its lease has run out.
+The holder keeps renewing its tickets; those of a killed run are ignored once their lease is over.
 """
 
 import hashlib
 import random
 import threading
 import time
-from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from collections.abc import Collection, Iterator
+from contextlib import ExitStack, contextmanager, suppress
 
 from py4j.protocol import Py4JError
 
@@ -26,39 +26,45 @@ _FIRST_PAUSE, _LONGEST_PAUSE = 0.05, 1.0
 @contextmanager
 def hold_lock(
     folder: Folder,
-    subject: str | None = None,
+    subjects: str | Collection[str] | None = None,
     lease_seconds: float = LEASE_SECONDS,
     patience_seconds: float = PATIENCE_SECONDS,
 ) -> Iterator[None]:
-    """Exclude other holders of the same subject. A lock without a subject excludes everyone."""
-    scope = _EVERYTHING if subject is None else hashlib.sha256(subject.encode()).hexdigest()
+    """Exclude other holders of any of the subjects. A lock without a subject excludes everyone.
+
+    Several subjects are taken all at once or not at all, so holders can't deadlock.
+    """
+    named = {subjects} if isinstance(subjects, str) else set(subjects or ())
+    scopes = [hashlib.sha256(name.encode()).hexdigest() for name in named] or [_EVERYTHING]
     deadline = time.monotonic() + patience_seconds
     pause = _FIRST_PAUSE
     while True:
-        with folder.temporary_child(f"{scope}-") as ticket:
-            folder.write_note(ticket.name)
-            if not _has_rival(folder, ticket.name, lease_seconds):
-                with _renewing(folder, ticket.name, lease_seconds):
+        with ExitStack() as drawn:
+            tickets = [drawn.enter_context(folder.temporary_child(f"{s}-")).name for s in scopes]
+            for ticket in tickets:
+                folder.write_note(ticket)
+            if not _has_rival(folder, tickets, lease_seconds):
+                with _renewing(folder, tickets, lease_seconds):
                     yield
                 return
         if time.monotonic() >= deadline:
             raise TimeoutError(f"another run still holds the lock in {folder.path}")
         time.sleep(random.uniform(0, pause))
-        pause = min(2 * pause, _LONGEST_PAUSE)
+        pause = min(2 * pause, _LONGEST_PAUSE * len(scopes))
 
 
-def _has_rival(folder: Folder, own: str, lease_seconds: float) -> bool:
+def _has_rival(folder: Folder, own: list[str], lease_seconds: float) -> bool:
     tickets = folder.children()
-    # Ages are measured against the own ticket, so only the file system's clock matters.
-    oldest_live = tickets.pop(own) - lease_seconds
-    scope = own.partition("-")[0]
+    # Ages are measured against the own tickets, so only the file system's clock matters.
+    oldest_live = min(tickets.pop(name) for name in own) - lease_seconds
+    scopes = {name.partition("-")[0] for name in own}
     held = {name.partition("-")[0] for name, renewed in tickets.items() if renewed >= oldest_live}
-    return bool(held if scope == _EVERYTHING else held & {scope, _EVERYTHING})
+    return bool(held if _EVERYTHING in scopes else held & {*scopes, _EVERYTHING})
 
 
 @contextmanager
-def _renewing(folder: Folder, ticket: str, lease_seconds: float) -> Iterator[None]:
-    """Keep the ticket fresh in spite of failed writes, and fail the holder if it ever ran out."""
+def _renewing(folder: Folder, tickets: list[str], lease_seconds: float) -> Iterator[None]:
+    """Keep tickets fresh in spite of failed writes, and fail the holder if they ever ran out."""
     released, renewed_at = threading.Event(), time.monotonic()
 
     def is_held() -> bool:
@@ -69,7 +75,8 @@ def _renewing(folder: Folder, ticket: str, lease_seconds: float) -> Iterator[Non
         while not released.wait(lease_seconds / 8) and is_held():
             with suppress(OSError, Py4JError):
                 attempted_at = time.monotonic()
-                folder.write_note(ticket)
+                for ticket in tickets:
+                    folder.write_note(ticket)
                 if is_held():
                     renewed_at = attempted_at
 

@@ -2,10 +2,12 @@
 
 Everything an increment writes goes into folders named after it. If it is delivered again after a
 restart it replaces those folders, and so adds nothing. All pieces of a batch carry the time of its
-first, or they would look like a double load.
+first, or they would look like a double load. An increment locks only its own batches, so other runs
+and streams load beside it.
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, ExitStack
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -36,6 +38,9 @@ from bronzeyard.sources.new_files import BYTES_PER_INCREMENT
 from bronzeyard.sources.raw_files import watch_plain_layout
 from bronzeyard.streaming.queries import apply_increments
 
+# Each locked batch is a file to keep fresh. An increment of more batches takes the area's one lock.
+MAX_BATCH_LOCKS = 32
+
 
 def land_feeds(
     area: BronzeArea,
@@ -52,7 +57,10 @@ def land_feeds(
 
     def store(arrivals: DataFrame, increment_id: str) -> None:
         accepted = arrivals.where(is_accepted())
-        with area.exclusive(), held_briefly(_batch_totals(area, accepted, increment_id)) as totals:
+        with _holding_batches(area, arrivals, increment_id), ExitStack() as kept:
+            with area.audit.undisturbed():
+                totals = _batch_totals(area, accepted, increment_id)
+                totals = kept.enter_context(held_briefly(totals))
             stamped = _stamped(arrivals, totals, run)
             run_together(
                 area.spark,
@@ -109,7 +117,10 @@ def pick_up_lines(
 
 def _store_lines(area: BronzeArea, run: RunContext, lines: DataFrame, increment_id: str) -> None:
     """Turn each usable line into a record, quarantine the others, and note their files."""
-    with area.exclusive(), held_briefly(_first_pickups(area, lines, increment_id)) as batches:
+    with (
+        _holding_batches(area, lines, increment_id),
+        held_briefly(_first_pickups(area, lines, increment_id)) as batches,
+    ):
         stamped = _stamped(lines, batches, run)
         records = (
             as_base_version(stamped.where(F.col("outcome") == OK))
@@ -125,19 +136,30 @@ def _store_lines(area: BronzeArea, run: RunContext, lines: DataFrame, increment_
         )
 
 
+def _holding_batches(
+    area: BronzeArea, rows: DataFrame, increment_id: str
+) -> AbstractContextManager[None]:
+    """Lock the rows' batches, and the increment itself in case it has none."""
+    found = rows.select("batch_id").dropna().distinct().head(MAX_BATCH_LOCKS + 1)
+    if len(found) > MAX_BATCH_LOCKS:
+        return area.exclusive()
+    return area.exclusive([increment_id, *[batch_id for (batch_id,) in found]])
+
+
 def _batch_totals(area: BronzeArea, accepted: DataFrame, increment_id: str) -> DataFrame:
     """The start and size of the increment's batches, as they will be once it is stored.
 
     The ledger tells what the stream stored before, so those records aren't read again. Only for an
     increment that is delivered again, which the ledger may or may not include, are they counted.
     """
-    own_loads, ledger = _loads_of_stream(area, increment_id), area.audit.read()
+    sizes, own_loads = accepted.groupBy("batch_id").count(), _loads_of_stream(area, increment_id)
+    ledger = area.audit.read_batches(sizes.select("batch_id"))
     if increment_id in own_loads:
         own_loads, ledger = {increment_id}, ledger.where(F.lit(False))
     audited = ledger.groupBy(F.col("ingestion_batch_id").alias("batch_id")).agg(
         F.min("started_at_utc").alias("audited_at"), F.max("raw_record_count").alias("audited")
     )
-    batches = _with_stored(area, accepted.groupBy("batch_id").count(), own_loads)
+    batches = _with_stored(area, sizes, own_loads)
     return batches.join(audited, "batch_id", "left").select(
         "batch_id",
         _known_or_now("stored_at", "audited_at").alias("started_at_utc"),

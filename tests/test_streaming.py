@@ -8,7 +8,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from bronzeyard import BUYERS, BronzeArea, Feed, schemas
+from bronzeyard import BUYERS, BronzeArea, Feed, ingest, schemas
 from bronzeyard.operators.current_state import StateTable
 from bronzeyard.operators.lifecycle import pack_small_files
 from bronzeyard.operators.reconciliation import audit_against_records
@@ -91,6 +91,30 @@ def test_a_stream_continues_batches_that_other_runs_began(spark, area, tmp_path,
     assert tuples(verdicts) == [(batch, 3, 1, 3, 1, "ok") for batch in batches]
 
 
+def test_streams_and_runs_of_different_batches_load_side_by_side(spark, area, tmp_path):
+    batches, sources = ["held", "left", "right"], registry(spark, "north")
+    # All three share one folder of the ledger, which both streams have to rewrite.
+    area.import_history(
+        frame(spark, schemas.RECORDS, [record("a", batch=batch) for batch in batches]),
+        frame(spark, schemas.AUDIT, [*map(audit_row, batches)]),
+    )
+
+    def stream(batch: str):
+        inbox = Inbox(spark, tmp_path / batch, schemas.BUYER_FEED)
+        inbox.deliver(delivery(1, "b", batch=batch))
+        feeds = [Feed(BUYERS, inbox.stream)]
+        return landing.land_feeds(area, feeds, sources, checkpoint=f"{tmp_path}/{batch}-progress")
+
+    with area.exclusive("held"):
+        streams = [stream("left"), stream("right")]
+        rows = frame(spark, schemas.BUYER_FEED, [delivery(1, "c")])
+        ingest(area, [Feed(BUYERS, rows)], sources, batch_id="whole")
+        assert all(query.awaitTermination(120) for query in streams)
+    verdicts = audit_against_records(area.audit.read(), area.records.read())
+    sizes = {"held": 1, "left": 2, "right": 2, "whole": 1}
+    assert tuples(verdicts) == [(batch, n, 1, n, 1, "ok") for batch, n in sizes.items()]
+
+
 def test_files_are_picked_up_once_even_if_split_or_old(spark, tmp_path, checkpoint):
     splitting = spark.newSession()
     splitting.conf.set("spark.sql.files.maxPartitionBytes", "300")

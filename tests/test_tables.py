@@ -213,6 +213,16 @@ def test_a_lock_excludes_only_its_subject_and_expires_unless_renewed(spark, tmp_
             pass
 
 
+def test_several_subjects_are_locked_all_at_once_or_not_at_all(spark, tmp_path):
+    at_once = partial(hold_lock, Folder(spark, str(tmp_path)), patience_seconds=0)
+    with at_once(["b1", "b2"]):
+        for rival in (["b3", "b2"], "b1", None):
+            with pytest.raises(TimeoutError), at_once(rival):
+                pass
+        with at_once(["b3", "b4"]):
+            pass
+
+
 def test_a_holder_outlives_a_failed_renewal_but_not_its_lease(spark, tmp_path, monkeypatch):
     folder, failures, write = Folder(spark, str(tmp_path)), [], Folder.write_note
 
