@@ -154,7 +154,34 @@ def in_order(
     return OrderedGroups(cut.unionByName(uncut), keys, order, True)
 
 
-def _cut(rows: DataFrame, order: Sequence[str], slices: int | None = None) -> DataFrame:
+def rank_descending(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """Add 1 plus the number of rows with a greater value in ``column``. Null is the least.
+
+    Rows are ranked within slices. A tie may span slices, so each slice is told how many rows come
+    before it, their last value, and how many rows come before that value's first.
+    """
+    cut = _cut(rows, [F.desc(column)])
+    value, slices = F.struct(column), Window.orderBy(_SLICE)
+    ties = cut.groupBy(_SLICE, value.alias("value")).count()
+    before_last = F.min(F.col("through") - F.col("tied")).over(Window.partitionBy("last"))
+    handed_on = F.struct("through", "last", "before_last")
+    # There is one row per slice, whatever the data's size.
+    carried = (
+        ties.groupBy(_SLICE)
+        .agg(F.sum("count"), F.min("value"), F.min_by("count", "value"))
+        .toDF(_SLICE, "rows", "last", "tied")
+        .withColumn("through", F.sum("rows").over(slices))
+        .withColumn("before_last", before_last)
+        .select(_SLICE, F.lag(handed_on).over(slices).alias("_earlier"))
+    )
+    earlier = F.col("_earlier")
+    own_rank = F.rank().over(Window.partitionBy(_SLICE).orderBy(F.desc(column)))
+    ahead = F.when(value == earlier["last"], earlier.before_last).otherwise(earlier.through)
+    ranked = cut.join(F.broadcast(carried), _SLICE).withColumn(name, F.zeroifnull(ahead) + own_rank)
+    return ranked.drop(_SLICE, "_earlier")
+
+
+def _cut(rows: DataFrame, order: Sequence[Column | str], slices: int | None = None) -> DataFrame:
     """Number consecutive ranges of rows, and store them, since range bounds come from a sample.
 
     Without a number of slices, Spark picks one that suits the rows' size. A row's partition of

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bronzeyard.core.ordering import in_order, running_sum
-from bronzeyard.core.skew import look_up
+from bronzeyard.core.ordering import rank_descending
 
 
 def count_by(records: DataFrame, column: str, count_name: str = "row_count") -> DataFrame:
@@ -40,13 +39,6 @@ def validation_counts(records: DataFrame, manifest: DataFrame) -> DataFrame:
 def recent_runs(audit: DataFrame) -> DataFrame:
     """The audited runs, latest first. Runs that ended at the same time share a ``recency_rank``."""
     ended = "completed_at_utc"
-    endings = audit.groupBy(ended).agg(F.count("*").alias("runs"))
-    counted = in_order(endings, [], [ended]).scan(runs_so_far=running_sum("runs")).rows
-    later_runs = audit.agg(F.count("*")).scalar() - F.col("runs_so_far")
-    ranks = counted.select(ended, (later_runs + 1).alias("recency_rank"))
     shown = ["ingestion_batch_id", "source_environment", "raw_record_count", "status"]
-    return (
-        look_up(audit, ranks, [ended], "inner")
-        .select(*shown, "started_at_utc", ended, "recency_rank")
-        .orderBy(F.desc(ended), "ingestion_batch_id")
-    )
+    ranked = rank_descending(audit.select(*shown, "started_at_utc", ended), ended, "recency_rank")
+    return ranked.orderBy(F.desc(ended), "ingestion_batch_id")

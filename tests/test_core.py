@@ -11,7 +11,14 @@ from bronzeyard.core import scratch
 from bronzeyard.core.components import connected_components
 from bronzeyard.core.folders import Folder
 from bronzeyard.core.frames import is_small, literal_rows
-from bronzeyard.core.ordering import following, in_order, previous, running_max, running_sum
+from bronzeyard.core.ordering import (
+    following,
+    in_order,
+    previous,
+    rank_descending,
+    running_max,
+    running_sum,
+)
 from bronzeyard.core.skew import find_hot_keys, look_up
 from bronzeyard.schemas import LONG, STRING, columns
 from tests.support import bag, tuples
@@ -165,3 +172,14 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))
+
+
+@pytest.mark.parametrize("count", [0, 900])
+def test_ties_that_span_slices_share_a_rank(spark, count):
+    sliced = spark.newSession()
+    sliced.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    values = [[50, None, n % 101][n % 3] for n in range(count)]
+    rows = literal_rows(sliced, [("k", *row) for row in enumerate(values)], ROWS).repartition(16)
+    known = [-1 if value is None else value for value in values]
+    expected = [1 + sum(other > value for other in known) for value in known]
+    assert tuples(rank_descending(rows, "value", "rank"), "place", "rank") == [*enumerate(expected)]
