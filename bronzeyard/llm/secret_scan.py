@@ -53,6 +53,7 @@ _SIGNS = (
 _PLACEHOLDER = "(?i)example|sample|dummy|changeme|placeholder|your[_-]|xxxxx|123456"
 MIN_LIVE_ENTROPY = 2.75
 MASK = "[REDACTED]"
+_BLOCK_CHARACTERS = 256
 
 
 def find_secrets(
@@ -137,9 +138,8 @@ def redact(documents: DataFrame, findings: DataFrame, length_column: str = "") -
         )
     )
 
-    text = F.col("row")["text"]
-    stretches = F.transform("stretches", lambda s: F.substr(text, s.start + 1, s.end - s.start))
-    masked = F.concat_ws(MASK, stretches, F.substr(text, F.col("tail") + 1))
+    text = F.make_valid_utf8(F.col("row")["text"])
+    masked = F.concat_ws(MASK, _excerpts(text, "stretches"), F.substr(text, F.col("tail") + 1))
     changed = F.col("row").withField("text", masked)
     if length_column in documents.columns:
         changed = changed.withField(length_column, F.length(masked))
@@ -150,6 +150,22 @@ def redact(documents: DataFrame, findings: DataFrame, length_column: str = "") -
     return documents.where(~_is_suspect()).union(redacted.select("row.*"))
 
 
+def _excerpts(text: Column, spans: str) -> Column:
+    """The text of each span, in time that is linear however many there are.
+
+    A substring is found by walking from the start of its text, so it is taken from short blocks.
+    """
+
+    def excerpt(blocks: Column, span: Column) -> Column:
+        first, last = ((at / _BLOCK_CHARACTERS).cast("int") for at in (span.start, span.end))
+        around = F.array_join(F.transform(F.sequence(first, last), lambda n: F.get(blocks, n)), "")
+        return F.substr(around, span.start % _BLOCK_CHARACTERS + 1, span.end - span.start)
+
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARACTERS}}}"), 0)
+    # As the argument of a function, the blocks are cut once rather than for every span.
+    return F.transform(F.array(cut), lambda own: F.transform(spans, lambda s: excerpt(own, s)))[0]
+
+
 def _identity() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document")
 
