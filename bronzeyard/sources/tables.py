@@ -19,7 +19,8 @@ from bronzeyard.core.scratch import new_scratch_path
 from bronzeyard.sources.locks import hold_lock
 from bronzeyard.sources.schema_guard import check_columns, check_not_null
 
-TABLE_FORMATS = ("parquet", "orc")
+DELTA = "delta"
+TABLE_FORMATS = ("parquet", "orc", DELTA)
 
 _DROPPING, _READY, _INSTALLED = "_DROPPING", "_READY", "_INSTALLED"
 _WITH_SCHEMA = "_WITH_SCHEMA"
@@ -38,6 +39,9 @@ class Workspace:
     ):
         if table_format not in TABLE_FORMATS:
             raise ValueError(f"the table format must be one of {TABLE_FORMATS}")
+        extensions = spark.conf.get("spark.sql.extensions", None) or ""
+        if table_format == DELTA and "DeltaSparkSessionExtension" not in extensions:
+            raise ValueError("the format delta needs a session in which Delta Lake is set up")
         self.spark = spark
         self.root = Folder(spark, root)
         fingerprint = hashlib.sha256(self.root.path.encode()).hexdigest()[:16]
@@ -53,7 +57,8 @@ class Workspace:
 
     def table(self, name: str, schema: StructType, partition_by: str | None = None) -> "Table":
         """Declare a table. It is created by the first write."""
-        return Table(self, name, schema, partition_by)
+        kind = DeltaTable if self.table_format == DELTA else Table
+        return kind(self, name, schema, partition_by)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Overwrite a derived table with the rows, and read it back."""
@@ -72,7 +77,9 @@ class Workspace:
         """Overwrite a derived table and ``<name>_quarantine``, and read both back.
 
         The two are written as sibling folders by one job, so the rows are computed only once.
+        A folder of a Delta table is no table, so in a Delta workspace they are Parquet.
         """
+        file_format = "parquet" if self.table_format == DELTA else self.table_format
         folder, is_sound = self.root / f"Tables/{_identifier(name)}", is_sound.eqNullSafe(True)
         shared = [F.col(column) for column in columns if column in quarantine_columns]
         own = [
@@ -80,13 +87,13 @@ class Workspace:
             for column in sorted(set(columns) ^ set(quarantine_columns))
         ]
         writer = rows.select(*shared, *own, is_sound.alias("sound")).write.partitionBy("sound")
-        writer.save(folder.path, self.table_format, "overwrite", partitionOverwriteMode="static")
+        writer.save(folder.path, file_format, "overwrite", partitionOverwriteMode="static")
 
         def register(table: str, part: Folder, names: Sequence[str]) -> DataFrame:
             part.create()
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
             schema = rows.select(*names).schema.toNullable()
-            return self.spark.catalog.createTable(table, part.path, self.table_format, schema)
+            return self.spark.catalog.createTable(table, part.path, file_format, schema)
 
         table = f"{self.database}.{name}"
         return (
@@ -320,6 +327,42 @@ class Table:
         return list(filter(is_pending, (self._staging / n for n in self._staging.children())))
 
 
+class DeltaTable(Table):
+    """A table of Delta Lake, whose own log and not the catalog knows its partitions."""
+
+    def rediscover(self) -> None:
+        """There is nothing to learn, since every read consults the log."""
+
+    def partitions(self) -> list[str]:
+        return [value for (value,) in self.read().select(self._partition_by).distinct().collect()]
+
+    def _register_existing_files(self) -> None:
+        self.spark.catalog.createTable(self.name, self._folder.path, DELTA)
+
+    def _prepare_overwrite(self) -> None:
+        self._create()
+        found = self.spark.sql(f"DESCRIBE DETAIL {self.name}").first().partitionColumns
+        if self._partition_by and found != [self._partition_by]:
+            raise ValueError(f"{self.name} is not partitioned by {self._partition_by}")
+
+    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+        writer = rows.select(*self.spark.table(self.name).columns).writeTo(self.name)
+        if not overwrite:
+            writer.append()
+        elif self._partition_by:
+            writer.overwritePartitions()
+        else:
+            writer.overwrite(F.lit(True))
+
+    def _replace_whole(self, rows: DataFrame) -> None:
+        rows.write.saveAsTable(self.name, DELTA, "overwrite", overwriteSchema=True)
+
+    def _drop_partitions(self, values: Sequence[str]) -> None:
+        for some in batched(values, _PARTITIONS_PER_STATEMENT):
+            is_named = f"{self._partition_by} IN ({', '.join('?' * len(some))})"
+            self.spark.sql(f"DELETE FROM {self.name} WHERE {is_named}", list(some))
+
+
 def _identifier(name: str) -> str:
     if not re.fullmatch("[a-z_][a-z0-9_]*", name):
         raise ValueError(f"{name!r} is not a plain lower-case SQL name")

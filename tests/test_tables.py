@@ -186,6 +186,13 @@ def test_a_table_and_its_quarantine_share_the_rows_and_are_replaced_together(spa
     assert [tuples(spark.table(name)) for name in tables] == [[(1,), (2,), (3,)], []]
 
 
+@pytest.mark.parametrize(("table_format", "why"), [("delta", "is set up"), ("csv", "one of")])
+def test_a_format_that_the_session_lacks_is_refused_at_once(spark, tmp_path, table_format, why):
+    with pytest.raises(ValueError, match=why):
+        BronzeArea(spark, str(tmp_path), table_format=table_format)
+    assert not list(tmp_path.iterdir())
+
+
 def test_holders_of_a_lock_never_overlap(spark, tmp_path):
     folder, inside, most_inside = Folder(spark, str(tmp_path)), [], []
 
