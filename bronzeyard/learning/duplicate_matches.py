@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bronzeyard.core.scratch import held_briefly, materialize
+from bronzeyard.core import scratch
 from bronzeyard.core.skew import look_up
 from bronzeyard.functions.scalars import digest, null_if_empty, parse_iso_date
 from bronzeyard.functions.wording import jaccard, shingles, words
@@ -54,26 +54,29 @@ def match_listings(
     ``left_copies`` with every one of the ``right_copies``. Rows whose relation is 'copy' name the
     members: each has a group's first on the left, a further copy on the right, and probability 1.
     """
-    profiles = materialize(listings.select("delivery_id", _profile().alias("profile")))
+    profiles = scratch.materialize(listings.select("delivery_id", _profile().alias("profile")))
     total = profiles.count()
-    examples = materialize(_examples(profiles, total))
-    weights = workspace.store("match_weights", _learn_weights(examples.where("NOT is_held_out")))
-    # Before looking at any field, a listing is taken to have about one duplicate among all.
-    probability = _match_probability(weights, prior_odds=1 / max(total, 1))
-
-    found = probability >= 0.5
-    report = examples.where("is_held_out").agg(
-        F.count_if("is_duplicate").alias("hinted_pairs"),
-        F.avg(F.when(F.col("is_duplicate"), found.cast("int"))).alias("recall"),
-        F.count_if(~F.col("is_duplicate")).alias("random_pairs"),
-        F.avg(F.when(~F.col("is_duplicate"), found.cast("int"))).alias("false_match_rate"),
-    )
+    with scratch.workspace(listings.sparkSession) as space:
+        examples = space.store(_examples(space, profiles, total))
+        training = examples.where("NOT is_held_out")
+        weights = workspace.store("match_weights", _learn_weights(training))
+        # Before looking at any field, a listing is taken to have about one duplicate among all.
+        probability = _match_probability(weights, prior_odds=1 / max(total, 1))
+        found = probability >= 0.5
+        measures = examples.where("is_held_out").agg(
+            F.count_if("is_duplicate").alias("hinted_pairs"),
+            F.avg(F.when(F.col("is_duplicate"), found.cast("int"))).alias("recall"),
+            F.count_if(~F.col("is_duplicate")).alias("random_pairs"),
+            F.avg(F.when(~F.col("is_duplicate"), found.cast("int"))).alias("false_match_rate"),
+        )
+        report = workspace.store("match_model_report", measures)
+
     members, groups = _copy_groups(listings)
     firsts = listings.join(groups, "delivery_id", "semi")
     similar = similar_listings(firsts, CANDIDATE_SIMILARITY, band_rows=4, miss_chance=miss_chance)
     copies = members.where("first != delivery_id").select("first", "delivery_id", F.lit(COPY))
     scored = similar.drop("similarity").withColumn("relation", F.lit(SCORED))
-    related = materialize(scored.union(copies))
+    related = scratch.materialize(scored.union(copies))
 
     described, pairs = profiles.join(members.drop("first"), "delivery_id"), related
     for side in ("left", "right"):
@@ -95,18 +98,18 @@ def match_listings(
             *("relation", "left_copies", "right_copies"),
         )
     )
-    return Matching(pairs, weights, workspace.store("match_model_report", report))
+    return Matching(pairs, weights, report)
 
 
 def _copy_groups(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each listing with its group's ``first`` and number of ``copies``; and the firsts alone."""
     has_hint = null_if_empty(F.col(HINT)).isNotNull()
     content = digest(F.to_json(F.struct("source_system", *MATCH_INPUTS).withField(HINT, has_hint)))
-    with held_briefly(listings.select("delivery_id", content.alias("content"))) as contents:
+    with scratch.held_briefly(listings.select("delivery_id", content.alias("content"))) as contents:
         groups = contents.groupBy("content").agg(
             F.min("delivery_id").alias("first"), F.count("*").alias("copies")
         )
-        members = materialize(look_up(contents, groups, ["content"]).drop("content"))
+        members = scratch.materialize(look_up(contents, groups, ["content"]).drop("content"))
     return members, members.where("first = delivery_id")
 
 
@@ -143,7 +146,7 @@ def _agreement(left: Column, right: Column) -> Column:
     return F.create_map(*[part for name, level in levels.items() for part in (F.lit(name), level)])
 
 
-def _examples(profiles: DataFrame, total: int) -> DataFrame:
+def _examples(space: scratch.ScratchSpace, profiles: DataFrame, total: int) -> DataFrame:
     """Every listing with one of another source: from its hint's group, and from a random one."""
 
     def pairs_within(group: Column, is_duplicate: bool) -> DataFrame:
@@ -155,7 +158,7 @@ def _examples(profiles: DataFrame, total: int) -> DataFrame:
             F.min_by("profile", place).alias("first"),
             F.max_by("profile", place).alias("last"),
         )
-        mixed = materialize(ends.where("first.source_system != last.source_system"))
+        mixed = space.store(ends.where("first.source_system != last.source_system"))
         left, right, first = F.col("profile"), F.col("partner"), F.col("first")
         partner = F.when(left.source_system == first.source_system, F.col("last")).otherwise(first)
         return (

@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bronzeyard.core.frames import run_together
-from bronzeyard.core.scratch import materialize
+from bronzeyard.core.scratch import held_briefly, materialize
 from bronzeyard.core.skew import look_up
 from bronzeyard.entities import Feed
 from bronzeyard.functions.times import time_literal, utc_now
@@ -85,7 +84,6 @@ def ingest_backlog(
 
         arrivals = screen(feeds, manifest)
         runs = _plan_runs(area, arrivals, batches, resolve_environment(environment))
-        runs, manifest_rows = run_together(area.spark, lambda: materialize(runs), manifest.count)
 
         unloaded = runs.where(~F.col("had_records")).select(
             F.col("ingestion_batch_id").alias("batch_id"), "source_environment", "is_synthetic"
@@ -101,7 +99,7 @@ def ingest_backlog(
                 runs.where(~F.col("had_audit")),
                 started_at_utc=stamp,
                 completed_at_utc=time_literal(utc_now()),
-                manifest_row_count=manifest_rows,
+                manifest_row_count=manifest.count(),
             )
         )
         on_step(Step.AUDIT)
@@ -121,17 +119,19 @@ def _plan_runs(
     if "is_synthetic" not in batches.columns:
         is_synthetic = F.col("source_environment") == DEFAULT_ENVIRONMENT
         batches = batches.withColumn("is_synthetic", is_synthetic)
-    batches = materialize(batches)
-    stored = area.records_of(batches.select("ingestion_batch_id"))
-    return with_gate_state(batches, stored, area.audit.read()).select(
-        "ingestion_batch_id",
-        "source_environment",
-        "is_synthetic",
-        F.col("has_records").alias("had_records"),
-        F.col("has_audit").alias("had_audit"),
-        run_status(F.col("has_records")).alias("status"),
-        "raw_record_count",
-    )
+    with held_briefly(batches) as batches:
+        stored = area.records_of(batches.select("ingestion_batch_id"))
+        return materialize(
+            with_gate_state(batches, stored, area.audit.read()).select(
+                "ingestion_batch_id",
+                "source_environment",
+                "is_synthetic",
+                F.col("has_records").alias("had_records"),
+                F.col("has_audit").alias("had_audit"),
+                run_status(F.col("has_records")).alias("status"),
+                "raw_record_count",
+            )
+        )
 
 
 def serve_requests(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bronzeyard.core.components import connected_components
-from bronzeyard.core.scratch import materialize
+from bronzeyard.core.scratch import held_briefly, materialize
 from bronzeyard.core.skew import look_up
 from bronzeyard.functions.scalars import null_if_empty
 from bronzeyard.operators.deliveries import RECENCY, current_rows
@@ -47,18 +47,16 @@ def tender_clusters(opportunities: DataFrame) -> DataFrame:
     A tender number without a digit is a placeholder and links nothing.
     """
     number = F.col("external_reference")
-    listings = materialize(
-        current_rows(opportunities, [HINT, "external_reference"]).select(
-            *SOURCE_RECORD_KEY,
-            F.col("delivery_id").alias("node"),
-            F.array(
-                F.concat(F.lit("hint "), null_if_empty(F.col(HINT))),
-                F.concat(F.lit("number "), F.when(number.rlike("[0-9]"), number)),
-            ).alias("tokens"),
-        )
+    tokens = F.array(
+        F.concat(F.lit("hint "), null_if_empty(F.col(HINT))),
+        F.concat(F.lit("number "), F.when(number.rlike("[0-9]"), number)),
+    )
+    current = current_rows(opportunities, [HINT, "external_reference"]).select(
+        *SOURCE_RECORD_KEY, F.col("delivery_id").alias("node"), tokens.alias("tokens")
     )
-    linked = group_by_shared_tokens(listings.select("node", F.explode("tokens").alias("token")))
-    members = materialize(_with_component(listings.drop("tokens"), linked))
+    with held_briefly(current) as listings:
+        linked = group_by_shared_tokens(listings.select("node", F.explode("tokens").alias("token")))
+        members = materialize(_with_component(listings.drop("tokens"), linked))
     clusters = members.groupBy("component").agg(
         F.min("node").alias("cluster_id"),
         F.count("*").alias("cluster_size"),
@@ -69,7 +67,7 @@ def tender_clusters(opportunities: DataFrame) -> DataFrame:
 
 def buyer_organisations(opportunities: DataFrame) -> DataFrame:
     """Each buyer's organisation: the buyers chained to it by listings of the same tenders."""
-    listings = materialize(
+    mentions = (
         current_rows(opportunities, [HINT, "buyer_id"])
         .where(F.col("buyer_id").isNotNull())
         .groupBy(
@@ -79,8 +77,9 @@ def buyer_organisations(opportunities: DataFrame) -> DataFrame:
         .count()
         .withColumn("node", F.to_json("buyer"))
     )
-    buyers = listings.groupBy("node", "buyer").agg(F.sum("count").alias("own_listings"))
-    members = materialize(_with_component(buyers, group_by_shared_tokens(listings)))
+    with held_briefly(mentions) as listings:
+        buyers = listings.groupBy("node", "buyer").agg(F.sum("count").alias("own_listings"))
+        members = materialize(_with_component(buyers, group_by_shared_tokens(listings)))
     organisations = members.groupBy("component").agg(
         F.min("buyer").source_system.alias("lead_source_system"),
         F.min("buyer").buyer_id.alias("lead_buyer_id"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bronzeyard import schemas
-from bronzeyard.core.scratch import materialize
+from bronzeyard.core.scratch import held_briefly, materialize, workspace
 from bronzeyard.core.skew import look_up
 from bronzeyard.functions.json_values import parse_all_fields
 from bronzeyard.operators.audit import audit_rows
@@ -33,7 +33,8 @@ def remove_double_appends(area: BronzeArea) -> DataFrame:
             F.sum("load_rows").alias("rows_before"),
             best.alias("_ingested_at_utc"),
         )
-        area.records.delete(materialize(loads.join(batches, load, "anti").select(*load)))
+        with held_briefly(loads.join(batches, load, "anti").select(*load)) as surplus:
+            area.records.delete(surplus)
     return batches.drop("_ingested_at_utc")
 
 
@@ -68,10 +69,10 @@ def restore_from_raw_lines(area: BronzeArea, lines: DataFrame, specs: DataFrame)
     Raw lines omit null fields, so the declared ones are put back and counted in ``nulls_added``.
     Unusable lines are quarantined first, because a restored batch is never looked at again.
     """
-    with area.exclusive():
+    with area.exclusive(), workspace(area.spark) as space:
         first_run = F.min(F.struct("started_at_utc", "source_environment", "is_synthetic"))
         stored = area.all_records().select("_ingestion_batch_id").distinct().toDF("batch_id")
-        vanished = materialize(
+        vanished = space.store(
             area.audit.read()
             .groupBy(F.col("ingestion_batch_id").alias("batch_id"))
             .agg(first_run.alias("run"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bronzeyard.core.frames import shuffle_partitions
-from bronzeyard.core.scratch import held_briefly, materialize
+from bronzeyard.core.scratch import ScratchSpace, materialize, workspace
 from bronzeyard.core.skew import look_up
 from bronzeyard.functions.scalars import fingerprint
 from bronzeyard.functions.wording import jaccard, minhash_bands, shingles, words
@@ -37,32 +37,34 @@ def similar_listings(
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
     bands = math.ceil(math.log(miss_chance) / math.log(1 - threshold**band_rows))
-    worded = materialize(
-        listings.withColumn("shingles", shingles(words("title", "description"), shingle_words))
-        .withColumn("content", fingerprint("source_system", "shingles"))
-        .select("delivery_id", "source_system", "shingles", "content")
-    )
-    texts = materialize(
-        worded.where(F.size("shingles") > 0)
-        .groupBy("content", "source_system", "shingles")
-        .agg(F.min("delivery_id").alias("text"), F.count("*").alias("copies"))
-        .withColumn("buckets", minhash_bands(F.col("shingles"), bands, band_rows))
-    )
-    similar = _verified(_candidates(texts, threshold), texts, threshold)
-    return _for_all_copies(similar, worded, texts)
+    with workspace(listings.sparkSession) as space:
+        worded = space.store(
+            listings.withColumn("shingles", shingles(words("title", "description"), shingle_words))
+            .withColumn("content", fingerprint("source_system", "shingles"))
+            .select("delivery_id", "source_system", "shingles", "content")
+        )
+        texts = space.store(
+            worded.where(F.size("shingles") > 0)
+            .groupBy("content", "source_system", "shingles")
+            .agg(F.min("delivery_id").alias("text"), F.count("*").alias("copies"))
+            .withColumn("buckets", minhash_bands(F.col("shingles"), bands, band_rows))
+        )
+        candidates = space.store(_candidates(space, texts, threshold))
+        return _for_all_copies(_verified(candidates, texts, threshold), worded, texts)
 
 
-def _candidates(texts: DataFrame, threshold: float) -> DataFrame:
+def _candidates(space: ScratchSpace, texts: DataFrame, threshold: float) -> DataFrame:
     """The pairs of texts from different sources that share a bucket and are of like size."""
     item = F.struct("text", F.size("shingles").alias("size")).alias("item")
     banded = _where_sources_meet(
-        texts.select(item, "source_system", F.explode("buckets").alias("bucket"))
+        space, texts.select(item, "source_system", F.explode("buckets").alias("bucket"))
     )
     is_crowded = F.col("crowd") > CROWDED_BUCKET
     pairs = _paired_directly(banded.where(~is_crowded))
     crowded = banded.where(is_crowded)
     if not crowded.isEmpty():
-        pairs = pairs.unionByName(_paired_in_tiles(_divided(crowded, texts, threshold)))
+        divided = _divided(space, crowded, texts, threshold)
+        pairs = pairs.unionByName(_paired_in_tiles(space, divided))
     smaller, larger = F.least("left.size", "right.size"), F.greatest("left.size", "right.size")
     return (
         pairs.where(smaller / larger >= threshold)
@@ -71,7 +73,7 @@ def _candidates(texts: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _where_sources_meet(members: DataFrame) -> DataFrame:
+def _where_sources_meet(space: ScratchSpace, members: DataFrame) -> DataFrame:
     mixed = (
         members.groupBy("bucket")
         .agg(
@@ -82,22 +84,26 @@ def _where_sources_meet(members: DataFrame) -> DataFrame:
         .where(F.col("one_source") != F.col("other_source"))
         .select("bucket", "crowd")
     )
-    return materialize(look_up(members, mixed, ["bucket"], "inner"))
+    return space.store(look_up(members, mixed, ["bucket"], "inner"))
 
 
-def _divided(crowded: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+def _divided(
+    space: ScratchSpace, crowded: DataFrame, texts: DataFrame, threshold: float
+) -> DataFrame:
     """Divide the buckets that several sources crowd. One source's crowd has few pairs as it is."""
     sizes = crowded.groupBy("bucket", "source_system").count()
     outsiders = sizes.groupBy("bucket").agg((F.sum("count") - F.max("count")).alias("outsiders"))
-    contested = materialize(outsiders.where(F.col("outsiders") > CROWDED_BUCKET))
+    contested = space.store(outsiders.where(F.col("outsiders") > CROWDED_BUCKET))
     if contested.isEmpty():
         return crowded
     members = look_up(crowded, contested, ["bucket"], "semi").withColumn("text", F.col("item.text"))
-    rarest = _where_sources_meet(_rarest_shingles(texts.join(members, "text", "semi"), threshold))
+    crowding = texts.join(members, "text", "semi")
+    rarest = _where_sources_meet(space, _rarest_shingles(crowding, threshold))
     divided = members.join(rarest.select("text", F.col("bucket").alias("shingle")), "text").select(
         "item", "source_system", F.xxhash64("bucket", "shingle").alias("bucket")
     )
-    return look_up(crowded, contested, ["bucket"], "anti").unionByName(_where_sources_meet(divided))
+    undivided = look_up(crowded, contested, ["bucket"], "anti")
+    return undivided.unionByName(_where_sources_meet(space, divided))
 
 
 def _rarest_shingles(texts: DataFrame, threshold: float) -> DataFrame:
@@ -135,11 +141,11 @@ def _paired_directly(members: DataFrame) -> DataFrame:
     return left.join(right, "bucket").where("left_source < right_source").select("left", "right")
 
 
-def _paired_in_tiles(members: DataFrame) -> DataFrame:
+def _paired_in_tiles(space: ScratchSpace, members: DataFrame) -> DataFrame:
     """For buckets of any size."""
     group = ["bucket", "source_system"]
     sizes = members.groupBy(*group).count()
-    tiles = materialize(
+    tiles = space.store(
         look_up(members, sizes, group, "inner")
         .groupBy(*group, _tile_number("item.text", "count"))
         .agg(F.collect_list("item").alias("items"))
@@ -153,14 +159,13 @@ def _paired_in_tiles(members: DataFrame) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    with held_briefly(candidates) as stored:
-        pairs = stored
-        for side in ("left", "right"):
-            sets = texts.select("text", "shingles").toDF(f"{side}_text", side)
-            pairs = look_up(pairs, sets, [f"{side}_text"], "inner", skewed_like=stored)
-        similarity = jaccard(F.col("left"), F.col("right")).alias("similarity")
-        measured = pairs.select("left_text", "right_text", similarity)
-        return materialize(measured.where(F.col("similarity") >= threshold))
+    pairs = candidates
+    for side in ("left", "right"):
+        sets = texts.select("text", "shingles").toDF(f"{side}_text", side)
+        pairs = look_up(pairs, sets, [f"{side}_text"], "inner", skewed_like=candidates)
+    similarity = jaccard(F.col("left"), F.col("right")).alias("similarity")
+    measured = pairs.select("left_text", "right_text", similarity)
+    return materialize(measured.where(F.col("similarity") >= threshold))
 
 
 def _for_all_copies(pairs: DataFrame, worded: DataFrame, texts: DataFrame) -> DataFrame:
