@@ -13,6 +13,7 @@ from bronzeyard.llm.batches import bounds_of, bytes_of, cut_bytes
 
 # What a worker remembers of the words that it has encoded: about 100 MB.
 REMEMBERED_WORDS, REMEMBERED_WORD_BYTES = 650_000, 40
+_WORDS_PER_RUN = 32
 
 # Bytes that begin no white space in UTF-8.
 _BEGINS_INK = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -79,12 +80,13 @@ class WordwiseEncoder(Encoder):
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, text_bounds = bytes_of(texts)
-        is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[:-2] = (content[:-1] == 0x20) & _BEGINS_INK[content[1:]]
+        is_cut = _word_starts(content)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(content, cuts).dictionary_encode()
-        encoded = pa.array(self._recall(words.dictionary.to_pylist()), pa.large_binary())
+        # By way of numpy no Arrow scalar is made for each word.
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        encoded = pa.array(self._recall(distinct), pa.large_binary())
         id_bytes, word_bounds = bytes_of(encoded.take(words.indices))
         return id_bytes.view("<u4"), word_bounds[np.searchsorted(cuts, text_bounds)] // 4
 
@@ -109,16 +111,27 @@ class WordwiseEncoder(Encoder):
         return encoded
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        rows = [[*map(bytes.decode, words[at : at + 256])] for at in range(0, len(words), 256)]
-        encodings = self._tokenizer.encode_batch_fast(
-            rows, is_pretokenized=True, add_special_tokens=False
-        )
+        """Words go to the tokenizer in runs, which it is sure to cut at the same places."""
+        content, word_bounds = b"".join(words), bounds_of([*map(len, words)])
+        opens_run = ~_word_starts(np.frombuffer(content, np.uint8))[word_bounds]
+        # A lone space precedes ink only by the chance of what was put after it.
+        opens_run[:-1] |= np.diff(word_bounds) == 1
+        opens_run[::_WORDS_PER_RUN] = True
+        runs = [content[a:b].decode() for a, b in pairwise(word_bounds[opens_run].tolist())]
+        encodings = self._tokenizer.encode_batch_fast(runs, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<u4")
-        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of([*map(len, words)]))
+        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds)
         id_bytes = ids.tobytes()
         return [id_bytes[start:stop] for start, stop in pairwise((4 * bounds).tolist())]
 
 
+def _word_starts(content: np.ndarray) -> np.ndarray:
+    """For each byte, and the end, whether a space that precedes ink begins there."""
+    starts = np.zeros(len(content) + 1, bool)
+    starts[:-2] = (content[:-1] == 0x20) & _BEGINS_INK[content[1:]]
+    return starts
+
+
 @cache
 def load_encoder(path: str) -> Encoder:
     """The worker's one encoder for the file."""
