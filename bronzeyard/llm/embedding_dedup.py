@@ -6,12 +6,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bronzeyard.core.scratch import ScratchSpace, materialize, workspace
 from bronzeyard.core.skew import look_up
 from bronzeyard.llm.batches import Batches, bounds_of, map_batches, run_bounds, whole_groups
+from bronzeyard.llm.crowds import NO_CROWD, Crowds
 from bronzeyard.llm.linking import local_roots, with_component_ids
 from bronzeyard.llm.multi_index import MultiIndex, directions, tame
 from bronzeyard.llm.vectors import as_matrix, is_finite
@@ -37,11 +38,14 @@ def near_duplicate_vectors(
     ``target_recall`` of those just at the threshold are found; closer ones more surely. The index
     is fitted on at most ``sample_size`` vectors, and then holds and searches all of them.
 
-    Equal vectors are searched as one and always link; repeated rows count as other rows. A crowded
+    Equal vectors are searched as one and always link; repeated rows count as other rows. A full
     cell is verified in tiles of ``block_size`` by ``block_size``, which report link counts and a
-    spanning forest rather than pairs. Vectors that are null, empty or zero, or hold a null or
-    non-finite component, link with nothing, and nor do two of different lengths. A row without an
-    id links like any other but never names a component.
+    spanning forest rather than pairs. The links within a crowd of near copies are verified through
+    its centre, in linear time; see ``crowds``.
+
+    Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing,
+    and nor do two of different lengths. A row without an id links like any other but never names a
+    component. An empty table gives no rows.
     """
     vector, scope = F.col("embedding"), F.lit(0) if within is None else F.col(within)
     is_usable = scope.isNotNull() & is_finite(vector) & F.exists(vector, lambda x: x != 0)
@@ -59,15 +63,22 @@ def near_duplicate_vectors(
             .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        index = _fit_index(nodes, count, min_cosine, target_recall, sample_size)
-        tiles = _tiles(space, nodes, index, block_size)
-        found = space.store(
+        index, crowds = _fit(nodes, count, min_cosine, target_recall, sample_size)
+        vectors = nodes.select("node", "scope", "copies", "embedding")
+        searched = space.store(
             map_batches(
-                tiles.repartition("tile").sortWithinPartitions("tile", "node"),
-                partial(_verify_tiles, min_cosine=min_cosine),
-                "node long, root long, links long",
+                vectors,
+                partial(_search, index=index, crowds=crowds),
+                f"{vectors.schema.toDDL()}, cells array<long>, crowd long",
             )
         )
+        tiles = _tiles(space, searched, block_size)
+        compared = map_batches(
+            tiles.repartition("tile").sortWithinPartitions("tile", "node"),
+            partial(_verify_tiles, min_cosine=min_cosine),
+            "node long, root long, links long",
+        )
+        found = space.store(compared.unionByName(_links_within_crowds(space, searched)))
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
         n_links = F.zeroifnull("links") + F.col("copies") - 1
         classes = space.store(
@@ -84,68 +95,107 @@ def near_duplicate_vectors(
         )
 
 
-def _fit_index(
+def _fit(
     nodes: DataFrame, count: int, min_cosine: float, target_recall: float, sample_size: int
-) -> MultiIndex:
+) -> tuple[MultiIndex, Crowds]:
     drawn = nodes.where(F.col("digest.a") % max(count // sample_size, 1) == 0)
     sample = drawn.orderBy("digest.b").limit(sample_size).select("embedding").toArrow()
     vectors = sample["embedding"].combine_chunks()
     if not len(vectors):
-        return MultiIndex(np.zeros((1, 1)), np.zeros((1, 1)))
+        return MultiIndex(np.zeros((1, 1)), np.zeros((1, 1))), Crowds(np.zeros((0, 2)), rim=1.0)
     usual_width = int(np.median(vectors.value_lengths()))
     codewords = min(math.isqrt(count // VECTORS_PER_CELL), sample_size // SAMPLED_PER_CODEWORD)
     units = directions(as_matrix(vectors, usual_width))
-    return MultiIndex.fit(units, max(codewords, MIN_CODEWORDS), min_cosine, target_recall)
+    index = MultiIndex.fit(units, max(codewords, MIN_CODEWORDS), min_cosine, target_recall)
+    return index, Crowds.fit(units, min_cosine)
+
+
+def _links_within_crowds(space: ScratchSpace, searched: DataFrame) -> DataFrame:
+    """Every member links to all rows of the other members that share its scope."""
+    members, crowd = searched.where(F.col("crowd") != NO_CROWD), ["scope", "crowd"]
+    totals = space.store(
+        members.groupBy(crowd).agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+    )
+    links = (F.col("total") - F.col("copies")).alias("links")
+    return look_up(members, totals, crowd, "inner").select("node", "root", links)
 
 
-def _tiles(space: ScratchSpace, nodes: DataFrame, index: MultiIndex, block_size: int) -> DataFrame:
+def _tiles(space: ScratchSpace, searched: DataFrame, block_size: int) -> DataFrame:
     """Each vector in the tiles where it ``resides`` and in those that it ``visits``.
 
     A pair is left to the vector whose home cell has the smaller number, so it is counted once and
-    visits to earlier cells are saved.
+    visits to earlier cells are saved. A cell's visitors come in parties, one for each crowd and one
+    for the rest, and a crowd's party meets only the residents that are not of that crowd.
     """
-    vectors = nodes.select("node", "scope", "copies", "embedding")
-    layout = f"{vectors.schema.toDDL()}, cells array<long>"
-    searched = space.store(map_batches(vectors, partial(_search, index=index), layout))
-    is_home = F.col("cell") == F.col("home")
     stops = (
         searched.withColumn("home", F.col("cells")[0])
         .withColumn("cell", F.explode("cells"))
         .where("cell >= home")
+        .withColumn("is_home", F.col("cell") == F.col("home"))
         .drop("cells")
     )
-    crowded = space.store(
-        stops.groupBy("scope", "cell")
-        .agg(
-            F.ceil(F.count_if(is_home) / block_size).alias("resident_blocks"),
-            F.ceil(F.count("*") / block_size).alias("visitor_blocks"),
-        )
-        .where("visitor_blocks > 1")
-    )
+    divided = space.store(_divided_cells(stops, block_size))
+    parties = F.coalesce("parties", F.array(_party(F.lit(NO_CROWD), F.lit(1), F.lit(1))))
+    is_guest = F.col("crowd") == F.col("party")
+    is_host = F.col("is_home") & (~is_guest | (F.col("party") == NO_CROWD))
 
-    rows, columns = (F.coalesce(name, F.lit(1)) for name in ("resident_blocks", "visitor_blocks"))
+    rows, columns = F.col("resident_blocks"), F.col("visitor_blocks")
     own_row, own_column = (F.pmod(F.xxhash64("node"), blocks) for blocks in (rows, columns))
-    as_visitor = F.sequence(own_column, rows * columns - 1, columns)
-    as_resident = F.sequence(own_row * columns, (own_row + 1) * columns - 1)
-    squares = F.when(is_home, F.array_union(as_visitor, as_resident)).otherwise(as_visitor)
+    as_visitor = F.when(is_guest, F.sequence(own_column, rows * columns - 1, columns))
+    as_resident = F.when(is_host, F.sequence(own_row * columns, (own_row + 1) * columns - 1))
+    squares = F.array_union(as_visitor.otherwise(F.array()), as_resident.otherwise(F.array()))
     return (
-        look_up(stops, crowded, ["scope", "cell"])
+        look_up(stops, divided, ["scope", "cell"])
+        .select(*stops.columns, F.inline(parties))
         .withColumn("square", F.explode(squares))
         .select(
-            F.xxhash64("scope", "cell", "square").alias("tile"),
-            (is_home & (F.floor(F.col("square") / columns) == own_row)).alias("resides"),
-            (F.col("square") % columns == own_column).alias("visits"),
+            F.xxhash64("scope", "cell", "party", "square").alias("tile"),
+            (is_host & (F.floor(F.col("square") / columns) == own_row)).alias("resides"),
+            (is_guest & (F.col("square") % columns == own_column)).alias("visits"),
             *("node", "home", "copies", "embedding"),
         )
     )
 
 
-def _search(batches: Batches, index: MultiIndex) -> Batches:
+def _divided_cells(stops: DataFrame, block_size: int) -> DataFrame:
+    """The cells that are not simply one tile, each with the ``parties`` that meet anyone there."""
+    cell, is_crowd = ["scope", "cell"], F.col("crowd") != NO_CROWD
+    all_residents = F.sum("residents").over(Window.partitionBy(cell))
+    hosts = all_residents - F.when(is_crowd, F.col("residents")).otherwise(0)
+    blocks = [F.ceil(F.col(side) / block_size) for side in ("hosts", "guests")]
+    party = F.when(F.col("hosts") > 0, _party(F.col("crowd"), *blocks))
+    return (
+        stops.groupBy(*cell, "crowd")
+        .agg(F.count_if("is_home").alias("residents"), F.count("*").alias("guests"))
+        .withColumn("hosts", hosts)
+        .groupBy(cell)
+        .agg(
+            F.collect_list(party).alias("parties"),
+            F.some(is_crowd | (F.col("guests") > block_size)).alias("is_divided"),
+        )
+        .where("is_divided")
+        .drop("is_divided")
+    )
+
+
+def _party(crowd: Column, resident_blocks: Column, visitor_blocks: Column) -> Column:
+    return F.struct(
+        crowd.alias("party"),
+        resident_blocks.alias("resident_blocks"),
+        visitor_blocks.alias("visitor_blocks"),
+    )
+
+
+def _search(batches: Batches, index: MultiIndex, crowds: Crowds) -> Batches:
     for batch in batches:
         for start in range(0, len(batch), SEARCH_BLOCK):
             block = batch.slice(start, SEARCH_BLOCK)
-            cells, counts = index.visit(directions(as_matrix(block["embedding"], index.width)))
-            yield block.append_column("cells", pa.ListArray.from_arrays(bounds_of(counts), cells))
+            units = directions(as_matrix(block["embedding"], index.width))
+            cells, counts = index.visit(units)
+            # A vector that was cut to the index's width may really point elsewhere.
+            is_whole = block["embedding"].value_lengths().to_numpy() <= index.width
+            block = block.append_column("cells", pa.ListArray.from_arrays(bounds_of(counts), cells))
+            yield block.append_column("crowd", np.where(is_whole, crowds.of(units), NO_CROWD))
 
 
 def _verify_tiles(batches: Batches, min_cosine: float) -> Batches:

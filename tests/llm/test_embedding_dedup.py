@@ -4,6 +4,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from bronzeyard.llm import embedding_dedup
+from bronzeyard.llm.crowds import NO_CROWD, Crowds
 from bronzeyard.llm.embedding_dedup import near_duplicate_vectors
 from bronzeyard.llm.multi_index import MultiIndex, directions
 from tests.llm.corpus import least_reachable, table
@@ -36,6 +38,44 @@ def test_crowds_and_chains_equal_brute_force(spark, block_size):
     assert tuples(found) == brute_force(rows)
 
 
+@pytest.mark.parametrize("block_size", [1024, 32])
+def test_touching_crowds_and_their_fringes_equal_brute_force(spark, block_size, as_if_large):
+    chance = np.random.default_rng(3)
+    centres = np.eye(16)[0] + np.outer([0, 0.22], np.eye(16)[9])
+    spreads = chance.choice([0.005, 0.02, 0.04], size=(500, 1))
+    vectors = centres[np.arange(500) % 2] + spreads * chance.normal(size=(500, 16))
+    vectors[:20] = vectors[20:40]
+    rows = [(n, vector, int(n % 5 == 0)) for n, vector in enumerate(vectors.tolist())]
+    found = near_duplicate_vectors(
+        table(spark, rows, COLUMNS), within="label", target_recall=1.0, block_size=block_size
+    )
+    assert tuples(found) == brute_force(rows)
+
+
+def test_a_crowd_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    make_tiles, tiled_rows = embedding_dedup._tiles, []
+
+    def counted_tiles(*arguments):
+        tiled_rows.append((tiles := make_tiles(*arguments)).count())
+        return tiles
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", counted_tiles)
+    vectors = 1 + 0.02 * np.random.default_rng(4).normal(size=(5000, 16))
+    rows = [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]
+    longer = [(5000, [*rows[0][1], 9.0], 0), (5001, [*rows[0][1], -9.0], 0)]
+    found = tuples(near_duplicate_vectors(table(spark, rows + longer, COLUMNS)))
+    assert found == [(n, 4999, 0) for n in range(5000)] + [(5000, 0, 5000), (5001, 0, 5001)]
+    assert sum(tiled_rows) < 200
+
+
+def test_members_at_opposite_rims_of_a_crowd_just_link():
+    angles = np.linspace(-0.5, 0.5, 2000)
+    units = np.column_stack([np.cos(angles), np.sin(angles)])
+    numbers = Crowds.fit(units[np.abs(angles) < 0.05], 0.98).of(units)
+    is_mate = (numbers[:, None] == numbers) & (numbers != NO_CROWD)
+    assert 0.98 <= (units @ units.T)[is_mate].min() < 0.9802
+
+
 def test_pairs_just_above_the_threshold_are_recalled_and_none_below(spark):
     chance = np.random.default_rng(1)
     firsts, noise = directions(chance.normal(size=(1500, 64))), chance.normal(size=(1500, 64))
