@@ -18,6 +18,9 @@ from bronzeyard.schemas import SOURCE_RECORD_KEY
 from bronzeyard.streaming.queries import apply_increments
 from bronzeyard.streaming.repeats import thin_out_repeats
 
+# Among how many tasks a buyer's opportunities are divided if nothing says that it needs more.
+LANES = 8
+
 _STATE_FIELDS = ["title", "status_raw", "closing_date", "estimated_value"]
 CURRENT_STATE = StructType(
     [
@@ -50,9 +53,14 @@ def track_current_state(
     return apply_increments(deliveries, lambda rows, _: table.upsert(rows), checkpoint)
 
 
-def lanes_by_buyer(past_opportunities: DataFrame) -> Column:
-    """Lanes in proportion to each buyer's share of a stored feed, which for most buyers is one."""
-    return find_hot_keys(past_opportunities, BUYER_KEY).pieces_of(BUYER_KEY)
+def lanes_by_buyer(past_opportunities: DataFrame, at_least: int = LANES) -> Column:
+    """Lanes in proportion to each buyer's share of a stored feed.
+
+    Any buyer may turn hot after the query has started, so all get ``at_least`` some lanes. Each
+    lane costs one more copy of the buyer's rows in the join's state.
+    """
+    by_share = find_hot_keys(past_opportunities, BUYER_KEY).pieces_of(BUYER_KEY)
+    return F.greatest(by_share, F.lit(at_least))
 
 
 def pair_with_buyers(
@@ -60,7 +68,7 @@ def pair_with_buyers(
     buyers: DataFrame,
     within: timedelta = timedelta(hours=24),
     disorder: timedelta = timedelta(hours=1),
-    lanes: int | Column = 8,
+    lanes: int | Column = LANES,
 ) -> DataFrame:
     """Pair deliveries of one batch, source and buyer that were received close to each other.
 

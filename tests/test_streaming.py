@@ -209,3 +209,13 @@ def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
     key = F.when(F.col("id") % 3 > 0, F.col("id") % 5).alias("key")
     thinned = thin_out_repeats(spark.range(9_000, numPartitions=2).select(key), ["key"])
     assert tuples(thinned.groupBy("key").count()) == [(key, 2) for key in (None, 0, 1, 2, 3, 4)]
+
+
+def test_a_buyer_without_a_past_is_spread_over_lanes_too(spark, as_if_large):
+    def tenders(*buyers):
+        rows = [delivery(n, "o", buyer_id=buyer) for n, buyer in enumerate(buyers)]
+        return frame(spark, schemas.OPPORTUNITY_FEED, rows)
+
+    lanes = opportunities.lanes_by_buyer(tenders(*["dominant"] * 30, "rare"), at_least=4)
+    found = tenders("dominant", "new", "rare").select("buyer_id", lanes.alias("lanes"))
+    assert tuples(found) == [("dominant", 64), ("new", 4), ("rare", 4)]
