@@ -2,13 +2,14 @@
 
 import json
 import re
+import warnings
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import batched
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -58,7 +59,7 @@ def plain_homes(manifest: DataFrame) -> dict[str, tuple[str, str]]:
     A pattern counts if it is plain names and then ``/batch_id={batch_id}``, and no other enabled
     row has it. So none can lead out of the area, or mix two feeds' lines.
     """
-    feeds = manifest.where("enabled_flag = 1").select("raw_path_pattern", *FEED_KEY).collect()
+    feeds = _enabled_patterns(manifest)
     uses = Counter(pattern for pattern, _, _ in feeds)
     return {
         plain[1]: (source, entity)
@@ -67,6 +68,10 @@ def plain_homes(manifest: DataFrame) -> dict[str, tuple[str, str]]:
     }
 
 
+def _enabled_patterns(manifest: DataFrame) -> list[Row]:
+    return manifest.where("enabled_flag = 1").select("raw_path_pattern", *FEED_KEY).collect()
+
+
 class RawFiles:
     """An area's raw folders. Spark escapes whatever a folder name can't hold.
 
@@ -81,8 +86,17 @@ class RawFiles:
         self._register = root / "_raw_homes"
 
     def land(self, rows: DataFrame, manifest: DataFrame) -> None:
-        """Write the rows where the manifest says, or in the partitioned layout if it can't be."""
-        if homes := plain_homes(manifest):
+        """Write the rows where the manifest says.
+
+        A feed whose pattern can't be followed goes into the partitioned layout, with a warning.
+        """
+        homes = plain_homes(manifest)
+        housed = set(homes.values())
+        for pattern, source, entity in _enabled_patterns(manifest):
+            instead = PARTITIONED_LAYOUT % (source, entity)
+            if (source, entity) not in housed and pattern != instead:
+                warnings.warn(f"{pattern} is shared or not plain; using {instead}", stacklevel=2)
+        if homes:
             self.replace_at_homes(rows, homes)
             rows = look_up(rows, self._listed(homes), FEED_KEY, "anti")
         self.replace_folders(rows)

@@ -160,7 +160,9 @@ def test_a_run_writes_json_files_where_the_manifest_says(spark, area, tmp_path):
     listed = dicts(build_manifest(registry(spark, "north", "south"), [BUYERS]))
     listed[1]["raw_path_pattern"] = "../outside/batch_id={batch_id}"
     area.manifest.overwrite(frame(spark, schemas.MANIFEST, listed))
-    ingest(area, feeds(spark, [delivery(1, "a"), delivery(2, "b", "south")]), batch_id="007")
+    with pytest.warns(UserWarning, match="outside.*using Files/raw/source_system=south") as warned:
+        ingest(area, feeds(spark, [delivery(1, "a"), delivery(2, "b", "south")]), batch_id="007")
+    assert not any("north" in str(warning.message) for warning in warned)
     (written,) = tmp_path.glob("area/Files/raw/north/buyers/batch_id=007/*.json")
     assert written.read_text() == '{"source_record_id":"a","source_system":"north"}\n'
     assert not (tmp_path / "outside").exists()
