@@ -78,17 +78,16 @@ def ingest(
     """
     run = RunContext.start(batch_id, environment, is_synthetic)
     with area.exclusive(run.batch_id):
-        manifest = manifest_for_run(area, feeds, registry, run.started_at)
-        on_step(Step.MANIFEST)
-
-        arrivals = screen(feeds, manifest, run.batch_id)
-        already_loaded, already_audited, has_leftovers, manifest_rows = run_together(
+        manifest, already_loaded, already_audited, has_leftovers = run_together(
             area.spark,
+            lambda: manifest_for_run(area, feeds, registry, run.started_at),
             lambda: area.has_records(run.batch_id),
             lambda: area.has_audit_row(run.batch_id),
             lambda: area.has_raw_files_or_rejects(run.batch_id),
-            manifest.count,
         )
+        on_step(Step.MANIFEST)
+
+        arrivals = screen(feeds, manifest, run.batch_id)
         if already_loaded:
             accepted = arrivals.where(is_accepted()).count()
         else:
@@ -103,7 +102,7 @@ def ingest(
             source_environment=run.environment,
             started_at_utc=run.started_at,
             completed_at_utc=utc_now(),
-            manifest_row_count=manifest_rows,
+            manifest_row_count=len(manifest.collect()),
             raw_record_count=accepted,
             status=schemas.SKIPPED if already_loaded else schemas.SUCCEEDED,
             is_synthetic=run.is_synthetic,
@@ -118,7 +117,7 @@ def ingest(
 def manifest_for_run(
     area: BronzeArea, feeds: Sequence[Feed], registry: DataFrame | None, started_at: datetime
 ) -> DataFrame:
-    """The manifest that a run goes by, in a form that other runs' overwrites can't disturb."""
+    """The manifest that a run goes by, held in memory where no other run can disturb it."""
     if registry is None:
         manifest = area.manifest.snapshot()
         if manifest.isEmpty():

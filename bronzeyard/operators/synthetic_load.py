@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bronzeyard import schemas
-from bronzeyard.core.frames import held_in_memory, literal_rows, run_together
+from bronzeyard.core.frames import held_in_memory, literal_rows, run_together, union_all
 from bronzeyard.core.scratch import workspace
 from bronzeyard.entities import BUYERS, OPPORTUNITIES, STANDARD_ENTITIES, Entity, Feed
 from bronzeyard.operators import synthesis
@@ -80,9 +80,10 @@ def load_synthetic(
 
 
 def _check_counts(area: BronzeArea, batch_id: str, wanted: DataFrame) -> None:
-    stored = area.records.read_batch(batch_id).groupBy(*FEED_KEY).agg(F.count("*").alias("stored"))
-    wrong = stored.join(wanted, FEED_KEY, "full").fillna(0).where("stored != wanted").first()
-    if wrong:
+    stored = area.records.read_batch(batch_id).select(*FEED_KEY, F.lit(1).alias("stored"))
+    totals = [F.zeroifnull(F.sum(side)).alias(side) for side in ("stored", "wanted")]
+    compared = union_all([stored, wanted], fill_missing=True).groupBy(*FEED_KEY).agg(*totals)
+    if wrong := compared.where("stored != wanted").first():
         raise RuntimeError(
             f"batch {batch_id} holds {wrong.stored} {wrong.entity_type} of {wrong.source_system}, "
             f"but the manifest asks for {wrong.wanted}"

@@ -22,6 +22,8 @@ _ON_A_CLUSTER = {
 _ON_ONE_MACHINE = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "8",
+    # Making a local folder costs more than filling it, so even small writes want all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
     # Hadoop's default for local disks writes a checksum file beside every file.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",

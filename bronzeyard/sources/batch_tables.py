@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bronzeyard import schemas
+from bronzeyard.core.frames import run_together
 from bronzeyard.core.skew import look_up
 from bronzeyard.sources.locks import hold_lock
 from bronzeyard.sources.schema_guard import check_columns, check_not_null
@@ -107,8 +108,11 @@ class BatchTable:
         Appending the same rows under the same ``load_id`` again adds nothing.
         """
         check_columns(rows, self.schema)
-        check_not_null(rows, self.schema)
-        folder, is_one_folder = self._choose_folders(rows, load_id)
+        _, (folder, is_one_folder) = run_together(
+            self.spark,
+            lambda: check_not_null(rows, self.schema),
+            lambda: self._choose_folders(rows, load_id),
+        )
         self._table.replace_partitions(rows.withColumn(FOLDER, folder), regroup=not is_one_folder)
 
     def delete(self, matching: DataFrame, replacement: DataFrame | None = None) -> None:

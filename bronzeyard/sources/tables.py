@@ -126,10 +126,11 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has been created, in this session or an earlier one."""
-        if self._is_unregistered() or self._interrupted_rewrites():
+        is_registered = self._is_registered()
+        if (not is_registered and self._folder.exists()) or self._interrupted_rewrites():
             with self._writing():
                 return self._is_registered()
-        return self._is_registered()
+        return is_registered
 
     def read(self) -> DataFrame:
         """The stored rows. Materialize what must outlast a later write to the table."""
