@@ -5,6 +5,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BITMAP_WORDS = 4
+
 
 def words(*texts: Column | str) -> Column:
     """The lower-cased runs of letters and digits in the texts; a null text has none."""
@@ -30,6 +32,24 @@ def jaccard(left: Column, right: Column) -> Column:
     return F.try_divide(shared, F.size(left) + F.size(right) - shared)
 
 
+def parity_bitmap(hashes: Column) -> Column:
+    """``BITMAP_WORDS`` longs, in which each hash of a set has flipped one bit.
+
+    Shared hashes cancel out: two sets differ in at least as many hashes as their bitmaps in bits.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def flipped(sets: pa.Array) -> pa.Array:
+        word, bit = np.divmod(sets.flatten().to_numpy() % (64 * BITMAP_WORDS), 64)
+        owners = np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy())
+        bitmaps = np.zeros(len(sets) * BITMAP_WORDS, dtype=np.int64)
+        np.bitwise_xor.at(bitmaps, owners * BITMAP_WORDS + word, 1 << bit)
+        bounds = np.arange(0, bitmaps.size + 1, BITMAP_WORDS, dtype=np.int32)
+        return pa.ListArray.from_arrays(bounds, bitmaps)
+
+    return flipped(hashes)
+
+
 def minhash_bands(hashes: Column, bands: int, band_rows: int) -> Column:
     """One key per band for a non-empty set of hashes.
 

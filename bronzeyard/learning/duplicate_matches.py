@@ -46,8 +46,8 @@ def match_listings(
 ) -> Matching:
     """Learn from hinted listings, and score similar pairs of which at least one has no hint.
 
-    A pair of exactly ``CANDIDATE_SIMILARITY`` goes unscored with ``miss_chance``, and a more
-    similar one more rarely still.
+    A pair of long texts of exactly ``CANDIDATE_SIMILARITY`` goes unscored with ``miss_chance``, a
+    more similar one more rarely still, and a pair of short texts never.
 
     Listings of one source that agree in all compared fields are copies and score alike, so the
     first stands for them all. A row whose ``relation`` is 'scored' holds for every one of the
@@ -71,10 +71,11 @@ def match_listings(
         )
         report = workspace.store("match_model_report", measures)
 
-    members, groups = _copy_groups(listings)
-    firsts = listings.join(groups, "delivery_id", "semi")
-    similar = similar_listings(firsts, CANDIDATE_SIMILARITY, band_rows=4, miss_chance=miss_chance)
+    members = _copy_groups(listings)
     copies = members.where("first != delivery_id").select("first", "delivery_id", F.lit(COPY))
+    further = scratch.materialize(copies.select("delivery_id"))
+    firsts = look_up(listings, further, ["delivery_id"], "anti")
+    similar = similar_listings(firsts, CANDIDATE_SIMILARITY, band_rows=4, miss_chance=miss_chance)
     scored = similar.drop("similarity").withColumn("relation", F.lit(SCORED))
     related = scratch.materialize(scored.union(copies))
 
@@ -101,16 +102,15 @@ def match_listings(
     return Matching(pairs, weights, report)
 
 
-def _copy_groups(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each listing with its group's ``first`` and number of ``copies``; and the firsts alone."""
+def _copy_groups(listings: DataFrame) -> DataFrame:
+    """Each listing with its group's ``first`` and number of ``copies``."""
     has_hint = null_if_empty(F.col(HINT)).isNotNull()
     content = digest(F.to_json(F.struct("source_system", *MATCH_INPUTS).withField(HINT, has_hint)))
     with scratch.held_briefly(listings.select("delivery_id", content.alias("content"))) as contents:
         groups = contents.groupBy("content").agg(
             F.min("delivery_id").alias("first"), F.count("*").alias("copies")
         )
-        members = scratch.materialize(look_up(contents, groups, ["content"]).drop("content"))
-    return members, members.where("first = delivery_id")
+        return scratch.materialize(look_up(contents, groups, ["content"]).drop("content"))
 
 
 def _profile() -> Column:
@@ -153,17 +153,23 @@ def _examples(space: scratch.ScratchSpace, profiles: DataFrame, total: int) -> D
         grouped = profiles.withColumn("group", group).where("group IS NOT NULL")
         # Sources take a fresh order in each group, whose two ends are everyone's partners.
         place = F.struct(F.xxhash64("group", "profile.source_system"), "delivery_id")
-        ends = grouped.groupBy("group").agg(
-            F.min_by("delivery_id", place).alias("first_id"),
-            F.min_by("profile", place).alias("first"),
-            F.max_by("profile", place).alias("last"),
-        )
-        mixed = space.store(ends.where("first.source_system != last.source_system"))
+        ends = {
+            "first_id": F.min_by("delivery_id", place),
+            "first": F.min_by("profile", place),
+            "last": F.max_by("profile", place),
+        }
+        is_mixed = F.col("first.source_system") != F.col("last.source_system")
+        if is_duplicate:
+            groups = grouped.groupBy("group").agg(*[end.alias(name) for name, end in ends.items()])
+            with_ends = look_up(grouped, space.store(groups.where(is_mixed)), ["group"], "inner")
+        else:
+            # Unlike a hint's group, a random one is always small, so one shuffle will do.
+            within = Window.partitionBy("group")
+            with_ends = grouped.withColumns({name: end.over(within) for name, end in ends.items()})
         left, right, first = F.col("profile"), F.col("partner"), F.col("first")
         partner = F.when(left.source_system == first.source_system, F.col("last")).otherwise(first)
         return (
-            look_up(grouped, mixed, ["group"], "inner")
-            .where("delivery_id != first_id")
+            with_ends.where(is_mixed & (F.col("delivery_id") != F.col("first_id")))
             .withColumn("partner", partner)
             .select(
                 F.lit(is_duplicate).alias("is_duplicate"),

@@ -1,24 +1,44 @@
 """Listings of different sources with nearly the same wording.
 
-Copies of a text within a source are handled as one. MinHash bands bring similar texts into a
-bucket, only texts of different sources are paired there, and every pair is checked on its whole
-sets. No bucket is capped: one that several sources crowd is divided by its texts' rarest shingles,
+Copies of a text within a source are handled as one. Similar texts meet in a bucket: short ones in
+that of a rare shingle, which loses no pair, and long ones in that of a MinHash band. Texts of
+different sources are paired there, and pairs that provably differ too much are dropped on the spot,
+before any shuffle. The rest are checked on their whole sets.
+
+No bucket is capped: a band's that several sources crowd is divided by its texts' rarest shingles,
 which loses no similar pair, and large ones are worked through in tiles of bounded size.
 """
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bronzeyard.core.frames import shuffle_partitions
 from bronzeyard.core.scratch import ScratchSpace, materialize, workspace
-from bronzeyard.core.skew import look_up
+from bronzeyard.core.skew import PROBE_FRACTION, look_up
 from bronzeyard.functions.scalars import fingerprint
-from bronzeyard.functions.wording import jaccard, minhash_bands, shingles, words
+from bronzeyard.functions.wording import (
+    BITMAP_WORDS,
+    jaccard,
+    minhash_bands,
+    parity_bitmap,
+    shingles,
+    words,
+)
 
 CROWDED_BUCKET = 64
 TILE_SIDE = 256
+# A bitmap tells texts apart while it has two bits for each of their shingles.
+SHORT_TEXT = 32 * BITMAP_WORDS
+# About the most short texts that one task pairs in one go.
+UNTILED_BUCKET = 10_000
+# Which shingles are frequent is judged from about so many. This affects speed, never a result.
+SAMPLED_SHINGLES = 4_000_000
+
+_BITS = [f"bits_{word}" for word in range(BITMAP_WORDS)]
 
 
 def similar_listings(
@@ -31,6 +51,7 @@ def similar_listings(
     """The pairs of listings from different sources whose shingle sets are at least so similar.
 
     ``listings`` has a unique ``delivery_id``, ``source_system``, ``title`` and ``description``.
+    No pair of texts with up to ``SHORT_TEXT`` shingles is missed. For longer ones,
     ``miss_chance`` holds for a pair exactly on the threshold; it falls quickly above it, to zero
     for equal sets. More ``band_rows`` mean fewer needless comparisons but more bands.
     """
@@ -43,34 +64,125 @@ def similar_listings(
             .withColumn("content", fingerprint("source_system", "shingles"))
             .select("delivery_id", "source_system", "shingles", "content")
         )
-        texts = space.store(
-            worded.where(F.size("shingles") > 0)
-            .groupBy("content", "source_system", "shingles")
+        worded = worded.where(F.size("shingles") > 0)
+        repeated = space.store(
+            worded.groupBy("content")
             .agg(F.min("delivery_id").alias("text"), F.count("*").alias("copies"))
-            .withColumn("buckets", minhash_bands(F.col("shingles"), bands, band_rows))
+            .where(F.col("copies") > 1)
+        )
+        contents = worded.select("content", "delivery_id")
+        copies = space.store(look_up(contents, repeated, ["content"], "inner").drop("content"))
+        further = copies.where("delivery_id != text").select("delivery_id")
+        texts = look_up(worded, further, ["delivery_id"], "anti").select(
+            F.col("delivery_id").alias("text"), "source_system", "shingles"
         )
-        candidates = space.store(_candidates(space, texts, threshold))
-        return _for_all_copies(_verified(candidates, texts, threshold), worded, texts)
+        short = _met_by_rare_shingles(space, texts, threshold)
+        long = _met_by_bands(space, texts, threshold, bands, band_rows)
+        candidates = space.store(short.union(long).distinct())
+        return _for_all_copies(_verified(candidates, texts, threshold), copies)
+
+
+def _item(rest: Column) -> Column:
+    """What a bucket knows of a text. ``rest`` bounds what it shares with one first met there."""
+    bits = [F.col("bitmap")[word].alias(name) for word, name in enumerate(_BITS)]
+    return F.struct("text", "size", rest.alias("rest"), *bits).alias("item")
+
+
+def _outlined(texts: DataFrame, buckets: Column) -> DataFrame:
+    return texts.select(
+        "text",
+        "source_system",
+        F.size("shingles").alias("size"),
+        parity_bitmap(F.col("shingles")).alias("bitmap"),
+        buckets.alias("buckets"),
+    )
+
 
+def _plausible(pairs: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of texts whose items leave room for enough shared shingles."""
+    left, right = F.col("left"), F.col("right")
+    sizes = left["size"] + right["size"]
+    unshared = sum(F.bit_count(left[name].bitwiseXOR(right[name])) for name in _BITS)
+    shared = F.least(left.rest, right.rest, F.shiftright(sizes - unshared, 1))
+    return pairs.where(shared / (sizes - shared) >= threshold).select(
+        F.least(left.text, right.text).alias("left_text"),
+        F.greatest(left.text, right.text).alias("right_text"),
+    )
+
+
+def _met_by_rare_shingles(space: ScratchSpace, texts: DataFrame, threshold: float) -> DataFrame:
+    """Plausible pairs of short texts, with all similar ones among them.
+
+    With shingles ordered rarest first, the first one that two similar texts share leaves a long
+    rest in both. In the smaller text it ``leads``: the rest would do for a text of the same size.
+    """
+    short = texts.where(F.size("shingles") <= SHORT_TEXT)
+    ordered = _rarest_first(short)
 
-def _candidates(space: ScratchSpace, texts: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of texts from different sources that share a bucket and are of like size."""
-    item = F.struct("text", F.size("shingles").alias("size")).alias("item")
-    banded = _where_sources_meet(
-        space, texts.select(item, "source_system", F.explode("buckets").alias("bucket"))
+    def members_of(some: DataFrame) -> DataFrame:
+        size, rest = F.col("size"), F.col("size") - F.col("place")
+        leads = rest / (2 * size - rest) >= threshold
+        return (
+            _outlined(some, ordered)
+            .select("*", F.posexplode("buckets").alias("place", "bucket"))
+            .where(rest / size >= threshold)
+            .select("bucket", "source_system", _item(rest), leads.alias("leads"))
+        )
+
+    probed = members_of(short.sample(PROBE_FRACTION, seed=0)).groupBy("bucket").count()
+    large, count = space.store_counted(
+        probed.where(F.col("count") > UNTILED_BUCKET * PROBE_FRACTION).select("bucket")
     )
+    members = members_of(short)
+    if not count:
+        return _plausible(_paired_with_leaders(members), threshold)
+    pairs = _paired_with_leaders(look_up(members, large, ["bucket"], "anti"))
+    tiled = _paired_in_tiles(space, space.store(look_up(members, large, ["bucket"], "semi")))
+    return _plausible(pairs, threshold).union(_plausible(tiled, threshold))
+
+
+def _rarest_first(texts: DataFrame) -> Column:
+    """``shingles`` in an order that is the same for all texts and has frequent ones last."""
+    total = texts.agg(F.sum(F.size("shingles"))).first()[0] or 1
+    held = texts.select(F.explode("shingles").alias("shingle"))
+    counts = held.sample(min(1.0, SAMPLED_SHINGLES / total), seed=0).groupBy("shingle").count()
+    frequent = counts.where(F.col("count") > 2).toArrow().sort_by("shingle")
+    shared = texts.sparkSession.sparkContext.broadcast([part.to_numpy() for part in frequent])
+
+    @F.arrow_udf("array<bigint>")
+    def ordered(sets: pa.Array) -> pa.Array:
+        known, times = shared.value
+        hashes, sizes = sets.flatten().to_numpy(), sets.value_lengths().to_numpy()
+        distinct, which = np.unique(hashes, return_inverse=True)
+        seen = np.zeros_like(distinct)
+        if len(known):
+            at = np.searchsorted(known, distinct).clip(max=len(known) - 1)
+            seen = np.where(known[at] == distinct, times[at], 0)
+        ranks = np.argsort(np.argsort(seen, kind="stable"))
+        owners = np.repeat(np.arange(len(sets)), sizes)
+        order = np.argsort(owners * len(distinct) + ranks[which])
+        return pa.ListArray.from_arrays(np.r_[0, sizes.cumsum()].astype(np.int32), hashes[order])
+
+    return ordered("shingles")
+
+
+def _met_by_bands(
+    space: ScratchSpace, texts: DataFrame, threshold: float, bands: int, band_rows: int
+) -> DataFrame:
+    """Plausible pairs that share a band, among the texts that are long or may resemble one."""
+    long = texts.where(F.size("shingles") >= SHORT_TEXT * threshold)
+    outlines = space.store(_outlined(long, minhash_bands(F.col("shingles"), bands, band_rows)))
+    members = outlines.select(
+        _item(F.col("size")), "source_system", F.explode("buckets").alias("bucket")
+    )
+    banded = _where_sources_meet(space, members)
     is_crowded = F.col("crowd") > CROWDED_BUCKET
     pairs = _paired_directly(banded.where(~is_crowded))
     crowded = banded.where(is_crowded)
     if not crowded.isEmpty():
-        divided = _divided(space, crowded, texts, threshold)
+        divided = _divided(space, crowded, long, threshold).withColumn("leads", F.lit(True))
         pairs = pairs.unionByName(_paired_in_tiles(space, divided))
-    smaller, larger = F.least("left.size", "right.size"), F.greatest("left.size", "right.size")
-    return (
-        pairs.where(smaller / larger >= threshold)
-        .select(F.col("left.text").alias("left_text"), F.col("right.text").alias("right_text"))
-        .distinct()
-    )
+    return _plausible(pairs, threshold)
 
 
 def _where_sources_meet(space: ScratchSpace, members: DataFrame) -> DataFrame:
@@ -141,21 +253,38 @@ def _paired_directly(members: DataFrame) -> DataFrame:
     return left.join(right, "bucket").where("left_source < right_source").select("left", "right")
 
 
+def _paired_with_leaders(members: DataFrame) -> DataFrame:
+    """For buckets of up to about ``UNTILED_BUCKET`` texts, each of which is shuffled only once."""
+    tasks = shuffle_partitions(members.sparkSession)
+    item = F.col("item").withField("source", F.col("source_system"))
+    return (
+        members.repartition(tasks, "bucket")
+        .groupBy("bucket")
+        .agg(
+            F.collect_list(F.when(F.col("leads"), item)).alias("left"),
+            F.collect_list(item).alias("right"),
+        )
+        .where(F.size("right") > 1)
+        .withColumn("left", F.explode("left"))
+        .withColumn("right", F.explode("right"))
+        .where("left.size <= right.size AND left.source != right.source")
+    )
+
+
 def _paired_in_tiles(space: ScratchSpace, members: DataFrame) -> DataFrame:
-    """For buckets of any size."""
+    """For buckets of any size. Of two texts that are paired, at least one ``leads``."""
     group = ["bucket", "source_system"]
     sizes = members.groupBy(*group).count()
     tiles = space.store(
         look_up(members, sizes, group, "inner")
-        .groupBy(*group, _tile_number("item.text", "count"))
+        .groupBy(*group, "leads", _tile_number("item.text", "count"))
         .agg(F.collect_list("item").alias("items"))
     )
     # A tile is addressed to each later source of its bucket, so it never meets its own source.
-    addressed = tiles.toDF("bucket", "own_source", "tile", "left").join(sizes, "bucket")
-    tile_pairs = addressed.where(F.col("own_source") < F.col("source_system")).join(
-        tiles.select(*group, F.col("items").alias("right")), group
-    )
-    return _unfold(tile_pairs.select("left", "right"))
+    own = tiles.toDF("bucket", "own_source", "own_leads", "tile", "left")
+    addressed = own.join(sizes, "bucket").where(F.col("own_source") < F.col("source_system"))
+    tile_pairs = addressed.join(tiles.select(*group, "leads", F.col("items").alias("right")), group)
+    return _unfold(tile_pairs.where("own_leads OR leads").select("left", "right"))
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -168,12 +297,10 @@ def _verified(candidates: DataFrame, texts: DataFrame, threshold: float) -> Data
     return materialize(measured.where(F.col("similarity") >= threshold))
 
 
-def _for_all_copies(pairs: DataFrame, worded: DataFrame, texts: DataFrame) -> DataFrame:
+def _for_all_copies(pairs: DataFrame, copies: DataFrame) -> DataFrame:
     """Turn pairs of texts into pairs of listings. A text is named after its first listing."""
-    repeated = texts.where(F.col("copies") > 1).select("content", "text", "copies")
     tiles = materialize(
-        look_up(worded.select("content", "delivery_id"), repeated, ["content"], "inner")
-        .groupBy("text", _tile_number("delivery_id", "copies"))
+        copies.groupBy("text", _tile_number("delivery_id", "copies"))
         .agg(F.collect_list("delivery_id").alias("deliveries"))
         .drop("tile")
     )

@@ -13,7 +13,7 @@ from bronzeyard.plans.matching import near_duplicate_opportunities
 from tests.support import delivery, frame, stored, tuples
 
 
-def all_similar_pairs(listings) -> dict:
+def all_similar_pairs(listings, threshold=0.7) -> dict:
     sets = {}
     for row in listings:
         text = f"{row.get('title') or ''} {row.get('description') or ''}"
@@ -22,7 +22,7 @@ def all_similar_pairs(listings) -> dict:
     pairs = {}
     for left, right in combinations(sorted(key for key in sets if sets[key]), 2):
         score = len(sets[left] & sets[right]) / len(sets[left] | sets[right])
-        if left[1] != right[1] and score >= 0.7:
+        if left[1] != right[1] and score >= threshold:
             pairs[left[0], right[0]] = score
     return pairs
 
@@ -73,3 +73,50 @@ def test_a_crowd_from_one_source_is_paired_without_being_divided(spark, monkeypa
     ]
     pairs = similarity.similar_listings(frame(spark, schemas.OPPORTUNITY_FEED, listings))
     assert_finds(pairs, all_similar_pairs(listings))
+
+
+def from_stock_sentences(count: int) -> list[dict]:
+    """Made-up listings that each join four of forty sentences, so that most overlap a little."""
+    chance = random.Random(3)
+    stock = [" ".join(f"s{number}w{at}" for at in range(5 + number % 5)) for number in range(40)]
+    return [
+        delivery(n, str(n), f"source-{n % 3}", description=" ".join(chance.sample(stock, 4)))
+        for n in range(count)
+    ]
+
+
+@pytest.mark.parametrize("in_tiles", [False, True])
+def test_stock_sentences_lose_no_pair_and_send_few_others_to_be_checked(
+    spark, monkeypatch, in_tiles
+):
+    if in_tiles:
+        monkeypatch.setattr(similarity, "PROBE_FRACTION", 0.5)
+        monkeypatch.setattr(similarity, "UNTILED_BUCKET", 30)
+        monkeypatch.setattr(similarity, "TILE_SIDE", 8)
+        monkeypatch.setattr(similarity, "SAMPLED_SHINGLES", 1000)
+    checked, verified = [], similarity._verified
+
+    def counting(candidates, *others):
+        checked.append(candidates.count())
+        return verified(candidates, *others)
+
+    monkeypatch.setattr(similarity, "_verified", counting)
+    listings = from_stock_sentences(600)
+    rows = frame(spark, schemas.OPPORTUNITY_FEED, listings)
+    found = tuples(similarity.similar_listings(rows, 0.5, band_rows=4))
+    expected = all_similar_pairs(listings, 0.5)
+    assert sum(checked) <= 2 * len(expected)
+    assert found == [(*pair, score) for pair, score in sorted(expected.items())]
+
+
+def test_long_boilerplate_and_pairs_of_a_short_and_a_long_text_are_found(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "CROWDED_BUCKET", 6)
+    monkeypatch.setattr(similarity, "TILE_SIDE", 3)
+    boilerplate = " ".join(f"w{number}" for number in range(120))
+    texts = [boilerplate + "".join(f" n{n}w{at}" for at in range(n)) for n in range(60)]
+    listings = [
+        delivery(number, str(number), f"source-{number % 3}", description=text)
+        for number, text in enumerate(texts)
+    ]
+    pairs = similarity.similar_listings(frame(spark, schemas.OPPORTUNITY_FEED, listings))
+    assert_finds(pairs, all_similar_pairs(listings))
