@@ -168,11 +168,11 @@ def _move(deliveries: DataFrame, source: BatchTable, target: BatchTable) -> None
     """Rows leave only once the target has them, and a rerun after a stop copies none twice."""
     with workspace(source.spark) as space:
         deliveries = uncopied = space.store(deliveries)
-        batches = space.store(deliveries.select(_BATCH).distinct())
         if target.exists():
+            batches = space.store(deliveries.select(_BATCH).distinct())
             copied = target.read_batches(batches).select(*_DELIVERY).distinct()
             uncopied = space.store(deliveries.join(copied, _DELIVERY, "anti"))
-        target.append(look_up(source.read_batches(batches), uncopied, _DELIVERY, "semi"))
+        source.copy_to(target, uncopied)
         source.delete(deliveries)
 
 

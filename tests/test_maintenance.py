@@ -1,8 +1,11 @@
 """Repairs and deliberate changes reach the same state, whether or not they are interrupted."""
 
+import re
+
 import pytest
 
-from bronzeyard import BUYERS, ingest, ingest_backlog, schemas
+from bronzeyard import BUYERS, BronzeArea, ingest, ingest_backlog, schemas
+from bronzeyard.core import frames
 from bronzeyard.operators import lifecycle, repair
 from bronzeyard.operators.current_state import (
     StateTable,
@@ -12,6 +15,7 @@ from bronzeyard.operators.current_state import (
 from bronzeyard.operators.envelope import wrap
 from bronzeyard.operators.manifest import sync_manifest
 from bronzeyard.operators.readmission import readmit_rejects
+from bronzeyard.sources import batch_tables
 from bronzeyard.sources.batch_tables import BatchTable
 from bronzeyard.sources.tables import Table
 from tests.support import at, audit_row, crashing, delivery, feeds, frame, record, registry, tuples
@@ -96,6 +100,62 @@ def test_a_stopped_purge_neither_loses_nor_doubles_a_row(spark, area):
     assert tuples(area.archive.read()) == tuples(frame(spark, schemas.RECORDS, expired))
 
 
+def expired_and_kept(count: int) -> tuple[list[dict], list[dict]]:
+    """Every third record is superseded, and one of those was stored twice."""
+    old = [record(str(n), {"n": n}, f"b{n % 40}") for n in range(count)]
+    new = [record(str(n), {}, f"c{n % 40}", at(days=40)) for n in range(0, count, 3)]
+    return old[::3] + old[:1], old[1::3] + old[2::3] + new
+
+
+@pytest.fixture
+def no_unasked_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_large_purge_shuffles_no_payload(
+    spark, area, as_if_large, no_unasked_broadcast, monkeypatch, capsys
+):
+    expired, kept = expired_and_kept(600)
+    with_history(area, expired + kept)
+    shuffled = []
+
+    def watched(write):
+        def watching(table, rows, *args, **options):
+            rows.explain("formatted")
+            shuffled.append(re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out))
+            write(table, rows, *args, **options)
+
+        return watching
+
+    for step in ("_insert", "_stage_and_install"):
+        monkeypatch.setattr(Table, step, watched(getattr(Table, step)))
+    lifecycle.archive_superseded(area)
+    assert len(shuffled) == 3 and "raw_payload_json" not in str(shuffled)
+    assert tuples(area.records.read()) == tuples(frame(spark, schemas.RECORDS, kept))
+    assert tuples(area.archive.read()) == tuples(frame(spark, schemas.RECORDS, expired))
+    assert area.archive.read_batch("b0").count() == 6
+
+
+@pytest.mark.parametrize(
+    ("table_format", "broadcast_rows"), [("parquet", 100), ("parquet", 0), ("orc", 100)]
+)
+def test_a_stopped_purge_of_many_rows_in_one_file_is_completed(
+    spark, tmp_path, monkeypatch, table_format, broadcast_rows
+):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
+    expired, kept = expired_and_kept(3000)
+    area = BronzeArea(spark, str(tmp_path), table_format=table_format)
+    history = frame(spark, schemas.RECORDS, expired + kept)
+    area.import_history(history.coalesce(1).sortWithinPartitions("source_record_id"))
+    with crashing(BatchTable, "delete"):
+        lifecycle.archive_superseded(area)
+    lifecycle.archive_superseded(area)
+    assert tuples(area.records.read()) == tuples(frame(spark, schemas.RECORDS, kept))
+    assert tuples(area.archive.read()) == tuples(frame(spark, schemas.RECORDS, expired))
+
+
 def test_an_archived_batch_stays_loaded_and_returns_if_its_successor_is_rolled_back(spark, area):
     live = [record("a"), record("a"), record("b")]
     staging = {"_source_environment": "staging"}
