retention_purge: find and count expired rows once

Symptom: Archiving old records went over the whole record table 17 times.
Evidence: The copy and the deletion each joined the expired keys back to the table (33 MB of shuffle each), and batch sizes, nulls and losses per folder had a scan each; the null filter never reached Parquet because it included a zoneless time.
Fix: Expired rows keep their file position from the join that finds them, and copy and deletion share one marking and one tally. Appends count null times in that tally, so the other null checks are answered by Parquet statistics.
Effect: at 1 GB of input CPU 663 -> 533 s, shuffle 2.79 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 3.34 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 411 -> 445 MB; at 6 GB of input CPU 2440 -> 1724 s, shuffle 17.13 -> 11.03 GB, spill 0.00 -> 0.00 GB, read 32.88 -> 20.57 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 789 -> 789 MB; with hot keys, at 1 GB of input CPU 708 -> 515 s, shuffle 2.93 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 3.36 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 377 -> 377 MB.

@@ -28,6 +28,7 @@ from bronzeyard.operators.readmission import readmission_id
 from bronzeyard.schemas import RECORD_KEY
 from bronzeyard.sources.area import BronzeArea
 from bronzeyard.sources.batch_tables import BatchTable
+from bronzeyard.sources.marking import POSITION, has_position
 
 _BATCH = "_ingestion_batch_id"
 _DELIVERY = [*RECORD_KEY, _BATCH, "_ingested_at_utc"]
@@ -161,29 +162,42 @@ def archive_superseded(area: BronzeArea, keep_for: timedelta = timedelta(days=30
     Age counts back from the newest record.
     """
     with area.exclusive():
-        _move(expired_deliveries(area.records.read(), keep_for), area.records, area.archive)
+        expired = expired_deliveries(area.records.read_located(), keep_for)
+        _move(expired, area.records, area.archive)
 
 
 def _move(deliveries: DataFrame, source: BatchTable, target: BatchTable) -> None:
     """Rows leave only once the target has them, and a rerun after a stop copies none twice."""
     with workspace(source.spark) as space:
-        deliveries = uncopied = space.store(deliveries)
+        deliveries, due = space.store_counted(deliveries)
         if target.exists():
             batches = space.store(deliveries.select(_BATCH).distinct())
             copied = target.read_batches(batches).select(*_DELIVERY).distinct()
-            uncopied = space.store(deliveries.join(copied, _DELIVERY, "anti"))
-        source.copy_to(target, uncopied)
-        source.delete(deliveries)
+            uncopied, left = space.store_counted(look_up(deliveries, copied, _DELIVERY, "anti"))
+            if left < due:
+                # A stopped run has copied some, so the copy and the deletion cover different rows.
+                with source.selected(uncopied) as selection:
+                    source.copy_to(target, selection)
+                source.delete(deliveries)
+                return
+        with source.selected(deliveries) as selection:
+            source.copy_to(target, selection)
+            source.delete(selection)
 
 
 def expired_deliveries(records: DataFrame, keep_for: timedelta) -> DataFrame:
-    """The key, batch and time of each old delivery that a later one supersedes."""
+    """The key, batch and time of each old delivery that a later one supersedes.
+
+    Records that tell their position keep it, one row for each copy, and needn't be sought again.
+    """
     time = F.col("_ingested_at_utc")
+    position = POSITION if has_position(records) else []
     newest = records.groupBy(*RECORD_KEY).agg(F.max(time).alias("newest"))
     cutoff = records.agg(F.max(time)).scalar() - interval(keep_for)
-    old = records.where(time < cutoff).select(*_DELIVERY)
+    old = records.where(time < cutoff).select(*_DELIVERY, *position)
     dated = look_up(old, newest, RECORD_KEY, "inner", skewed_like=records)
-    return dated.where(time < F.col("newest")).select(*_DELIVERY).distinct()
+    expired = dated.where(time < F.col("newest")).select(*old.columns)
+    return expired if position else expired.distinct()
 
 
 def pack_small_files(area: BronzeArea) -> None:

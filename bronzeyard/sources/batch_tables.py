@@ -10,22 +10,30 @@ The rest of a folder's name is the load that wrote it, so that repeating a load
 
 import hashlib
 import math
-from collections.abc import Collection
-from contextlib import AbstractContextManager, nullcontext
+from collections.abc import Collection, Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bronzeyard import schemas
-from bronzeyard.core.frames import run_together
+from bronzeyard.core.scratch import held_briefly
 from bronzeyard.core.skew import look_up
 from bronzeyard.sources.locks import hold_lock
-from bronzeyard.sources.marking import MATCHES, Marked, mark_by_key, marked_in_parquet
-from bronzeyard.sources.schema_guard import check_columns, check_not_null
+from bronzeyard.sources.marking import (
+    MATCHES,
+    POSITION,
+    Marked,
+    mark_by_key,
+    marked_in_parquet,
+    with_position,
+)
+from bronzeyard.sources.schema_guard import check_columns, check_not_null, required_times
 from bronzeyard.sources.tables import Workspace
 
 FOLDER = "_folder"
@@ -46,6 +54,15 @@ def stream_of(load_id: str) -> str:
     return load_id.rpartition("_")[0]
 
 
+@dataclass(frozen=True)
+class Selection:
+    """The marked rows of some folders, and a stored tally of them by batch, folder and mark."""
+
+    folders: list[str]
+    marked: Marked
+    tally: DataFrame
+
+
 class BatchTable:
     """A catalog table with the declared columns, partitioned by a ``_folder`` column of its own."""
 
@@ -55,6 +72,7 @@ class BatchTable:
         self._batch, self._locks = batch_column, workspace.root / f"_locks/rewrites/{name}"
         self.spark, self.name, self.schema = workspace.spark, self._table.name, schema
         self._is_parquet = workspace.table_format == "parquet"
+        self._times = required_times(schema)
 
     def exists(self) -> bool:
         return self._table.exists()
@@ -70,6 +88,12 @@ class BatchTable:
         """All rows. Materialize what must outlast a later write to the table."""
         return self._table.read().drop(FOLDER)
 
+    def read_located(self) -> DataFrame:
+        """Like ``read``, but Parquet rows tell their ``POSITION``, which holds until a rewrite."""
+        if self._is_parquet and self.exists():
+            return with_position(self._table.read()).drop(FOLDER)
+        return self.read()
+
     def read_batch(self, batch_id: str) -> DataFrame:
         """One batch's rows, from the folders that can hold them."""
         # A metastore can test literal prefixes itself, and then lists no other folder.
@@ -109,55 +133,71 @@ class BatchTable:
 
         Appending the same rows under the same ``load_id`` again adds nothing.
         """
-        self._append(rows, load_id)
+        check_columns(rows, self.schema)
+        self._append(rows, self._tally(rows), load_id)
 
-    def _append(self, rows: DataFrame, load_id: str | None = None, grouped_digits: int = 0) -> None:
+    def _append(
+        self, rows: DataFrame, tally: DataFrame, load_id: str | None = None, grouped_digits: int = 0
+    ) -> None:
         """The rows already lie together by ``grouped_digits`` digits of their batch's hash."""
-        check_columns(rows, self.schema)
-        _, (folder, digits) = run_together(
-            self.spark,
-            lambda: check_not_null(rows, self.schema),
-            lambda: self._choose_folders(rows, load_id),
-        )
+        sizes = self._sizes(tally)
+        nulls = {name: sum(size[name] for size in sizes) for name in self._times}
+        check_not_null(rows, self.schema, counted=nulls)
+        folder, digits = self._choose_folders(sizes, load_id)
         placed = rows.withColumn(FOLDER, folder)
         self._table.replace_partitions(placed, regroup=digits > grouped_digits)
 
-    def copy_to(self, target: "BatchTable", matching: DataFrame) -> None:
-        """Append to another table the rows that ``delete`` would remove from this one."""
-        folders = self._folders_in_reach(matching)
-        with self._marked(folders, matching) as marked:
-            digits = [len(_prefix_of(folder)) for folder in folders] if marked.by_file else []
-            rows = marked.rows.where(F.col(MATCHES)).select(*self.schema.names)
-            target._append(rows, grouped_digits=min(digits, default=0))
+    @contextmanager
+    def selected(self, matching: DataFrame) -> Iterator[Selection]:
+        """Find and count the matching rows once, for ``copy_to`` and then ``delete`` to share.
 
-    def delete(self, matching: DataFrame, replacement: DataFrame | None = None) -> None:
+        Any other deletion waits until the block ends.
+        """
+        with self.undisturbed():
+            folders = self._folders_in_reach(matching)
+            with self._marked(folders, matching) as marked:
+                with held_briefly(self._tally(marked.rows, FOLDER, MATCHES)) as tally:
+                    yield Selection(folders, marked, tally)
+
+    def copy_to(self, target: "BatchTable", selection: Selection) -> None:
+        """Append the ``selected`` rows to another table of the same schema and batch column."""
+        marked, goes = selection.marked, F.col(MATCHES)
+        digits = [len(_prefix_of(folder)) for folder in selection.folders] if marked.by_file else []
+        rows = marked.rows.where(goes).select(*self.schema.names)
+        tally = self._sum_by_batch(selection.tally.where(goes).drop(FOLDER, MATCHES))
+        target._append(rows, tally, grouped_digits=min(digits, default=0))
+
+    def delete(self, matching: DataFrame | Selection, replacement: DataFrame | None = None) -> None:
         """Remove rows, and add any replacement, in one step that a stop can't leave half done.
 
         ``matching`` has the batch column and perhaps others, holds no row twice, and is read
-        several times. Folders that lose all rows are dropped, those that lose some are rewritten,
-        and the rest stay untouched.
+        several times, unless it is ``selected`` already. Folders that lose all rows are dropped,
+        those that lose some are rewritten, and the rest stay untouched.
         """
-        if replacement is not None or self.exists():
+        if isinstance(matching, Selection):
+            self._delete(matching.marked, matching.tally, replacement)
+        elif replacement is not None or self.exists():
             with self.undisturbed():
                 with self._marked(self._folders_in_reach(matching), matching) as marked:
-                    self._delete(marked, replacement)
+                    self._delete(marked, marked.rows, replacement)
 
     def _marked(self, folders: list[str], matching: DataFrame) -> AbstractContextManager[Marked]:
         held = self._table.read_partitions(folders)
         if folders and self._is_parquet:
             return marked_in_parquet(held, matching)
-        return nullcontext(mark_by_key(held, matching))
+        return nullcontext(mark_by_key(held, matching.drop(*POSITION)))
 
-    def _delete(self, marked: Marked, replacement: DataFrame | None) -> None:
+    def _delete(self, marked: Marked, marks: DataFrame, replacement: DataFrame | None) -> None:
+        """``marks`` tells which values of ``MATCHES`` occur in each folder."""
         held, goes = marked.rows, F.col(MATCHES)
-        losses = held.groupBy(FOLDER).agg(F.some(goes).alias("some"), F.every(goes).alias("all"))
+        losses = marks.groupBy(FOLDER).agg(F.some(goes).alias("some"), F.every(goes).alias("all"))
         losses = losses.where("some").collect()
         if not losses and replacement is None:
             return
         thinned = F.col(FOLDER).isin([loss[FOLDER] for loss in losses if not loss.all])
         rows = held.where(thinned & ~goes).drop(MATCHES)
         if replacement is not None:
-            folder, _ = self._choose_folders(replacement)
+            folder, _ = self._choose_folders(self._sizes(replacement.groupBy(self._batch).count()))
             rows = rows.unionByName(replacement.withColumn(FOLDER, folder))
         emptied = [loss[FOLDER] for loss in losses if loss.all]
         self._table.rewrite(rows, emptied, regroup=replacement is not None or not marked.by_file)
@@ -178,7 +218,7 @@ class BatchTable:
         small = [folder for folder, size in sizes if size < ROWS_PER_FOLDER / 32]
         if len(small) > 1:
             rows = self._table.read_partitions(small)
-            folder, _ = self._choose_folders(rows)
+            folder, _ = self._choose_folders(self._sizes(rows.groupBy(self._batch).count()))
             self._table.rewrite(rows.withColumn(FOLDER, folder), dropping=small)
 
     def _folders_in_reach(
@@ -196,12 +236,24 @@ class BatchTable:
             reached |= {prefix for (prefix,) in found}
         return [folder for folder in folders if prefix_of[folder] in reached]
 
-    def _choose_folders(self, rows: DataFrame, load_id: str | None = None) -> tuple[Column, int]:
+    def _tally(self, rows: DataFrame, *also_by: str) -> DataFrame:
+        """Each batch's ``count`` of rows, and its nulls in each of the ``required_times``."""
+        nulls = [F.count_if(F.isnull(name)).alias(name) for name in self._times]
+        return rows.groupBy(self._batch, *also_by).agg(F.count("*").alias("count"), *nulls)
+
+    def _sum_by_batch(self, tally: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in tally.columns if name != self._batch]
+        return tally.groupBy(self._batch).agg(*sums)
+
+    def _sizes(self, tally: DataFrame) -> list[Row]:
+        """The tally of each large batch and, under a null id, that of all others together."""
+        large_batch = F.when(F.col("count") >= ROWS_PER_FOLDER, F.col(self._batch))
+        return self._sum_by_batch(tally.withColumn(self._batch, large_batch)).collect()
+
+    def _choose_folders(self, sizes: list[Row], load_id: str | None = None) -> tuple[Column, int]:
         """Each row's folder, and the most digits that such a folder's prefix has."""
         load = F.lit(f"-{load_id or uuid4().hex}")
-        is_large = F.col("count") >= ROWS_PER_FOLDER
-        sizes = rows.groupBy(self._batch).count()
-        large = dict(sizes.groupBy(F.when(is_large, F.col(self._batch))).sum("count").collect())
+        large = {size[self._batch]: size["count"] for size in sizes}
         shared_folders = max(1, large.pop(None, 0) / ROWS_PER_FOLDER)
         shared_digits = math.ceil(math.log(shared_folders, 16))
         digits = F.when(F.col(self._batch).isin(list(large)), _HASH_DIGITS).otherwise(shared_digits)

@@ -12,6 +12,7 @@ from bronzeyard.core.scratch import held_briefly
 from bronzeyard.core.skew import look_up
 
 MATCHES = "_matches"
+POSITION = ["_file", "_row"]
 
 _WORDS_PER_BLOCK = 16
 _BLOCK = ["_file", "_block"]
@@ -25,6 +26,16 @@ class Marked:
     by_file: bool
 
 
+def with_position(stored: DataFrame) -> DataFrame:
+    """Add the ``POSITION`` of rows that come straight from Parquet files: file and row number."""
+    origin = stored.metadataColumn("_metadata")
+    return stored.withColumns({"_file": origin.file_path, "_row": origin.row_index})
+
+
+def has_position(rows: DataFrame) -> bool:
+    return set(POSITION) <= set(rows.columns)
+
+
 def mark_by_key(rows: DataFrame, keys: DataFrame) -> Marked:
     """Mark any rows. ``keys`` has some of their columns and holds no row twice."""
     return _flagged(look_up(rows, _with_flag(keys), keys.columns))
@@ -37,26 +48,35 @@ def marked_in_parquet(stored: DataFrame, keys: DataFrame) -> Iterator[Marked]:
     If the keys are too many to broadcast, only the key columns are joined. That leaves one bit for
     each position in a file, and these bits are what the whole rows are joined to. Beyond some fifty
     million rows even they may be too many, and the rows are shuffled in blocks of neighbours.
+    Keys that bring their ``POSITION`` along give the bits without any join.
     """
-    if is_small(keys) and fits_broadcast(keys):
-        yield _flagged(stored.join(F.broadcast(_with_flag(keys)), keys.columns, "left"))
+    if not has_position(keys) and is_small(keys) and fits_broadcast(keys):
+        yield _mark_by_broadcast(stored, keys)
         return
-    origin = stored.metadataColumn("_metadata")
-    placed = stored.withColumns({"_file": origin.file_path, "_row": origin.row_index})
+    placed, matched = with_position(stored), keys
+    if not has_position(keys):
+        matched = look_up(placed.select(*keys.columns, *POSITION), keys, keys.columns, "semi")
     block = F.floor(F.col("_row") / (64 * _WORDS_PER_BLOCK))
     word = (F.shiftright("_row", 6) % _WORDS_PER_BLOCK).cast("int")
     bit = F.expr("shiftleft(1L, int(_row % 64))")
     words = [F.bit_or(F.when(word == at, bit).otherwise(0)) for at in range(_WORDS_PER_BLOCK)]
-    matched = look_up(placed.select(*keys.columns, "_file", "_row"), keys, keys.columns, "semi")
     blocks = matched.withColumn("_block", block).groupBy(*_BLOCK)
     with held_briefly(blocks.agg(F.array(*words).alias("_bits"))) as bitmaps:
         by_file = fits_broadcast(bitmaps)
+        if not by_file and has_position(keys) and fits_broadcast(keys.drop(*POSITION)):
+            # Rows that lie far apart take a block each, which is more than their keys take.
+            yield _mark_by_broadcast(stored, keys.drop(*POSITION).distinct())
+            return
         hinted = bitmaps.hint("broadcast" if by_file else "shuffle_hash")
         joined = placed.withColumn("_block", block).join(hinted, _BLOCK, "left")
         matches = F.zeroifnull(F.col("_bits")[word]).bitwiseAND(bit) != 0
         yield Marked(joined.select(*stored.columns, matches.alias(MATCHES)), by_file)
 
 
+def _mark_by_broadcast(rows: DataFrame, keys: DataFrame) -> Marked:
+    return _flagged(rows.join(F.broadcast(_with_flag(keys)), keys.columns, "left"))
+
+
 def _with_flag(keys: DataFrame) -> DataFrame:
     return keys.withColumn(MATCHES, F.lit(True))
 

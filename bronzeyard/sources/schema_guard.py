@@ -1,11 +1,12 @@
 """Holding rows to a declared schema before they are stored."""
 
+from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType
 
 
 class SchemaMismatch(ValueError):
@@ -33,20 +34,33 @@ def check_columns(rows: DataFrame, declared: StructType) -> None:
             raise SchemaMismatch(field.name, f"is {found}, not {expected}")
 
 
+def required_times(declared: StructType) -> list[str]:
+    """The non-nullable columns of zoneless times, on which Spark gives Parquet no filter."""
+    return [f.name for f in declared if not f.nullable and f.dataType == TimestampNTZType()]
+
+
 def count_nulls(rows: DataFrame, names: list[str]) -> DataFrame:
     """One row with the number of nulls in each named column.
 
-    The filter reaches the scan, which skips every row group whose statistics show no null.
+    The filter reaches the scan, which skips every row group whose statistics show no null,
+    unless one of the columns is a zoneless time.
     """
     suspect = rows.where(reduce(or_, [rows[name].isNull() for name in names]))
     return suspect.agg(*[F.count_if(rows[name].isNull()).alias(name) for name in names])
 
 
-def check_not_null(rows: DataFrame, declared: StructType) -> None:
-    """Require a value in every non-nullable column, which file formats don't enforce."""
+def check_not_null(
+    rows: DataFrame, declared: StructType, counted: Mapping[str, int] | None = None
+) -> None:
+    """Require a value in every non-nullable column, which file formats don't enforce.
+
+    ``counted`` has the number of nulls in columns that the caller has read already.
+    """
     required = {field.name for field in declared if not field.nullable}
     doubtful = [field.name for field in rows.schema if field.nullable and field.name in required]
-    if doubtful:
-        for name, nulls in count_nulls(rows, doubtful).first().asDict().items():
-            if nulls:
-                raise SchemaMismatch(name, f"holds {nulls} nulls")
+    nulls = dict(counted or {})
+    if uncounted := [name for name in doubtful if name not in nulls]:
+        nulls |= count_nulls(rows, uncounted).first().asDict()
+    for name in doubtful:
+        if nulls[name]:
+            raise SchemaMismatch(name, f"holds {nulls[name]} nulls")

@@ -1,10 +1,11 @@
 """Repairs and deliberate changes reach the same state, whether or not they are interrupted."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
-from bronzeyard import BUYERS, BronzeArea, ingest, ingest_backlog, schemas
+from bronzeyard import BUYERS, BronzeArea, SchemaMismatch, ingest, ingest_backlog, schemas
 from bronzeyard.core import frames
 from bronzeyard.operators import lifecycle, repair
 from bronzeyard.operators.current_state import (
@@ -15,7 +16,7 @@ from bronzeyard.operators.current_state import (
 from bronzeyard.operators.envelope import wrap
 from bronzeyard.operators.manifest import sync_manifest
 from bronzeyard.operators.readmission import readmit_rejects
-from bronzeyard.sources import batch_tables
+from bronzeyard.sources import batch_tables, marking
 from bronzeyard.sources.batch_tables import BatchTable
 from bronzeyard.sources.tables import Table
 from tests.support import at, audit_row, crashing, delivery, feeds, frame, record, registry, tuples
@@ -156,6 +157,69 @@ def test_a_stopped_purge_of_many_rows_in_one_file_is_completed(
     assert tuples(area.archive.read()) == tuples(frame(spark, schemas.RECORDS, expired))
 
 
+def test_each_purge_marks_its_rows_once_and_joins_no_keys_for_it(
+    spark, area, as_if_large, monkeypatch
+):
+    markings, joins = Mock(wraps=marking.marked_in_parquet), Mock(wraps=marking.look_up)
+    monkeypatch.setattr(batch_tables, "marked_in_parquet", markings)
+    monkeypatch.setattr(marking, "look_up", joins)
+    deliveries = [record("a", batch=f"b{day}", time=at(days=day)) for day in (0, 0, 40, 80)]
+    for purges, arrived in enumerate([deliveries[:3], deliveries[3:]], start=1):
+        lifecycle.archive_superseded(with_history(area, arrived))
+        assert (markings.call_count, joins.call_count) == (purges, 0)
+    assert tuples(area.records.read()) == tuples(frame(spark, schemas.RECORDS, deliveries[3:]))
+    assert tuples(area.archive.read()) == tuples(frame(spark, schemas.RECORDS, deliveries[:3]))
+
+
+def test_few_keys_are_broadcast_where_their_bits_are_too_large(area, monkeypatch, capsys):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 20)
+    with_history(area, [record("a"), record("a"), record("b")])
+    located = area.records.read_located().where("source_record_id = 'a'")
+    with area.records.selected(located.select(*KEY, *marking.POSITION)) as selection:
+        selection.marked.rows.explain()
+        marks = tuples(selection.marked.rows, "source_record_id", marking.MATCHES)
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+    assert marks == [("a", True), ("a", True), ("b", False)]
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [
+        None,
+        [],
+        [record(None), record(None), record(None, batch="b2", time=at(days=40))],
+        [record("a", time=None), record("a", batch="b2", time=at(days=40))],
+    ],
+    ids=["no table", "no rows", "null keys", "null time"],
+)
+def test_a_purge_leaves_what_nothing_supersedes(spark, area, rows):
+    stored = frame(spark, schemas.RECORDS, rows or [])
+    if rows is not None:
+        area.records.put(stored)
+    lifecycle.archive_superseded(area)
+    assert tuples(area.records.read()) == tuples(stored)
+    assert area.archive.read().isEmpty()
+
+
+def test_a_purge_moves_nothing_if_the_archive_refuses_a_row(spark, area):
+    rows = [record("a", raw_payload_json=None), record("a", batch="b2", time=at(days=40))]
+    area.records.put(frame(spark, schemas.RECORDS, rows))
+    with pytest.raises(SchemaMismatch, match="raw_payload_json holds 1 nulls"):
+        lifecycle.archive_superseded(area)
+    assert (area.records.read().count(), area.archive.read().count()) == (2, 0)
+
+
+def test_a_stopped_purge_of_a_hot_record_is_completed(spark, area, as_if_large):
+    expired, kept = expired_and_kept(30)
+    expired += expired[:1] * 60
+    with_history(area, expired + kept)
+    with crashing(BatchTable, "delete"):
+        lifecycle.archive_superseded(area)
+    lifecycle.archive_superseded(area)
+    assert tuples(area.records.read()) == tuples(frame(spark, schemas.RECORDS, kept))
+    assert tuples(area.archive.read()) == tuples(frame(spark, schemas.RECORDS, expired))
+
+
 def test_an_archived_batch_stays_loaded_and_returns_if_its_successor_is_rolled_back(spark, area):
     live = [record("a"), record("a"), record("b")]
     staging = {"_source_environment": "staging"}

@@ -4,6 +4,7 @@ import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from bronzeyard import BronzeArea, SchemaMismatch, schemas
 from bronzeyard.core.folders import Folder
 from bronzeyard.operators.manifest import build_manifest
 from bronzeyard.operators.offers import offer_appends
-from bronzeyard.sources import change_log
+from bronzeyard.sources import change_log, schema_guard
 from bronzeyard.sources.locks import hold_lock
 from bronzeyard.sources.tables import Table
 from tests.support import audit_row, crashing, frame, record, registry, tuples
@@ -63,6 +64,20 @@ def test_appends_go_by_name_and_a_repeated_load_adds_nothing(spark, area):
     assert tuples(area.records.read()) == tuples(rows)
 
 
+def test_null_times_are_refused_without_a_filter_that_no_scan_can_use(
+    spark, area, as_if_large, monkeypatch
+):
+    searches = Mock(wraps=schema_guard.count_nulls)
+    monkeypatch.setattr(schema_guard, "count_nulls", searches)
+    rows = [record("a", batch="large", time=None)] * 150
+    rows.append(record("b", time=None, _is_synthetic=None))
+    with pytest.raises(SchemaMismatch, match="_ingested_at_utc holds 151 nulls"):
+        area.records.append(frame(spark, schemas.RECORDS, rows))
+    assert not area.records.exists()
+    _, searched = searches.call_args.args
+    assert set(schemas.RECORDS.names) - set(searched) == {"_ingested_at_utc"}
+
+
 def test_a_batch_is_read_from_few_folders_and_deleted_alone(spark, area, as_if_large):
     sizes = {"large": 150} | {f"small-{n}": 10 for n in range(40)}
     area.records.append(records(spark, **sizes))
