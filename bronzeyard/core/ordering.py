@@ -38,10 +38,17 @@ def _before_current(window: WindowSpec) -> WindowSpec:
 
 def _neighbour(value: Column | str, shift: Callable, pick: Callable) -> Scan:
     # The box tells a neighbour whose value is null from there being no neighbour in the slice.
-    boxed = F.named_struct(F.lit("value"), value)
+    def boxed(content: Column | str) -> Column:
+        return F.named_struct(F.lit("value"), content)
+
+    def within_slice(window: WindowSpec) -> Column:
+        # A box made before the shift would be shuffled and sorted as a second copy of the value.
+        has_neighbour = shift(F.lit(True)).over(window)
+        return F.when(has_neighbour, boxed(shift(value).over(window)))
+
     return Scan(
-        within_slice=lambda window: shift(boxed).over(window),
-        summarize_slice=lambda position: pick(boxed, position),
+        within_slice=within_slice,
+        summarize_slice=lambda position: pick(boxed(value), position),
         across_slices=lambda summary, window: shift(summary).over(window),
         merge=lambda own, carried: F.coalesce(own, carried)["value"],
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bronzeyard import Inputs, SchemaMismatch, schemas
 from bronzeyard.operators.compaction import compact_lines
 from bronzeyard.operators.envelope import wrap
+from bronzeyard.operators.history import field_changes
 from bronzeyard.operators.payload_schemas import check_payloads
 from bronzeyard.operators.payloads import unpack_opportunities
 from bronzeyard.operators.raw_lines import data_lines, number_lines
@@ -84,6 +85,26 @@ def test_field_changes_between_neighbouring_deliveries(spark, odd_dir, as_if_lar
     assert tuples(records.payload_field_changes(spark, odd_dir)) == sorted(expected)
 
 
+@pytest.mark.parametrize("copies", [1, 20])
+def test_field_changes_among_nulls_repeats_and_ties(spark, request, copies):
+    if copies > 1:
+        request.getfixturevalue("as_if_large")
+    # The unreadable payloads are made up for the test.
+    rows = [
+        record("a", {"v": 1}, time=None),
+        record("a", batch="b2", raw_payload_json=None),
+        record("a", "", "b3"),
+        record("a", '{"v": ', "b4"),
+        record("a", {}, "b5"),
+        record("a", {"v": 2}, "b5"),
+        record(None, {"v": None}, None),
+        record(None, {"v": 3}),
+    ]
+    delivered = frame(spark, schemas.RECORDS, rows * copies)
+    assert tuples(field_changes(delivered)) == [("north", "opportunities", "v", 1, 1, 1, 1)]
+    assert field_changes(delivered.limit(0)).isEmpty()
+
+
 def test_vanished_batches_are_rebuilt_from_their_lines(spark, odd_dir):
     present = {row["_ingestion_batch_id"] for row in stored(odd_dir, "bronze_raw_records")}
     runs, declared = defaultdict(list), defaultdict(set)

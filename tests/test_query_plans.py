@@ -6,6 +6,7 @@ import pytest
 
 from bronzeyard import Inputs, schemas
 from bronzeyard.functions.times import time_literal
+from bronzeyard.operators import history
 from bronzeyard.operators.envelope import accepted_records, screen, with_lineage
 from bronzeyard.operators.manifest import build_manifest
 from bronzeyard.plans import estimates, ingestion, matching, quality, raw_area, records, reports
@@ -69,6 +70,14 @@ def test_the_entity_filter_reaches_the_scan_and_json_is_parsed_once(spark, odd_d
     assert plan.count("from_json(") == 1
 
 
+@pytest.mark.parametrize("operator", [history.field_changes, history.versions])
+def test_comparing_neighbours_shuffles_each_payload_once(spark, odd_dir, plan_of, operator):
+    plan = plan_of(operator(Inputs(spark, odd_dir).records))
+    shuffled = re.search(r"\) Exchange\nInput (.*)", plan)[1]
+    needed = [*schemas.RECORD_KEY, *schemas.DELIVERY_ORDER]
+    assert sorted(re.findall(r"(\w+)#", shuffled)) == sorted(needed)
+
+
 def test_the_gate_opens_only_the_folders_of_its_batch(spark, area):
     area.records.put(frame(spark, schemas.RECORDS, [record("a", batch=batch) for batch in "xyz"]))
     assert len(area.records.folders()) == 3
