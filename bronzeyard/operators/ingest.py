@@ -20,6 +20,7 @@ from bronzeyard.functions.times import time_literal, utc_now
 from bronzeyard.operators.envelope import (
     accepted_records,
     is_accepted,
+    may_be_rejected,
     rejected_rows,
     screen,
     with_lineage,
@@ -156,5 +157,5 @@ def write_raw_files_and_rejects(area: BronzeArea, arrivals: DataFrame, manifest:
     run_together(
         area.spark,
         lambda: area.raw_files.land(arrivals.where(is_accepted()), manifest),
-        lambda: area.rejects.put(rejected_rows(arrivals)),
+        lambda: area.rejects.put(rejected_rows(arrivals.where(may_be_rejected(manifest)))),
     )

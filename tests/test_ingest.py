@@ -94,6 +94,22 @@ def test_an_audited_batch_without_records_loads_again(spark, area, small_feeds):
     assert stock(area) == (2, 2, 2, 1)
 
 
+def test_every_row_is_a_record_or_a_reject(spark, area):
+    listed = dicts(build_manifest(registry(spark, "north", "off"), [BUYERS]))
+    listed[1]["enabled_flag"] = 0
+    area.manifest.overwrite(frame(spark, schemas.MANIFEST, listed))
+    sources = ["north", "North", "off", "", None]
+    rows = [delivery(1, record_id, source) for source in sources for record_id in ("", "", None)]
+    assert ingest(area, feeds(spark, rows, rows)).raw_record_count == 2
+    reasons = area.rejects.read().groupBy("entity_type", "reject_reason").count()
+    assert tuples(reasons) == [
+        ("buyers", "feed_not_enabled", 8),
+        ("buyers", "no_id", 5),
+        ("opportunities", "feed_not_enabled", 10),
+        ("opportunities", "no_id", 5),
+    ]
+
+
 def test_a_batch_without_rows_is_audited(spark, area):
     run = ingest(area, feeds(spark), registry(spark, "north"))
     assert (run.status, run.raw_record_count) == (schemas.SUCCEEDED, 0)

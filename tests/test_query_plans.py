@@ -1,10 +1,11 @@
 """What the physical plans must keep to if they are to hold on a large cluster."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
-from bronzeyard import Inputs, schemas
+from bronzeyard import Inputs, ingest, schemas
 from bronzeyard.functions.times import time_literal
 from bronzeyard.operators import history
 from bronzeyard.operators.envelope import accepted_records, screen, with_lineage
@@ -30,6 +31,14 @@ def test_enveloping_needs_neither_a_shuffle_nor_python(spark, odd_dir, plan_of):
     assert not re.search("hashpartitioning|Python|Arrow", plan)
 
 
+def test_rejects_are_picked_where_the_feeds_are_scanned(spark, area, odd_dir, plan_of, monkeypatch):
+    inputs, put = Inputs(spark, odd_dir), Mock(wraps=area.rejects.put)
+    monkeypatch.setattr(area.rejects, "put", put)
+    ingest(area, inputs.feeds, inputs.registry)
+    plan = plan_of(*put.call_args.args)
+    assert len(re.findall(r"PushedFilters: .*IsNull\(source_record_id\)", plan)) == 2
+
+
 @pytest.mark.parametrize(
     "job",
     [
