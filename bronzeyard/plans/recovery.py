@@ -51,14 +51,23 @@ def _size_of(rows: DataFrame, name: str) -> Column:
     return rows.agg(F.count("*")).scalar().alias(name)
 
 
+def stock_of(area: BronzeArea) -> DataFrame:
+    """One row that counts the area's records, raw lines and audit rows."""
+    return count_side_by_side(
+        [],
+        stored_records=area.records.read(),
+        raw_lines=area.raw_files.lines(),
+        audit_rows=area.audit.read(),
+    )
+
+
 def bronze_ingest_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a batch, retry it under a padded id, load another, and take stock after each run."""
     inputs, area = Inputs(spark, data_dir), BronzeArea.scratch(spark)
     report = []
     for number, batch_id in enumerate(["run-001", " run-001 ", "run-002"], start=1):
         run = _attempt(inputs, area, batch_id)
-        stored = [area.records.read(), area.raw_files.lines(), area.audit.read()]
-        stock = run_together(spark, *[rows.count for rows in stored])
+        stock = stock_of(area).first()
         claimed = (run.manifest_row_count, run.raw_record_count)
         report.append((number, run.ingestion_batch_id, run.status, *claimed, *stock))
     layout = schemas.columns(

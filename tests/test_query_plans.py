@@ -11,7 +11,8 @@ from bronzeyard.operators import history
 from bronzeyard.operators.envelope import accepted_records, screen, with_lineage
 from bronzeyard.operators.manifest import build_manifest
 from bronzeyard.plans import estimates, ingestion, matching, quality, raw_area, records, reports
-from tests.support import START, frame, record
+from bronzeyard.plans.recovery import stock_of
+from tests.support import START, delivery, feeds, frame, record, registry, tuples
 
 
 @pytest.fixture
@@ -87,6 +88,15 @@ def test_comparing_neighbours_shuffles_each_payload_once(spark, odd_dir, plan_of
     assert sorted(re.findall(r"(\w+)#", shuffled)) == sorted(needed)
 
 
+def test_taking_stock_is_one_aggregation(spark, area, plan_of):
+    assert tuples(stock_of(area)) == [(0, 0, 0)]
+    rows = [delivery(1, "a"), delivery(1, "a"), delivery(2, None)]
+    ingest(area, feeds(spark, rows), registry(spark, "north"))
+    area.records.put(frame(spark, schemas.RECORDS, [record("without a raw line")]))
+    assert plan_of(stock_of(area)).count(") Exchange") == 1
+    assert tuples(stock_of(area)) == [(3, 2, 1)]
+
+
 def test_the_gate_opens_only_the_folders_of_its_batch(spark, area):
     area.records.put(frame(spark, schemas.RECORDS, [record("a", batch=batch) for batch in "xyz"]))
     assert len(area.records.folders()) == 3
